@@ -1,15 +1,9 @@
 """Moving numbers between Arrow batches and numpy inside tasks."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 
 
-def columns_to_matrix(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
-    return np.column_stack([np.asarray(rows[name], dtype=np.float64) for name in names])
-
-
 def lists_to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """An array column whose rows all have ``width`` values."""
     return np.asarray(lists.flatten()).reshape(-1, width)

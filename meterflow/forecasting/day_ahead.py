@@ -2,15 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.config import LAGS, ROLLING_SPAN
 from meterflow.forecasting.arrays import lists_to_matrix, to_lists
 from meterflow.forecasting.ridge import TERMS
-from meterflow.forecasting.supervised import LOAD_FEATURES, context_features
+from meterflow.forecasting.supervised import CONTEXT_FEATURES, context_features
 from meterflow.functions.clock import hour_number, hour_start
+from meterflow.operators.frames import BROADCAST_ROWS, broadcast_if_small
 from meterflow.operators.weather import join_latest_temperature
+from meterflow.sources.files import materialize
 from meterflow.sources.schemas import LOAD
 
 _MEMORY = max(*LAGS, ROLLING_SPAN)
@@ -23,23 +25,30 @@ def roll_forward(consumption: DataFrame, weather: DataFrame, models: DataFrame,
     value. Meters without a model, or with a null among the rows that it looks back on, are left out.
     """
 
-    def time_of(step: Column) -> Column:
-        return hour_start(hour_number() + step)
-
-    def context_effect(step: Column) -> Column:
-        weights, features = F.col("weights"), context_features(time_of(step))
-        return sum((weights[TERMS.index(name)] * value for name, value in features.items()), weights[0])
-
     @F.arrow_udf("array<double>")
     def forecast(recent: pa.Array, weights: pa.Array, context: pa.Array) -> pa.Array:
-        load_weights = lists_to_matrix(weights, len(TERMS))[:, [TERMS.index(name) for name in LOAD_FEATURES]]
-        return to_lists(_extend(lists_to_matrix(recent, _MEMORY), load_weights, lists_to_matrix(context, hours)))
+        upcoming = lists_to_matrix(context, len(CONTEXT_FEATURES)).reshape(-1, hours, len(CONTEXT_FEATURES))
+        return to_lists(_extend(lists_to_matrix(recent, _MEMORY), lists_to_matrix(weights, len(TERMS)), upcoming))
 
-    origins = join_latest_temperature(_recent_loads(consumption), weather).join(models, "source_id")
-    loads = forecast("recent", "weights", F.transform(F.sequence(F.lit(1), F.lit(hours)), context_effect))
-    steps = origins.select("source_id", "ts", F.posexplode(loads).alias("index", "predicted"))
+    meters = materialize(_recent_loads(consumption).join(models, "source_id"))
+    loads = F.posexplode(forecast("recent", "weights", "context")).alias("index", "predicted")
+    # Most meters end at the same hour, so this join is skewed unless its few rows are broadcast.
+    context = broadcast_if_small(materialize(_upcoming_context(meters, weather, hours)), BROADCAST_ROWS // hours)
+    steps = meters.join(context, "ts").select("source_id", "ts", loads)
     step = F.col("index") + 1
-    return steps.select("source_id", step.alias("step"), time_of(step).alias("ts"), "predicted")
+    return steps.select("source_id", step.alias("step"), hour_start(hour_number() + step).alias("ts"), "predicted")
+
+
+def _upcoming_context(meters: DataFrame, weather: DataFrame, hours: int) -> DataFrame:
+    """For each distinct last ``ts``, the context features of the following hours as one flat array."""
+    origins = join_latest_temperature(meters.select("ts").distinct(), weather)
+    steps = (
+        origins.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(hours))))
+        .withColumn("ahead", hour_start(hour_number() + F.col("step")))
+        .withColumns(context_features("ahead"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("step", F.array(*CONTEXT_FEATURES).alias("features"))))
+    return steps.groupBy("ts").agg(F.flatten(in_order["features"]).alias("context"))
 
 
 def _recent_loads(consumption: DataFrame) -> DataFrame:
@@ -56,11 +65,11 @@ def _recent_loads(consumption: DataFrame) -> DataFrame:
     )
 
 
-def _extend(recent: np.ndarray, load_weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """The next loads of many meters at once: the effect of the context plus that of earlier loads."""
-    loads = np.hstack([recent, context])
-    for now in range(_MEMORY, loads.shape[1]):
-        lags, span = [loads[:, now - lag] for lag in LAGS], loads[:, now - ROLLING_SPAN : now]
-        features = np.column_stack([*lags, span.mean(axis=1), span.std(axis=1, ddof=1)])
-        loads[:, now] += np.sum(features * load_weights, axis=1)
+def _extend(recent: np.ndarray, weights: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """The next loads of many meters at once."""
+    loads = recent
+    for step in range(context.shape[1]):
+        lags, span = [loads[:, -lag] for lag in LAGS], loads[:, -ROLLING_SPAN:]
+        features = np.column_stack([*lags, span.mean(axis=1), span.std(axis=1, ddof=1), context[:, step]])
+        loads = np.column_stack([loads, weights[:, 0] + np.sum(weights[:, 1:] * features, axis=1)])
     return loads[:, _MEMORY:]

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.forecasting.nonlinear import fit_fleet_network, fleet_prediction
-from meterflow.forecasting.ridge import fit_ridge, predict_ridge
+from meterflow.forecasting.ridge import fit_ridge, ridge_prediction
 from meterflow.forecasting.supervised import BASELINE, is_test, is_train
 from meterflow.functions.stats import robust_z
 from meterflow.operators.anomalies import DEFAULT_RULE, AlertRule
 from meterflow.operators.series import SeriesLayout
-from meterflow.sources.files import materialize
 
 # From simplest to most complex, which is also the order in which ties are won.
 NAIVE, RIDGE, NONLINEAR = "seasonal_naive", "ridge", "nonlinear"
@@ -21,7 +20,7 @@ MODELS = (NAIVE, RIDGE, NONLINEAR)
 _LEAST_ERROR = 1e-9
 
 
-def forecast_holdout(supervised: DataFrame, series: SeriesLayout, models: Sequence[str] = MODELS) -> DataFrame:
+def forecast_holdout(supervised: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     """Fit the chosen models on the train rows and forecast the test rows of meters that have both.
 
     The non-linear model is trained at once and reads ``supervised`` repeatedly; store it first.
@@ -29,20 +28,19 @@ def forecast_holdout(supervised: DataFrame, series: SeriesLayout, models: Sequen
     if not models or set(models) - set(MODELS):
         raise ValueError(f"choose one or more of {MODELS}, not {models!r}")
     train = supervised.where(is_train())
+    rows = supervised.where(is_test() & ~F.col("is_new")).withColumn(NAIVE, F.col(BASELINE))
     if RIDGE in models:
-        rows = predict_ridge(supervised.where(is_test()), fit_ridge(train), series, RIDGE)
-    else:
-        rows = _mark_new_meters(supervised, series).where(is_test() & ~F.col("is_new"))
+        # A hold-out has a fixed length, so no meter can skew this join.
+        rows = rows.join(fit_ridge(train), "source_id").withColumn(RIDGE, ridge_prediction())
     if NONLINEAR in models:
         rows = rows.withColumn(NONLINEAR, fleet_prediction(fit_fleet_network(train)))
-    return rows.withColumn(NAIVE, F.col(BASELINE)).select("source_id", "ts", F.col("target").alias("actual"), *models)
+    return rows.select("source_id", "ts", F.col("target").alias("actual"), *models)
 
 
-def forecast_whole_fleet(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
-    """The non-linear forecast for every test row, also of meters too new to have train rows."""
-    rows = materialize(_mark_new_meters(supervised, series))
-    network = fit_fleet_network(rows.where(is_train()))
-    return rows.where(is_test() & F.lit(network is not None)).select(
+def forecast_whole_fleet(supervised: DataFrame) -> DataFrame:
+    """The non-linear forecast for every stored test row, also of meters too new to have train rows."""
+    network = fit_fleet_network(supervised.where(is_train()))
+    return supervised.where(is_test() & F.lit(network is not None)).select(
         "source_id",
         "ts",
         F.col("target").alias("actual"),
@@ -54,23 +52,20 @@ def forecast_whole_fleet(supervised: DataFrame, series: SeriesLayout) -> DataFra
 
 def residual_anomalies(supervised: DataFrame, series: SeriesLayout, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """The test rows that stray from their ridge forecast by far more than train rows usually do."""
-    fitted = predict_ridge(supervised, fit_ridge(supervised.where(is_train())), series)
+    models = fit_ridge(supervised.where(is_train()))
+    fitted = series.attach(supervised, models).withColumn("predicted", ridge_prediction())
     actual = F.col("target")
     errors = fitted.select(
         "source_id", "ts", "split", actual.alias("actual"), "predicted", (actual - F.col("predicted")).alias("residual")
     )
-    scaled = series.with_median(series.prepare(errors), "usual", F.when(is_train(), F.abs("residual")))
+    scaled = series.with_median(errors, "usual", F.when(is_train(), F.abs("residual")))
     usual = F.when(F.col("usual") >= _LEAST_ERROR, F.col("usual"))
     # A hold-out has a fixed length, so a window over one is bounded.
-    neighbourhood = Window.partitionBy("source_id").orderBy("ts").rowsBetween(-1, 1)
+    in_order = Window.partitionBy("source_id").orderBy("ts")
     return (
         scaled.where(is_test())
         .withColumn("z", robust_z(F.col("residual"), usual))
-        .withColumn("is_anomaly", rule.is_anomaly(neighbourhood))
+        .withColumn("is_anomaly", rule.is_anomaly(in_order))
         .where("is_anomaly")
         .select("source_id", "ts", "actual", "predicted", "z")
     )
-
-
-def _mark_new_meters(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
-    return series.with_totals(supervised, {"is_new": F.bool_and(is_test())})

@@ -1,29 +1,24 @@
 """Ridge regression, per meter or pooled, from sums that Spark adds up.
 
 Spark ML fits one model per job, which cannot serve millions of meters. A least-squares fit needs
-only the sums of products of its columns, and those add across any division of the rows. So tasks
-reduce their rows to one small matrix per meter, and no step needs a meter's rows in one place.
+only the sums of products of its columns, and those add across any division of the rows. So an
+ordinary aggregation reduces each meter to one small matrix, and numpy only solves those.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.forecasting.arrays import columns_to_matrix, lists_to_matrix, to_lists
+from meterflow.forecasting.arrays import lists_to_matrix, to_lists
 from meterflow.forecasting.supervised import FEATURES
-from meterflow.operators.series import SeriesLayout
 
 # The order of a model's ``weights``.
 TERMS = ("intercept", *FEATURES)
 
-# Products are taken of (1, features, target); of the symmetric matrix only the upper half is kept.
-_COLUMNS = (*FEATURES, "target")
-_SIDE = len(_COLUMNS) + 1
-_UPPER = np.triu_indices(_SIDE)
-_PRODUCTS = len(_UPPER[0])
+# A model is solved from the summed products of each term's factor with every factor and the target.
+_FACTORS = ("1D", *FEATURES)
+_COLUMNS = (*_FACTORS, "target")
 
 
 def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
@@ -37,14 +32,18 @@ def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array) -> pa.Array:
-        return to_lists(_solve(lists_to_matrix(products, _PRODUCTS), alpha))
+        matrices = lists_to_matrix(products, len(TERMS) * len(_COLUMNS)).reshape(-1, len(TERMS), len(_COLUMNS))
+        return to_lists(_solve(matrices, alpha))
 
-    summed = F.expr(f"array({', '.join(f'sum(products[{index}])' for index in range(_PRODUCTS))})")
+    # One group per line of the matrix; all sums in one group would be too many for generated code.
+    line = F.expr(f"array({', '.join(f'sum(factor * {column})' for column in _COLUMNS)})")
+    matrix = F.flatten(F.sort_array(F.collect_list(F.struct("term", "line")))["line"])
     return (
-        train.select("source_id", *_COLUMNS)
-        .mapInArrow(_partial_products, "source_id bigint, rows bigint, products array<double>")
+        train.selectExpr("*", f"posexplode(array({', '.join(_FACTORS)})) AS (term, factor)")
+        .groupBy("source_id", "term")
+        .agg(F.count("*").alias("rows"), line.alias("line"))
         .groupBy("source_id")
-        .agg(F.sum("rows").alias("train_rows"), summed.alias("products"))
+        .agg(F.max("rows").alias("train_rows"), matrix.alias("products"))
         .select("source_id", "train_rows", solve("products").alias("weights"))
     )
 
@@ -56,34 +55,19 @@ def fit_pooled_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
     return model.select(terms.alias("term", "weight"), "train_rows")
 
 
-def predict_ridge(rows: DataFrame, models: DataFrame, series: SeriesLayout, name: str = "predicted") -> DataFrame:
-    """Add each meter's prediction to its rows; meters without a model are left out."""
-    return series.attach(rows, models).select(*rows.columns, _prediction().alias(name))
-
-
-def _prediction() -> Column:
+def ridge_prediction() -> Column:
+    """The forecast for supervised rows that have been joined with their meter's ``weights``."""
     effects = [f"weights[{index}] * {name}" for index, name in enumerate(FEATURES, 1)]
     return F.expr(" + ".join(["weights[0]", *effects]))
 
 
-def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        batch = batch.sort_by("source_id")
-        meters, starts, rows = np.unique(np.asarray(batch["source_id"]), return_index=True, return_counts=True)
-        design = np.insert(columns_to_matrix(batch, _COLUMNS), 0, 1.0, axis=1)
-        products = np.stack([(part.T @ part)[_UPPER] for part in np.split(design, starts[1:])])
-        yield pa.record_batch({"source_id": meters, "rows": rows, "products": to_lists(products)})
-
-
-def _solve(products: np.ndarray, alpha: float) -> np.ndarray:
-    """The weights of many models at once, from one row of summed products each."""
-    matrices = np.empty((len(products), _SIDE, _SIDE))
-    matrices[:, _UPPER[0], _UPPER[1]] = matrices[:, _UPPER[1], _UPPER[0]] = products
+def _solve(matrices: np.ndarray, alpha: float) -> np.ndarray:
+    """The weights of many models at once. The first line of a matrix holds the plain sums."""
     sums = matrices[:, 0, 1:]
     means = sums / matrices[:, 0, :1]
-    centred = matrices[:, 1:, 1:] - sums[:, :, None] * means[:, None, :]
+    centred = matrices[:, 1:, 1:] - sums[:, :-1, None] * means[:, None, :]
     # In the eigenbasis the system cannot be singular, even for a stuck meter with huge readings.
-    spreads, directions = np.linalg.eigh(centred[:, :-1, :-1])
-    along = np.einsum("mfd,mf->md", directions, centred[:, :-1, -1]) / (np.maximum(spreads, 0) + alpha)
+    spreads, directions = np.linalg.eigh(centred[:, :, :-1])
+    along = np.einsum("mfd,mf->md", directions, centred[:, :, -1]) / (np.maximum(spreads, 0) + alpha)
     slopes = np.einsum("mfd,md->mf", directions, along)
     return np.column_stack([means[:, -1] - np.sum(slopes * means[:, :-1], axis=1), slopes])

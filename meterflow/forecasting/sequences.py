@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterflow.config import ROLLING_SPAN
-from meterflow.forecasting.arrays import columns_to_matrix, to_lists
+from meterflow.forecasting.arrays import lists_to_matrix, to_lists
 from meterflow.forecasting.network import DEFAULT_TRAINING, Network, Training, fit_network
 from meterflow.forecasting.supervised import (
     BASELINE,
@@ -71,7 +71,7 @@ def map_sequences(
     def cut(strip: pa.Table) -> pa.Table:
         strip = strip.sort_by("ts")
         count = max(len(strip) - look_back, 0)
-        steps = columns_to_matrix(strip, FEATURES)
+        steps = lists_to_matrix(strip["step"].combine_chunks(), len(FEATURES))
         sequences = np.empty((0, look_back, len(FEATURES)))
         if count:
             sequences = sliding_window_view(steps[:-1], look_back, axis=0).swapaxes(1, 2)
@@ -85,8 +85,9 @@ def map_sequences(
         )
 
     numbered = series.within("split").numbered(scaled)
-    strips = overlapping_blocks(numbered, F.col("row_no"), _STRIP_ROWS, behind=look_back).drop("row_no")
-    return strips.groupBy("source_id", "split", BLOCK).applyInArrow(cut, schema)
+    strips = overlapping_blocks(numbered, F.col("row_no"), _STRIP_ROWS, behind=look_back)
+    packed = strips.select(*carried, BLOCK, F.array(*FEATURES).alias("step"))
+    return packed.groupBy("source_id", "split", BLOCK).applyInArrow(cut, schema)
 
 
 def sequence_arrays(scaled: DataFrame, series: SeriesLayout, look_back: int = LOOK_BACK) -> DataFrame:
@@ -103,17 +104,19 @@ def sequence_checksums(scaled: DataFrame, series: SeriesLayout, look_back: int =
     return map_sequences(scaled, series, weighted_sum, "weighted_sum double", look_back)
 
 
-def sequence_forecast(supervised: DataFrame, series: SeriesLayout, training: Training = DEFAULT_TRAINING) -> DataFrame:
-    """Forecast each test sequence's target with a time-delay network that all meters share.
-
-    Targets are standardised per meter like the features. Meters without a train sequence get no
-    forecast.
-    """
+def encode_sequences(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
+    """The sequences of meters that have a train sequence, as the ``inputs`` of :func:`sequence_forecast`."""
     scales = train_scale("target") | {"train_hours": F.count_if(is_train())}
     rows = series.with_totals(supervised.withColumn("baseline", F.col(BASELINE)), scales)
-    scaled = scale_features(rows.where(F.col("train_hours") > LOOK_BACK), series)
-    encoded = materialize(map_sequences(scaled, series, _time_delay_inputs, "inputs array<float>"))
+    scaled = scale_features(rows.where(F.col("train_hours") > LOOK_BACK).drop("train_hours"), series)
+    return map_sequences(scaled, series, _time_delay_inputs, "inputs array<float>")
+
 
+def sequence_forecast(encoded: DataFrame, training: Training = DEFAULT_TRAINING) -> DataFrame:
+    """Forecast each stored test sequence's target with a time-delay network that all meters share.
+
+    Targets are standardised per meter, like the features.
+    """
     width = _time_delay_inputs(np.zeros((1, LOOK_BACK, len(FEATURES)))).shape[1]
     label = F.least(F.greatest(standardised("target"), F.lit(-_CLIP)), F.lit(_CLIP))
     network = fit_network(encoded.where(is_train()), F.col("inputs"), label, width, training)

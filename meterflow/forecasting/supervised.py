@@ -8,7 +8,7 @@ from meterflow.functions.calendar import cyclical, is_weekend
 from meterflow.functions.clock import hour_number, utc_date
 from meterflow.functions.energy import degree_hours
 from meterflow.operators.features import add_history
-from meterflow.operators.series import SeriesLayout, series_layout
+from meterflow.operators.series import SeriesLayout
 from meterflow.operators.weather import join_weather
 from meterflow.sources.schemas import LOAD
 
@@ -33,7 +33,7 @@ def is_test() -> Column:
     return F.col("split") == TEST
 
 
-def context_features(ts: Column | str = "ts") -> dict[str, Column]:
+def context_features(ts: str = "ts") -> dict[str, Column]:
     """The :data:`CONTEXT_FEATURES` of a time, at the temperature in ``tavg_c``."""
     return {**cyclical(ts), "is_weekend": is_weekend(utc_date(ts)).cast("int"), **degree_hours()}
 
@@ -41,23 +41,31 @@ def context_features(ts: Column | str = "ts") -> dict[str, Column]:
 def supervised_rows(
     consumption: DataFrame,
     weather: DataFrame,
-    series: SeriesLayout | None = None,
+    series: SeriesLayout,
     *,
     test_days: int = TEST_DAYS,
     past_only: bool = False,
 ) -> DataFrame:
     """The hours that have a ``target`` and all features; each meter's last days are its test ``split``.
 
+    A meter ``is_new`` if its history is so short that it has no train rows.
+
     By default the rolling features include the target's own hour, which flatters the errors.
     ``past_only`` ends them an hour earlier, as a true next-hour forecast must.
     """
-    series = series or series_layout(consumption)
-    history = add_history(consumption.select("source_id", "ts", LOAD), series, past_only=past_only)
+    # A later join would infer this filter for one side only, and the sides could not share their shuffle.
+    loads = consumption.where(F.col("source_id").isNotNull()).select("source_id", "ts", LOAD)
+    history = add_history(loads, series, past_only=past_only)
     complete = join_weather(history, weather).dropna()
-    dated = series.with_totals(complete, {"last_ts": F.max("ts")})
-    split = F.when(hour_number() > hour_number("last_ts") - 24 * test_days, TEST).otherwise(TRAIN)
+    dated = series.with_totals(complete, {"first_ts": F.min("ts"), "last_ts": F.max("ts")})
+    last_train_hour = hour_number("last_ts") - 24 * test_days
     return dated.withColumns(context_features()).select(
-        "source_id", "ts", split.alias("split"), F.col(LOAD).alias("target"), *FEATURES
+        "source_id",
+        "ts",
+        F.when(hour_number() > last_train_hour, TEST).otherwise(TRAIN).alias("split"),
+        F.col(LOAD).alias("target"),
+        *FEATURES,
+        (hour_number("first_ts") > last_train_hour).alias("is_new"),
     )
 
 
@@ -75,9 +83,5 @@ def standardised(name: str) -> Column:
 def scale_features(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
     """Standardise each meter's features by its train rows alone; meters without any are left out."""
     scales = {column: total for name in FEATURES for column, total in train_scale(name).items()}
-    return (
-        series.with_totals(supervised, scales | {"train_rows": F.count_if(is_train())})
-        .where(F.col("train_rows") > 0)
-        .withColumns({name: standardised(name) for name in FEATURES})
-        .select(*supervised.columns)
-    )
+    scaled = series.with_totals(supervised.where(~F.col("is_new")), scales)
+    return scaled.withColumns({name: standardised(name) for name in FEATURES}).drop("is_new", *scales)

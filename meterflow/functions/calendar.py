@@ -19,7 +19,7 @@ def season(day: Column | str) -> Column:
     return F.get(F.lit(list(SEASONS)), (F.month(day) % 12 / 3).cast("int"))
 
 
-def cyclical(ts: Column | str = "ts") -> dict[str, Column]:
+def cyclical(ts: str = "ts") -> dict[str, Column]:
     """Hour of day and day of year as points on a circle, so that 23:00 lies next to 00:00.
 
     The year always counts 365 days; the last day of a leap year coincides with 1 January.

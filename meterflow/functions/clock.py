@@ -14,9 +14,9 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 
-def hour_number(ts: Column | str = "ts") -> Column:
+def hour_number(ts: str = "ts") -> Column:
     """Whole hours since the epoch."""
-    return F.floor(F.unix_seconds(ts) / HOUR_SECONDS)
+    return F.expr(f"floor(unix_seconds({ts}) / {HOUR_SECONDS})")
 
 
 def hour_start(number: Column) -> Column:
@@ -24,25 +24,25 @@ def hour_start(number: Column) -> Column:
     return F.timestamp_seconds(number * HOUR_SECONDS)
 
 
-def is_whole_hour(ts: Column | str = "ts") -> Column:
-    return F.unix_micros(ts) % (HOUR_SECONDS * 1_000_000) == 0
+def is_whole_hour(ts: str = "ts") -> Column:
+    return F.expr(f"unix_micros({ts}) % {HOUR_SECONDS * 1_000_000} = 0")
 
 
-def utc_hour(ts: Column | str = "ts") -> Column:
+def utc_hour(ts: str = "ts") -> Column:
     """Hour of day, 0 to 23."""
-    return F.pmod(hour_number(ts), 24).cast("int")
+    return F.expr(f"int(pmod(unix_seconds({ts}), {DAY_SECONDS}) div {HOUR_SECONDS})")
 
 
-def utc_date(ts: Column | str = "ts") -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
+def utc_date(ts: str = "ts") -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({ts}) / {DAY_SECONDS})))")
 
 
-def utc_month(ts: Column | str = "ts") -> Column:
+def utc_month(ts: str = "ts") -> Column:
     """The first day of the calendar month."""
     return F.trunc(utc_date(ts), "month")
 
 
-def utc_minute_text(ts: Column | str = "ts") -> Column:
+def utc_minute_text(ts: str = "ts") -> Column:
     """The time as ``yyyy-MM-dd HH:mm``."""
     minute = F.pmod(F.floor(F.unix_seconds(ts) / 60), 60)
     return F.format_string("%s %02d:%02d", utc_date(ts).cast("string"), utc_hour(ts), minute)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 
-WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+# Adds columns to rows by means of the ordered window that it is given.
+WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 def overlapping_blocks(rows: DataFrame, position: Column, size: int, behind: int, ahead: int = 0) -> DataFrame:
@@ -20,13 +21,13 @@ def blockwise_window(
     rows: DataFrame,
     keys: Sequence[str],
     position: Column,
-    columns: WindowColumns,
+    step: WindowStep,
     *,
     behind: int,
     ahead: int = 0,
     size: int = 50_000,
 ) -> DataFrame:
-    """Add window columns that look at most ``behind`` positions back and ``ahead`` forward.
+    """Apply a window step that looks at most ``behind`` positions back and ``ahead`` forward.
 
     The result equals that of one window per series ordered by the integer ``position``, but no
     window partition holds more than one block and its margins, however long the series is.
@@ -35,7 +36,7 @@ def blockwise_window(
     place = F.col("_position")
     blocks = overlapping_blocks(rows.withColumn("_position", position), place, size, behind, ahead)
     return (
-        blocks.withColumns(columns(Window.partitionBy(*keys, BLOCK).orderBy(place)))
+        step(blocks, Window.partitionBy(*keys, BLOCK).orderBy(place))
         .where(F.col(BLOCK) == F.floor(place / size))
         .drop(BLOCK, "_position")
     )

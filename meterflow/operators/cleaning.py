@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import Period, is_whole_hour, utc_hour
-from meterflow.functions.stats import robust_z, sum_or_zero
+from meterflow.functions.stats import nan_to_null, robust_z, sum_or_zero
 from meterflow.operators.feeds import first_deliveries, with_keys
 from meterflow.operators.frames import union_all
 from meterflow.operators.gaps import FILLED, OBSERVED, fill_gaps
-from meterflow.operators.series import SeriesLayout, split_by_size
+from meterflow.operators.series import SeriesLayout, WholeSeries, split_by_size
+from meterflow.sources.files import materialize
 from meterflow.sources.schemas import Dataset
 
 # Stands in for a MAD of zero, so that any departure from a mostly constant series is a spike.
@@ -101,7 +102,7 @@ class FeedCleaner:
 
     def _score(self, raw: DataFrame, series: SeriesLayout) -> DataFrame:
         """First deliveries with the unsigned robust z-score of their main value."""
-        kept = series.prepare(first_deliveries(raw, self.dataset, count_as="copies"))
+        kept = _without_repeats(raw, self.dataset, series)
         if self.rules.spikes_by_hour:
             kept, series = kept.withColumn("hour", utc_hour()), series.within("hour")
         value = F.col(self.dataset.main)
@@ -113,6 +114,23 @@ class FeedCleaner:
         )
 
 
+def _without_repeats(raw: DataFrame, dataset: Dataset, series: SeriesLayout) -> DataFrame:
+    """The first delivery of each reading and its number of ``copies``, ready for per-series steps."""
+    if not isinstance(series, WholeSeries):
+        return materialize(first_deliveries(raw, dataset, count_as="copies").drop("ingest_seq", "received_at"))
+    # No series here is large, so repeats may travel along and all of cleaning shares one shuffle and sort.
+    same_time = Window.partitionBy(dataset.key, "ts")
+    previous = F.lag("ts").over(Window.partitionBy(dataset.key).orderBy("ts", "ingest_seq"))
+    return (
+        series.gather(raw)
+        .withColumn("_previous", previous)
+        .withColumn("copies", F.count("*").over(same_time))
+        .where(~F.col("ts").eqNullSafe(F.col("_previous")))
+        .withColumns({name: nan_to_null(name) for name in dataset.measures})
+        .drop("_previous", "ingest_seq", "received_at")
+    )
+
+
 def total_counters(series_counters: DataFrame) -> DataFrame:
     """One row that sums the counters of :meth:`FeedCleaner.series_counters`."""
     return series_counters.agg(

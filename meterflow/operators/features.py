@@ -1,6 +1,7 @@
 """Hourly demand features: calendar, recent history and weather."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from meterflow.functions.calendar import cyclical, is_weekend, season
 from meterflow.functions.clock import hour_number, utc_date, utc_hour
 from meterflow.functions.energy import degree_hours
 from meterflow.operators.blocks import blockwise_window
-from meterflow.operators.series import SeriesLayout, series_layout
+from meterflow.operators.rolling import with_rolling_moments
+from meterflow.operators.series import SeriesLayout, per_series
 from meterflow.operators.weather import join_weather
 from meterflow.sources.schemas import LOAD, WEATHER
 
@@ -36,7 +38,7 @@ def add_calendar(hourly: DataFrame, *, sql_style: bool = False) -> DataFrame:
 
 def add_history(
     hourly: DataFrame,
-    series: SeriesLayout | None = None,
+    series: SeriesLayout,
     *,
     lags: Sequence[int] = LAGS,
     span: int = ROLLING_SPAN,
@@ -49,45 +51,44 @@ def add_history(
         partial_spans: give rolling statistics even where the span lacks values.
         past_only: end the span before the row, so that a model's target is not among its inputs.
     """
-    newest = -1 if past_only else 0
 
-    def history(in_order: WindowSpec) -> dict[str, Column]:
+    def history(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
         lagged = {f"lag_{lag}h": F.lag(LOAD, lag).over(in_order) for lag in lags}
-        return lagged | _rolling(in_order.rowsBetween(newest - span + 1, newest), span, partial_spans)
+        newest = F.lag(LOAD).over(in_order) if past_only else F.col(LOAD)
+        rolled = with_rolling_moments(rows.withColumns(lagged | {"_newest": newest}), "_newest", in_order, span)
+        return _name_rolling(rolled, span, F.lit(partial_spans) | (F.col("rolling_count") == span)).drop("_newest")
 
-    return (series or series_layout(hourly)).with_neighbours(hourly, history, behind=max([*lags, span]))
+    return series.with_neighbours(hourly, history, behind=max([*lags, span]))
 
 
 def add_history_by_clock(hourly: DataFrame, *, lags: Sequence[int] = LAGS, span: int = ROLLING_SPAN) -> DataFrame:
     """As :func:`add_history`, but counting hours, so that missing rows do not shift the lags."""
+    hour = hour_number()
 
-    def history(by_hour: WindowSpec) -> dict[str, Column]:
+    def history(rows: DataFrame, by_hour: WindowSpec) -> DataFrame:
         lagged = {f"lag_{lag}h": F.max(LOAD).over(by_hour.rangeBetween(-lag, -lag)) for lag in lags}
-        return lagged | _rolling(by_hour.rangeBetween(1 - span, 0), span, partial_spans=False)
+        unbroken = hour - F.lag(hour, span - 1).over(by_hour) == span - 1
+        rolled = with_rolling_moments(rows.withColumns(lagged | {"_unbroken": unbroken}), LOAD, by_hour, span)
+        return _name_rolling(rolled, span, F.col("_unbroken") & (F.col("rolling_count") == span)).drop("_unbroken")
 
-    return blockwise_window(hourly, ["source_id"], hour_number(), history, behind=max([*lags, span]))
+    return blockwise_window(hourly, ["source_id"], hour, history, behind=max([*lags, span]))
 
 
-def _rolling(frame: WindowSpec, span: int, partial_spans: bool) -> dict[str, Column]:
-    enough = F.lit(True) if partial_spans else F.count(LOAD).over(frame) == span
-    return {
-        f"roll_{span}h_mean": F.when(enough, F.avg(LOAD).over(frame)),
-        f"roll_{span}h_std": F.when(enough, F.stddev_samp(LOAD).over(frame)),
-    }
+def _name_rolling(rolled: DataFrame, span: int, is_valid: Column) -> DataFrame:
+    statistics = {f"roll_{span}h_{name}": F.when(is_valid, F.col(f"rolling_{name}")) for name in ("mean", "std")}
+    return rolled.withColumns(statistics).drop("rolling_count", "rolling_mean", "rolling_std")
 
 
-def calendar_and_history(
-    hourly: DataFrame, series: SeriesLayout | None = None, *, sql_style: bool = False, partial_spans: bool = False
-) -> DataFrame:
+def calendar_and_history(hourly: DataFrame, *, sql_style: bool = False, partial_spans: bool = False) -> DataFrame:
     """The rows with the columns of :func:`add_calendar`, then those of :func:`add_history`."""
     # History is computed first, so that its shuffle moves only the stored columns.
-    with_history = add_history(hourly, series, partial_spans=partial_spans)
+    with_history = per_series(hourly, partial(add_history, partial_spans=partial_spans))
     history = with_history.columns[len(hourly.columns) :]
     both = add_calendar(with_history, sql_style=sql_style)
     return both.select(*(name for name in both.columns if name not in history), *history)
 
 
-def hourly_features(consumption: DataFrame, weather: DataFrame, series: SeriesLayout | None = None) -> DataFrame:
+def hourly_features(consumption: DataFrame, weather: DataFrame) -> DataFrame:
     """Each consumption row with its calendar, history, weather and degree-hours."""
-    features = calendar_and_history(consumption, series)
+    features = calendar_and_history(consumption)
     return join_weather(features, weather, WEATHER.measures).withColumns(degree_hours())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import hour_number, hour_start, is_whole_hour
 from meterflow.functions.stats import nan_to_null
-from meterflow.operators.series import series_layout
+from meterflow.operators.series import SeriesLayout, per_series
 from meterflow.sources.schemas import Dataset
 
 # How long after its hour a reading may land and still change the live tables.
@@ -50,7 +50,7 @@ def hourly_reports(raw: DataFrame, dataset: Dataset, lateness: timedelta | None
 def with_rejection_reason(raw: DataFrame, dataset: Dataset, register: DataFrame) -> DataFrame:
     """Add the first ``reason`` why a row may not be loaded; null for a valid row."""
     known = register.select(dataset.key, F.lit(True).alias("_registered"))
-    series = series_layout(raw, dataset.key, spread_by="ingest_seq")
+    marked = per_series(raw, lambda rows, series: series.attach(rows, known, "left"), dataset.key)
     reason = (
         F.when(F.col(dataset.key).isNull(), "missing_id")
         .when(F.col("ts").isNull(), "missing_time")
@@ -58,7 +58,7 @@ def with_rejection_reason(raw: DataFrame, dataset: Dataset, register: DataFrame)
         .when(F.col("ts") > F.col("received_at"), "ahead_of_receipt")
         .when(F.col("_registered").isNull(), "unregistered")
     )
-    return series.attach(raw, known, "left").select(*raw.columns, reason.alias("reason"))
+    return marked.select(*raw.columns, reason.alias("reason"))
 
 
 def resample_to_hour(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -81,16 +81,19 @@ def approximate_spread(raw: DataFrame, dataset: Dataset, accuracy: int = 1000) -
 
     Sketches merge across tasks, so this needs neither de-duplication nor a sort of the feed.
     """
-    readings = raw.select(dataset.key, "ingest_seq", nan_to_null(dataset.main).alias("value")).dropna()
-    centres = readings.groupBy(dataset.key).agg(F.percentile_approx("value", 0.5, accuracy).alias("median_value"))
-    distance = F.abs(F.col("value") - F.col("median_value"))
-    return (
-        series_layout(raw, dataset.key, spread_by="ingest_seq")
-        .attach(readings, centres)
-        .groupBy(dataset.key)
-        .agg(
-            F.count("*").alias("readings"),
-            F.first("median_value").alias("median_value"),
-            F.percentile_approx(distance, 0.5, accuracy).alias("mad"),
+
+    def estimate(rows: DataFrame, series: SeriesLayout) -> DataFrame:
+        readings = rows.select(dataset.key, F.col(dataset.main).alias("value")).dropna()
+        centres = readings.groupBy(dataset.key).agg(F.percentile_approx("value", 0.5, accuracy).alias("median_value"))
+        distance = F.abs(F.col("value") - F.col("median_value"))
+        return (
+            series.attach(readings, centres)
+            .groupBy(dataset.key)
+            .agg(
+                F.count("*").alias("readings"),
+                F.first("median_value").alias("median_value"),
+                F.percentile_approx(distance, 0.5, accuracy).alias("mad"),
+            )
         )
-    )
+
+    return per_series(raw, estimate, dataset.key)

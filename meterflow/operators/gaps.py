@@ -63,9 +63,9 @@ def _interpolated(name: str, max_hours: int, strict: bool) -> Column:
 
 def list_gaps(readings: DataFrame, series: SeriesLayout) -> DataFrame:
     """The runs of missing hours between consecutive rows of a series, both ends included."""
-    hour, previous = F.col("hour"), F.col("previous")
+    hour, previous = hour_number(), hour_number("previous")
     linked = series.with_neighbours(
-        readings.withColumn("hour", hour_number()), lambda in_order: {"previous": F.lag(hour).over(in_order)}, behind=1
+        readings, lambda rows, in_order: rows.withColumn("previous", F.lag("ts").over(in_order)), behind=1
     )
     return linked.where(hour - previous > 1).select(
         *series.keys,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import hour_number
 from meterflow.functions.text import name_key
-from meterflow.operators.series import series_layout
+from meterflow.operators.series import per_series
 
 
 def source_coverage(sources: DataFrame, readings: DataFrame) -> DataFrame:
@@ -29,5 +29,5 @@ def source_coverage(sources: DataFrame, readings: DataFrame) -> DataFrame:
 def shared_names(sources: DataFrame) -> DataFrame:
     """Each source's normalised name and the number of sources that have it."""
     keyed = sources.select("source_id", name_key("source_name").alias("name_key"))
-    namesakes = series_layout(keyed, "name_key", spread_by="source_id")
-    return namesakes.with_totals(keyed, {"sources_with_key": F.count("*")}).select(*keyed.columns, "sources_with_key")
+    count = {"sources_with_key": F.count("*")}
+    return per_series(keyed, lambda rows, namesakes: namesakes.with_totals(rows, count), "name_key")

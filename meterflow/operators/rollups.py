@@ -119,7 +119,7 @@ def trailing_mean(calendar: DataFrame, value: str, days: int = 30) -> DataFrame:
         calendar.select("source_id", "day", value),
         ["source_id"],
         F.unix_date("day"),
-        lambda by_day: {f"mean_{days}d_kwh": F.avg(value).over(by_day.rangeBetween(1 - days, 0))},
+        lambda rows, by_day: rows.withColumn(f"mean_{days}d_kwh", F.avg(value).over(by_day.rowsBetween(1 - days, 0))),
         behind=days - 1,
     )
 

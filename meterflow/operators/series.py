@@ -1,57 +1,63 @@
 """Per-series steps that stay distributed however large one series is.
 
 Lags, running counts, medians and per-series lookups are cheapest when a task holds whole series:
-one shuffle serves them all. That is only safe if every series fits a task, so it is checked first,
-by a count over the key column. :class:`WholeSeries` is used when the check passes and
-:class:`SlicedSeries` otherwise. They give the same results, and operators are written once against
-their common methods.
+one shuffle serves them all. That is only safe for series that fit a task. So :func:`per_series`
+first counts the rows of each series, then runs a job once on the ordinary ones with the layout
+:class:`WholeSeries`, and once on the oversized ones, if any, with :class:`SlicedSeries`. Both give
+the same results, and operators are written once against their common methods.
 """
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Any, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import hour_number
-from meterflow.operators.blocks import BLOCK, WindowColumns, blockwise_window
+from meterflow.operators.blocks import BLOCK, WindowStep, blockwise_window
+from meterflow.operators.frames import union_all
 from meterflow.operators.medians import exact_medians
 from meterflow.sources.files import materialize
 
-# The session setting for the most rows of one series that a single task may be given.
-TASK_ROWS_SETTING = "spark.meterflow.maxSeriesRowsPerTask"
-DEFAULT_TASK_ROWS = 1_000_000
+# The session setting for the number of rows that one task is given. A larger series is sliced.
+TASK_ROWS_SETTING = "spark.meterflow.rowsPerTask"
+DEFAULT_TASK_ROWS = 2_000_000
 
-# So many of the largest series are known by name. Any other holds under a thousandth of the rows.
-_NAMED_SERIES = 1000
-_SLICES_PER_TASK_LIMIT = 16
-_MAX_SALTS = 4096
+# So many of the largest series are known by id. Any other holds under a thousandth of the rows.
+NAMED_SERIES = 1000
 
+_SLICES_PER_TASK = 16
 
-@dataclass(frozen=True)
+# A small table is spread over idle cores, down to this many rows each.
+_SMALLEST_TASK_ROWS = 10_000
+
+
+@dataclass(frozen=True, eq=False)
 class SeriesLayout(ABC):
-    """How the series of a table are dealt to tasks; it holds for any subset of the rows too.
+    """How some series are dealt to tasks. It holds for any rows derived from theirs, too.
 
     Attributes:
         keys: the series id, then any columns that divide a series further.
-        longest: rows of the largest series.
+        longest: no series has more rows than this.
     """
 
     keys: tuple[str, ...]
     longest: int
 
     def within(self, *columns: str) -> Self:
-        """The layout in which a few values of these columns divide each series into its own series."""
+        """The layout in which the few values of these columns divide each series into several."""
         return replace(self, keys=self.keys + columns)
 
-    def numbered(self, hourly: DataFrame, name: str = "row_no") -> DataFrame:
-        """Number the rows of each series from 0 in time order."""
-        return self.with_counts_before(hourly, {name: F.lit(True)})
+    def numbered(self, hourly: DataFrame) -> DataFrame:
+        """Number the rows of each series from 0 in time order, as ``row_no``."""
+        return self.with_counts_before(hourly, {"row_no": F.lit(True)})
 
     @abstractmethod
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Get rows ready for several per-series steps in a row."""
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each series together if it fits a task, so that all later steps share one shuffle."""
 
     @abstractmethod
     def attach(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
@@ -70,83 +76,85 @@ class SeriesLayout(ABC):
         """Give each row the number of earlier rows of its series that meet each condition."""
 
     @abstractmethod
-    def with_neighbours(self, hourly: DataFrame, columns: WindowColumns, *, behind: int, ahead: int = 0) -> DataFrame:
-        """Add time-ordered window columns that look at most so many rows back and forward."""
+    def with_neighbours(self, hourly: DataFrame, step: WindowStep, *, behind: int, ahead: int = 0) -> DataFrame:
+        """Apply a time-ordered window step that looks at most so many rows back and forward."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class WholeSeries(SeriesLayout):
-    """Every series is known to fit a task, so plain windows do the work."""
+    """Series that are known to fit a task, so plain windows do the work.
+
+    Attributes:
+        tasks: the number of partitions, chosen from the number of rows. Spark skips the shuffle of
+            a step whose rows an earlier step has already gathered.
+    """
+
+    tasks: int
 
-    def prepare(self, rows):
-        return rows.repartition(self.keys[0])
+    def gather(self, rows):
+        return rows.repartition(self.tasks, self.keys[0])
 
     def attach(self, rows, per_series, how="inner"):
         return rows.join(per_series, list(self.keys), how)
 
     def with_totals(self, rows, totals):
         series = Window.partitionBy(*self.keys)
-        return rows.withColumns({name: total.over(series) for name, total in totals.items()})
+        return self.gather(rows).withColumns({name: total.over(series) for name, total in totals.items()})
 
     def with_median(self, rows, name, value):
         return self.with_totals(rows, {name: F.median(value)})
 
     def with_counts_before(self, hourly, conditions):
         earlier = _earlier_rows(self.keys, "ts")
-        return hourly.withColumns({name: F.count_if(met).over(earlier) for name, met in conditions.items()})
+        return self.gather(hourly).withColumns({name: F.count_if(met).over(earlier) for name, met in conditions.items()})
 
-    def with_neighbours(self, hourly, columns, *, behind, ahead=0):
-        return hourly.withColumns(columns(Window.partitionBy(*self.keys).orderBy("ts")))
+    def with_neighbours(self, hourly, step, *, behind, ahead=0):
+        return step(self.gather(hourly), Window.partitionBy(*self.keys).orderBy("ts"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SlicedSeries(SeriesLayout):
-    """Some series are too large for a task, so all work is done on slices and then combined.
+    """Series too large for a task, so all work is done on slices and then combined.
+
+    Each step reads its input twice: for what the slices must know of each other, and for the rows.
+    Steps that shuffle therefore store their result.
 
     Attributes:
         slice_rows: the size of a slice.
-        hot: ids of the largest oversized series.
-        spread_by: a column with many values within a series, from which joins take their salt.
-        only_hot: whether the rows hold no other series than ``hot``.
+        named: a filter for the series' ids, if there are at most :data:`NAMED_SERIES` of them.
     """
 
     slice_rows: int
-    hot: tuple[Any, ...]
-    spread_by: str
-    only_hot: bool = False
-
-    @property
-    def is_hot(self) -> Column:
-        key = F.col(self.keys[0])
-        return key.isNull() | key.isin([series_id for series_id in self.hot if series_id is not None])
+    named: Column | None
 
-    def prepare(self, rows):
-        return materialize(rows)
+    def gather(self, rows):
+        return rows
 
     def attach(self, rows, per_series, how="inner"):
-        if self.only_hot:
-            # The filter leaves the rows of at most _NAMED_SERIES series to broadcast.
-            return rows.join(F.broadcast(per_series.where(self.is_hot)), list(self.keys), how)
-        salts = F.when(self.is_hot, min(self.longest // self.slice_rows, _MAX_SALTS)).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), salts))
-        copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        lookup = per_series if self.named is None else F.broadcast(per_series.where(self.named))
+        return rows.join(lookup, list(self.keys), how)
 
     def with_totals(self, rows, totals):
         per_series = rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
         return self.attach(rows, materialize(per_series))
 
     def with_median(self, rows, name, value):
-        medians = exact_medians(
-            rows.withColumn("_value", value),
-            self.keys,
-            self.attach,
-            largest_group=self.longest,
-            task_rows=self.slice_rows,
-        )
+        values = rows.select(*self.keys, value.alias("_value"))
+        medians = exact_medians(values, self.keys, self.attach, largest_group=self.longest, task_rows=self.slice_rows)
         return self.attach(rows, materialize(medians.withColumnRenamed("_median", name)))
 
     def with_counts_before(self, hourly, conditions):
+        return materialize(self._counted(hourly, conditions))
+
+    def with_neighbours(self, hourly, step, *, behind, ahead=0):
+        numbered = self._counted(hourly, {"_row": F.lit(True)})
+        extended = blockwise_window(
+            numbered, self.keys, F.col("_row"), step, behind=behind, ahead=ahead, size=self.slice_rows
+        )
+        return materialize(extended.drop("_row"))
+
+    def _counted(self, hourly: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+        """A running count within each slice, on top of the totals of all earlier slices."""
         # With one row per hour at most, a slice of that many hours has no more rows than that.
         sliced = hourly.withColumn(BLOCK, F.floor(hour_number() / self.slice_rows))
         slice_keys = [*self.keys, BLOCK]
@@ -158,39 +166,39 @@ class SlicedSeries(SeriesLayout):
         counts = {name: F.col(name) + F.count_if(met).over(earlier_rows) for name, met in conditions.items()}
         return sliced.join(carried, slice_keys).withColumns(counts).select(*hourly.columns, *conditions)
 
-    def with_neighbours(self, hourly, columns, *, behind, ahead=0):
-        numbered = self.numbered(hourly, "_row")
-        extended = blockwise_window(
-            numbered, self.keys, F.col("_row"), columns, behind=behind, ahead=ahead, size=self.slice_rows
-        )
-        # Every further sliced step reads its input twice, which would repeat both shuffles above.
-        return materialize(extended.drop("_row"))
 
+SeriesJob = Callable[[DataFrame, SeriesLayout], DataFrame]
 
-def series_layout(rows: DataFrame, key: str = "source_id", spread_by: str = "ts") -> SeriesLayout:
-    """Measure the series of a table and choose their layout. Runs one job over the key column."""
-    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    largest = rows.groupBy(key).count().orderBy(F.desc("count"), key).take(_NAMED_SERIES)
-    longest = max((size for _, size in largest), default=0)
-    if longest <= task_rows:
-        return WholeSeries((key,), longest)
-    hot = tuple(series_id for series_id, size in largest if size > task_rows)
-    return SlicedSeries((key,), longest, max(task_rows // _SLICES_PER_TASK_LIMIT, 1), hot, spread_by)
+
+def per_series(rows: DataFrame, job: SeriesJob, key: str = "source_id") -> DataFrame:
+    """Run a job in which series do not affect each other, giving it each part of the rows with its layout."""
+    return union_all(job(part, layout) for part, layout in split_by_size(rows, key))
 
 
 def split_by_size(rows: DataFrame, key: str = "source_id") -> list[tuple[DataFrame, SeriesLayout]]:
-    """Divide rows into ordinary and oversized series, each part with its layout.
+    """Divide rows into ordinary and oversized series, each part with its layout. Reads the keys at once."""
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
 
-    In a raw feed one chattering device is the rule, and the others should not pay for slicing it.
-    """
-    layout = series_layout(rows, key)
-    if not isinstance(layout, SlicedSeries) or len(layout.hot) == _NAMED_SERIES:
-        return [(rows, layout)]
-    return [
-        (rows.where(~layout.is_hot), WholeSeries(layout.keys, layout.longest)),
-        (rows.where(layout.is_hot), replace(layout, only_hot=True)),
-    ]
+    def whole(total: int, longest: int) -> WholeSeries:
+        full_waves = math.ceil(total / task_rows / cores) * cores
+        return WholeSeries((key,), longest, tasks=max(min(full_waves, total // _SMALLEST_TASK_ROWS), 1))
+
+    def sliced(longest: int, named: Column | None) -> SlicedSeries:
+        return SlicedSeries((key,), longest, max(task_rows // _SLICES_PER_TASK, 1), named)
+
+    sizes = rows.groupBy(key).count()
+    total, longest = (size or 0 for size in sizes.selectExpr("sum(count)", "max(count)").first())
+    if longest <= task_rows:
+        return [(rows, whole(total, longest))]
+
+    hot = dict(sizes.where(F.col("count") > task_rows).orderBy(F.desc("count"), key).take(NAMED_SERIES))
+    is_hot = F.col(key).isNull() | F.col(key).isin([series_id for series_id in hot if series_id is not None])
+    all_named = len(hot) < NAMED_SERIES
+    others = whole(total - sum(hot.values()), task_rows) if all_named else sliced(min(hot.values()), None)
+    return [(rows.where(~is_hot), others), (rows.where(is_hot), sliced(longest, is_hot))]
 
 
-def _earlier_rows(keys, order: str):
+def _earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

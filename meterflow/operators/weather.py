@@ -6,14 +6,14 @@ broadcast after a check of its size, so that the readings keep their partitionin
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.config import PRIMARY_STATION
 from meterflow.functions.clock import hour_number
 from meterflow.functions.energy import degree_hours
 from meterflow.operators.frames import broadcast_if_small
-from meterflow.operators.series import series_layout
+from meterflow.operators.series import per_series
 
 
 def join_weather(
@@ -54,8 +54,12 @@ def join_latest_temperature(hourly: DataFrame, weather: DataFrame, station_id: i
     reports = weather.where((F.col("station_id") == station_id) & F.col("tavg_c").isNotNull()).select(
         "station_id", "ts", "tavg_c", hour_number().alias("_hour")
     )
-    linked = series_layout(reports, "station_id").with_neighbours(
-        reports, lambda in_order: {"_until": F.lead("_hour").over(in_order) - 1}, behind=0, ahead=1
+
+    def until_next(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return rows.withColumn("_until", F.lead("_hour").over(in_order) - 1)
+
+    linked = per_series(
+        reports, lambda rows, series: series.with_neighbours(rows, until_next, behind=0, ahead=1), "station_id"
     )
     every_hour = linked.select(F.explode(F.sequence("_hour", F.coalesce("_until", "_hour"))).alias("_hour"), "tavg_c")
     last_report = F.lit(reports.agg(F.max("_hour")).first()[0])

@@ -11,7 +11,7 @@ from meterflow.forecasting.holdout import MODELS, NAIVE, NONLINEAR, RIDGE
 from meterflow.forecasting.ridge import fit_pooled_ridge, fit_ridge
 from meterflow.forecasting.supervised import is_train, scale_features, supervised_rows
 from meterflow.operators.frames import rounded
-from meterflow.operators.series import SeriesLayout, series_layout
+from meterflow.operators.series import SeriesJob, SeriesLayout, per_series
 from meterflow.session import concurrently
 from meterflow.sources.files import materialize
 from meterflow.sources.schemas import CONSUMPTION, WEATHER
@@ -28,9 +28,8 @@ EXACT_MODELS = (NAIVE, RIDGE)
 
 def run_forecast_stage(facts: Tables, workspace: Workspace, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
     """Fit all models; publish and return their hold-out forecasts and the statistics per meter."""
-    supervised, series = _supervised(facts, test_days)
-    supervised = materialize(supervised)
-    forecasts = workspace.store.replace(FORECASTS, holdout.forecast_holdout(supervised, series))
+    supervised = materialize(_supervised(facts, test_days))
+    forecasts = workspace.store.replace(FORECASTS, holdout.forecast_holdout(supervised))
 
     def publish_statistics() -> DataFrame:
         statistics = workspace.store.replace(MODEL_STATS, evaluation.model_statistics(supervised, forecasts, test_days))
@@ -50,14 +49,20 @@ def holdout_forecasts(
     facts: Tables, models: Sequence[str], test_days: int = TEST_DAYS, past_only: bool = False
 ) -> DataFrame:
     """The chosen models' forecasts for every meter's hold-out, one column per model."""
-    supervised, series = _supervised(facts, test_days, past_only)
-    return holdout.forecast_holdout(materialize(supervised) if NONLINEAR in models else supervised, series, models)
+    supervised = _supervised(facts, test_days, past_only)
+    return holdout.forecast_holdout(materialize(supervised) if NONLINEAR in models else supervised, models)
 
 
-def _supervised(facts: Tables, test_days: int, past_only: bool = False) -> tuple[DataFrame, SeriesLayout]:
-    consumption = facts.hourly(CONSUMPTION)
-    series = series_layout(consumption)
-    return supervised_rows(consumption, facts.hourly(WEATHER), series, test_days=test_days, past_only=past_only), series
+def _supervised(
+    facts: Tables, test_days: int, past_only: bool = False, then: SeriesJob = lambda rows, _: rows
+) -> DataFrame:
+    """The supervised rows of the stored facts; ``then`` goes on from them without another shuffle."""
+    weather = facts.hourly(WEATHER)
+
+    def job(consumption: DataFrame, series: SeriesLayout) -> DataFrame:
+        return then(supervised_rows(consumption, weather, series, test_days=test_days, past_only=past_only), series)
+
+    return per_series(facts.hourly(CONSUMPTION), job)
 
 
 def _publish_scores(workspace: Workspace, scores: DataFrame, *, keep_other_models: bool) -> None:
@@ -88,19 +93,21 @@ def forecast_model_stats(
 
 def supervised_set(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """The hours that have a target and all twelve features, split chronologically into train and test."""
-    supervised, _ = _supervised(Tables(spark, data_dir), test_days)
-    return supervised
+    return _supervised(Tables(spark, data_dir), test_days).drop("is_new")
 
 
 def scaled_features(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """The supervised rows with each meter's features standardised by its training period."""
-    return scale_features(*_supervised(Tables(spark, data_dir), test_days))
+    return _supervised(Tables(spark, data_dir), test_days, then=scale_features)
 
 
 def sequence_windows(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """One row per 168-step look-back sequence, with its target, its time span and a checksum."""
-    supervised, series = _supervised(Tables(spark, data_dir), test_days)
-    return sequences.sequence_checksums(scale_features(supervised, series), series)
+
+    def cut(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
+        return sequences.sequence_checksums(scale_features(supervised, series), series)
+
+    return _supervised(Tables(spark, data_dir), test_days, then=cut)
 
 
 def forecast_seasonal_naive(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
@@ -153,25 +160,25 @@ def forecast_calibration(spark: SparkSession, data_dir: str, models: Sequence[st
 def forecast_day_ahead(spark: SparkSession, data_dir: str, hours: int = 24, test_days: int = TEST_DAYS) -> DataFrame:
     """Forecast the hours after each meter's last reading by rolling its next-hour model forward."""
     inputs = Tables(spark, data_dir)
-    supervised, _ = _supervised(inputs, test_days, past_only=True)
+    supervised = _supervised(inputs, test_days, past_only=True)
     models = fit_ridge(supervised.where(is_train()))
     return roll_forward(inputs.hourly(CONSUMPTION), inputs.hourly(WEATHER), models, hours)
 
 
 def forecast_residual_anomalies(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """The hold-out hours that stray far from their next-hour forecast."""
-    return holdout.residual_anomalies(*_supervised(Tables(spark, data_dir), test_days, past_only=True))
+    return _supervised(Tables(spark, data_dir), test_days, past_only=True, then=holdout.residual_anomalies)
 
 
 def fleet_ridge_coefficients(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """The weights of one ridge model over all meters, which show what moves demand."""
-    supervised, _ = _supervised(Tables(spark, data_dir), test_days)
+    supervised = _supervised(Tables(spark, data_dir), test_days)
     return fit_pooled_ridge(supervised.where(is_train()))
 
 
 def fleet_nonlinear_forecast(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """The shared neural model's forecast for all meters, also those too new for a model of their own."""
-    return holdout.forecast_whole_fleet(*_supervised(Tables(spark, data_dir), test_days))
+    return holdout.forecast_whole_fleet(materialize(_supervised(Tables(spark, data_dir), test_days)))
 
 
 def forecast_sequence_model(
@@ -179,8 +186,8 @@ def forecast_sequence_model(
 ) -> DataFrame:
     """Publish the forecasts of a model that looks back 168 steps, and add it to the evaluation summary."""
     workspace = Workspace(spark, out_dir)
-    forecasts = sequences.sequence_forecast(*_supervised(Tables(spark, data_dir), test_days))
-    forecasts = workspace.store.replace("sequence_forecasts", forecasts)
+    encoded = materialize(_supervised(Tables(spark, data_dir), test_days, then=sequences.encode_sequences))
+    forecasts = workspace.store.replace("sequence_forecasts", sequences.sequence_forecast(encoded))
     scores = evaluation.model_scores(forecasts.withColumnRenamed("predicted", "sequence"), ["sequence"])
     _publish_scores(workspace, scores, keep_other_models=True)
     return forecasts

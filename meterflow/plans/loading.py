@@ -132,9 +132,9 @@ def upsert_load_audit(
 def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the meter and turbine readings that are newer than their source's mark, then advance the marks.
 
-    Loads are numbered, and each writes the partition with its number in every table, the marks
-    last. A load that stops before that is done again under the same number and replaces its own
-    rows, so nothing is lost or doubled.
+    Loads are numbered. Each writes its rows, and then its marks, as the partition with its number.
+    A load that stops in between is done again under the same number and replaces its own rows, so
+    nothing is lost or doubled. The store's ``ingest_watermark`` is a copy of the latest marks.
     """
     inputs, store = Tables(spark, data_dir), Workspace(spark, out_dir).store
     finished = max(map(int, store.parts(MARK_HISTORY, "load")), default=0)
@@ -146,7 +146,8 @@ def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
         hours = loading.hours_against_marks(raw, dataset, register, marks)
 
         def set_invalid_aside() -> None:
-            publish(f"{dataset.name}_invalid", with_rejection_reason(raw, dataset, register).dropna(subset="reason"))
+            invalid = with_rejection_reason(raw, dataset, register).where(F.col("reason").isNotNull())
+            store.replace(f"{dataset.name}_invalid", invalid)
 
         summary, *_ = concurrently(
             spark,
@@ -157,7 +158,8 @@ def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return summary
 
     summary = per_dataset(spark, load, METERED)
-    publish(MARK_HISTORY, loading.advance_marks(marks, summary, datetime.now(UTC)))
+    advanced = publish(MARK_HISTORY, loading.advance_marks(marks, summary, datetime.now(UTC)))
+    store.replace("ingest_watermark", advanced)
     return summary
 
 

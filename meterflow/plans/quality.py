@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import constraints, register
 from meterflow.operators.frames import per_dataset, union_all
 from meterflow.operators.gaps import list_gaps
-from meterflow.operators.series import series_layout
+from meterflow.operators.series import per_series
 from meterflow.sources.schemas import METERED, Dataset
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
@@ -42,7 +42,7 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def gaps(dataset: Dataset) -> DataFrame:
         hourly = Tables(spark, data_dir).hourly(dataset)
         readings = hourly.where(F.col(dataset.main).isNotNull()).select(dataset.key, "ts")
-        return list_gaps(readings, series_layout(hourly, dataset.key)).withColumnRenamed(dataset.key, "series_id")
+        return per_series(readings, list_gaps, dataset.key).withColumnRenamed(dataset.key, "series_id")
 
     return per_dataset(spark, gaps)
 

@@ -85,7 +85,9 @@ class OutputTables(Tables):
 
     def replace_part(self, name: str, rows: DataFrame, column: str, value: int | str) -> DataFrame:
         """Publish rows as the partition ``column=value``: an append that is safe to repeat."""
-        return write_parquet(rows, f"{self.path(name)}/{column}={value}")
+        stored = write_parquet(rows, f"{self.path(name)}/{column}={value}")
+        filesystem.mark_committed(self.spark, self.path(name))
+        return stored
 
     def read_part(self, name: str, column: str, value: int | str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(name)}/{column}={value}")

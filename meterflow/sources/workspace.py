@@ -17,7 +17,7 @@ class Workspace:
         cleaned/   cleaned datasets on their way into the store
         store/     registers, facts, features, rollups, forecasts, flags and audits
         figures/   the data behind the report figures
-        exports/   CSV copies
+        exports/   CSV copies, unless ``exports`` is off
         reports/   JSON reports
         streams/   progress and reading logs of streaming jobs
 
@@ -25,15 +25,17 @@ class Workspace:
     Without one, a job gets a new folder under ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, *, exports: bool = True) -> None:
         self.spark = spark
+        self.exports = exports
         self.root = str(root).rstrip("/") if root else new_folder(f"{shared_folder(spark)}/runs")
         self.cleaned = OutputTables(spark, f"{self.root}/cleaned")
         self.store = OutputTables(spark, f"{self.root}/store")
         self.figures = OutputTables(spark, f"{self.root}/figures")
 
     def export(self, name: str, rows: DataFrame) -> None:
-        write_csv(rows, f"{self.root}/exports/{name}")
+        if self.exports:
+            write_csv(rows, f"{self.root}/exports/{name}")
 
     def publish_and_export(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of the store, copy it to CSV and return it as stored."""

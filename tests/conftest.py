@@ -5,6 +5,9 @@ import pytest
 
 from meterflow.operators.series import TASK_ROWS_SETTING
 from meterflow.session import build_session
+from meterflow.sources.schemas import SCHEMAS
+from tests.odd_tables import odd_tables
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,23 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables().items():
+        add_file(folder, name, rows[::2])
+        add_file(folder, name, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_file(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def task_rows(spark):
     """Lowers, for one test, the size beyond which a series is sliced."""

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -98,3 +100,14 @@ def read_export(out_dir: Path, name: str) -> pd.DataFrame:
 def read_report(out_dir: Path, name: str) -> pd.DataFrame:
     files = [path for path in sorted(data_files(out_dir / "reports" / name)) if path.stat().st_size]
     return pd.concat([pd.read_json(path, lines=True, precise_float=True) for path in files])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def stop(*_args, **_options) -> None:
+    """Stands in for a step at which a job is killed."""
+    raise InterruptedError("stopped by the test")
