@@ -183,7 +183,8 @@ def split_by_size(rows: DataFrame, key: str = "source_id") -> list[tuple[DataFra
 
     def whole(total: int, longest: int) -> WholeSeries:
         full_waves = math.ceil(total / task_rows / cores) * cores
-        return WholeSeries((key,), longest, tasks=max(min(full_waves, total // _SMALLEST_TASK_ROWS), 1))
+        # Spark does not treat a single partition as a hash partitioning, and would shuffle at every step.
+        return WholeSeries((key,), longest, tasks=max(min(full_waves, total // _SMALLEST_TASK_ROWS), 2))
 
     def sliced(longest: int, named: Column | None) -> SlicedSeries:
         return SlicedSeries((key,), longest, max(task_rows // _SLICES_PER_TASK, 1), named)

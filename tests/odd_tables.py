@@ -168,7 +168,7 @@ def _as_feed(dataset: Dataset, rows: list[dict], draw: random.Random) -> list[di
 
 
 def _sources() -> list[dict]:
-    names = ["Straße 1", "STRASSE\t1", "stra sse 1", "Néw-1", " 　", "​"]
+    names = ["Straße 1", "STRASSE\t1", "stra\u00a0sse 1", "Néw-1", "\u2003\u3000", "\u200b"]
     providers = [None, "North", "north ", "unknown"]
     registered = [*HOUSEHOLDS, *range(STUCK, UNREGISTERED), *TURBINES[:2], 999]
     return [

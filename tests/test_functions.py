@@ -50,7 +50,7 @@ def test_the_standard_curve_at_its_corners(spark):
 
 
 def test_name_keys_use_full_unicode_rules_and_are_stable(spark):
-    keys = evaluate(spark, name_key("x"), STRING, [" maß i\t1\u0085", "ﬁé-", " "])
+    keys = evaluate(spark, name_key("x"), STRING, [" maß\u00a0i\t1\u0085", "ﬁé-", "\u2028"])
     assert keys == ["MASSI1", "FIÉ-", ""]
     assert evaluate(spark, name_key("x"), STRING, keys) == keys
 

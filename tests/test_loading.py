@@ -96,12 +96,12 @@ def test_a_stop_between_loading_and_marking_loses_and_doubles_nothing(spark, inp
 
 def test_a_refresh_changes_only_the_days_that_are_due(spark, inputs, workspace):
     def refresh(now: datetime, policy=DAILY_REFRESH) -> list[tuple]:
-        rows = records(loading.refresh_consumption_daily(spark, inputs, workspace.root, now, policy), "day")
+        rows = records(loading.refresh_consumption_daily(spark, inputs, workspace.root, now, policy), "day", "source_id")
         return [(row["total_kwh"], row["refreshed"]) for row in rows]
 
     assert refresh(at(30), replace(DAILY_REFRESH, start_offset=timedelta(hours=2))) == [(7, False), (8, False)]
     january = data_files(f"{workspace.store.path('consumption_daily_rollup')}/chunk=2025-01-01")
-    assert refresh(at(60)) == refresh(at(60)) == [(7, False), (6, True)]
+    assert refresh(at(60)) == refresh(at(60)) == [(7, False), (6, True), (5, True)]
     assert all(path.exists() for path in january)
 
 
