@@ -4,6 +4,7 @@
 
     python -m meterflow batch --data DIR --out DIR [--stages clean store] [--period FIRST..LAST]
     python -m meterflow run load_profile --data DIR [--set day_type=Weekend] [--csv DIR]
+    python -m meterflow import --csv DIR --data DIR
     python -m meterflow list
 """
 
@@ -113,6 +114,10 @@ def _command_line() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs")
 
+    importing = commands.add_parser("import", help="make input tables from plain CSV feeds")
+    importing.add_argument("--csv", required=True, metavar="DIR", help="the folder of the <dataset>_raw.csv files")
+    importing.add_argument("--data", required=True, metavar="DIR", help="the folder for the input tables")
+
     whole = commands.add_parser("batch", help="run the stages from raw feeds to reports")
     whole.add_argument("--stages", nargs="+", choices=batch.STAGES, default=batch.STAGES, help="default: all")
     whole.add_argument("--period", type=_period, default=cleaning.DEFAULT_RULES.period, metavar="FIRST..LAST")
@@ -121,7 +126,7 @@ def _command_line() -> argparse.ArgumentParser:
     single = commands.add_parser("run", help="run one job and show the start of its result")
     single.add_argument("job", choices=JOBS, metavar="JOB")
     single.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    single.add_argument("--csv", metavar="DIR", help="write the whole result there instead of showing it")
+    single.add_argument("--csv", metavar="DIR", help="write the whole result to DIR/JOB instead of showing it")
 
     for command in (whole, single):
         command.add_argument("--data", required=True, metavar="DIR", help="the folder of the input tables")
@@ -138,6 +143,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, job in JOBS.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    elif args.command == "import":
+        ingest.import_csv_feeds(build_session(), args.csv, args.data)
     elif args.command == "batch":
         spark = build_session()
         workspace = Workspace(spark, args.out, exports=args.exports)

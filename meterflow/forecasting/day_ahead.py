@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.config import LAGS, ROLLING_SPAN
-from meterflow.forecasting.arrays import lists_to_matrix, to_lists
+from meterflow.forecasting.arrays import to_lists, to_matrix
 from meterflow.forecasting.ridge import TERMS
 from meterflow.forecasting.supervised import CONTEXT_FEATURES, context_features
 from meterflow.functions.clock import hour_number, hour_start
@@ -27,8 +27,8 @@ def roll_forward(consumption: DataFrame, weather: DataFrame, models: DataFrame,
 
     @F.arrow_udf("array<double>")
     def forecast(recent: pa.Array, weights: pa.Array, context: pa.Array) -> pa.Array:
-        upcoming = lists_to_matrix(context, len(CONTEXT_FEATURES)).reshape(-1, hours, len(CONTEXT_FEATURES))
-        return to_lists(_extend(lists_to_matrix(recent, _MEMORY), lists_to_matrix(weights, len(TERMS)), upcoming))
+        upcoming = to_matrix(context, len(CONTEXT_FEATURES)).reshape(-1, hours, len(CONTEXT_FEATURES))
+        return to_lists(_extend(to_matrix(recent, _MEMORY), to_matrix(weights, len(TERMS)), upcoming))
 
     meters = materialize(_recent_loads(consumption).join(models, "source_id"))
     loads = F.posexplode(forecast("recent", "weights", "context")).alias("index", "predicted")

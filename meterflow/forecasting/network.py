@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.config import SEED
-from meterflow.forecasting.arrays import lists_to_matrix
+from meterflow.forecasting.arrays import to_matrix
 
 # A shard never exceeds the first size. Small inputs are still cut into a few shards of at least
 # the second, by a rule that ignores the cluster so that the model does not depend on it.
@@ -31,11 +31,16 @@ _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the hidden layers and the length of training. The step size falls linearly to 0."""
+    """The size of the hidden layers and the length of training. The step size falls linearly to 0.
+
+    In a pass a shard goes through its rows once, or up to ``max_epochs`` times until it has seen
+    ``examples_per_pass``.
+    """
 
     hidden: tuple[int, ...] = (64, 32)
     passes: int = 3
-    epochs_per_pass: int = 3
+    examples_per_pass: int = 90_000
+    max_epochs: int = 6
     batch_rows: int = 256
     step_size: float = 0.01
     seed: int = SEED
@@ -68,11 +73,11 @@ class Network:
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
     def predict(self, inputs: Column | str) -> Column:
-        """The network's output for an ``array<float>`` column."""
+        """The network's output for a column of vectors."""
 
         @F.arrow_udf("double")
         def network_output(rows: pa.Array) -> pa.Array:
-            output = _activations(self.layers(), lists_to_matrix(rows, self.sizes[0]))[-1]
+            output = _activations(self.layers(), to_matrix(rows, self.sizes[0]))[-1]
             return pa.array(output[:, 0].astype(np.float64))
 
         return network_output(inputs)
@@ -81,7 +86,7 @@ class Network:
 def fit_network(
     rows: DataFrame, inputs: Column, label: Column, width: int, training: Training = DEFAULT_TRAINING
 ) -> Network | None:
-    """Learn ``label`` from ``inputs``, an array of ``width`` floats; ``None`` if there are no rows.
+    """Learn ``label`` from ``inputs``, a vector of ``width`` floats; ``None`` if there are no rows.
 
     ``rows`` is read twice and should be stored. Its ``source_id`` and ``ts`` fix the shard and the
     place of each example, so a lost task, or another partitioning, gives the same model.
@@ -106,7 +111,7 @@ def _averaged_pass(network: Network, sharded: DataFrame, training: Training, pas
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if batches:
-            inputs = np.concatenate([lists_to_matrix(batch["inputs"], network.sizes[0]) for batch in batches])
+            inputs = np.concatenate([to_matrix(batch["inputs"], network.sizes[0]) for batch in batches])
             labels = np.concatenate([np.asarray(batch["label"]) for batch in batches])
             weights = _descend(network, inputs, labels, training, pass_no).astype(np.float64)
             rows = np.full(len(weights), len(labels))
@@ -128,7 +133,7 @@ def _descend(network: Network, inputs: np.ndarray, labels: np.ndarray, training:
     random = np.random.default_rng([training.seed, pass_no])
     batches = [
         batch
-        for _ in range(training.epochs_per_pass)
+        for _ in range(min(math.ceil(training.examples_per_pass / len(labels)), training.max_epochs))
         for batch in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / training.batch_rows))
     ]
     for step, batch in enumerate(batches, 1):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.forecasting.arrays import lists_to_matrix, to_lists
+from meterflow.forecasting.arrays import to_lists, to_matrix
 from meterflow.forecasting.supervised import FEATURES
 
 # The order of a model's ``weights``.
@@ -32,7 +32,7 @@ def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array) -> pa.Array:
-        matrices = lists_to_matrix(products, len(TERMS) * len(_COLUMNS)).reshape(-1, len(TERMS), len(_COLUMNS))
+        matrices = to_matrix(products, len(TERMS) * len(_COLUMNS)).reshape(-1, len(TERMS), len(_COLUMNS))
         return to_lists(_solve(matrices, alpha))
 
     # One group per line of the matrix; all sums in one group would be too many for generated code.
@@ -49,10 +49,15 @@ def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
 
 
 def fit_pooled_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """One model for all meters together, as a row per term; no rows without train rows."""
-    model = fit_ridge(train.withColumn("source_id", F.lit(0).cast("bigint")), alpha)
+    """One model for all meters together; no row without train rows."""
+    return fit_ridge(train.withColumn("source_id", F.lit(0)), alpha).drop("source_id")
+
+
+def weights_by_term(models: DataFrame) -> DataFrame:
+    """Models as one row per term, for people to read."""
+    identity = models.drop("weights", "train_rows").columns
     terms = F.explode(F.map_from_arrays(F.lit(list(TERMS)), "weights"))
-    return model.select(terms.alias("term", "weight"), "train_rows")
+    return models.select(*identity, terms.alias("term", "weight"), "train_rows")
 
 
 def ridge_prediction() -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterflow.config import ROLLING_SPAN
-from meterflow.forecasting.arrays import lists_to_matrix, to_lists
+from meterflow.forecasting.arrays import to_lists, to_matrix, to_packed
 from meterflow.forecasting.network import DEFAULT_TRAINING, Network, Training, fit_network
 from meterflow.forecasting.supervised import (
     BASELINE,
@@ -29,7 +29,6 @@ from meterflow.forecasting.supervised import (
 )
 from meterflow.operators.blocks import BLOCK, overlapping_blocks
 from meterflow.operators.series import SeriesLayout
-from meterflow.sources.files import materialize
 
 LOOK_BACK = 168
 
@@ -48,7 +47,7 @@ _WEEKEND_COLUMN = FEATURES.index("is_weekend")
 def map_sequences(
     scaled: DataFrame,
     series: SeriesLayout,
-    consume: Callable[[np.ndarray], np.ndarray],
+    consume: Callable[[np.ndarray], pa.Array],
     result: str,
     look_back: int = LOOK_BACK,
 ) -> DataFrame:
@@ -59,7 +58,7 @@ def map_sequences(
     the features, and gain ``first_ts`` and ``last_ts`` of their sequence.
 
     Args:
-        consume: maps an array (sequences, steps, features) to one value or array per sequence.
+        consume: maps an array (sequences, steps, features) to a column with one entry per sequence.
         result: the name and type of its output, such as ``"score double"``.
     """
     (field,) = StructType.fromDDL(result)
@@ -71,7 +70,7 @@ def map_sequences(
     def cut(strip: pa.Table) -> pa.Table:
         strip = strip.sort_by("ts")
         count = max(len(strip) - look_back, 0)
-        steps = lists_to_matrix(strip["step"].combine_chunks(), len(FEATURES))
+        steps = to_matrix(strip["step"].combine_chunks(), len(FEATURES))
         sequences = np.empty((0, look_back, len(FEATURES)))
         if count:
             sequences = sliding_window_view(steps[:-1], look_back, axis=0).swapaxes(1, 2)
@@ -80,7 +79,7 @@ def map_sequences(
             .slice(look_back, count)
             .append_column("first_ts", strip["ts"][:count])
             .append_column("last_ts", strip["ts"][look_back - 1 :][:count])
-            .append_column(field.name, to_lists(consume(sequences)))
+            .append_column(field.name, consume(sequences))
             .cast(arrow_schema)
         )
 
@@ -92,14 +91,14 @@ def map_sequences(
 
 def sequence_arrays(scaled: DataFrame, series: SeriesLayout, look_back: int = LOOK_BACK) -> DataFrame:
     """Every sequence written out in full beside its target, for a trainer outside Spark."""
-    return map_sequences(scaled, series, np.asarray, "sequence array<array<double>>", look_back)
+    return map_sequences(scaled, series, to_lists, "sequence array<array<double>>", look_back)
 
 
 def sequence_checksums(scaled: DataFrame, series: SeriesLayout, look_back: int = LOOK_BACK) -> DataFrame:
     """Every sequence as one number that depends on all its values and their order."""
 
-    def weighted_sum(sequences: np.ndarray) -> np.ndarray:
-        return (np.arange(1.0, look_back + 1) @ sequences).sum(axis=1)
+    def weighted_sum(sequences: np.ndarray) -> pa.Array:
+        return pa.array((np.arange(1.0, look_back + 1) @ sequences).sum(axis=1))
 
     return map_sequences(scaled, series, weighted_sum, "weighted_sum double", look_back)
 
@@ -109,7 +108,7 @@ def encode_sequences(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
     scales = train_scale("target") | {"train_hours": F.count_if(is_train())}
     rows = series.with_totals(supervised.withColumn("baseline", F.col(BASELINE)), scales)
     scaled = scale_features(rows.where(F.col("train_hours") > LOOK_BACK).drop("train_hours"), series)
-    return map_sequences(scaled, series, _time_delay_inputs, "inputs array<float>")
+    return map_sequences(scaled, series, lambda sequences: to_packed(_time_delay_inputs(sequences)), "inputs binary")
 
 
 def sequence_forecast(encoded: DataFrame, training: Training = DEFAULT_TRAINING) -> DataFrame:
@@ -138,4 +137,4 @@ def _time_delay_inputs(sequences: np.ndarray) -> np.ndarray:
     latest_move = 4 * (rolling_mean[:, -1] - rolling_mean[:, -2])
     summary = [latest_move, rolling_mean.mean(axis=1), sequences[:, 0, _WEEKEND_COLUMN]]
     inputs = np.column_stack([newest[:, _STATE_COLUMNS], *taps, *around_this_hour, *summary])
-    return np.clip(inputs, -_CLIP, _CLIP).astype(np.float32)
+    return np.clip(inputs, -_CLIP, _CLIP)

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import Period, is_whole_hour, utc_hour
-from meterflow.functions.stats import nan_to_null, robust_z, sum_or_zero
+from meterflow.functions.clock import HOUR_SECONDS, Period, hour_number, hour_start, is_whole_hour, utc_hour
+from meterflow.functions.stats import MAD_TO_SIGMA, nan_to_null, robust_z, sum_or_zero
 from meterflow.operators.feeds import first_deliveries, with_keys
 from meterflow.operators.frames import union_all
-from meterflow.operators.gaps import FILLED, OBSERVED, fill_gaps
+from meterflow.operators.gaps import FILLED, OBSERVED, UNAVAILABLE, fill_gaps
 from meterflow.operators.series import SeriesLayout, WholeSeries, split_by_size
 from meterflow.sources.files import materialize
 from meterflow.sources.schemas import Dataset
@@ -43,9 +43,10 @@ class FeedCleaner:
     def __init__(self, raw: DataFrame, dataset: Dataset, rules: CleaningRules) -> None:
         self.dataset = dataset
         self.rules = rules
+        self._raw = with_keys(raw, dataset)
         # Ordinary and oversized series stay apart to the end: a union would cost the ordinary
         # ones the partitioning that their medians and their interpolation share.
-        self._parts = [self._score(*part) for part in split_by_size(with_keys(raw, dataset), dataset.key)]
+        self._parts = [self._score(*part) for part in split_by_size(self._raw, dataset.key)]
 
     def hourly(self) -> DataFrame:
         """The cleaned facts: one row per series and grid hour with an observed or filled main value."""
@@ -54,6 +55,27 @@ class FeedCleaner:
         aligned = (part.where(self._on_grid).withColumn(main, despiked) for part in self._parts)
         return union_all(fill_gaps(part, self.dataset, self.rules.max_gap_hours, self.rules.strict) for part in aligned)
 
+    def full_grid(self) -> DataFrame:
+        """:meth:`hourly` with a row of nulls, at completeness 0, for every masked hour of the period."""
+        key, period = self.dataset.key, self.rules.period
+        first_hour = int(period.start.timestamp()) // HOUR_SECONDS
+        hours = F.explode(F.sequence(F.lit(first_hour), F.lit(first_hour + period.hours - 1)).cast("array<bigint>"))
+        grid = self._raw.select(key).distinct().select(key, hours.alias("hour"))
+        aligned = grid.select(key, hour_start(F.col("hour")).alias("ts")).join(self.hourly(), [key, "ts"], "left")
+        return aligned.fillna(UNAVAILABLE, ["completeness"])
+
+    def spike_limits(self) -> DataFrame:
+        """Per series with values, their exact median and MAD and the range outside which they are spikes."""
+        reach = self.rules.spike_z * MAD_TO_SIGMA * F.col("mad")
+        norm = ["hour"] if self.rules.spikes_by_hour else []
+        return (
+            union_all(self._parts)
+            .where(F.col(self.dataset.main).isNotNull())
+            .groupBy(F.col(self.dataset.key).alias("series_id"), *norm, "median_value", "mad")
+            .agg(F.count("*").alias("readings"))
+            .withColumns({"lower_limit": F.col("median_value") - reach, "upper_limit": F.col("median_value") + reach})
+        )
+
     def spikes(self) -> DataFrame:
         """The readings removed as spikes, on the grid or not, with the evidence."""
         spikes = union_all(self._parts).where(self._is_spike)
@@ -66,26 +88,32 @@ class FeedCleaner:
             "z",
         )
 
-    def series_counters(self, hourly: DataFrame) -> DataFrame:
-        """Per series, what was dropped, removed, filled and masked on the way to :meth:`hourly`."""
-        key = self.dataset.key
-        before = (
-            union_all(self._parts)
+    def series_counters(self) -> DataFrame:
+        """Per series, what is dropped, removed, filled and masked on the way to :meth:`hourly`."""
+        key, limit = self.dataset.key, self.rules.max_gap_hours
+        observed = self._on_grid & ~self._is_spike & F.col(self.dataset.main).isNotNull()
+        # Every other row gets a window of its own, so that none holds more than the grid.
+        in_order = Window.partitionBy(key, F.when(~observed, F.col("ts"))).orderBy("ts")
+        gap = F.col("gap")
+        filled = F.when(gap <= limit, gap).when(gap > limit, 0 if self.rules.strict else limit)
+        counted = union_all(
+            part.withColumn("gap", hour_number() - F.lag(hour_number()).over(in_order) - 1)
             .groupBy(key)
             .agg(
                 F.count("*").alias("raw_rows"),
-                F.sum(F.col("copies") - 1).alias("repeats_dropped"),
                 F.count_if(~self._on_grid).alias("off_grid_rows"),
                 F.count_if(self._is_spike).alias("spikes_removed"),
+                sum_or_zero(filled).alias("gaps_imputed"),
+                (F.count_if(observed) + sum_or_zero(filled)).alias("clean_rows"),
             )
+            for part in self._parts
         )
-        after = hourly.groupBy(key).agg(
-            F.count_if(F.col("completeness") == FILLED).alias("gaps_imputed"), F.count("*").alias("clean_rows")
-        )
-        both = before.join(after, key, "left").fillna(0, ["gaps_imputed", "clean_rows"])
-        return both.select(
+        return counted.join(self._raw.groupBy(key).agg(F.count("*").alias("delivered")), key).select(
             F.col(key).alias("series_id"),
-            *before.columns[1:],
+            "raw_rows",
+            (F.col("delivered") - F.col("raw_rows")).alias("repeats_dropped"),
+            "off_grid_rows",
+            "spikes_removed",
             "gaps_imputed",
             (self.rules.period.hours - F.col("clean_rows")).alias("long_gaps_masked"),
             "clean_rows",
@@ -115,29 +143,28 @@ class FeedCleaner:
 
 
 def _without_repeats(raw: DataFrame, dataset: Dataset, series: SeriesLayout) -> DataFrame:
-    """The first delivery of each reading and its number of ``copies``, ready for per-series steps."""
+    """The first delivery of each reading, ready for several per-series steps."""
     if not isinstance(series, WholeSeries):
-        return materialize(first_deliveries(raw, dataset, count_as="copies").drop("ingest_seq", "received_at"))
+        return materialize(first_deliveries(raw, dataset).drop("ingest_seq", "received_at"))
     # No series here is large, so repeats may travel along and all of cleaning shares one shuffle and sort.
-    same_time = Window.partitionBy(dataset.key, "ts")
     previous = F.lag("ts").over(Window.partitionBy(dataset.key).orderBy("ts", "ingest_seq"))
     return (
         series.gather(raw)
-        .withColumn("_previous", previous)
-        .withColumn("copies", F.count("*").over(same_time))
-        .where(~F.col("ts").eqNullSafe(F.col("_previous")))
+        .withColumn("is_repeat", F.col("ts").eqNullSafe(previous))
+        .where("NOT is_repeat")
         .withColumns({name: nan_to_null(name) for name in dataset.measures})
-        .drop("_previous", "ingest_seq", "received_at")
+        .drop("is_repeat", "ingest_seq", "received_at")
     )
 
 
 def total_counters(series_counters: DataFrame) -> DataFrame:
     """One row that sums the counters of :meth:`FeedCleaner.series_counters`."""
+    summed = ("spikes_removed", "gaps_imputed", "long_gaps_masked", "clean_rows")
     return series_counters.agg(
         F.count("*").alias("series"),
         sum_or_zero("raw_rows").alias("raw_rows"),
         sum_or_zero(F.col("clean_rows") + F.col("long_gaps_masked")).alias("grid_rows"),
-        *(sum_or_zero(name).alias(name) for name in ("spikes_removed", "gaps_imputed", "long_gaps_masked", "clean_rows")),
+        *(sum_or_zero(name).alias(name) for name in summed),
     ).withColumn("mean_completeness", _mean_completeness())
 
 

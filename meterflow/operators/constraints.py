@@ -11,9 +11,10 @@ from meterflow.sources.schemas import Dataset
 def null_key_violations(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per delivery and key column that is null in it."""
     no_time, no_id = F.col("ts").isNull(), F.col(dataset.key).isNull()
+    null_columns = F.array_compact(F.array(F.when(no_time, "ts"), F.when(no_id, dataset.key)))
     return (
         raw.where(no_time | no_id)
-        .withColumn("column_name", F.explode(F.array_compact(F.array(F.when(no_time, "ts"), F.when(no_id, dataset.key)))))
+        .withColumn("column_name", F.explode(null_columns))
         .groupBy("ingest_seq", "column_name")
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
     )

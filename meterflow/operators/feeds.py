@@ -19,11 +19,11 @@ def with_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return raw.where(F.col(dataset.key).isNotNull() & F.col("ts").isNotNull())
 
 
-def first_deliveries(raw: DataFrame, dataset: Dataset, count_as: str | None = None) -> DataFrame:
+def first_deliveries(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per series and exact time: the one that arrived first, with NaN as null.
 
     This is an aggregation, not a ranking window, so repeats collapse before the shuffle however
-    many there are. ``count_as`` names a column for the number of rows that each one stands for.
+    many there are.
     """
 
     def first(name: str) -> Column:
@@ -31,8 +31,7 @@ def first_deliveries(raw: DataFrame, dataset: Dataset, count_as: str | None = No
         return (nan_to_null(value) if name in dataset.measures else value).alias(name)
 
     values = [first(name) for name in raw.columns if name not in (dataset.key, "ts")]
-    count = [F.count("*").alias(count_as)] if count_as else []
-    return with_keys(raw, dataset).groupBy(dataset.key, "ts").agg(*values, *count)
+    return with_keys(raw, dataset).groupBy(dataset.key, "ts").agg(*values)
 
 
 def hourly_reports(raw: DataFrame, dataset: Dataset, lateness: timedelta | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ class SeriesLayout(ABC):
         """Bring each series together if it fits a task, so that all later steps share one shuffle."""
 
     @abstractmethod
-    def attach(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per series to the rows."""
 
     @abstractmethod
@@ -94,8 +94,8 @@ class WholeSeries(SeriesLayout):
     def gather(self, rows):
         return rows.repartition(self.tasks, self.keys[0])
 
-    def attach(self, rows, per_series, how="inner"):
-        return rows.join(per_series, list(self.keys), how)
+    def attach(self, rows, lookup, how="inner"):
+        return rows.join(lookup, list(self.keys), how)
 
     def with_totals(self, rows, totals):
         series = Window.partitionBy(*self.keys)
@@ -106,7 +106,8 @@ class WholeSeries(SeriesLayout):
 
     def with_counts_before(self, hourly, conditions):
         earlier = _earlier_rows(self.keys, "ts")
-        return self.gather(hourly).withColumns({name: F.count_if(met).over(earlier) for name, met in conditions.items()})
+        counts = {name: F.count_if(met).over(earlier) for name, met in conditions.items()}
+        return self.gather(hourly).withColumns(counts)
 
     def with_neighbours(self, hourly, step, *, behind, ahead=0):
         return step(self.gather(hourly), Window.partitionBy(*self.keys).orderBy("ts"))
@@ -130,13 +131,14 @@ class SlicedSeries(SeriesLayout):
     def gather(self, rows):
         return rows
 
-    def attach(self, rows, per_series, how="inner"):
-        lookup = per_series if self.named is None else F.broadcast(per_series.where(self.named))
+    def attach(self, rows, lookup, how="inner"):
+        if self.named is not None:
+            lookup = F.broadcast(lookup.where(self.named))
         return rows.join(lookup, list(self.keys), how)
 
     def with_totals(self, rows, totals):
-        per_series = rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
-        return self.attach(rows, materialize(per_series))
+        lookup = rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
+        return self.attach(rows, materialize(lookup))
 
     def with_median(self, rows, name, value):
         values = rows.select(*self.keys, value.alias("_value"))

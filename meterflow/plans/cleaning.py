@@ -24,12 +24,11 @@ def run_cleaning_stage(inputs: Tables, workspace: Workspace, rules: CleaningRule
     spark = workspace.spark
 
     def clean(dataset: Dataset) -> DataFrame:
-        cleaner = FeedCleaner(inputs.raw(dataset), dataset, rules)
-        hourly = workspace.cleaned.replace(dataset.hourly_table, cleaner.hourly())
-        counters, _ = concurrently(
+        cleaner, name = FeedCleaner(inputs.raw(dataset), dataset, rules), dataset.hourly_table
+        _, counters = concurrently(
             spark,
-            lambda: materialize(total_counters(cleaner.series_counters(hourly))),
-            lambda: workspace.export(dataset.hourly_table, hourly),
+            lambda: workspace.export(name, workspace.cleaned.replace(name, cleaner.hourly())),
+            lambda: materialize(total_counters(cleaner.series_counters())),
         )
         return counters
 
@@ -77,17 +76,25 @@ def clean_consumption_strict(spark: SparkSession, data_dir: str, rules: Cleaning
 
 def series_quality_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The cleaning counters of every meter, turbine and station, to find failing devices."""
-
-    def counters(dataset: Dataset) -> DataFrame:
-        cleaner = _main_measure_cleaner(Tables(spark, data_dir), dataset, rules)
-        return cleaner.series_counters(cleaner.hourly())
-
-    return per_dataset(spark, counters)
+    inputs = Tables(spark, data_dir)
+    return per_dataset(spark, lambda dataset: _main_measure_cleaner(inputs, dataset, rules).series_counters())
 
 
 def removed_spikes(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The readings that cleaning removes as sensor spikes, with their median, MAD and z-score."""
-    return per_dataset(spark, lambda dataset: _main_measure_cleaner(Tables(spark, data_dir), dataset, rules).spikes())
+    inputs = Tables(spark, data_dir)
+    return per_dataset(spark, lambda dataset: _main_measure_cleaner(inputs, dataset, rules).spikes())
+
+
+def median_mad(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The exact median and MAD of every meter, turbine and station, and the spike limits that follow."""
+    inputs = Tables(spark, data_dir)
+    return per_dataset(spark, lambda dataset: _main_measure_cleaner(inputs, dataset, rules).spike_limits())
+
+
+def hourly_grid(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Every meter's load in every hour of the period, marked as observed, filled or unavailable."""
+    return _main_measure_cleaner(Tables(spark, data_dir), CONSUMPTION, rules).full_grid()
 
 
 def _main_measure_cleaner(inputs: Tables, dataset: Dataset, rules: CleaningRules) -> FeedCleaner:

@@ -104,6 +104,16 @@ REMOVED_SPIKES = " UNION ALL ".join(
     for name, key in KEYS.items()
 )
 
+MEDIAN_MAD = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dataset, {key} AS series_id, median_value, mad, count(z) AS readings,
+           median_value - 6 * 1.4826 * mad AS lower_limit, median_value + 6 * 1.4826 * mad AS upper_limit
+    FROM {_scored(name)} WHERE median_value IS NOT NULL GROUP BY ALL"""
+    for name, key in KEYS.items()
+)
+
+HOURLY_GRID = f"SELECT source_id, ts, active_power_kwh, completeness FROM {filled_grid('consumption')}"
+
 RESAMPLE_TO_HOUR = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS dataset, source_id, date_trunc('hour', ts) AS hour_ts, count(*) AS readings,

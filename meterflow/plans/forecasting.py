@@ -8,12 +8,12 @@ from meterflow.config import TEST_DAYS
 from meterflow.forecasting import evaluation, holdout, sequences
 from meterflow.forecasting.day_ahead import roll_forward
 from meterflow.forecasting.holdout import MODELS, NAIVE, NONLINEAR, RIDGE
-from meterflow.forecasting.ridge import fit_pooled_ridge, fit_ridge
+from meterflow.forecasting.ridge import fit_pooled_ridge, fit_ridge, weights_by_term
 from meterflow.forecasting.supervised import is_train, scale_features, supervised_rows
 from meterflow.operators.frames import rounded
 from meterflow.operators.series import SeriesJob, SeriesLayout, per_series
 from meterflow.session import concurrently
-from meterflow.sources.files import materialize
+from meterflow.sources.files import materialize, scratch_table
 from meterflow.sources.schemas import CONSUMPTION, WEATHER
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
@@ -28,20 +28,15 @@ EXACT_MODELS = (NAIVE, RIDGE)
 
 def run_forecast_stage(facts: Tables, workspace: Workspace, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
     """Fit all models; publish and return their hold-out forecasts and the statistics per meter."""
-    supervised = materialize(_supervised(facts, test_days))
-    forecasts = workspace.store.replace(FORECASTS, holdout.forecast_holdout(supervised))
-
-    def publish_statistics() -> DataFrame:
-        statistics = workspace.store.replace(MODEL_STATS, evaluation.model_statistics(supervised, forecasts, test_days))
-        workspace.write_report(MODEL_STATS, statistics)
-        return statistics
-
-    statistics, *_ = concurrently(
-        workspace.spark,
-        publish_statistics,
-        lambda: workspace.export(FORECASTS, forecasts),
-        lambda: _publish_scores(workspace, evaluation.model_scores(forecasts, MODELS), keep_other_models=False),
-    )
+    with scratch_table(_supervised(facts, test_days)) as supervised:
+        forecasts = workspace.store.replace(FORECASTS, holdout.forecast_holdout(supervised))
+        per_meter = evaluation.model_statistics(supervised, forecasts, test_days)
+        statistics, *_ = concurrently(
+            workspace.spark,
+            lambda: workspace.publish_and_report(MODEL_STATS, per_meter),
+            lambda: workspace.export(FORECASTS, forecasts),
+            lambda: _publish_scores(workspace, evaluation.model_scores(forecasts, MODELS), keep_other_models=False),
+        )
     return forecasts, statistics
 
 
@@ -173,7 +168,12 @@ def forecast_residual_anomalies(spark: SparkSession, data_dir: str, test_days: i
 def fleet_ridge_coefficients(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """The weights of one ridge model over all meters, which show what moves demand."""
     supervised = _supervised(Tables(spark, data_dir), test_days)
-    return fit_pooled_ridge(supervised.where(is_train()))
+    return weights_by_term(fit_pooled_ridge(supervised.where(is_train())))
+
+
+def meter_ridge_coefficients(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
+    """The weights of each meter's own ridge model, such as its extra load per heating degree."""
+    return weights_by_term(fit_ridge(_supervised(Tables(spark, data_dir), test_days).where(is_train())))
 
 
 def fleet_nonlinear_forecast(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
@@ -186,8 +186,8 @@ def forecast_sequence_model(
 ) -> DataFrame:
     """Publish the forecasts of a model that looks back 168 steps, and add it to the evaluation summary."""
     workspace = Workspace(spark, out_dir)
-    encoded = materialize(_supervised(Tables(spark, data_dir), test_days, then=sequences.encode_sequences))
-    forecasts = workspace.store.replace("sequence_forecasts", sequences.sequence_forecast(encoded))
+    with scratch_table(_supervised(Tables(spark, data_dir), test_days, then=sequences.encode_sequences)) as encoded:
+        forecasts = workspace.store.replace("sequence_forecasts", sequences.sequence_forecast(encoded))
     scores = evaluation.model_scores(forecasts.withColumnRenamed("predicted", "sequence"), ["sequence"])
     _publish_scores(workspace, scores, keep_other_models=True)
     return forecasts

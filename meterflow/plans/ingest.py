@@ -7,9 +7,10 @@ from meterflow.functions.stats import nan_to_null, sum_or_zero
 from meterflow.operators.frames import labelled, union_all
 from meterflow.session import concurrent_map, concurrently
 from meterflow.sources import meter_csv
-from meterflow.sources.files import read_csv, use_all_cores, write_csv, write_parquet
+from meterflow.sources.files import read_csv, scratch_table, use_all_cores, write_csv, write_parquet
+from meterflow.sources.plain_csv import read_plain_feed
 from meterflow.sources.schemas import DATASETS, WEATHER, Dataset
-from meterflow.sources.tables import Tables
+from meterflow.sources.tables import OutputTables, Tables
 from meterflow.sources.workspace import Workspace
 
 LANDED_FORMATS = (*((dataset, "csv") for dataset in DATASETS), (WEATHER, "parquet"))
@@ -47,19 +48,45 @@ def _feed_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def import_csv_feeds(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+    """Make an input folder for the batch from plain ``<dataset>_raw.csv`` files or folders.
+
+    A register that ``data_dir`` does not have yet is filled with the series found in the files.
+    """
+    inputs = OutputTables(spark, data_dir)
+
+    def series_of(dataset: Dataset) -> DataFrame:
+        feed = read_plain_feed(spark, f"{csv_dir}/{dataset.raw_table}.csv", dataset)
+        ids = inputs.replace(dataset.raw_table, feed).select(F.col(dataset.key).alias("id")).dropna().distinct()
+        return labelled(ids, domain=dataset.name).withColumn("name", F.concat_ws(" ", "domain", "id"))
+
+    meters, turbines, stations = concurrent_map(spark, series_of, DATASETS)
+    sources = meters.union(turbines.join(meters, "id", "left_anti").select(*meters.columns))
+    registers = {
+        "data_source": sources.selectExpr("id AS source_id", "name AS source_name", "domain AS source_domain"),
+        "station": stations.selectExpr("id AS station_id", "name AS station_name"),
+    }
+    for name in set(registers) - set(inputs.names()):
+        inputs.replace(name, registers[name])
+
+
 def ingest_meter_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the good lines of dropped meter files as typed readings and quarantine the bad ones."""
     store = Workspace(spark, out_dir).store
-    judged = meter_csv.judge_lines(Tables(spark, data_dir).read("meter_csv_lines"))
-    readings, _ = concurrently(
-        spark,
-        lambda: store.replace("meter_csv_readings", meter_csv.good_readings(judged)),
-        lambda: store.replace("meter_csv_quarantine", meter_csv.bad_lines(judged)),
-    )
+    with scratch_table(_judged_lines(Tables(spark, data_dir))) as judged:
+        readings, _ = concurrently(
+            spark,
+            lambda: store.replace("meter_csv_readings", meter_csv.good_readings(judged)),
+            lambda: store.replace("meter_csv_quarantine", meter_csv.bad_lines(judged)),
+        )
     return readings
 
 
 def meter_csv_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish for each dropped file how many lines were loaded, skipped or rejected, and why."""
-    judged = meter_csv.judge_lines(Tables(spark, data_dir).read("meter_csv_lines"))
+    judged = _judged_lines(Tables(spark, data_dir))
     return Workspace(spark, out_dir).store.replace("meter_csv_audit", meter_csv.file_audit(judged))
+
+
+def _judged_lines(inputs: Tables) -> DataFrame:
+    return meter_csv.judge_lines(use_all_cores(inputs.read("meter_csv_lines")))

@@ -23,7 +23,7 @@ from meterflow.plans.cleaning import DEFAULT_RULES
 from meterflow.plans.store import stored_facts
 from meterflow.session import concurrent_map, concurrently
 from meterflow.sources.chunks import ChunkedTable
-from meterflow.sources.files import literal_rows, materialize
+from meterflow.sources.files import literal_rows, scratch_table
 from meterflow.sources.schemas import (
     BIGINT,
     CONSUMPTION,
@@ -61,23 +61,23 @@ def merge_feed(inputs: Tables, workspace: Workspace, dataset: Dataset, rules: Cl
     Rows of unregistered series go to the table ``<dataset>_rejected`` instead.
     """
     spark, table = workspace.spark, _facts_with_outcome(workspace, dataset)
-
-    def clean() -> DataFrame:
-        cleaned = FeedCleaner(inputs.raw(dataset), dataset, rules).hourly()
-        register = inputs.read(dataset.register).select(dataset.key, F.lit(True).alias("registered"))
-        return materialize(cleaned.join(register, dataset.key, "left").fillna(False, ["registered"]))
-
-    offered, rows_before = concurrently(spark, clean, lambda: stored_facts(inputs, workspace, dataset).read().count())
-    registered = F.col("registered")
-    rows_read, rows_accepted, months = offered.agg(
-        F.count("*"), F.count_if(registered), F.collect_set(F.when(registered, table.chunk))
-    ).first()
-    accepted, rejected = offered.where(registered).drop("registered"), offered.where(~registered).drop("registered")
-    concurrently(
+    cleaned, rows_before = concurrently(
         spark,
-        lambda: table.rewrite_chunks(months, lambda stored: loading.merge_rows(stored, accepted, [dataset.key, "ts"])),
-        lambda: workspace.store.replace(f"{dataset.name}_rejected", rejected),
+        lambda: FeedCleaner(inputs.raw(dataset), dataset, rules).hourly(),
+        lambda: stored_facts(inputs, workspace, dataset).read().count(),
     )
+    register = inputs.read(dataset.register).select(dataset.key, F.lit(True).alias("registered"))
+    registered = F.col("registered").isNotNull()
+    with scratch_table(cleaned.join(register, dataset.key, "left")) as offered:
+        totals = offered.agg(F.count("*"), F.count_if(registered), F.collect_set(F.when(registered, table.chunk)))
+        rows_read, rows_accepted, months = totals.first()
+        accepted, rejected = offered.where(registered).drop("registered"), offered.where(~registered).drop("registered")
+        merge = partial(loading.merge_rows, incoming=accepted, keys=[dataset.key, "ts"])
+        concurrently(
+            spark,
+            lambda: table.rewrite_chunks(months, merge),
+            lambda: workspace.store.replace(f"{dataset.name}_rejected", rejected),
+        )
     rows_after = table.read().count()
     return {
         "rows_read": rows_read,

@@ -1,18 +1,20 @@
 """Parquet, CSV and JSON folders. Every writer replaces what an earlier run wrote."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from meterflow.sources.filesystem import exists, new_folder, shared_folder
+from meterflow.sources.filesystem import exists, new_folder, shared_folder, staging_folder
 
 _TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # Quotes are doubled and white space is kept, so that any text survives.
-_CSV_OPTIONS = _TIME_OPTIONS | {
+_CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -33,9 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, new_folder(f"{shared_folder(rows.sparkSession)}/scratch"))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for rows that are not needed after the block; their space is then freed."""
+    with staging_folder(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/scratch") as folder:
+        yield write_parquet(rows, folder)
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write CSV files with headers. Null is an empty field and empty text is ``""``."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    rows.write.mode("overwrite").options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -43,6 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     options = _CSV_OPTIONS | {
         "mode": "FAILFAST",
+        "timeZone": "UTC",
         # Only text can hold line breaks; files without it stay splittable.
         "multiLine": has_text,
         # Empty fields are null in any case. Naming another token keeps "" from being null too.

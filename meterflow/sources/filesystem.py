@@ -15,7 +15,7 @@ _SUCCESS = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    (system, location), (other_system, other_location) = _locate(spark, one), _locate(spark, other)
+    return system.makeQualified(location).equals(other_system.makeQualified(other_location))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/{_SUCCESS}")

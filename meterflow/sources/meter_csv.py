@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.stats import nan_to_null
 from meterflow.sources.schemas import CONSUMPTION
 
 FIELDS = ("ts", "source_id", *CONSUMPTION.measures)
@@ -18,44 +19,43 @@ SKIPPED, LOADED = "skipped", "loaded"
 BAD_SHAPE, BAD_TIME, BAD_SOURCE, BAD_MEASURE = "bad_shape", "bad_time", "bad_source", "bad_measure"
 DEFECTS = (BAD_SHAPE, BAD_TIME, BAD_SOURCE, BAD_MEASURE)
 
-# The accepted forms of each field. Whether a date or an offset exists is left to the cast.
-_PADDING = " \t\r"
-_HEADER_START = "time,"
-_LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
-_ZONE = r"Z|[+-]\d\d:\d\d"
-_ID = r"\d{1,18}"
-_NUMBER = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
-_MISSING = ("", "NaN")
+# The accepted forms of a line's parts. Whether a date or an offset exists is left to the cast.
+_PAD = r"[ \t\r]*+"
+_BLANK_OR_HEADER = rf"\A{_PAD}(?:\z|time,)"
+_TIME = r"((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?)"
+_ZONELESS_LENGTH = len("2025-06-01 00:00:00")
+_ID = r"(\d{1,18})"
+_MEASURE = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)?"
+_ALL_MEASURES_READABLE = rf"\A[^,]*+,[^,]*+(?:,{_PAD}{_MEASURE}{_PAD}){{{len(CONSUMPTION.measures)}}}\z"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed :data:`FIELDS` and a ``verdict``: skipped, loaded, or the line's first defect."""
-    line, fields = F.col("_line"), F.col("_fields")
-    texts = {name: F.btrim(F.get(fields, index), F.lit(_PADDING)) for index, name in enumerate(FIELDS)}
-    split = (
-        lines.withColumn("_line", F.btrim("line_text", F.lit(_PADDING)))
-        .withColumn("_fields", F.split(line, ",", len(FIELDS) + 1))
-        .withColumns({f"_{name}": text for name, text in texts.items()})
+    """Add a ``verdict`` (skipped, loaded, or the first defect) and the :data:`FIELDS` of loaded lines.
+
+    Store the result before filtering on the verdict, or the filter parses each line many times over.
+    """
+    text, fields = F.col("line_text"), F.col("_fields")
+    field = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}
+    # A time without a zone is UTC, whatever the session's zone.
+    zone = F.when(F.length("_time") == _ZONELESS_LENGTH, "Z").otherwise("")
+    typed = (
+        lines.withColumn("_fields", F.split(text, ",", len(FIELDS) + 1))
+        .withColumn("_time", _content(field["ts"], _TIME))
+        .withColumn("ts", F.concat("_time", zone).try_cast("timestamp"))
+        .withColumn("source_id", _content(field["source_id"], _ID).try_cast("bigint"))
+        .withColumns({name: field[name].try_cast("double") for name in CONSUMPTION.measures})
     )
-    typed = split.withColumns(
-        {
-            "ts": _instant(F.col("_ts")),
-            "source_id": _if_matching(F.col("_source_id"), _ID).cast("bigint"),
-            **{name: _finite_number(F.col(f"_{name}")) for name in CONSUMPTION.measures},
-        }
-    )
-    unreadable = [F.col(name).isNull() & ~F.col(f"_{name}").isin(*_MISSING) for name in CONSUMPTION.measures]
+    overflows = F.greatest(*(F.abs(nan_to_null(name)) for name in CONSUMPTION.measures)) == math.inf
     verdict = (
-        F.when(line.isNull() | (line == "") | line.startswith(_HEADER_START), SKIPPED)
+        F.when(text.isNull() | text.rlike(_BLANK_OR_HEADER), SKIPPED)
         .when(F.size(fields) != len(FIELDS), BAD_SHAPE)
         .when(F.col("ts").isNull(), BAD_TIME)
         .when(F.col("source_id").isNull(), BAD_SOURCE)
-        .when(F.greatest(*unreadable), BAD_MEASURE)
+        .when(~text.rlike(_ALL_MEASURES_READABLE) | overflows, BAD_MEASURE)
         .otherwise(LOADED)
     )
-    # A filter on the verdict cannot move below a generator. If it did, it would parse each line
-    # again for every field that it tests.
-    return typed.select(*lines.columns, F.inline(F.array(F.struct(*FIELDS, verdict.alias("verdict")))))
+    values = [nan_to_null(name).alias(name) for name in CONSUMPTION.measures]
+    return typed.select(*lines.columns, verdict.alias("verdict"), "ts", "source_id", *values)
 
 
 def good_readings(judged: DataFrame) -> DataFrame:
@@ -80,16 +80,6 @@ def file_audit(judged: DataFrame) -> DataFrame:
     )
 
 
-def _if_matching(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
-
-
-def _instant(text: Column) -> Column:
-    """A time without a zone is UTC, whatever the session's zone."""
-    zoned = _if_matching(text, f"{_LOCAL_TIME}(?:{_ZONE})")
-    return F.coalesce(zoned, F.concat(_if_matching(text, _LOCAL_TIME), F.lit("Z"))).try_cast("timestamp")
-
-
-def _finite_number(text: Column) -> Column:
-    number = _if_matching(text, _NUMBER).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+def _content(field: Column, pattern: str) -> Column:
+    """The field without its padding if it has the form of the pattern, else empty text."""
+    return F.regexp_extract(field, rf"\A{_PAD}{pattern}{_PAD}\z", 1)

@@ -26,7 +26,7 @@ class Tables:
         return f"{self.folder}/{name}{_SUFFIX}"
 
     def names(self) -> list[str]:
-        entries = filesystem.list_names(self.spark, str(self.folder))
+        entries = filesystem.list_names(self.spark, self.folder)
         return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
 
     def has(self, name: str) -> bool:

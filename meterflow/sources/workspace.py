@@ -43,6 +43,12 @@ class Workspace:
         self.export(name, stored)
         return stored
 
+    def publish_and_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table of the store, copy it to a JSON report and return it as stored."""
+        stored = self.store.replace(name, rows)
+        self.write_report(name, stored)
+        return stored
+
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of the store, name it for SQL in this session and return it as stored."""
         stored = self.store.replace(name, rows)

@@ -1,8 +1,8 @@
 """Jobs that keep tables of the store current from the live feeds.
 
 Each reads the files of a feed as a stream and returns its table once they are drained. Called again
-with the same ``out_dir`` it reads only new files. The result depends neither on the order or size
-of batches nor on restarts; see :mod:`meterflow.streaming.reading_log`.
+with the same ``out_dir`` it reads only new files. Unless a job says otherwise, the result depends
+neither on the order or size of batches nor on restarts; see :mod:`meterflow.streaming.reading_log`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -11,10 +11,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterflow.config import PRIMARY_STATION
-from meterflow.functions.clock import Grain
+from meterflow.functions.clock import Grain, utc_date
 from meterflow.functions.energy import degree_hours
+from meterflow.functions.stats import nan_to_null
 from meterflow.operators import anomalies, rollups
 from meterflow.operators.feeds import ALLOWED_LATENESS, hourly_reports, with_rejection_reason
 from meterflow.operators.weather import join_weather
@@ -38,8 +40,11 @@ class Pace:
     every: str | None = None
 
     def run(self, feed: DataFrame, workspace: Workspace, job: str, update: Callable[[DataFrame, int], None]) -> None:
-        """Call ``update`` with each new batch and its number, resuming from the job's checkpoint."""
-        writer = feed.writeStream.foreachBatch(update)
+        """Call ``update`` with each new batch of a feed and its number."""
+        self.write(feed.writeStream.foreachBatch(update), workspace, job)
+
+    def write(self, writer: DataStreamWriter, workspace: Workspace, job: str) -> None:
+        """Run a stream into its sink, resuming from the job's checkpoint."""
         writer = writer.option("checkpointLocation", f"{workspace.root}/streams/{job}/checkpoint")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         writer.start().awaitTermination()
@@ -153,12 +158,12 @@ def stream_anomaly_alerts(
     feed = _timely(inputs, CONSUMPTION, [LOAD], pace)
     log = ReadingLog(workspace, job, CONSUMPTION, feed.schema)
 
-    def judge(weeks: set[date]) -> DataFrame:
+    def alerts_in(weeks: set[date]) -> DataFrame:
         # The first and last hour of a week have their neighbours in other weeks.
         readings = log.readings(_with_adjacent(weeks, days=7))
         return anomalies.alerts_against(anomalies.load_readings(readings), baseline)
 
-    alerts = LiveTable(workspace, job, judge)
+    alerts = LiveTable(workspace, job, alerts_in)
     pace.run(feed, workspace, job, lambda batch, _: alerts.update(_with_adjacent(log.record(batch), days=1)))
     return alerts.stored.read()
 
@@ -192,6 +197,32 @@ def stream_consumption_weather(
     return joined.stored.read()
 
 
+def stream_settled_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
+    """Append each meter's daily load once, when no late reading can change it any more.
+
+    For readers such as billing that cannot take corrections. Open hours and days live in Spark's
+    state store, which a watermark three days behind the newest reading empties. Unlike the other
+    jobs, this one needs the files in their order of arrival; then no timely reading is ever behind
+    the watermark.
+    """
+    workspace, job = Workspace(spark, out_dir), "settled_consumption_daily"
+    hours = (
+        _timely(Tables(spark, data_dir), CONSUMPTION, [LOAD], pace)
+        .withWatermark("ts", f"{ALLOWED_LATENESS.total_seconds():.0f} seconds")
+        .groupBy("source_id", F.window("ts", "1 hour"))
+        .agg(nan_to_null(F.min_by(LOAD, "ingest_seq")).alias(LOAD))
+    )
+    days = (
+        hours.groupBy("source_id", F.window("window", "1 day").alias("day"))
+        .agg(F.count("*").alias("hours"), *rollups.load_statistics())
+        .withColumn("day", utc_date("day.start"))
+    )
+    pace.write(days.writeStream.format("parquet").option("path", workspace.store.path(job)), workspace, job)
+    return spark.read.schema(days.schema).parquet(workspace.store.path(job))
+
+
 def _timely(inputs: Tables, dataset: Dataset, measures: Sequence[str], pace: Pace) -> DataFrame:
     """The stream of a feed's whole-hour readings that landed in time, with only the measures needed."""
     feed = hourly_reports(inputs.stream(dataset, pace.files_per_batch), dataset, ALLOWED_LATENESS)

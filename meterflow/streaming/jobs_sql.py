@@ -46,3 +46,9 @@ STREAM_CONSUMPTION_WEATHER = f"""
     SELECT source_id, ts, active_power_kwh, tavg_c,
            if(tavg_c < 18, 18 - tavg_c, 0) AS hdh, if(tavg_c > 24, tavg_c - 24, 0) AS cdh
     FROM {_METER_HOURS} JOIN {first_deliveries("weather", f"{_IN_TIME} AND station_id = 1")} USING (ts)"""
+
+STREAM_SETTLED_DAYS = f"""
+    SELECT source_id, ts::DATE AS day, count(*) AS hours, {LOAD_STATISTICS}
+    FROM {_METER_HOURS}
+    WHERE ts::DATE < (SELECT max(ts)::DATE - 3 FROM {_METER_HOURS})
+    GROUP BY ALL"""

@@ -33,7 +33,8 @@ def trained_meters(folder: str, past_only: bool) -> list[pd.DataFrame]:
 
 def fitted(folder: str, past_only: bool = False) -> pd.DataFrame:
     """All rows of meters that have a model, with the forecasts of the two exact models."""
-    rows = pd.concat(rows.assign(ridge=design(rows) @ ridge_weights(rows)) for rows in trained_meters(folder, past_only))
+    meters = trained_meters(folder, past_only)
+    rows = pd.concat(meter.assign(ridge=design(meter) @ ridge_weights(meter)) for meter in meters)
     return rows.assign(actual=rows.target, seasonal_naive=rows.lag_168h)
 
 
@@ -54,7 +55,10 @@ def scores(forecasts: pd.DataFrame, by: tuple[str, ...] = ("source_id", "model")
     rows = errors(forecasts)
     rows = rows.assign(miss=rows.error.abs(), percent=100 * rows.error.abs() / np.maximum(rows.actual.abs(), 0.3))
     return rows.groupby(list(by), as_index=False).agg(
-        hours=("error", "size"), mae_kw=("miss", "mean"), rmse_kw=("error", root_mean_square), mape_pct=("percent", "mean")
+        hours=("error", "size"),
+        mae_kw=("miss", "mean"),
+        rmse_kw=("error", root_mean_square),
+        mape_pct=("percent", "mean"),
     )
 
 
@@ -87,5 +91,6 @@ def residual_anomalies(folder: str) -> pd.DataFrame:
         sizes = list(zip(test.z.abs(), test.residual.abs(), strict=True))
         candidates = {place for place, (z, kwh) in enumerate(sizes) if z > 3.5 and kwh > 0.3}
         spikes = {place for place, (z, kwh) in enumerate(sizes) if z > 6 and kwh > 0.6}
-        flagged.append(test.iloc[sorted(spikes | {place for place in candidates if {place - 1, place + 1} & candidates})])
+        sustained = {place for place in candidates if {place - 1, place + 1} & candidates}
+        flagged.append(test.iloc[sorted(spikes | sustained)])
     return pd.concat(flagged)[["source_id", "ts", "actual", "predicted", "z"]]

@@ -156,7 +156,7 @@ def _as_feed(dataset: Dataset, rows: list[dict], draw: random.Random) -> list[di
         {"ts": datetime(2035, 1, 1, tzinfo=UTC)},
     ]
     extra = [row | draw.choice(faults) for row in draw.choices(rows, k=len(rows) // 8)]
-    chatter = [rows[0] | {"ts": at(draw.uniform(0, 50)), dataset.main: draw.uniform(0, 3)} for _ in range(len(rows) // 4)]
+    chatter = [rows[0] | {"ts": at(draw.uniform(0, 50)), dataset.main: draw.uniform(0, 3)} for _ in rows[3::4]]
     deliveries = rows + extra + chatter + [rows[1] | {"ts": at(7) + timedelta(microseconds=1)}]
     draw.shuffle(deliveries)
     delays = [timedelta(hours=hours) for hours in (-1, 0, 72, 72.001, 500, *[1] * 60)]

@@ -32,7 +32,9 @@ def test_a_long_gap_has_only_its_first_hours_filled_and_the_ends_none(spark):
 
 
 def test_strict_rules_leave_a_long_gap_wholly_masked(spark):
-    assert column(cleaner(spark, hourly_rows(GAPS), strict=True).hourly(), LOAD) == [1, 7, 4.5, 2]
+    feed = cleaner(spark, hourly_rows(GAPS), strict=True)
+    assert column(feed.hourly(), LOAD) == [1, 7, 4.5, 2]
+    assert feed.series_counters().select("gaps_imputed", "clean_rows").first() == (1, 4)
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -69,7 +71,7 @@ def test_spikes_by_hour_spare_a_regular_evening_peak(spark):
 def test_counters_include_rows_and_series_that_do_not_survive(spark):
     rows = hourly_rows({-1: 900.0, 0: 1.0, 0.5: 1.2, 2: 1.4, 120: 1.1}) + hourly_rows([7.0]) + hourly_rows([None], 2)
     feed = cleaner(spark, [*rows, {"source_id": 3}, {"ts": at(0)}])
-    assert [list(row.values()) for row in records(feed.series_counters(feed.hourly()), "series_id")] == [
+    assert [list(row.values()) for row in records(feed.series_counters(), "series_id")] == [
         [1, 5, 1, 3, 1, 1, 117, 3, pytest.approx(2.5 / 3)],
         [2, 1, 0, 0, 0, 0, 120, 0, None],
     ]

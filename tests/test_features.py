@@ -44,8 +44,8 @@ def test_the_latest_temperature_is_carried_forward_but_never_back(spark):
 def test_only_a_small_lookup_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    plans = [physical_plan(session.range(99).join(broadcast_if_small(session.range(rows), 10), "id")) for rows in (10, 11)]
-    assert ["Broadcast" in plan for plan in plans] == [True, False]
+    joins = [session.range(99).join(broadcast_if_small(session.range(rows), 10), "id") for rows in (10, 11)]
+    assert ["Broadcast" in physical_plan(join) for join in joins] == [True, False]
 
 
 def test_the_stage_publishes_and_exports_its_tables_and_reports(spark, odd_dir, tmp_path):

@@ -35,7 +35,8 @@ def inputs(tmp_path):
     add_file(folder, "data_source", [{"source_id": 1}])
     add_file(folder, "consumption_hourly", [row | {"voltage_v": 230.0} for row in hourly_rows({-1: 7.0, 0: 8.0})])
     add_file(folder, "consumption_raw", delivered(hourly_rows([1.0, 2.0, 3.0]) + hourly_rows([5.0], source_id=2)))
-    add_file(folder, "ingest_watermark", [{"source_id": 1, "last_loaded_ts": START}, {"source_id": 9, "updated_at": START}])
+    marks = [{"source_id": 1, "last_loaded_ts": START}, {"source_id": 9, "updated_at": START}]
+    add_file(folder, "ingest_watermark", marks)
     for name in ("generation_raw", "generation_hourly", "weather_hourly", "station"):
         add_file(folder, name, [])
     return folder
@@ -71,7 +72,8 @@ def test_the_audit_keeps_earlier_runs_and_records_failures(spark, inputs, worksp
 
     audit = records(workspace.store.read(loading.MERGE_AUDIT), "dataset", "started_at")
     assert [row["status"] for row in audit] == ["success"] * 4 + ["failed", "success"]
-    assert [(row["rows_inserted"], row["rows_updated"], row["rows_after"]) for row in audit[:2]] == [(2, 1, 4), (0, 3, 4)]
+    counts = [(row["rows_inserted"], row["rows_updated"], row["rows_after"]) for row in audit[:2]]
+    assert counts == [(2, 1, 4), (0, 3, 4)]
 
 
 def test_the_audit_counts_equal_their_sql(spark, odd_dir):
@@ -96,8 +98,8 @@ def test_a_stop_between_loading_and_marking_loses_and_doubles_nothing(spark, inp
 
 def test_a_refresh_changes_only_the_days_that_are_due(spark, inputs, workspace):
     def refresh(now: datetime, policy=DAILY_REFRESH) -> list[tuple]:
-        rows = records(loading.refresh_consumption_daily(spark, inputs, workspace.root, now, policy), "day", "source_id")
-        return [(row["total_kwh"], row["refreshed"]) for row in rows]
+        rollup = loading.refresh_consumption_daily(spark, inputs, workspace.root, now, policy)
+        return [(row["total_kwh"], row["refreshed"]) for row in records(rollup, "day", "source_id")]
 
     assert refresh(at(30), replace(DAILY_REFRESH, start_offset=timedelta(hours=2))) == [(7, False), (8, False)]
     january = data_files(f"{workspace.store.path('consumption_daily_rollup')}/chunk=2025-01-01")

@@ -21,6 +21,10 @@ def _ridge_only(forecasts: pd.DataFrame) -> pd.DataFrame:
     return forecasts.drop(columns="seasonal_naive").rename(columns={"ridge": "predicted"})
 
 
+def _coefficients(rows: pd.DataFrame) -> dict:
+    return {"term": TERMS, "weight": brute_force.ridge_weights(rows), "train_rows": (rows.split == "train").sum()}
+
+
 def test_ridge(spark, folder):
     assert_same(forecasting.forecast_ridge(spark, folder), _ridge_only(brute_force.holdout(folder)), 1e-7)
 
@@ -44,16 +48,24 @@ def test_residual_anomalies_of_oversized_series(spark, odd_dir, task_rows):
 
 
 def test_pooled_coefficients(spark, odd_dir):
-    rows = brute_force.supervised(odd_dir)
-    expected = {"term": TERMS, "weight": brute_force.ridge_weights(rows), "train_rows": (rows.split == "train").sum()}
+    expected = _coefficients(brute_force.supervised(odd_dir))
     assert_same(forecasting.fleet_ridge_coefficients(spark, odd_dir), pd.DataFrame(expected), 1e-7)
 
 
+def test_coefficients_per_meter(spark, odd_dir):
+    expected = [
+        pd.DataFrame({"source_id": rows.source_id.iloc[0], **_coefficients(rows)})
+        for rows in brute_force.trained_meters(odd_dir, past_only=False)
+    ]
+    assert_same(forecasting.meter_ridge_coefficients(spark, odd_dir), pd.concat(expected), 1e-7)
+
+
 def test_leaderboard_and_its_export(spark, odd_dir, tmp_path):
     expected = brute_force.scores(brute_force.holdout(odd_dir)).sort_values("model", ascending=False)
     expected["place"] = expected.rmse_kw.round(3).groupby(expected.source_id).rank(method="first").astype(int)
     assert_same(forecasting.forecast_leaderboard(spark, odd_dir, tmp_path), expected, 1e-7)
-    assert_same(read_export(tmp_path, "forecast_leaderboard"), expected.round({"mae_kw": 3, "rmse_kw": 3, "mape_pct": 1}))
+    reported = expected.round({"mae_kw": 3, "rmse_kw": 3, "mape_pct": 1})
+    assert_same(read_export(tmp_path, "forecast_leaderboard"), reported)
 
 
 def test_final_week_and_its_export(spark, odd_dir, tmp_path):

@@ -12,7 +12,6 @@ from meterflow.operators.blocks import BLOCK, blockwise_window, overlapping_bloc
 from meterflow.operators.medians import exact_medians
 from meterflow.operators.rolling import with_rolling_moments
 from meterflow.operators.series import SlicedSeries, WholeSeries, per_series, split_by_size
-from meterflow.sources.files import materialize
 from tests.support import assert_same, to_pandas
 
 
@@ -92,7 +91,7 @@ def test_narrowed_medians_are_exact(spark, task_rows):
         brackets.append(per_group)
         return rows.join(per_group, "key")
 
-    medians = exact_medians(materialize(values.repartition(5)), ["key"], attach, largest_group=60_000, task_rows=task_rows)
+    medians = exact_medians(values.repartition(5), ["key"], attach, largest_group=60_000, task_rows=task_rows)
     assert dict(medians.collect()) == {-1: None} | {key: np.median(group) for key, group in enumerate(groups)}
     _, low, high = brackets[-1].where("key = 0").first()
     assert np.count_nonzero((low <= groups[0]) & (groups[0] <= high)) <= max(task_rows, 10)

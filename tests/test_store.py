@@ -70,6 +70,12 @@ def test_loading_again_leaves_exactly_the_new_tables(spark, small_dir, odd_dir,
     assert "load_audit" in column(inventory, "table_name", "place")
 
 
+def test_a_store_is_not_replaced_from_itself(spark, facts, tmp_path):
+    with pytest.raises(ValueError, match="from itself"):
+        store.load_store(spark, f"file://{tmp_path}/store/", tmp_path)
+    assert facts.read().count() == 4
+
+
 def test_compaction_rewrites_old_months_once_and_no_others(spark, odd_dir, tmp_path):
     facts = store.stored_facts(Tables(spark, odd_dir), Workspace(spark, tmp_path), CONSUMPTION)
     before = data_files(facts.path)
