@@ -4,12 +4,29 @@ A vector is an array of numbers, or ``binary`` holding 32-bit floats. The packed
 times cheaper to store and shuffle, and suits vectors that Spark need not look into.
 """
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Transform each group as one Arrow table. The caller must know that no group is large."""
+    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    # Spark hands timestamps over in the session's zone, but takes them back only in UTC.
+    expected = to_arrow_schema(schema, prefers_large_types=large_types)
+    return rows.groupBy(*keys).applyInArrow(lambda group: transform(group).cast(expected), schema)
 
 
-def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column whose vectors all have ``width`` values."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
     if vectors.type in (pa.binary(), pa.large_binary()):
         return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), np.float32).reshape(-1, width)
     return np.asarray(vectors.flatten()).reshape(-1, width)

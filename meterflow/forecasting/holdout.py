@@ -1,16 +1,16 @@
 """Forecasts for each meter's hold-out, as a table with ``actual`` and one column per model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.forecasting.nonlinear import fit_fleet_network, fleet_prediction
-from meterflow.forecasting.ridge import fit_ridge, ridge_prediction
+from meterflow.forecasting.ridge import fit_and_predict, fit_ridge, ridge_prediction
 from meterflow.forecasting.supervised import BASELINE, is_test, is_train
 from meterflow.functions.stats import robust_z
 from meterflow.operators.anomalies import DEFAULT_RULE, AlertRule
 from meterflow.operators.series import SeriesLayout
+from meterflow.session import concurrently
+from meterflow.sources.files import materialize
 
 # From simplest to most complex, which is also the order in which ties are won.
 NAIVE, RIDGE, NONLINEAR = "seasonal_naive", "ridge", "nonlinear"
@@ -20,21 +20,37 @@ MODELS = (NAIVE, RIDGE, NONLINEAR)
 _LEAST_ERROR = 1e-9
 
 
-def forecast_holdout(supervised: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
-    """Fit the chosen models on the train rows and forecast the test rows of meters that have both.
+def forecast_all_models(supervised: DataFrame) -> DataFrame:
+    """Fit all three models on the train rows and forecast the test rows of meters that have both.
 
-    The non-linear model is trained at once and reads ``supervised`` repeatedly; store it first.
+    Training starts at once and reads ``supervised`` repeatedly; store it first.
     """
-    if not models or set(models) - set(MODELS):
-        raise ValueError(f"choose one or more of {MODELS}, not {models!r}")
     train = supervised.where(is_train())
-    rows = supervised.where(is_test() & ~F.col("is_new")).withColumn(NAIVE, F.col(BASELINE))
-    if RIDGE in models:
-        # A hold-out has a fixed length, so no meter can skew this join.
-        rows = rows.join(fit_ridge(train), "source_id").withColumn(RIDGE, ridge_prediction())
-    if NONLINEAR in models:
-        rows = rows.withColumn(NONLINEAR, fleet_prediction(fit_fleet_network(train)))
-    return rows.select("source_id", "ts", F.col("target").alias("actual"), *models)
+    ridge_models, network = concurrently(
+        supervised.sparkSession, lambda: materialize(fit_ridge(train)), lambda: fit_fleet_network(train)
+    )
+    # A hold-out has a fixed length, so no meter can skew this join.
+    rows = supervised.where(is_test()).join(ridge_models, "source_id")
+    return rows.select(
+        "source_id",
+        "ts",
+        F.col("target").alias("actual"),
+        F.col(BASELINE).alias(NAIVE),
+        ridge_prediction().alias(RIDGE),
+        fleet_prediction(network).alias(NONLINEAR),
+    )
+
+
+def forecast_baseline(supervised: DataFrame) -> DataFrame:
+    """The seasonal-naive column of :func:`forecast_all_models`, which needs no fitting."""
+    rows = supervised.where(is_test() & ~F.col("is_new"))
+    return rows.select("source_id", "ts", F.col("target").alias("actual"), F.col(BASELINE).alias(NAIVE))
+
+
+def forecast_per_meter(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
+    """The seasonal-naive and ridge columns of :func:`forecast_all_models`, in one pass over each meter."""
+    rows = fit_and_predict(supervised.withColumn(NAIVE, F.col(BASELINE)), series, wanted=is_test())
+    return rows.select("source_id", "ts", F.col("target").alias("actual"), NAIVE, F.col("predicted").alias(RIDGE))
 
 
 def forecast_whole_fleet(supervised: DataFrame) -> DataFrame:
@@ -52,12 +68,8 @@ def forecast_whole_fleet(supervised: DataFrame) -> DataFrame:
 
 def residual_anomalies(supervised: DataFrame, series: SeriesLayout, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """The test rows that stray from their ridge forecast by far more than train rows usually do."""
-    models = fit_ridge(supervised.where(is_train()))
-    fitted = series.attach(supervised, models).withColumn("predicted", ridge_prediction())
-    actual = F.col("target")
-    errors = fitted.select(
-        "source_id", "ts", "split", actual.alias("actual"), "predicted", (actual - F.col("predicted")).alias("residual")
-    )
+    fitted = fit_and_predict(supervised, series, wanted=F.lit(True)).withColumnRenamed("target", "actual")
+    errors = fitted.withColumn("residual", F.col("actual") - F.col("predicted"))
     scaled = series.with_median(errors, "usual", F.when(is_train(), F.abs("residual")))
     usual = F.when(F.col("usual") >= _LEAST_ERROR, F.col("usual"))
     # A hold-out has a fixed length, so a window over one is bounded.

@@ -9,9 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from meterflow.forecasting.arrays import to_lists, to_matrix
-from meterflow.forecasting.supervised import FEATURES
+from meterflow.forecasting.arrays import map_groups, to_lists, to_matrix
+from meterflow.forecasting.supervised import FEATURES, is_train
+from meterflow.operators.series import SeriesLayout, WholeSeries
+from meterflow.sources.files import materialize
+from meterflow.sources.schemas import DOUBLE
 
 # The order of a model's ``weights``.
 TERMS = ("intercept", *FEATURES)
@@ -24,11 +28,9 @@ _COLUMNS = (*_FACTORS, "target")
 def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
     """One row per meter with its ``train_rows`` and ``weights``.
 
-    The weights minimise the summed squared errors plus ``alpha`` times their summed squares.
+    The weights minimise the summed squared errors plus a positive ``alpha`` times their summed squares.
     Features are not scaled and the intercept is not penalised.
     """
-    if alpha <= 0:
-        raise ValueError("alpha must be positive")
 
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array) -> pa.Array:
@@ -66,6 +68,26 @@ def ridge_prediction() -> Column:
     return F.expr(" + ".join(["weights[0]", *effects]))
 
 
+def fit_and_predict(supervised: DataFrame, series: SeriesLayout, wanted: Column, alpha: float = 1.0) -> DataFrame:
+    """The ``wanted`` rows of meters that have train rows, with ``predicted`` in place of the features."""
+    rows, carried = supervised.where(~F.col("is_new")), supervised.drop(*FEATURES).schema
+    if not isinstance(series, WholeSeries):
+        with_weights = series.attach(rows.where(wanted), materialize(fit_ridge(rows.where(is_train()), alpha)))
+        return with_weights.select(*carried.names, ridge_prediction().alias("predicted"))
+
+    # A meter that fits a task is fitted and forecast in one go, so its features are computed only once.
+    def forecast(meter: pa.Table) -> pa.Table:
+        values, is_wanted = to_matrix(meter["values"], len(_COLUMNS)), np.asarray(meter["wanted"])
+        train = values[np.asarray(meter["train"])]
+        (weights,) = _solve((train[:, :-1].T @ train)[None], alpha)
+        predicted = pa.array(values[is_wanted, :-1] @ weights)
+        return meter.select(carried.names).filter(is_wanted).append_column("predicted", predicted)
+
+    values = F.expr(f"array({', '.join(_COLUMNS)})")
+    packed = rows.select(*carried.names, values.alias("values"), is_train().alias("train"), wanted.alias("wanted"))
+    return map_groups(packed, series.keys, forecast, StructType([*carried, StructField("predicted", DOUBLE)]))
+
+
 def _solve(matrices: np.ndarray, alpha: float) -> np.ndarray:
     """The weights of many models at once. The first line of a matrix holds the plain sums."""
     sums = matrices[:, 0, 1:]

@@ -12,11 +12,10 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterflow.config import ROLLING_SPAN
-from meterflow.forecasting.arrays import to_lists, to_matrix, to_packed
+from meterflow.forecasting.arrays import map_groups, to_lists, to_matrix, to_packed
 from meterflow.forecasting.network import DEFAULT_TRAINING, Network, Training, fit_network
 from meterflow.forecasting.supervised import (
     BASELINE,
@@ -64,13 +63,11 @@ def map_sequences(
     (field,) = StructType.fromDDL(result)
     carried = [name for name in scaled.columns if name not in FEATURES]
     described = scaled.select(*carried, F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
-    schema = StructType([*described.schema, field])
-    arrow_schema = to_arrow_schema(schema)
 
     def cut(strip: pa.Table) -> pa.Table:
         strip = strip.sort_by("ts")
         count = max(len(strip) - look_back, 0)
-        steps = to_matrix(strip["step"].combine_chunks(), len(FEATURES))
+        steps = to_matrix(strip["step"], len(FEATURES))
         sequences = np.empty((0, look_back, len(FEATURES)))
         if count:
             sequences = sliding_window_view(steps[:-1], look_back, axis=0).swapaxes(1, 2)
@@ -80,13 +77,11 @@ def map_sequences(
             .append_column("first_ts", strip["ts"][:count])
             .append_column("last_ts", strip["ts"][look_back - 1 :][:count])
             .append_column(field.name, consume(sequences))
-            .cast(arrow_schema)
         )
 
-    numbered = series.within("split").numbered(scaled)
-    strips = overlapping_blocks(numbered, F.col("row_no"), _STRIP_ROWS, behind=look_back)
+    strips = overlapping_blocks(series.numbered(scaled), F.col("row_no"), _STRIP_ROWS, behind=look_back)
     packed = strips.select(*carried, BLOCK, F.array(*FEATURES).alias("step"))
-    return packed.groupBy("source_id", "split", BLOCK).applyInArrow(cut, schema)
+    return map_groups(packed, ["source_id", "split", BLOCK], cut, StructType([*described.schema, field]))
 
 
 def sequence_arrays(scaled: DataFrame, series: SeriesLayout, look_back: int = LOOK_BACK) -> DataFrame:

@@ -76,10 +76,12 @@ def daily_load_calendar(consumption: DataFrame) -> DataFrame:
 def daily_consumption_calendar(consumption: DataFrame, weather: DataFrame) -> DataFrame:
     """Load, peak behaviour, weather, circuit totals and completeness per meter for every day."""
     circuits = list(CIRCUITS.values())
-    earliest_peak = F.max(F.when(F.col(LOAD).isNotNull(), F.struct(LOAD, (-utc_hour()).alias("earliness"))))
+    # `max_by` breaks ties at random, and the maximum of a struct would make Spark sort the rows.
+    by_hour = ", ".join(f"max(if(hour = {hour}, {LOAD}, NULL))" for hour in range(24))
+    earliest_peak = F.expr(f"int(array_position(array({by_hour}), max({LOAD}))) - 1")
     daily = daily_load(
-        join_weather(consumption, weather),
-        (-earliest_peak["earliness"]).alias("peak_hour"),
+        join_weather(consumption, weather).withColumn("hour", utc_hour()),
+        earliest_peak.alias("peak_hour"),
         F.avg("tavg_c").alias("temp_c"),
         F.sum(degree_hours()["hdh"]).alias("hdh"),
         *(F.sum(name).alias(name) for name in circuits),

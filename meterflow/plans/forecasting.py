@@ -29,7 +29,7 @@ EXACT_MODELS = (NAIVE, RIDGE)
 def run_forecast_stage(facts: Tables, workspace: Workspace, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
     """Fit all models; publish and return their hold-out forecasts and the statistics per meter."""
     with scratch_table(_supervised(facts, test_days)) as supervised:
-        forecasts = workspace.store.replace(FORECASTS, holdout.forecast_holdout(supervised))
+        forecasts = workspace.store.replace(FORECASTS, holdout.forecast_all_models(supervised))
         per_meter = evaluation.model_statistics(supervised, forecasts, test_days)
         statistics, *_ = concurrently(
             workspace.spark,
@@ -44,8 +44,15 @@ def holdout_forecasts(
     facts: Tables, models: Sequence[str], test_days: int = TEST_DAYS, past_only: bool = False
 ) -> DataFrame:
     """The chosen models' forecasts for every meter's hold-out, one column per model."""
-    supervised = _supervised(facts, test_days, past_only)
-    return holdout.forecast_holdout(materialize(supervised) if NONLINEAR in models else supervised, models)
+    if not models or set(models) - set(MODELS):
+        raise ValueError(f"choose one or more of {MODELS}, not {models!r}")
+    if NONLINEAR in models:
+        forecasts = holdout.forecast_all_models(materialize(_supervised(facts, test_days, past_only)))
+    elif RIDGE in models:
+        forecasts = _supervised(facts, test_days, past_only, then=holdout.forecast_per_meter)
+    else:
+        forecasts = holdout.forecast_baseline(_supervised(facts, test_days, past_only))
+    return forecasts.select("source_id", "ts", "actual", *models)
 
 
 def _supervised(

@@ -205,7 +205,7 @@ def stream_settled_days(
     For readers such as billing that cannot take corrections. Open hours and days live in Spark's
     state store, which a watermark three days behind the newest reading empties. Unlike the other
     jobs, this one needs the files in their order of arrival; then no timely reading is ever behind
-    the watermark.
+    the watermark. Spark starts every watermark at 1970, so days before that are never settled.
     """
     workspace, job = Workspace(spark, out_dir), "settled_consumption_daily"
     hours = (

@@ -50,5 +50,5 @@ STREAM_CONSUMPTION_WEATHER = f"""
 STREAM_SETTLED_DAYS = f"""
     SELECT source_id, ts::DATE AS day, count(*) AS hours, {LOAD_STATISTICS}
     FROM {_METER_HOURS}
-    WHERE ts::DATE < (SELECT max(ts)::DATE - 3 FROM {_METER_HOURS})
+    WHERE year(ts) >= 1970 AND ts::DATE < (SELECT max(ts)::DATE - 3 FROM {_METER_HOURS})
     GROUP BY ALL"""

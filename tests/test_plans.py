@@ -20,6 +20,7 @@ def steps(plan: str, name: str) -> int:
         forecasting.supervised_set,
         forecasting.sequence_windows,
         forecasting.forecast_seasonal_naive,
+        forecasting.forecast_ridge,
         anomalies.anomaly_by_hour,
         anomalies.anomaly_zoom,
         anomalies.anomaly_episodes,
