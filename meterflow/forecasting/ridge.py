@@ -24,6 +24,9 @@ TERMS = ("intercept", *FEATURES)
 _FACTORS = ("1D", *FEATURES)
 _COLUMNS = (*_FACTORS, "target")
 
+# More than twenty years of hours, and about twenty megabytes of features.
+_IN_MEMORY_ROWS = 200_000
+
 
 def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
     """One row per meter with its ``train_rows`` and ``weights``.
@@ -71,11 +74,11 @@ def ridge_prediction() -> Column:
 def fit_and_predict(supervised: DataFrame, series: SeriesLayout, wanted: Column, alpha: float = 1.0) -> DataFrame:
     """The ``wanted`` rows of meters that have train rows, with ``predicted`` in place of the features."""
     rows, carried = supervised.where(~F.col("is_new")), supervised.drop(*FEATURES).schema
-    if not isinstance(series, WholeSeries):
+    if not isinstance(series, WholeSeries) or series.longest > _IN_MEMORY_ROWS:
         with_weights = series.attach(rows.where(wanted), materialize(fit_ridge(rows.where(is_train()), alpha)))
         return with_weights.select(*carried.names, ridge_prediction().alias("predicted"))
 
-    # A meter that fits a task is fitted and forecast in one go, so its features are computed only once.
+    # Meters known to be small are fitted and forecast in one go, so their features are computed only once.
     def forecast(meter: pa.Table) -> pa.Table:
         values, is_wanted = to_matrix(meter["values"], len(_COLUMNS)), np.asarray(meter["wanted"])
         train = values[np.asarray(meter["train"])]

@@ -127,9 +127,20 @@ def _time_delay_inputs(sequences: np.ndarray) -> np.ndarray:
     # The step after the target's hour on an earlier day carries that hour's load as its first lag.
     taps = [sequences[:, step, _LAG_COLUMNS] for step in (0, 1, -_DAY, 1 - _DAY, -2)]
     around_this_hour = [sequences[:, offset::_DAY].mean(axis=1)[:, _LAG_COLUMNS] for offset in (0, 1, 2, _DAY - 1)]
-    rolling_mean = sequences[:, :, _MEAN_COLUMN]
-    # No step holds the latest load as a lag; it shows only in the last move of the rolling mean.
-    latest_move = 4 * (rolling_mean[:, -1] - rolling_mean[:, -2])
-    summary = [latest_move, rolling_mean.mean(axis=1), sequences[:, 0, _WEEKEND_COLUMN]]
+    summary = [_newest_load(sequences), sequences[:, :, _MEAN_COLUMN].mean(axis=1), sequences[:, 0, _WEEKEND_COLUMN]]
     inputs = np.column_stack([newest[:, _STATE_COLUMNS], *taps, *around_this_hour, *summary])
     return np.clip(inputs, -_CLIP, _CLIP)
+
+
+def _newest_load(sequences: np.ndarray) -> np.ndarray:
+    """The load of the newest step, which no step holds as a lag.
+
+    The rolling mean moves by the load that enters its span less the one that leaves it. Scaling
+    hides the factor between the two, but the earlier steps, whose loads are known, give it away.
+    """
+    last_day = sequences[:, -_DAY:]
+    moves = np.diff(last_day[:, :, _MEAN_COLUMN], axis=1)
+    entering = last_day[:, 2:, FEATURES.index("lag_1h")]
+    leaving = last_day[:, 1:, FEATURES.index(f"lag_{ROLLING_SPAN}h")]
+    factor = np.abs(entering - leaving[:, :-1]).sum(axis=1) / (np.abs(moves[:, :-1]).sum(axis=1) + 1e-9)
+    return leaving[:, -1] + factor * moves[:, -1]

@@ -29,6 +29,8 @@ DEFAULT_TASK_ROWS = 2_000_000
 # So many of the largest series are known by id. Any other holds under a thousandth of the rows.
 NAMED_SERIES = 1000
 
+# Slicing costs several extra jobs, which pays only for a series of at least an eighth of a task.
+_WORTH_SLICING = 8
 _SLICES_PER_TASK = 16
 
 # A small table is spread over idle cores, down to this many rows each.
@@ -182,25 +184,30 @@ def split_by_size(rows: DataFrame, key: str = "source_id") -> list[tuple[DataFra
     spark = rows.sparkSession
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     cores = spark.sparkContext.defaultParallelism
+    sizes = rows.groupBy(key).count()
+    total, longest = (size or 0 for size in sizes.selectExpr("sum(count)", "max(count)").first())
+    # A series that fits a task is still oversized if it would keep one core busy long after the rest.
+    limit = min(task_rows, max(total // cores, task_rows // _WORTH_SLICING))
 
-    def whole(total: int, longest: int) -> WholeSeries:
+    def layout(total: int, longest: int, named: Column | None = None) -> SeriesLayout:
+        if longest > limit:
+            return SlicedSeries((key,), longest, max(limit // _SLICES_PER_TASK, 1), named)
         full_waves = math.ceil(total / task_rows / cores) * cores
         # Spark does not treat a single partition as a hash partitioning, and would shuffle at every step.
         return WholeSeries((key,), longest, tasks=max(min(full_waves, total // _SMALLEST_TASK_ROWS), 2))
 
-    def sliced(longest: int, named: Column | None) -> SlicedSeries:
-        return SlicedSeries((key,), longest, max(task_rows // _SLICES_PER_TASK, 1), named)
-
-    sizes = rows.groupBy(key).count()
-    total, longest = (size or 0 for size in sizes.selectExpr("sum(count)", "max(count)").first())
-    if longest <= task_rows:
-        return [(rows, whole(total, longest))]
-
-    hot = dict(sizes.where(F.col("count") > task_rows).orderBy(F.desc("count"), key).take(NAMED_SERIES))
-    is_hot = F.col(key).isNull() | F.col(key).isin([series_id for series_id in hot if series_id is not None])
-    all_named = len(hot) < NAMED_SERIES
-    others = whole(total - sum(hot.values()), task_rows) if all_named else sliced(min(hot.values()), None)
-    return [(rows.where(~is_hot), others), (rows.where(is_hot), sliced(longest, is_hot))]
+    if longest <= limit:
+        return [(rows, layout(total, longest))]
+
+    largest = sizes.orderBy(F.desc("count"), key).take(NAMED_SERIES + 1)
+    hot = {series_id: size for series_id, size in largest[:NAMED_SERIES] if size > limit}
+    next_longest = max((size for _, size in largest[len(hot) :]), default=0)
+    is_named = F.col(key).isin([series_id for series_id in hot if series_id is not None])
+    is_hot = (F.col(key).isNull() | is_named) if None in hot else (F.col(key).isNotNull() & is_named)
+    return [
+        (rows.where(~is_hot), layout(total - sum(hot.values()), next_longest)),
+        (rows.where(is_hot), layout(sum(hot.values()), longest, is_hot)),
+    ]
 
 
 def _earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:

@@ -79,7 +79,7 @@ def day_ahead(folder: str) -> pd.DataFrame:
             cycles = [wave(math.tau * turn) for turn in (ts.hour / 24, ts.dayofyear / 365) for wave in (np.sin, np.cos)]
             loads.append(weights @ [1, *recent, *cycles, ts.weekday() > 4, max(18 - celsius, 0), max(celsius - 24, 0)])
             forecasts.append({"source_id": source_id, "step": step, "ts": ts, "predicted": loads[-1]})
-    return pd.DataFrame(forecasts).astype({"ts": stored.ts.dtype})
+    return pd.DataFrame(forecasts, columns=["source_id", "step", "ts", "predicted"]).astype({"ts": stored.ts.dtype})
 
 
 def residual_anomalies(folder: str) -> pd.DataFrame:

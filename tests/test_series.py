@@ -36,7 +36,7 @@ def every_step(rows, series):
 
 def test_only_oversized_series_are_sliced(skewed, task_rows):
     assert [type(layout) for _, layout in split_by_size(skewed)] == [WholeSeries]
-    task_rows(1400)
+    task_rows(1400 * 8)
     assert [(type(layout), rows.count()) for rows, layout in split_by_size(skewed)] == [
         (WholeSeries, 1500),
         (SlicedSeries, 1500),
@@ -51,9 +51,10 @@ def test_sliced_series_give_the_same_as_whole_ones(skewed, task_rows, monkeypatc
     assert_same(per_series(skewed, every_step), expected)
 
 
-def test_rows_without_an_id_are_kept_in_exactly_one_part(skewed, task_rows):
+@pytest.mark.parametrize("source_id", [0, 2], ids=["many", "few"])
+def test_rows_without_an_id_are_kept_in_exactly_one_part(skewed, task_rows, source_id):
     task_rows(100)
-    anonymous = skewed.replace(0, None, "source_id")
+    anonymous = skewed.replace(source_id, None, "source_id")
     assert sum(rows.count() for rows, _ in split_by_size(anonymous)) == 3000
 
 
