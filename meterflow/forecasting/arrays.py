@@ -17,9 +17,8 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """Transform each group as one Arrow table. The caller must know that no group is large."""
-    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     # Spark hands timestamps over in the session's zone, but takes them back only in UTC.
-    expected = to_arrow_schema(schema, prefers_large_types=large_types)
+    expected = to_arrow_schema(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: transform(group).cast(expected), schema)
 
 

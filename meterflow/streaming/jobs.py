@@ -33,7 +33,7 @@ class Pace:
 
     Attributes:
         files_per_batch: the most files of a feed in one batch; by default all that are waiting.
-        every: an interval such as ``"15 minutes"``, to keep running instead of ending when drained.
+        every: an interval such as ``"6 hours"``, to keep running instead of ending when drained.
     """
 
     files_per_batch: int | None = None
@@ -160,11 +160,11 @@ def stream_anomaly_alerts(
 
     def alerts_in(weeks: set[date]) -> DataFrame:
         # The first and last hour of a week have their neighbours in other weeks.
-        readings = log.readings(_with_adjacent(weeks, days=7))
+        readings = log.readings(weeks, margin=timedelta(hours=1))
         return anomalies.alerts_against(anomalies.load_readings(readings), baseline)
 
     alerts = LiveTable(workspace, job, alerts_in)
-    pace.run(feed, workspace, job, lambda batch, _: alerts.update(_with_adjacent(log.record(batch), days=1)))
+    pace.run(feed, workspace, job, lambda batch, _: alerts.update(_with_adjacent(log.record(batch))))
     return alerts.stored.read()
 
 
@@ -229,5 +229,5 @@ def _timely(inputs: Tables, dataset: Dataset, measures: Sequence[str], pace: Pac
     return feed.select(dataset.key, "ts", "ingest_seq", *measures)
 
 
-def _with_adjacent(dates: set[date], days: int) -> set[date]:
-    return {day + timedelta(days=shift) for day in dates for shift in (-days, 0, days)}
+def _with_adjacent(days: set[date]) -> set[date]:
+    return {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}

@@ -3,14 +3,14 @@
 Among repeated readings the smallest ``ingest_seq`` wins, in whatever order batches come. A watermark
 would drop rows depending on that order, and aggregation state without one would grow for ever. So
 each batch is appended to a log in weekly chunks, and the weeks that it touches are computed afresh
-from the log. The cost of a batch follows those weeks, not the history.
+from the log. The cost of a batch follows those weeks, not the history, so a large fleet is best
+served by a few large batches a day.
 
 A batch that is replayed after a stop is logged twice. That is harmless, because the log is only
 ever read through de-duplication, and it makes every update safe to repeat.
 """
 
-from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ class ReadingLog:
         )
         return set(days)
 
-    def readings(self, weeks: Iterable[date]) -> DataFrame:
-        """The readings that count in these weeks, one per series and hour."""
-        return first_deliveries(self._table.read_chunks(weeks), self._dataset)
+    def readings(self, weeks: set[date], margin: timedelta = timedelta(0)) -> DataFrame:
+        """The readings that count, one per series and hour, in these weeks and a short margin around them."""
+        spans = [(period.start - margin, period.end + margin) for period in map(LIVE_GRAIN.period, weeks)]
+        edges = {moment.date() for start, end in spans for moment in (start, end - timedelta.resolution)}
+        rows = self._table.read_chunks(weeks | set(map(LIVE_GRAIN.floor, edges)))
+        if spans:
+            rows = rows.where((F.col("ts") >= min(spans)[0]) & (F.col("ts") < max(spans)[1]))
+        return first_deliveries(rows, self._dataset)

@@ -50,8 +50,8 @@ def test_only_a_small_lookup_is_broadcast(spark):
 
 def test_the_stage_publishes_and_exports_its_tables_and_reports(spark, odd_dir, tmp_path):
     statistics = features.feature_stats(spark, odd_dir, tmp_path, exports=True)
-    assert_same(statistics, read_report(tmp_path, "feature_stats"))
-    assert set(read_report(tmp_path, "turbine_stats").source_id) == set(TURBINES)
+    assert_same(statistics, read_report(tmp_path, "feature_stats/meters"))
+    assert set(read_report(tmp_path, "feature_stats/turbines").source_id) == set(TURBINES)
     for name in ("consumption_features_hourly", "consumption_daily", "consumption_monthly", "generation_daily"):
         published, exported = Workspace(spark, tmp_path).store.read(name), read_export(tmp_path, name)
         assert (published.count(), published.columns) == (len(exported), list(exported.columns))

@@ -36,10 +36,10 @@ def every_step(rows, series):
 
 def test_only_oversized_series_are_sliced(skewed, task_rows):
     assert [type(layout) for _, layout in split_by_size(skewed)] == [WholeSeries]
-    task_rows(1400 * 8)
-    assert [(type(layout), rows.count()) for rows, layout in split_by_size(skewed)] == [
-        (WholeSeries, 1500),
-        (SlicedSeries, 1500),
+    task_rows(1000)
+    assert [(type(layout), layout.longest, rows.count()) for rows, layout in split_by_size(skewed)] == [
+        (WholeSeries, 43, 300),
+        (SlicedSeries, 1500, 2700),
     ]
 
 
