@@ -37,7 +37,7 @@ def first_deliveries(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def hourly_reports(raw: DataFrame, dataset: Dataset, lateness: timedelta | None = None) -> DataFrame:
     """Rows for a whole hour that did not land before that hour, nor more than ``lateness`` after it.
 
-    Lateness is judged row by row from ``received_at``, not against a watermark, so the verdict does
+    Lateness is decided row by row from ``received_at``, not against a watermark, so the outcome does
     not depend on the order in which rows are read.
     """
     reports = with_keys(raw, dataset).where(is_whole_hour() & (F.col("ts") <= F.col("received_at")))

@@ -73,20 +73,20 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
 def ingest_meter_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the good lines of dropped meter files as typed readings and quarantine the bad ones."""
     store = Workspace(spark, out_dir).store
-    with scratch_table(_judged_lines(Tables(spark, data_dir))) as judged:
+    with scratch_table(_classified_lines(Tables(spark, data_dir))) as classified:
         readings, _ = concurrently(
             spark,
-            lambda: store.replace("meter_csv_readings", meter_csv.good_readings(judged)),
-            lambda: store.replace("meter_csv_quarantine", meter_csv.bad_lines(judged)),
+            lambda: store.replace("meter_csv_readings", meter_csv.good_readings(classified)),
+            lambda: store.replace("meter_csv_quarantine", meter_csv.bad_lines(classified)),
         )
     return readings
 
 
 def meter_csv_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish for each dropped file how many lines were loaded, skipped or rejected, and why."""
-    judged = _judged_lines(Tables(spark, data_dir))
-    return Workspace(spark, out_dir).store.replace("meter_csv_audit", meter_csv.file_audit(judged))
+    classified = _classified_lines(Tables(spark, data_dir))
+    return Workspace(spark, out_dir).store.replace("meter_csv_audit", meter_csv.file_audit(classified))
 
 
-def _judged_lines(inputs: Tables) -> DataFrame:
-    return meter_csv.judge_lines(use_all_cores(inputs.read("meter_csv_lines")))
+def _classified_lines(inputs: Tables) -> DataFrame:
+    return meter_csv.classify_lines(use_all_cores(inputs.read("meter_csv_lines")))

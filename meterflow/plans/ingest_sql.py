@@ -21,7 +21,7 @@ LAND_RAW_FEEDS = " UNION ALL ".join(
     [*(_feed_profile(name, "csv") for name in MEASURES), _feed_profile("weather", "parquet")]
 )
 
-_JUDGED_LINES = r"""
+_CLASSIFIED_LINES = r"""
     WITH split AS (
         SELECT *, trim(line_text, e' \t\r') AS line,
                [trim(field, e' \t\r') FOR field IN string_split(line_text, ',')] AS fields
@@ -44,7 +44,7 @@ _JUDGED_LINES = r"""
                         regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                         AND coalesce(isfinite(try_cast(field AS DOUBLE)), false))
                     FOR field IN fields[3:9]]) THEN 'bad_measure'
-                ELSE 'loaded' END AS verdict
+                ELSE 'loaded' END AS status
     FROM timed"""
 
 _TYPED_MEASURES = ", ".join(
@@ -54,18 +54,18 @@ _TYPED_MEASURES = ", ".join(
 
 INGEST_METER_CSV = f"""
     SELECT line_id, ts, try_cast(fields[2] AS BIGINT) AS source_id, {_TYPED_MEASURES}
-    FROM ({_JUDGED_LINES})
-    WHERE verdict = 'loaded'"""
+    FROM ({_CLASSIFIED_LINES})
+    WHERE status = 'loaded'"""
 
 METER_CSV_FILE_AUDIT = f"""
     SELECT file_name, count(*) AS lines_read,
-           count(*) FILTER (verdict = 'skipped') AS skipped,
-           count(*) FILTER (verdict = 'bad_shape') AS bad_shape,
-           count(*) FILTER (verdict = 'bad_time') AS bad_time,
-           count(*) FILTER (verdict = 'bad_source') AS bad_source,
-           count(*) FILTER (verdict = 'bad_measure') AS bad_measure,
-           count(*) FILTER (verdict = 'loaded') AS rows_loaded,
-           min(ts) FILTER (verdict = 'loaded') AS first_ts,
-           max(ts) FILTER (verdict = 'loaded') AS last_ts
-    FROM ({_JUDGED_LINES})
+           count(*) FILTER (status = 'skipped') AS skipped,
+           count(*) FILTER (status = 'bad_shape') AS bad_shape,
+           count(*) FILTER (status = 'bad_time') AS bad_time,
+           count(*) FILTER (status = 'bad_source') AS bad_source,
+           count(*) FILTER (status = 'bad_measure') AS bad_measure,
+           count(*) FILTER (status = 'loaded') AS rows_loaded,
+           min(ts) FILTER (status = 'loaded') AS first_ts,
+           max(ts) FILTER (status = 'loaded') AS last_ts
+    FROM ({_CLASSIFIED_LINES})
     GROUP BY ALL"""

@@ -29,10 +29,10 @@ _MEASURE = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)?"
 _ALL_MEASURES_READABLE = rf"\A[^,]*+,[^,]*+(?:,{_PAD}{_MEASURE}{_PAD}){{{len(CONSUMPTION.measures)}}}\z"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``verdict`` (skipped, loaded, or the first defect) and the :data:`FIELDS` of loaded lines.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``status`` (skipped, loaded, or the first defect) and the :data:`FIELDS` of loaded lines.
 
-    Store the result before filtering on the verdict, or the filter parses each line many times over.
+    Store the result before filtering on the status, or the filter parses each line many times over.
     """
     text, fields = F.col("line_text"), F.col("_fields")
     field = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}
@@ -46,7 +46,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .withColumns({name: field[name].try_cast("double") for name in CONSUMPTION.measures})
     )
     overflows = F.greatest(*(F.abs(nan_to_null(name)) for name in CONSUMPTION.measures)) == math.inf
-    verdict = (
+    status = (
         F.when(text.isNull() | text.rlike(_BLANK_OR_HEADER), SKIPPED)
         .when(F.size(fields) != len(FIELDS), BAD_SHAPE)
         .when(F.col("ts").isNull(), BAD_TIME)
@@ -55,26 +55,26 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     values = [nan_to_null(name).alias(name) for name in CONSUMPTION.measures]
-    return typed.select(*lines.columns, verdict.alias("verdict"), "ts", "source_id", *values)
+    return typed.select(*lines.columns, status.alias("status"), "ts", "source_id", *values)
 
 
-def good_readings(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == LOADED).select("line_id", *FIELDS)
+def good_readings(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("status") == LOADED).select("line_id", *FIELDS)
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    defective = judged.where(F.col("verdict").isin(*DEFECTS))
-    return defective.select("line_id", "file_name", "line_no", "line_text", "verdict")
+def bad_lines(classified: DataFrame) -> DataFrame:
+    defective = classified.where(F.col("status").isin(*DEFECTS))
+    return defective.select("line_id", "file_name", "line_no", "line_text", "status")
 
 
-def file_audit(judged: DataFrame) -> DataFrame:
-    """Per file, the number of lines with each verdict and the period that its good lines cover."""
-    verdict = F.col("verdict")
-    good_time = F.when(verdict == LOADED, F.col("ts"))
-    return judged.groupBy("file_name").agg(
+def file_audit(classified: DataFrame) -> DataFrame:
+    """Per file, the number of lines with each status and the period that its good lines cover."""
+    status = F.col("status")
+    good_time = F.when(status == LOADED, F.col("ts"))
+    return classified.groupBy("file_name").agg(
         F.count("*").alias("lines_read"),
-        *(F.count_if(verdict == name).alias(name) for name in (SKIPPED, *DEFECTS)),
-        F.count_if(verdict == LOADED).alias("rows_loaded"),
+        *(F.count_if(status == name).alias(name) for name in (SKIPPED, *DEFECTS)),
+        F.count_if(status == LOADED).alias("rows_loaded"),
         F.min(good_time).alias("first_ts"),
         F.max(good_time).alias("last_ts"),
     )

@@ -82,12 +82,12 @@ def stream_ingest_consumption(
     hourly = LiveTable(workspace, job, log.readings)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        judged = with_rejection_reason(batch, CONSUMPTION, inputs.read(CONSUMPTION.register))
+        checked = with_rejection_reason(batch, CONSUMPTION, inputs.read(CONSUMPTION.register))
         is_valid = F.col("reason").isNull()
         concurrently(
             spark,
-            lambda: hourly.update(log.record(judged.where(is_valid))),
-            lambda: workspace.store.replace_part(f"{job}_quarantine", judged.where(~is_valid), "batch", batch_no),
+            lambda: hourly.update(log.record(checked.where(is_valid))),
+            lambda: workspace.store.replace_part(f"{job}_quarantine", checked.where(~is_valid), "batch", batch_no),
         )
 
     pace.run(inputs.stream(CONSUMPTION, pace.files_per_batch), workspace, job, update)
@@ -145,7 +145,7 @@ def stream_generation_daily(
 def stream_anomaly_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Keep a table of alerts on the live meter feed, judged by each meter's stored history.
+    """Keep a table of alerts on the live meter feed, measured against each meter's stored history.
 
     The baseline is taken at the first start and then kept, so that a restart changes no alert. An
     alert is withdrawn if an earlier delivery of its reading turns up and is ordinary.
