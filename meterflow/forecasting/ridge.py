@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from meterflow.forecasting.arrays import map_groups, to_lists, to_matrix
 from meterflow.forecasting.supervised import FEATURES, is_train
-from meterflow.operators.series import SeriesLayout, WholeSeries
+from meterflow.operators.series import SeriesLayout
 from meterflow.sources.files import materialize
 from meterflow.sources.schemas import DOUBLE
 
@@ -74,7 +74,7 @@ def ridge_prediction() -> Column:
 def fit_and_predict(supervised: DataFrame, series: SeriesLayout, wanted: Column, alpha: float = 1.0) -> DataFrame:
     """The ``wanted`` rows of meters that have train rows, with ``predicted`` in place of the features."""
     rows, carried = supervised.where(~F.col("is_new")), supervised.drop(*FEATURES).schema
-    if not isinstance(series, WholeSeries) or series.longest > _IN_MEMORY_ROWS:
+    if not series.is_whole or series.longest > _IN_MEMORY_ROWS:
         with_weights = series.attach(rows.where(wanted), materialize(fit_ridge(rows.where(is_train()), alpha)))
         return with_weights.select(*carried.names, ridge_prediction().alias("predicted"))
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import HOUR_SECONDS, Period, hour_number, hour_start, is_whole_hour, utc_hour
-from meterflow.functions.stats import MAD_TO_SIGMA, nan_to_null, robust_z, sum_or_zero
-from meterflow.operators.feeds import first_deliveries, with_keys
+from meterflow.functions.stats import MAD_TO_SIGMA, robust_z, sum_or_zero
+from meterflow.operators.feeds import with_keys, without_repeats
 from meterflow.operators.frames import union_all
 from meterflow.operators.gaps import FILLED, OBSERVED, UNAVAILABLE, fill_gaps
-from meterflow.operators.series import SeriesLayout, WholeSeries, split_by_size
+from meterflow.operators.series import SeriesLayout, split_by_size
 from meterflow.sources.files import materialize
 from meterflow.sources.schemas import Dataset
 
@@ -130,7 +130,9 @@ class FeedCleaner:
 
     def _score(self, raw: DataFrame, series: SeriesLayout) -> DataFrame:
         """First deliveries with the unsigned robust z-score of their main value."""
-        kept = _without_repeats(raw, self.dataset, series)
+        kept = without_repeats(raw, self.dataset, series).drop("ingest_seq", "received_at")
+        if not series.is_whole:
+            kept = materialize(kept)  # sliced medians take several passes
         if self.rules.spikes_by_hour:
             kept, series = kept.withColumn("hour", utc_hour()), series.within("hour")
         value = F.col(self.dataset.main)
@@ -142,21 +144,6 @@ class FeedCleaner:
         )
 
 
-def _without_repeats(raw: DataFrame, dataset: Dataset, series: SeriesLayout) -> DataFrame:
-    """The first delivery of each reading, ready for several per-series steps."""
-    if not isinstance(series, WholeSeries):
-        return materialize(first_deliveries(raw, dataset).drop("ingest_seq", "received_at"))
-    # No series here is large, so repeats may travel along and all of cleaning shares one shuffle and sort.
-    previous = F.lag("ts").over(Window.partitionBy(dataset.key).orderBy("ts", "ingest_seq"))
-    return (
-        series.gather(raw)
-        .withColumn("is_repeat", F.col("ts").eqNullSafe(previous))
-        .where("NOT is_repeat")
-        .withColumns({name: nan_to_null(name) for name in dataset.measures})
-        .drop("is_repeat", "ingest_seq", "received_at")
-    )
-
-
 def total_counters(series_counters: DataFrame) -> DataFrame:
     """One row that sums the counters of :meth:`FeedCleaner.series_counters`."""
     summed = ("spikes_removed", "gaps_imputed", "long_gaps_masked", "clean_rows")

@@ -1,10 +1,11 @@
 """The store's constraints, checked on raw feeds. Violations come back as rows; nothing is raised."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.stats import nan_to_null
 from meterflow.operators.feeds import with_keys
+from meterflow.operators.series import SeriesLayout, per_series
 from meterflow.sources.schemas import Dataset
 
 
@@ -22,10 +23,18 @@ def null_key_violations(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def primary_key_violations(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Series and times delivered more than once, and whether their main values conflict."""
+
+    def suspects(rows: DataFrame, series: SeriesLayout) -> DataFrame:
+        # Counting distinct deliveries takes two shuffles, so where it is safe, single rows are sifted out first.
+        if not series.is_whole:
+            return rows
+        copies = F.count("*").over(Window.partitionBy(dataset.key, "ts"))
+        return series.gather(rows).withColumn("copies", copies).where("copies > 1").drop("copies")
+
     value = nan_to_null(dataset.main)
     some_missing = F.count(value).between(1, F.count("*") - 1)
     return (
-        with_keys(raw, dataset)
+        per_series(with_keys(raw, dataset), suspects, dataset.key)
         .groupBy(F.col(dataset.key).alias("series_id"), "ts")
         .agg(
             F.count("*").alias("row_count"),

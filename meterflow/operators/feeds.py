@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import hour_number, hour_start, is_whole_hour
@@ -34,6 +34,23 @@ def first_deliveries(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return with_keys(raw, dataset).groupBy(dataset.key, "ts").agg(*values)
 
 
+def without_repeats(raw: DataFrame, dataset: Dataset, series: SeriesLayout) -> DataFrame:
+    """:func:`first_deliveries` as the first of several per-series steps.
+
+    Where no series is large, repeats may travel along, and all steps share one shuffle and sort.
+    """
+    if not series.is_whole:
+        return first_deliveries(raw, dataset)
+    previous = F.lag("ts").over(Window.partitionBy(dataset.key).orderBy("ts", "ingest_seq"))
+    return (
+        series.gather(with_keys(raw, dataset))
+        .withColumn("is_repeat", F.col("ts").eqNullSafe(previous))
+        .where("NOT is_repeat")
+        .drop("is_repeat")
+        .withColumns({name: nan_to_null(name) for name in dataset.measures})
+    )
+
+
 def hourly_reports(raw: DataFrame, dataset: Dataset, lateness: timedelta | None = None) -> DataFrame:
     """Rows for a whole hour that did not land before that hour, nor more than ``lateness`` after it.
 
@@ -62,37 +79,33 @@ def with_rejection_reason(raw: DataFrame, dataset: Dataset, register: DataFrame)
 
 def resample_to_hour(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Summarise the main measure, a rate, per hour, so that finer readings are not lost to the grid."""
-    return (
-        first_deliveries(raw, dataset)
-        .groupBy(dataset.key, hour_start(hour_number()).alias("hour_ts"))
-        .agg(
+
+    def resample(rows: DataFrame, series: SeriesLayout) -> DataFrame:
+        hours = without_repeats(rows, dataset, series).groupBy(dataset.key, hour_start(hour_number()).alias("hour_ts"))
+        return hours.agg(
             F.count("*").alias("readings"),
             F.count(dataset.main).alias("valid_readings"),
             F.avg(dataset.main).alias("mean_kw"),
             F.min(dataset.main).alias("min_kw"),
             F.max(dataset.main).alias("max_kw"),
         )
-    )
+
+    return per_series(raw, resample, dataset.key)
 
 
 def approximate_spread(raw: DataFrame, dataset: Dataset, accuracy: int = 1000) -> DataFrame:
     """Median and MAD of the main measure per series, each right to ``1 / accuracy`` in rank.
 
-    Sketches merge across tasks, so this needs neither de-duplication nor a sort of the feed.
+    Repeats count. Sketches merge across tasks, so the rows of an oversized series are not even shuffled.
     """
 
     def estimate(rows: DataFrame, series: SeriesLayout) -> DataFrame:
         readings = rows.select(dataset.key, F.col(dataset.main).alias("value")).dropna()
-        centres = readings.groupBy(dataset.key).agg(F.percentile_approx("value", 0.5, accuracy).alias("median_value"))
-        distance = F.abs(F.col("value") - F.col("median_value"))
-        return (
-            series.attach(readings, centres)
-            .groupBy(dataset.key)
-            .agg(
-                F.count("*").alias("readings"),
-                F.first("median_value").alias("median_value"),
-                F.percentile_approx(distance, 0.5, accuracy).alias("mad"),
-            )
+        centred = series.with_totals(readings, {"median_value": F.percentile_approx("value", 0.5, accuracy)})
+        return centred.groupBy(dataset.key).agg(
+            F.count("*").alias("readings"),
+            F.first("median_value").alias("median_value"),
+            F.percentile_approx(F.abs(F.col("value") - F.col("median_value")), 0.5, accuracy).alias("mad"),
         )
 
     return per_series(raw, estimate, dataset.key)

@@ -49,6 +49,11 @@ class SeriesLayout(ABC):
     keys: tuple[str, ...]
     longest: int
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether a task may be given all rows of a series."""
+        return isinstance(self, WholeSeries)
+
     def within(self, *columns: str) -> Self:
         """The layout in which the few values of these columns divide each series into several."""
         return replace(self, keys=self.keys + columns)

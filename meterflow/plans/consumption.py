@@ -75,9 +75,9 @@ def approx_fleet_load_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hours(spark: SparkSession, data_dir: str, period: Period | None = None, day_type: str = "All") -> DataFrame:
-    return profiles.select_hours(Tables(spark, data_dir).hourly(CONSUMPTION), period, day_type)
+    return Tables(spark, data_dir).hourly(CONSUMPTION, period).where(profiles.is_day_type(day_type))
 
 
 def _hours_with_temperature(spark: SparkSession, data_dir: str, period: Period | None) -> DataFrame:
-    weather = profiles.select_hours(Tables(spark, data_dir).hourly(WEATHER), period)
-    return join_weather(_hours(spark, data_dir, period), weather)
+    inputs = Tables(spark, data_dir)
+    return join_weather(inputs.hourly(CONSUMPTION, period), inputs.hourly(WEATHER, period))

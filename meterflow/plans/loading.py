@@ -174,8 +174,8 @@ class StoredRollup:
 
     def refresh(self, inputs: Tables, workspace: Workspace, now: datetime) -> DataFrame:
         """Recompute the due buckets from the facts as of ``now``; return the table, those marked ``refreshed``."""
-        facts, bucket = inputs.hourly(self.dataset), self.policy.grain.value
-        initial = self.compute(facts)
+        bucket = self.policy.grain.value
+        initial = self.compute(inputs.hourly(self.dataset))
         table = workspace.store.chunked(self.name, initial.schema, time=bucket)
         if not table.is_loaded():
             table.replace_all(initial)
@@ -184,7 +184,7 @@ class StoredRollup:
             return table.read().withColumn("refreshed", F.lit(False))
 
         landed = inputs.raw(self.dataset).where(due.contains() & (F.col("received_at") <= F.lit(as_utc(now))))
-        fresh = self.compute(loading.corrected_facts(facts.where(due.contains()), landed, self.dataset))
+        fresh = self.compute(loading.corrected_facts(inputs.hourly(self.dataset, due), landed, self.dataset))
         is_due = due.contains_day(bucket)
         table.rewrite_chunks(table.grain.covering(due), lambda stored: stored.where(~is_due).unionByName(fresh))
         return table.read().withColumn("refreshed", is_due)

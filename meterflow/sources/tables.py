@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.functions.clock import Grain
+from meterflow.functions.clock import Grain, Period
 from meterflow.sources import filesystem
 from meterflow.sources.chunks import CHUNK, ChunkedTable
 from meterflow.sources.files import write_parquet
@@ -34,14 +35,17 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table, read with its declared schema if it has one."""
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name)).drop(CHUNK)
+        return self._scan(name).drop(CHUNK)
 
     def raw(self, dataset: Dataset) -> DataFrame:
         return self.read(dataset.raw_table)
 
-    def hourly(self, dataset: Dataset) -> DataFrame:
-        return self.read(dataset.hourly_table)
+    def hourly(self, dataset: Dataset, period: Period | None = None) -> DataFrame:
+        """The facts of a period, all by default. If they are stored by month, other months are not read."""
+        facts = self._scan(dataset.hourly_table)
+        if period and CHUNK in facts.columns:
+            facts = facts.where(F.col(CHUNK).isin(Grain.MONTH.covering(period)))
+        return (facts.where(period.contains()) if period else facts).drop(CHUNK)
 
     def stream(self, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
         """A raw feed as a stream of its files."""
@@ -56,19 +60,17 @@ class Tables:
         for name in self.names() if names is None else names:
             self.read(name).createOrReplaceTempView(name)
 
+    def _scan(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(self.path(name))
+
 
 class OutputTables(Tables):
-    """A folder of tables that jobs write to."""
+    """A folder of tables that jobs write to. A table whose write was stopped is refused, not read in part."""
 
     def has(self, name: str) -> bool:
         return filesystem.is_committed(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A published table. One whose write was stopped is refused rather than read in part."""
-        if not self.has(name):
-            raise FileNotFoundError(f"{self.path(name)} is not published; run the stage that writes it")
-        return super().read(name)
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows as the whole table and return them as stored."""
         return write_parquet(rows, self.path(name))
@@ -109,3 +111,8 @@ class OutputTables(Tables):
     def facts(self, dataset: Dataset) -> ChunkedTable:
         """The hourly fact table of a dataset, in one-month chunks."""
         return self.chunked(dataset.hourly_table, dataset.hourly_schema, key=dataset.key)
+
+    def _scan(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.path(name)} is not published; run the stage that writes it")
+        return super()._scan(name)

@@ -48,7 +48,9 @@ def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     target.mkdir(parents=True, exist_ok=True)
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(rows, target / f"part-{len(list(target.iterdir())):03}.parquet")
+    # A stream that is running must not see the file before it is complete.
+    pq.write_table(rows, target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir())):03}.parquet")
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:

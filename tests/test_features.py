@@ -5,17 +5,27 @@ import pytest
 from meterflow.functions.clock import Period
 from meterflow.operators import rollups
 from meterflow.operators.frames import broadcast_if_small
-from meterflow.operators.profiles import select_hours
 from meterflow.operators.weather import join_latest_temperature
-from meterflow.plans import features
+from meterflow.plans import consumption, features
 from meterflow.sources.workspace import Workspace
 from tests.odd_tables import TURBINES
-from tests.support import assert_same, at, column, hourly_rows, physical_plan, read_export, read_report, records, table
+from tests.support import (
+    add_file,
+    assert_same,
+    at,
+    column,
+    hourly_rows,
+    physical_plan,
+    read_export,
+    read_report,
+    records,
+    table,
+)
 
 
 def test_tied_idle_and_empty_days(spark):
-    consumption = table(spark, "consumption_hourly", hourly_rows({8: 1.0, 19: 4.0, 20: 4.0, 21: None, 50: 0.0}))
-    daily = records(rollups.daily_consumption_calendar(consumption, table(spark, "weather_hourly", [])), "day")
+    hours = table(spark, "consumption_hourly", hourly_rows({8: 1.0, 19: 4.0, 20: 4.0, 21: None, 50: 0.0}))
+    daily = records(rollups.daily_consumption_calendar(hours, table(spark, "weather_hourly", [])), "day")
     assert [(row["total_kwh"], row["mean_kw"], row["peak_hour"], row["load_factor"], row["hdh"]) for row in daily] == [
         (9, 3, 19, 0.75, 0),
         (0, None, None, None, 0),
@@ -23,14 +33,18 @@ def test_tied_idle_and_empty_days(spark):
     ]
 
 
-def test_selections_take_whole_days_of_the_chosen_type(spark):
-    hours = table(spark, "consumption_hourly", hourly_rows(dict.fromkeys([23, 24, 47, 48, 71, 72], 1.0)))
+def test_selections_take_whole_days_of_the_chosen_type(spark, tmp_path):
+    add_file(tmp_path, "consumption_hourly", hourly_rows({23: 1.0, 24: 2.0, 47: 4.0, 48: 8.0, 71: 16.0, 72: 32.0}))
     sunday_and_monday = Period(date(2025, 2, 2), date(2025, 2, 3))
-    assert column(select_hours(hours, sunday_and_monday), "ts") == [at(24), at(47), at(48), at(71)]
-    assert column(select_hours(hours, sunday_and_monday, "Weekend"), "ts") == [at(24), at(47)]
-    assert column(select_hours(hours, day_type="Weekday"), "ts") == [at(48), at(71), at(72)]
+
+    def total(period: Period | None, day_type: str) -> float:
+        return consumption.monthly_by_season(spark, tmp_path, period, day_type).first().total_kwh
+
+    assert total(sunday_and_monday, "All") == 2 + 4 + 8 + 16
+    assert total(sunday_and_monday, "Weekend") == 2 + 4
+    assert total(None, "Weekday") == 8 + 16 + 32
     with pytest.raises(ValueError, match="day type"):
-        select_hours(hours, day_type="Holiday")
+        total(None, "Holiday")
 
 
 def test_the_latest_temperature_is_carried_forward_but_never_back(spark):

@@ -1,10 +1,12 @@
+import re
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.plans import features, store, store_sql
+from meterflow.functions.clock import Period
+from meterflow.plans import consumption, features, store, store_sql
 from meterflow.sources.chunks import ChunkedTable
 from meterflow.sources.files import write_parquet
 from meterflow.sources.schemas import CONSUMPTION, DATASETS, REGISTERS
@@ -61,6 +63,12 @@ def test_a_range_read_prunes_chunks(facts):
     assert "<= 2025-01-31)]" in physical_plan(january).partition("PartitionFilters")[2]
 
 
+def test_a_job_on_the_store_reads_only_the_months_of_its_period(spark, facts, tmp_path):
+    profile = consumption.load_profile(spark, f"{tmp_path}/store", Period(FEBRUARY, FEBRUARY))
+    assert column(profile, "weekend_kw", "hour") == [3, 4]
+    assert re.search(r"PartitionFilters: .*chunk#\d+ = 2025-02-01", physical_plan(profile))
+
+
 def test_loading_again_leaves_exactly_the_new_tables(spark, small_dir, odd_dir, tmp_path):
     store.load_store(spark, small_dir, tmp_path)
     assert_same(store.load_store(spark, odd_dir, tmp_path), run_sql(odd_dir, store_sql.LOAD_STORE))
