@@ -3,6 +3,7 @@
 Everything is derived from seconds since the epoch, so no result depends on the session time zone.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from enum import Enum
@@ -57,6 +58,16 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def instant(moment: datetime) -> Column:
+    """A timestamp literal. ``lit`` would pass it through Java's old calendar, which shifts ancient dates."""
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp")
+
+
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """``isin`` for dates taken from data, which fails on the ancient ones that broken clocks report."""
+    return F.unix_date(day).isin([(one - date(1970, 1, 1)).days for one in days])
+
+
 @dataclass(frozen=True)
 class Period:
     """A run of whole UTC days, both ends included."""
@@ -83,7 +94,7 @@ class Period:
 
     def contains(self, ts: str = "ts") -> Column:
         """A plain range on a timestamp column, so that it reaches the Parquet scan."""
-        return (F.col(ts) >= F.lit(self.start)) & (F.col(ts) < F.lit(self.end))
+        return (F.col(ts) >= instant(self.start)) & (F.col(ts) < instant(self.end))
 
     def contains_day(self, day: str = "day") -> Column:
         return F.col(day).between(F.lit(self.first_day), F.lit(self.last_day))

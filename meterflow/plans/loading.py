@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import as_utc
+from meterflow.functions.clock import instant
 from meterflow.operators import loading, rollups
 from meterflow.operators.cleaning import CleaningRules, FeedCleaner
 from meterflow.operators.feeds import with_rejection_reason
@@ -183,7 +183,7 @@ class StoredRollup:
         if due is None:
             return table.read().withColumn("refreshed", F.lit(False))
 
-        landed = inputs.raw(self.dataset).where(due.contains() & (F.col("received_at") <= F.lit(as_utc(now))))
+        landed = inputs.raw(self.dataset).where(due.contains() & (F.col("received_at") <= instant(now)))
         fresh = self.compute(loading.corrected_facts(inputs.hourly(self.dataset, due), landed, self.dataset))
         is_due = due.contains_day(bucket)
         table.rewrite_chunks(table.grain.covering(due), lambda stored: stored.where(~is_due).unionByName(fresh))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from meterflow.functions.clock import Grain, as_utc, midnight, utc_date
+from meterflow.functions.clock import Grain, as_utc, instant, midnight, utc_date
 from meterflow.sources import filesystem
 from meterflow.sources.files import literal_rows, write_parquet
 
@@ -53,7 +53,7 @@ class ChunkedTable:
         start, end = as_utc(start), as_utc(end)
         last_day = (end - timedelta(microseconds=1)).date()
         overlaps = F.col(CHUNK).between(F.lit(self.grain.floor(start.date())), F.lit(last_day))
-        in_range = (F.col(self.time) >= F.lit(start)) & (F.col(self.time) < F.lit(end))
+        in_range = (F.col(self.time) >= instant(start)) & (F.col(self.time) < instant(end))
         return self._scan(self.path).where(overlaps & in_range).drop(CHUNK)
 
     def read_chunks(self, chunks: Iterable[date]) -> DataFrame:

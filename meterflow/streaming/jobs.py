@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterflow.config import PRIMARY_STATION
-from meterflow.functions.clock import Grain, utc_date
+from meterflow.functions.clock import Grain, is_one_of, utc_date
 from meterflow.functions.energy import degree_hours
 from meterflow.functions.stats import nan_to_null
 from meterflow.operators import anomalies, rollups
@@ -70,7 +70,7 @@ class LiveTable:
     def update(self, days: Iterable[date]) -> None:
         chunks = {self.stored.grain.floor(day) for day in days}
         if chunks:
-            self.stored.replace_chunks(chunks, self._derive(chunks).where(self.stored.chunk.isin(chunks)))
+            self.stored.replace_chunks(chunks, self._derive(chunks).where(is_one_of(self.stored.chunk, chunks)))
 
 
 def stream_ingest_consumption(

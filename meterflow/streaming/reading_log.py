@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.functions.clock import Grain, utc_date
+from meterflow.functions.clock import Grain, instant, utc_date
 from meterflow.operators.feeds import first_deliveries
 from meterflow.session import concurrently
 from meterflow.sources.chunks import ChunkedTable
@@ -49,5 +49,5 @@ class ReadingLog:
         edges = {moment.date() for start, end in spans for moment in (start, end - timedelta.resolution)}
         rows = self._table.read_chunks(weeks | set(map(LIVE_GRAIN.floor, edges)))
         if spans:
-            rows = rows.where((F.col("ts") >= min(spans)[0]) & (F.col("ts") < max(spans)[1]))
+            rows = rows.where((F.col("ts") >= instant(min(spans)[0])) & (F.col("ts") < instant(max(spans)[1])))
         return first_deliveries(rows, self._dataset)

@@ -164,7 +164,11 @@ def _as_feed(dataset: Dataset, rows: list[dict], draw: random.Random) -> list[di
         row | {"ingest_seq": 3 * number, "received_at": (row["ts"] or START) + draw.choice(delays)}
         for number, row in enumerate(deliveries)
     ]
-    return feed + draw.choices(feed, k=len(feed) // 20)
+    broken_clocks = [
+        rows[0] | {"ingest_seq": -number, "received_at": START, "ts": ts}
+        for number, ts in enumerate([datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, 23, tzinfo=UTC)], 1)
+    ]
+    return feed + broken_clocks + draw.choices(feed, k=len(feed) // 20)
 
 
 def _sources() -> list[dict]:

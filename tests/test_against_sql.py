@@ -27,10 +27,13 @@ PER_SERIES_JOBS = [
     "anomaly_event_recall",
     "anomaly_injected_series",
     "anomaly_zoom",
+    "check_primary_keys",
     "clean_consumption",
     "clean_weather",
     "features_hourly",
     "gap_report",
+    "incremental_load",
+    "resample_to_hour",
     "sequence_windows",
     "series_quality_report",
     "stream_ingest_consumption",
