@@ -35,6 +35,7 @@ from meterflow.plans import (
 )
 from meterflow.session import build_session
 from meterflow.sources.files import write_csv
+from meterflow.sources.schemas import DATASETS
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
 from meterflow.streaming import jobs as streaming
@@ -121,6 +122,8 @@ def _command_line() -> argparse.ArgumentParser:
     whole = commands.add_parser("batch", help="run the stages from raw feeds to reports")
     whole.add_argument("--stages", nargs="+", choices=batch.STAGES, default=batch.STAGES, help="default: all")
     whole.add_argument("--period", type=_period, default=cleaning.DEFAULT_RULES.period, metavar="FIRST..LAST")
+    for dataset in DATASETS:
+        whole.add_argument(f"--{dataset.name}-period", type=_period, metavar="FIRST..LAST", help="default: --period")
     whole.add_argument("--exports", action="store_true", help="also write a CSV copy of each table")
 
     single = commands.add_parser("run", help="run one job and show the start of its result")
@@ -134,6 +137,13 @@ def _command_line() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_batch(args: argparse.Namespace) -> None:
+    spark = build_session()
+    periods = {dataset.name: getattr(args, f"{dataset.name}_period") or args.period for dataset in DATASETS}
+    rules = CleaningRules(args.period, own_periods=periods)
+    batch.run_stages(Tables(spark, args.data), Workspace(spark, args.out, exports=args.exports), args.stages, rules)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _command_line()
     args = parser.parse_args(argv)
@@ -146,9 +156,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "import":
         ingest.import_csv_feeds(build_session(), args.csv, args.data)
     elif args.command == "batch":
-        spark = build_session()
-        workspace = Workspace(spark, args.out, exports=args.exports)
-        batch.run_stages(Tables(spark, args.data), workspace, args.stages, CleaningRules(args.period))
+        _run_batch(args)
     else:
         try:
             arguments = _job_arguments(JOBS[args.job], args.out, args.set)

@@ -1,6 +1,7 @@
 """From a raw feed to hourly facts: drop repeats, remove spikes, align to the hour, fill short gaps."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class CleaningRules:
         spikes_by_hour: take that median per hour of day, which spares genuine evening peaks.
         max_gap_hours: the most hours filled in one gap.
         strict: leave a longer gap wholly masked instead of filling its first hours.
+        own_periods: the period of any dataset, by name, that does not cover the common one.
     """
 
     period: Period
@@ -35,6 +37,7 @@ class CleaningRules:
     spikes_by_hour: bool = False
     max_gap_hours: int = 3
     strict: bool = False
+    own_periods: Mapping[str, Period] = field(default_factory=dict)
 
 
 class FeedCleaner:
@@ -43,6 +46,7 @@ class FeedCleaner:
     def __init__(self, raw: DataFrame, dataset: Dataset, rules: CleaningRules) -> None:
         self.dataset = dataset
         self.rules = rules
+        self.period = rules.own_periods.get(dataset.name, rules.period)
         self._raw = with_keys(raw, dataset)
         # Ordinary and oversized series stay apart to the end: a union would cost the ordinary
         # ones the partitioning that their medians and their interpolation share.
@@ -57,7 +61,7 @@ class FeedCleaner:
 
     def full_grid(self) -> DataFrame:
         """:meth:`hourly` with a row of nulls, at completeness 0, for every masked hour of the period."""
-        key, period = self.dataset.key, self.rules.period
+        key, period = self.dataset.key, self.period
         first_hour = int(period.start.timestamp()) // HOUR_SECONDS
         hours = F.explode(F.sequence(F.lit(first_hour), F.lit(first_hour + period.hours - 1)).cast("array<bigint>"))
         grid = self._raw.select(key).distinct().select(key, hours.alias("hour"))
@@ -115,14 +119,14 @@ class FeedCleaner:
             "off_grid_rows",
             "spikes_removed",
             "gaps_imputed",
-            (self.rules.period.hours - F.col("clean_rows")).alias("long_gaps_masked"),
+            (self.period.hours - F.col("clean_rows")).alias("long_gaps_masked"),
             "clean_rows",
             _mean_completeness().alias("mean_completeness"),
         )
 
     @property
     def _on_grid(self) -> Column:
-        return self.rules.period.contains() & is_whole_hour()
+        return self.period.contains() & is_whole_hour()
 
     @property
     def _is_spike(self) -> Column:

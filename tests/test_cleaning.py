@@ -51,6 +51,12 @@ def test_gap_filling_equals_pandas_on_a_full_grid(spark, series, max_hours):
     assert_same(fill_gaps(present, METERS, max_hours).drop("completeness"), grid.dropna())
 
 
+def test_a_dataset_can_have_a_period_of_its_own(spark):
+    second_day = Period(date(2025, 2, 2), date(2025, 2, 2))
+    feed = cleaner(spark, hourly_rows([1.0] * 30), own_periods={"consumption": second_day})
+    assert column(feed.full_grid(), "completeness") == [1] * 6 + [0] * 18
+
+
 def test_the_first_delivery_wins_even_without_a_value(spark):
     rows = hourly_rows([1.0, NAN, 3.0]) + hourly_rows([2.0, 2.5, 2.0])
     assert column(cleaner(spark, rows).hourly(), LOAD) == [1, 2, 3]
