@@ -2,7 +2,7 @@
 
 Spark adds up a sliding frame anew for every row. Here each row first summarises a short piece that
 ends with it, and then merges the summaries of the few pieces that tile its span (Chan, Golub and
-LeVeque 1979). That is about three times faster, and unlike running sums it loses no precision.
+LeVeque 1979). That is about twice as fast, and unlike running sums it loses no precision.
 """
 
 from collections.abc import Iterable
