@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.config import LAGS, ROLLING_SPAN, TEST_DAYS
+from meterflow.config import TEST_DAYS
 from meterflow.functions.calendar import cyclical, is_weekend
 from meterflow.functions.clock import hour_number, utc_date
 from meterflow.functions.energy import degree_hours
@@ -12,10 +12,22 @@ from meterflow.operators.series import SeriesLayout
 from meterflow.operators.weather import join_weather
 from meterflow.sources.schemas import LOAD
 
-# What a model sees: the meter's own recent load, then what is known without any meter reading.
-LOAD_FEATURES = (*(f"lag_{lag}h" for lag in LAGS), f"roll_{ROLLING_SPAN}h_mean", f"roll_{ROLLING_SPAN}h_std")
-CONTEXT_FEATURES = ("hour_sin", "hour_cos", "doy_sin", "doy_cos", "is_weekend", "hdh", "cdh")
-FEATURES = LOAD_FEATURES + CONTEXT_FEATURES
+# What a model sees: five features of the meter's own recent load, then seven that need no reading.
+FEATURES = (
+    "lag_1h",
+    "lag_24h",
+    "lag_168h",
+    "roll_24h_mean",
+    "roll_24h_std",
+    "hour_sin",
+    "hour_cos",
+    "doy_sin",
+    "doy_cos",
+    "is_weekend",
+    "hdh",
+    "cdh",
+)
+LOAD_FEATURES, CONTEXT_FEATURES = FEATURES[:5], FEATURES[5:]
 
 # The seasonal-naive forecast, which every model has to beat: the reading one week earlier.
 BASELINE = "lag_168h"

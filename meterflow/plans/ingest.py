@@ -73,7 +73,8 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
 def ingest_meter_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the good lines of dropped meter files as typed readings and quarantine the bad ones."""
     store = Workspace(spark, out_dir).store
-    with scratch_table(_classified_lines(Tables(spark, data_dir))) as classified:
+    unparsed_text = F.when(F.col("status") != meter_csv.LOADED, F.col("line_text"))
+    with scratch_table(_classified_lines(Tables(spark, data_dir)).withColumn("line_text", unparsed_text)) as classified:
         readings, _ = concurrently(
             spark,
             lambda: store.replace("meter_csv_readings", meter_csv.good_readings(classified)),

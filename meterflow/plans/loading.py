@@ -22,7 +22,6 @@ from meterflow.operators.loading import DAILY_REFRESH, MONTHLY_REFRESH, RefreshP
 from meterflow.plans.cleaning import DEFAULT_RULES
 from meterflow.plans.store import stored_facts
 from meterflow.session import concurrent_map, concurrently
-from meterflow.sources.chunks import ChunkedTable
 from meterflow.sources.files import literal_rows, scratch_table
 from meterflow.sources.schemas import (
     BIGINT,
@@ -60,12 +59,13 @@ def merge_feed(inputs: Tables, workspace: Workspace, dataset: Dataset, rules: Cl
 
     Rows of unregistered series go to the table ``<dataset>_rejected`` instead.
     """
-    spark, table = workspace.spark, _facts_with_outcome(workspace, dataset)
-    cleaned, rows_before = concurrently(
+    spark = workspace.spark
+    cleaned, table = concurrently(
         spark,
         lambda: FeedCleaner(inputs.raw(dataset), dataset, rules).hourly(),
-        lambda: stored_facts(inputs, workspace, dataset).read().count(),
+        lambda: stored_facts(inputs, workspace, dataset),
     )
+    rows_before = table.read().count()
     register = inputs.read(dataset.register).select(dataset.key, F.lit(True).alias("registered"))
     registered = F.col("registered").isNotNull()
     with scratch_table(cleaned.join(register, dataset.key, "left")) as offered:
@@ -88,18 +88,13 @@ def merge_feed(inputs: Tables, workspace: Workspace, dataset: Dataset, rules: Cl
     }
 
 
-def _facts_with_outcome(workspace: Workspace, dataset: Dataset) -> ChunkedTable:
-    """A fact table with the column that merges add; it is null in months that none has touched."""
-    return workspace.store.chunked(dataset.hourly_table, dataset.hourly_schema.add("outcome", STRING), key=dataset.key)
-
-
 def upsert_consumption(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Merge the cleaned meter feed into the stored facts; return them all, each with its outcome."""
     workspace = Workspace(spark, out_dir)
     merge_feed(Tables(spark, data_dir), workspace, CONSUMPTION, rules)
-    return _facts_with_outcome(workspace, CONSUMPTION).read().fillna({"outcome": loading.KEPT})
+    return workspace.store.facts(CONSUMPTION).read().fillna({"outcome": loading.KEPT})
 
 
 def upsert_load_audit(

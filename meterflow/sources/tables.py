@@ -11,7 +11,7 @@ from meterflow.functions.clock import Grain, Period
 from meterflow.sources import filesystem
 from meterflow.sources.chunks import CHUNK, ChunkedTable
 from meterflow.sources.files import write_parquet
-from meterflow.sources.schemas import SCHEMAS, Dataset
+from meterflow.sources.schemas import SCHEMAS, STRING, Dataset
 
 _SUFFIX = ".parquet"
 
@@ -109,8 +109,11 @@ class OutputTables(Tables):
         return ChunkedTable(self.spark, self.path(name), schema, key, time, grain)
 
     def facts(self, dataset: Dataset) -> ChunkedTable:
-        """The hourly fact table of a dataset, in one-month chunks."""
-        return self.chunked(dataset.hourly_table, dataset.hourly_schema, key=dataset.key)
+        """The hourly fact table of a dataset, in one-month chunks.
+
+        Its ``outcome`` is written by merges, and is null in months that none has touched.
+        """
+        return self.chunked(dataset.hourly_table, dataset.hourly_schema.add("outcome", STRING), key=dataset.key)
 
     def _scan(self, name: str) -> DataFrame:
         if not self.has(name):

@@ -67,7 +67,9 @@ def test_any_departure_from_a_constant_series_is_a_spike(spark):
     assert (spike["ts"], spike["median_value"], spike["mad"]) == (at(2), 5, 1e-9)
 
 
-def test_spikes_by_hour_spare_a_regular_evening_peak(spark):
+@pytest.mark.parametrize("limit", [10**6, 100], ids=["whole", "sliced"])
+def test_spikes_by_hour_spare_a_regular_evening_peak(spark, task_rows, limit):
+    task_rows(limit)
     loads = [(9 if hour % 24 == 19 else 1) + hour // 24 / 10 for hour in range(120)]
     loads[27] = 9.0
     assert len(column(cleaner(spark, hourly_rows(loads)).spikes(), "ts")) == 6

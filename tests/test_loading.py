@@ -8,6 +8,7 @@ from meterflow.functions.clock import Period
 from meterflow.operators import loading as loading_operators
 from meterflow.operators.loading import DAILY_REFRESH, MONTHLY_REFRESH
 from meterflow.plans import loading, loading_sql, store
+from meterflow.sources.chunks import ChunkedTable
 from meterflow.sources.schemas import CONSUMPTION
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
@@ -62,6 +63,13 @@ def test_an_upsert_replaces_whole_rows_spares_other_months_and_can_be_repeated(s
     assert column(workspace.store.read("consumption_rejected"), "source_id") == [2]
 
 
+def test_an_upsert_that_stopped_while_swapping_ends_like_an_undisturbed_one(spark, inputs, workspace, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ChunkedTable, "_swap_in", stop)
+        loading.upsert_consumption(spark, inputs, workspace.root)
+    assert_same(loading.upsert_consumption(spark, inputs, workspace.root), loading.upsert_consumption(spark, inputs))
+
+
 def test_the_audit_keeps_earlier_runs_and_records_failures(spark, inputs, workspace):
     with pytest.raises(AnalysisException, match="weather_raw"):
         loading.upsert_load_audit(spark, inputs, workspace.root)

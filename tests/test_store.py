@@ -97,7 +97,7 @@ def test_compaction_rewrites_old_months_once_and_no_others(spark, odd_dir, tmp_p
         keys = parquet.read(["source_id", "ts"])
         assert keys == keys.sort_by([("source_id", "ascending"), ("ts", "descending")])
         assert parquet.metadata.row_group(0).column(0).compression == "ZSTD"
-    assert_same(facts.read(), Tables(spark, odd_dir).hourly(CONSUMPTION), tolerance=0)
+    assert_same(facts.read().drop("outcome"), Tables(spark, odd_dir).hourly(CONSUMPTION), tolerance=0)
 
 
 def test_the_inventory_skips_an_unreadable_table(spark, tmp_path):
