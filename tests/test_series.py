@@ -11,7 +11,8 @@ from meterflow.operators import series as series_module
 from meterflow.operators.blocks import BLOCK, blockwise_window, overlapping_blocks
 from meterflow.operators.medians import exact_medians
 from meterflow.operators.rolling import with_rolling_moments
-from meterflow.operators.series import SlicedSeries, WholeSeries, per_series, split_by_size
+from meterflow.operators.series import TASK_ROWS_SETTING, SlicedSeries, WholeSeries, per_series, split_by_size
+from meterflow.sources.files import materialize
 from tests.support import assert_same, to_pandas
 
 
@@ -51,6 +52,26 @@ def test_sliced_series_give_the_same_as_whole_ones(skewed, task_rows, monkeypatc
     assert_same(per_series(skewed, every_step), expected)
 
 
+def test_no_step_on_an_oversized_series_puts_it_into_one_task(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, 1600)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    largest_tasks = []
+
+    def measured(rows):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        largest_tasks.append(np.bincount(tasks).max())
+        return materialize(rows)
+
+    monkeypatch.setattr(series_module, "materialize", measured)
+    rows = session.range(4000, numPartitions=4).selectExpr(
+        "0 AS source_id", "timestamp_seconds(3600 * id) AS ts", "sin(id) AS value"
+    )
+    measured(per_series(rows, every_step))
+    assert len(largest_tasks) > 4 and max(largest_tasks) < 2000
+
+
 @pytest.mark.parametrize("source_id", [0, 2], ids=["many", "few"])
 def test_rows_without_an_id_are_kept_in_exactly_one_part(skewed, task_rows, source_id):
     task_rows(100)
