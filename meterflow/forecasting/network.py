@@ -136,13 +136,15 @@ def _descend(network: Network, inputs: np.ndarray, labels: np.ndarray, training:
         for _ in range(min(math.ceil(training.examples_per_pass / len(labels)), training.max_epochs))
         for batch in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / training.batch_rows))
     ]
+    # Adam's steps do not shrink with the evidence, so less than a batch of examples would be learned by heart.
+    step_size = training.step_size * min(len(labels) / training.batch_rows, 1)
     for step, batch in enumerate(batches, 1):
         gradient = _gradient(layers, inputs[batch], labels[batch])
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         energy += (1 - _SMOOTHING) * (gradient**2 - energy)
         remaining = 1 - (pass_no + (step - 1) / len(batches)) / training.passes
         unbiased = math.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step)
-        weights -= training.step_size * remaining * unbiased * velocity / (np.sqrt(energy) + 1e-8)
+        weights -= step_size * remaining * unbiased * velocity / (np.sqrt(energy) + 1e-8)
     return weights
 
 

@@ -99,39 +99,60 @@ def sequence_checksums(scaled: DataFrame, series: SeriesLayout, look_back: int =
 
 
 def encode_sequences(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
-    """The sequences of meters that have a train sequence, as the ``inputs`` of :func:`sequence_forecast`."""
+    """The sequences of meters that have a train sequence, in the form needed by :func:`sequence_forecast`."""
     scales = train_scale("target") | {"train_hours": F.count_if(is_train())}
     rows = series.with_totals(supervised.withColumn("baseline", F.col(BASELINE)), scales)
     scaled = scale_features(rows.where(F.col("train_hours") > LOOK_BACK).drop("train_hours"), series)
-    return map_sequences(scaled, series, lambda sequences: to_packed(_time_delay_inputs(sequences)), "inputs binary")
+    return map_sequences(scaled, series, _encode, "sequence struct<usual: double, inputs: binary>")
 
 
 def sequence_forecast(encoded: DataFrame, training: Training = DEFAULT_TRAINING) -> DataFrame:
     """Forecast each stored test sequence's target with a time-delay network that all meters share.
 
-    Targets are standardised per meter, like the features.
+    Targets are standardised per meter, like the features. The network learns a correction to the
+    usual load at that hour, so that with little to learn from it stays close to a sound forecast.
     """
     width = _time_delay_inputs(np.zeros((1, LOOK_BACK, len(FEATURES)))).shape[1]
-    label = F.least(F.greatest(standardised("target"), F.lit(-_CLIP)), F.lit(_CLIP))
-    network = fit_network(encoded.where(is_train()), F.col("inputs"), label, width, training)
-    output = (network or Network.untrained(width, training)).predict("inputs")
-    predicted = F.col("target_mean") + F.col("target_std") * output
+    usual, inputs = F.col("sequence.usual"), F.col("sequence.inputs")
+    label = F.least(F.greatest(standardised("target") - usual, F.lit(-_CLIP)), F.lit(_CLIP))
+    network = fit_network(encoded.where(is_train()), inputs, label, width, training)
+    output = (network or Network.untrained(width, training)).predict(inputs)
+    predicted = F.col("target_mean") + F.col("target_std") * (usual + output)
     return encoded.where(is_test()).select(
         "source_id", "ts", F.col("target").alias("actual"), "baseline", predicted.alias("predicted")
     )
 
 
+def _encode(sequences: np.ndarray) -> pa.Array:
+    inputs = _time_delay_inputs(sequences)
+    return pa.StructArray.from_arrays([inputs[:, 0], to_packed(inputs)], ["usual", "inputs"])
+
+
 def _time_delay_inputs(sequences: np.ndarray) -> np.ndarray:
-    """The network's first, fixed layer: taps on the telling steps, and pooling over the week."""
-    newest = sequences[:, -1]
-    # The step after the target's hour on an earlier day carries that hour's load as its first lag.
+    """The network's first, fixed layer: pooling over the week, and taps on the telling steps.
+
+    The first input is the usual load at the target's hour.
+    """
     taps = [sequences[:, step, _LAG_COLUMNS] for step in (0, 1, -_DAY, 1 - _DAY, -2)]
-    around_this_hour = [sequences[:, offset::_DAY].mean(axis=1)[:, _LAG_COLUMNS] for offset in (0, 1, 2, _DAY - 1)]
     summary = [_newest_load(sequences), sequences[:, :, _MEAN_COLUMN].mean(axis=1), sequences[:, 0, _WEEKEND_COLUMN]]
-    inputs = np.column_stack([newest[:, _STATE_COLUMNS], *taps, *around_this_hour, *summary])
+    inputs = np.column_stack([*_earlier_days(sequences), sequences[:, -1, _STATE_COLUMNS], *taps, *summary])
     return np.clip(inputs, -_CLIP, _CLIP)
 
 
+def _earlier_days(sequences: np.ndarray) -> list[np.ndarray]:
+    """How the lags went on, on average, from earlier steps at the newest step's hour of day.
+
+    Steps are matched by their hour, because a gap shifts their positions. The target's hour comes
+    one step after a match, and its load shows as the first lag two steps after.
+    """
+    offsets = (2, 1, 3, 0)
+    reach = LOOK_BACK - max(offsets)
+    sines, cosines = (sequences[:, :, FEATURES.index(name)] for name in ("hour_sin", "hour_cos"))
+    same_hour = (sines[:, :reach] == sines[:, -1:]) & (cosines[:, :reach] == cosines[:, -1:])
+    weights = same_hour / np.maximum(same_hour.sum(axis=1, keepdims=True), 1)
+    return [(weights[:, None] @ sequences[:, offset : offset + reach])[:, 0, _LAG_COLUMNS] for offset in offsets]
+
+
 def _newest_load(sequences: np.ndarray) -> np.ndarray:
     """The load of the newest step, which no step holds as a lag.
 

@@ -18,7 +18,7 @@ from meterflow.sources.files import materialize
 from tests import brute_force
 from tests.brute_force import root_mean_square
 from tests.odd_tables import NEWCOMER, STUCK
-from tests.support import assert_same, read_export, read_report, records, run_sql, to_pandas
+from tests.support import add_file, assert_same, read_export, read_report, records, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +125,19 @@ def test_without_train_rows_there_is_no_forecast(spark, small_dir, job):
     assert job(spark, small_dir, test_days=10_000).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("job", "train_hours"), [(forecasting.fleet_nonlinear_forecast, 5), (forecasting.forecast_sequence_model, 175)]
+)
+def test_a_handful_of_examples_is_enough_to_beat_the_baseline(spark, data_dir, tmp_path, job, train_hours):
+    kept = f"INTERVAL {168 + train_hours + 60 * 24} HOUR"
+    recent = f"FROM consumption_hourly QUALIFY ts > max(ts) OVER (PARTITION BY source_id) - {kept}"
+    add_file(tmp_path, "consumption_hourly", run_sql(data_dir, recent))
+    add_file(tmp_path, "weather_hourly", run_sql(data_dir, "FROM weather_hourly"))
+    forecasts = to_pandas(job(spark, tmp_path))
+    model, baseline = (root_mean_square(forecasts[name] - forecasts.actual) for name in ("predicted", "baseline"))
+    assert model < 0.9 * baseline
+
+
 def test_averaged_shards_learn_a_function_that_no_line_fits(spark):
     rows = spark.range(50_000).selectExpr("id % 7 AS source_id", "id AS ts", "sin(id) AS x", "cos(id * 1.7) AS y")
     inputs, label = F.array("x", "y").cast("array<float>"), F.col("x") * F.col("y")
