@@ -1,8 +1,9 @@
 """Parquet, CSV and JSON folders. Every writer replaces what an earlier run wrote."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows and return them as read from the folder."""
@@ -31,17 +34,39 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, for reuse that survives the loss of executors."""
-    return write_parquet(rows, new_folder(f"{shared_folder(rows.sparkSession)}/scratch"))
+    """Compute rows once into the shared folder, for reuse that survives the loss of executors.
+
+    The table lasts until the enclosing :func:`scratch_scope` ends, if there is one.
+    """
+    return write_parquet(rows, new_folder(_scratch_folder(rows.sparkSession)))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that are materialized in the block when it ends.
+
+    Yields a function that materializes a result outside the block's space, so that it outlasts the block.
+    """
+    outer = _scratch_folder(spark)
+    with staging_folder(spark, outer) as folder:
+        before = _SCOPE.set(folder)
+        try:
+            yield lambda rows: write_parquet(rows, new_folder(outer))
+        finally:
+            _SCOPE.reset(before)
 
 
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """As :func:`materialize`, for rows that are not needed after the block; their space is then freed."""
-    with staging_folder(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/scratch") as folder:
+    with staging_folder(rows.sparkSession, _scratch_folder(rows.sparkSession)) as folder:
         yield write_parquet(rows, folder)
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _SCOPE.get() or f"{shared_folder(spark)}/scratch"
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write CSV files with headers. Null is an empty field and empty text is ``""``."""
     rows.write.mode("overwrite").options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(folder)
