@@ -1,8 +1,9 @@
 """Minimum covariance determinant estimates for many groups at once (Rousseeuw and Van Driessen, 1999).
 
-From a robust start, each concentration step takes the points of a group that are nearest to its current estimate and
-estimates again from them, which lowers the determinant. A step is one aggregation: points are summed by thin shells
-of distance, and the shells are taken from the inside out. So no task gathers a group, however large it is.
+Each concentration step takes the points of a group that are nearest to its current estimate and estimates again from
+them, which lowers the determinant. A cluster of outliers can hold the steps in a local minimum, so they begin from
+several starts and go on with the best. A step is one aggregation: points are summed by thin shells of distance, and the
+shells are taken from the inside out. So no task gathers a group, however large it is.
 
 Points have a ``group`` and a vector ``x``. Matrices are arrays in row order.
 """
@@ -20,6 +21,8 @@ from meterflow.sources.files import materialize
 # Squared distances within one shell differ by 3 % at most.
 _SHELLS_PER_LOG_UNIT = 32
 _INTERQUARTILE_SIGMAS = 1.349
+_RANDOM_STARTS = 7
+_TRIAL_STEPS = 2
 # An estimate takes some hundred bytes.
 _BROADCAST_GROUPS = 100_000
 
@@ -33,22 +36,30 @@ def fit_mcd(
     which is constant for most points does not make the matrix singular. The steps end when no group's log
     determinant falls by more than ``tolerance`` plus its own sampling error.
     """
-    estimates = materialize(_quartile_start(points, floors))
+
+    def step(estimates: DataFrame) -> DataFrame:
+        return materialize(_concentrate(with_distance(points, estimates, len(floors)), floors, support))
+
+    estimates = materialize(_quartile_start(points, floors).unionByName(_random_starts(points, floors)))
+    for _ in range(_TRIAL_STEPS):
+        estimates = step(estimates)
+    place = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
+    estimates = materialize(estimates.withColumn("place", place).where("place = 1").drop("place"))
     for _ in range(max_steps):
-        estimates = materialize(_concentrate(with_distance(points, estimates, len(floors)), floors, support))
         if estimates.where(F.col("gain") > tolerance + F.sqrt(2 * len(floors) / F.col("n"))).isEmpty():
             break
-    return estimates.drop("gain")
+        estimates = step(estimates)
+    return estimates
 
 
 def with_distance(points: DataFrame, estimates: DataFrame, width: int) -> DataFrame:
-    """Add the group's ``n`` and ``log_det`` and the ``squared_distance`` by Mahalanobis; null without an estimate."""
+    """The points with their ``squared_distance`` by Mahalanobis from each estimate of their group; null for none."""
     away = [F.col("x")[i] - F.col("center")[i] for i in range(width)]
     terms = (away[i] * away[j] * F.col("precision")[i * width + j] * (1 + (i != j)) for i, j in _pairs(width))
     return (
         points.join(broadcast_if_small(estimates, _BROADCAST_GROUPS), "group", "left")
         .withColumn("squared_distance", F.abs(sum(terms)))
-        .select(*points.columns, "n", "log_det", "squared_distance")
+        .select(*points.columns, "start", "log_det", "squared_distance")
     )
 
 
@@ -77,45 +88,63 @@ def _quartile_start(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     variances = [((q[2] - q[0]) / _INTERQUARTILE_SIGMAS) ** 2 + floors[i] ** 2 for i, q in enumerate(quartiles)]
     diagonal = [1 / variances[i] if i == j else F.lit(0.0) for i, j in product(dimensions, repeat=2)]
     return points.groupBy("group").agg(
-        F.count("*").alias("n"),
+        F.lit(-1).alias("start"),
         F.array(*(q[1] for q in quartiles)).alias("center"),
         F.array(*diagonal).alias("precision"),
         F.lit(math.inf).alias("log_det"),
     )
 
 
+def _random_starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Estimates from so few points that some are likely to be free of outliers."""
+    lot = F.xxhash64("x")
+    drawn = (
+        points.withColumn("start", F.pmod(lot, F.lit(_RANDOM_STARTS)))
+        .withColumn("draw", F.row_number().over(Window.partitionBy("group", "start").orderBy(lot)))
+        .where(F.col("draw") <= len(floors) + 2)
+    )
+    means = [F.avg(moment).alias(name) for name, moment in _moments(len(floors)).items()]
+    return _with_estimate(drawn.groupBy("group", "start").agg(*means), floors, consistency=1.0)
+
+
 def _concentrate(scored: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
-    width, x = len(floors), F.col("x")
-    moments = {f"m_{i}": x[i] for i in range(width)} | {f"m_{i}_{j}": x[i] * x[j] for i, j in _pairs(width)}
+    width, moments = len(floors), _moments(len(floors))
     shell = F.floor(F.log(F.col("squared_distance") + 1e-3) * _SHELLS_PER_LOG_UNIT)
-    shells = scored.groupBy("group", "n", "log_det", shell.alias("shell")).agg(
+    shells = scored.groupBy("group", "start", F.col("log_det").alias("before"), shell.alias("shell")).agg(
         F.count("*").alias("points"), *(F.sum(moment).alias(name) for name, moment in moments.items())
     )
 
-    wanted = F.col("n") * support
-    inside = F.sum("points").over(Window.partitionBy("group").orderBy("shell")) - F.col("points")
+    trial, wanted = Window.partitionBy("group", "start"), F.col("n") * support
+    inside = F.sum("points").over(trial.orderBy("shell")) - F.col("points")
     means = (
-        shells.withColumn("share", F.least((wanted - inside) / F.col("points"), F.lit(1.0)))
+        shells.withColumn("n", F.sum("points").over(trial))
+        .withColumn("share", F.least((wanted - inside) / F.col("points"), F.lit(1.0)))
         .where("share > 0")
-        .groupBy("group", "n", "log_det")
+        .groupBy("group", "start", "n", "before")
         .agg(*((F.sum(F.col("share") * F.col(name)) / wanted).alias(name) for name in moments))
     )
-
     # The inner part of a normal distribution is tighter than the whole by this factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, width), width + 2)
-    covariance = [
-        (F.col(f"m_{min(i, j)}_{max(i, j)}") - F.col(f"m_{i}") * F.col(f"m_{j}")) * consistency
-        + (floors[i] ** 2 if i == j else 0.0)
+    estimates = _with_estimate(means, floors, consistency)
+    return estimates.withColumn("gain", F.col("before") - F.col("log_det")).drop("before")
+
+
+def _moments(width: int) -> dict[str, Column]:
+    x = F.col("x")
+    return {f"m_{i}": x[i] for i in range(width)} | {f"m_{i}_{j}": x[i] * x[j] for i, j in _pairs(width)}
+
+
+def _with_estimate(means: DataFrame, floors: Sequence[float], consistency: float) -> DataFrame:
+    """Replace the means of the :func:`_moments` by ``center``, ``precision`` and ``log_det``."""
+    width = len(floors)
+    covariance = ", ".join(
+        f"(m_{min(i, j)}_{max(i, j)} - m_{i} * m_{j}) * {consistency}D + {floors[i] ** 2 * (i == j)}D"
         for i, j in product(range(width), repeat=2)
-    ]
-    return means.withColumn("inverted", _invert(F.array(*covariance), width)).select(
-        "group",
-        "n",
-        F.array(*(f"m_{i}" for i in range(width))).alias("center"),
-        F.col("inverted.matrix").alias("precision"),
-        F.col("inverted.log_det").alias("log_det"),
-        (means["log_det"] - F.col("inverted.log_det")).alias("gain"),
     )
+    center = F.array(*(f"m_{i}" for i in range(width)))
+    inverted = means.withColumns({"center": center, "inverted": _invert(F.expr(f"array({covariance})"), width)})
+    estimate = {"precision": F.col("inverted.matrix"), "log_det": F.col("inverted.log_det")}
+    return inverted.withColumns(estimate).drop("inverted", *_moments(width))
 
 
 def _invert(matrix: Column, width: int) -> Column:
