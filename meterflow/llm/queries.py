@@ -1,10 +1,11 @@
 """Each operator applied to the whole ``documents`` table of a data folder, with a digest of what it made."""
 
 import zlib
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import flat_values
@@ -56,7 +57,8 @@ def token_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     folder = f"{Workspace(spark, out_dir).root}/token_store"
     write_token_store(read_documents(spark, data_dir), folder)
     with working_space(spark) as keep:
-        return keep(read_token_store(spark, folder).withColumn("ids_crc32", _ids_crc32(F.col("ids"))).drop("ids"))
+        stored = read_token_store(spark, folder)
+        return keep(stored.mapInArrow(_with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +104,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def _ids_crc32(ids: Column) -> Column:
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values, offsets = flat_values(lists)
-        packed = values.astype(ID_TYPE)
-        return pa.array([zlib.crc32(packed[start:end]) for start, end in pairwise(offsets)], pa.int64())
-
-    return checksum(ids)
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, offsets = flat_values(batch["ids"])
+        checksums = [zlib.crc32(ids[start:end].astype(ID_TYPE)) for start, end in pairwise(offsets)]
+        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))

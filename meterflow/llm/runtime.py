@@ -15,6 +15,7 @@ _WORKING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Texts vary in length by orders of magnitude, so a row count does not bound a batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.orc.columnarReaderBatchSize": "256",
 }
 
 
