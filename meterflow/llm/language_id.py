@@ -5,7 +5,6 @@ passages in different languages. From these it learns both the look of each lang
 changes. A document's language is the one that most of its words are expected to have.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +31,7 @@ class LanguageModel(NamedTuple):
     """The learned languages and their field, which takes one megabyte for each on the executors."""
 
     languages: list[str]
-    field: "Broadcast[Crf]"
+    field: Broadcast[Crf]
 
 
 def fit_language_model(

@@ -42,7 +42,7 @@ _COMMON_WORD_BYTES = 32
 class SubwordModel(NamedTuple):
     """Pieces with their log-probabilities, and the ``word`` and ``count`` of every training token with their totals."""
 
-    trie: "Broadcast[PieceTrie]"
+    trie: Broadcast[PieceTrie]
     log_weights: np.ndarray
     counts: DataFrame
     tokens: int
@@ -152,7 +152,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
-def _expected_uses(counts: DataFrame, trie: "Broadcast[PieceTrie]", log_weights: np.ndarray) -> np.ndarray:
+def _expected_uses(counts: DataFrame, trie: Broadcast[PieceTrie], log_weights: np.ndarray) -> np.ndarray:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(log_weights))
         for chunk in chunks(batches, "word", 1 << 18):

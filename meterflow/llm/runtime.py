@@ -30,7 +30,7 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield keep
 
 
-def share[T](spark: SparkSession, model: T) -> "Broadcast[T]":
+def share[T](spark: SparkSession, model: T) -> Broadcast[T]:
     """Broadcast a model of bounded size together with its class, which executors need not have installed."""
 
     class Parcel:

@@ -34,12 +34,6 @@ def tokenizer_file(path: str | None, default_name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> "Broadcast[Encoder]":
-    """Send a tokenizer to the executors, which need not have its file. Its size is that of the vocabulary."""
-    definition = tokenizer_file(tokenizer_path, BYTE_BPE).read_text(encoding="utf-8")
-    return share(spark, Encoder(definition, end_id))
-
-
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition without added special tokens, and ``end_id`` after each text.
 
@@ -120,6 +114,12 @@ class Encoder:
         return packed
 
 
+def shared_encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> Broadcast[Encoder]:
+    """Send a tokenizer to the executors, which need not have its file. Its size is that of the vocabulary."""
+    definition = tokenizer_file(tokenizer_path, BYTE_BPE).read_text(encoding="utf-8")
+    return share(spark, Encoder(definition, end_id))
+
+
 def _splits_before_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (

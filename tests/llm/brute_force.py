@@ -102,8 +102,13 @@ def word_unigram_scores(texts: dict, counts: Counter) -> dict[int, tuple[int, in
     return scores
 
 
-def segmentations(data: bytes, pieces) -> list[list[bytes]]:
+def segmentations(data: bytes, weights: dict[bytes, float]) -> dict[tuple, float]:
+    """Every way to spell the bytes with pieces, and the product of their weights."""
     if not data:
-        return [[]]
-    heads = (data[:length] for length in range(1, len(data) + 1))
-    return [[head, *rest] for head in heads if head in pieces for rest in segmentations(data[len(head) :], pieces)]
+        return {(): 1.0}
+    return {
+        (data[:length], *rest): weights[data[:length]] * weight
+        for length in range(1, len(data) + 1)
+        if data[:length] in weights
+        for rest, weight in segmentations(data[length:], weights).items()
+    }

@@ -91,8 +91,8 @@ def test_only_rows_without_a_letter_or_in_an_unwanted_language_go(odd_docs, mode
     kept = keep_languages(prose_only, model)
     assert kept.columns == odd_docs.columns
     assert kept.count() == sum(has_letter(row.asDict()) for row in prose_only.collect())
-    finnish = keep_languages(prose_only, model, wanted=["fi"])
-    assert finnish.count() == finnish.where("lang = 'fi'").count() == prose_only.where("lang = 'fi' AND text != '!'").count()
+    finnish = prose_only.where("lang = 'fi' AND text != '!'").collect()
+    assert keep_languages(prose_only, model, wanted=["fi"]).collect() == finnish
 
 
 def test_without_labels_nothing_is_determined_and_no_text_with_a_letter_is_rejected(odd_docs, no_docs, model):

@@ -27,7 +27,7 @@ def test_the_lattice_sums_over_all_segmentations():
     counts = {"ababab": 3, "a": 1, "bébab": 2}
     totals, uses = [], Counter()
     for word, count in counts.items():
-        paths = {tuple(path): math.prod(map(weights.get, path)) for path in brute_force.segmentations(f" {word}".encode(), weights)}
+        paths = brute_force.segmentations(f" {word}".encode(), weights)
         totals.append(sum(paths.values()))
         for path, weight in paths.items():
             for piece in path:
@@ -45,13 +45,13 @@ def test_odd_rows_are_scored_exactly_with_few_common_words(odd_docs):
     assert np.exp(model.log_weights).sum() == pytest.approx(1)
 
     weights = dict(zip(read_vocabulary()[0], np.exp(model.log_weights), strict=True))
-    words = [sum(math.prod(map(weights.get, path)) for path in brute_force.segmentations(word, weights)) for word in (b" one", b" two")]
+    words = [sum(brute_force.segmentations(word, weights).values()) for word in (b" one", b" two")]
     scores = {TEXTS[row.doc_id]: row.score for row in rows}
     assert scores["one two"] == pytest.approx(math.log10(math.prod(words) * weights[b""]))
     assert scores[None] == scores[""] == pytest.approx(math.log10(weights[b""]))
 
 
-def test_the_query_learns_only_from_its_training_part_and_beats_the_given_scores(spark, small_dir, sample_texts, no_docs):
+def test_the_query_learns_from_its_training_part_and_beats_the_given_scores(spark, small_dir, sample_texts, no_docs):
     rows = queries.document_likelihoods(spark, small_dir).collect()
     held_out = {doc_id: text for doc_id, text in sample_texts.items() if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     counts = brute_force.token_counts(text for doc_id, text in sample_texts.items() if doc_id not in held_out)

@@ -20,7 +20,8 @@ def base_result(doc_id: int | None, text: str | None) -> tuple:
 
 def test_odd_rows_get_the_base_rules_alone_in_a_small_corpus(odd_docs):
     judged = judge_quality(odd_docs).drop("n_lines", "n_non_letters").collect()
-    assert Counter(row[:7] for row in judged) == Counter(base_result(row.get("doc_id"), row.get("text")) for row in ROWS)
+    expected = Counter(base_result(row.get("doc_id"), row.get("text")) for row in ROWS)
+    assert Counter(row[:7] for row in judged) == expected
     assert all(row.kept != row.base_failed and row.distance is None for row in judged)
 
 
@@ -36,7 +37,8 @@ def test_the_query_keeps_good_documents_and_rejects_bad_ones(spark, data_dir):
 
 def test_each_source_has_its_own_norm_and_a_small_one_borrows_that_of_its_language(spark):
     draw = random.Random(0)
-    kinds = [("web", " ")] * 300 + [("tables", " | ")] * 60 + [("web", " | "), ("tables", " "), ("new", " | "), ("new", " ")]
+    kinds = [("web", " ")] * 300 + [("tables", " | ")] * 60
+    kinds += [("web", " | "), ("tables", " "), ("new", " | "), ("new", " ")]
     rows = [
         {"doc_id": doc_id, "text": prose(draw, draw.randint(80, 300)).replace(" ", space), "source": source}
         for doc_id, (source, space) in enumerate(kinds)

@@ -44,7 +44,8 @@ def test_shards_follow_a_given_key_and_are_written_in_order(with_hot_text, tmp_p
 def test_every_odd_row_is_placed(odd_docs):
     sharded = assign_shards(odd_docs, 16)
     expected = Counter((row.get("doc_id"), len((row.get("text") or "").encode()) + 1, "extra") for row in ROWS)
-    assert sharded.columns == odd_docs.columns and Counter(sharded.select("doc_id", "size", "key").collect()) == expected
+    assert sharded.columns == odd_docs.columns
+    assert Counter(sharded.select("doc_id", "size", "key").collect()) == expected
     assert_gapless(to_pandas(sharded.select("shard", "slot")))
 
 

@@ -31,7 +31,8 @@ def test_fingerprints_equal_a_plain_vote(spark, odd_docs):
 def test_slight_edits_move_few_bits(spark):
     draw = random.Random(0)
     text = prose(draw, 1000)
-    prints = dict(fingerprint_documents(of_texts(spark, {0: text, 1: edited(draw, text, 2), 2: prose(draw, 1000)})).collect())
+    docs = of_texts(spark, {0: text, 1: edited(draw, text, 2), 2: prose(draw, 1000)})
+    prints = dict(fingerprint_documents(docs).collect())
     assert distance(prints[0], prints[1]) <= 3 and distance(prints[0], prints[2]) >= 16
 
 
@@ -41,7 +42,8 @@ def test_the_tables_find_every_fingerprint_within_the_radius(spark, options):
     values = [draw.getrandbits(64) for _ in range(4)]
     for _ in range(300):
         values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))))
-    prints = spark.createDataFrame([*enumerate(value - 2**63 for value in values), (-1, None)], "doc_id long, fingerprint long")
+    rows = [*enumerate(value - 2**63 for value in values), (-1, None)]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint long")
 
     radius = options.get("radius", 3)
     near = [[other for other, bits in enumerate(values) if distance(value, bits) <= radius] for value in values]

@@ -22,7 +22,10 @@ def expected_spans(texts: dict, window: int) -> dict:
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11]), max_size=60), st.sampled_from([8, 21, 999]))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11]), max_size=60),
+    st.sampled_from([8, 21, 999]),
+)
 def test_suffixes_are_sorted_and_their_common_prefixes_counted(parts, depth):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)
@@ -61,8 +64,9 @@ def test_tiny_shards_and_crowded_anchors_give_the_same_spans(spark, as_on_a_clus
 
 
 def test_a_match_needs_a_whole_window_within_one_document(spark):
-    texts = {1: "0123456789", 2: "abcdefghij", 3: "56789abcde", 4: "x012345678y", 5: "-0123456789abcdefghij-", 6: "z" * 11}
-    assert spans_by_id(repeated_spans(of_texts(spark, texts), window=10)) == {5: [(1, 21)], 6: [(1, 11)]}
+    texts = ["0123456789", "abcdefghij", "56789abcde", "x012345678y", "-0123456789abcdefghij-", "z" * 11]
+    found = repeated_spans(of_texts(spark, dict(enumerate(texts, 1))), window=10)
+    assert spans_by_id(found) == {5: [(1, 21)], 6: [(1, 11)]}
 
 
 def test_an_empty_table_stays_empty(no_docs):
