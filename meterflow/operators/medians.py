@@ -11,8 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.sources.files import materialize
-
 # A sketch is read at this many steps and is right to within one step. The next bracket reaches
 # a few steps to either side of the middle, so each pass shrinks it by at least _SHRINK.
 _STEPS = 2000
@@ -31,15 +29,15 @@ def exact_medians(
     """The ``_median`` of the column ``_value`` per group, null for a group of nulls.
 
     Args:
-        attach: joins a table with one row per group to the values without gathering a group.
+        attach: stores a table with one row per group and joins it to the values without gathering a
+            group. Sketches depend on the order of merging, and a retried task must see the same.
         largest_group: rows of the largest group, which sets the number of passes.
         task_rows: about the most distinct values that the last pass may keep per group.
     """
     passes = max(1, math.ceil(math.log(largest_group / task_rows, _SHRINK)))
     bracketed = values.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     for _ in range(passes):
-        # Sketches depend on the order of merging, so brackets are stored: a retried task must see the same.
-        bracketed = attach(values, materialize(_narrower_brackets(bracketed, keys)))
+        bracketed = attach(values, _narrower_brackets(bracketed, keys))
     clamped = F.when(F.col("_value").isNotNull(), F.least(F.greatest("_value", "_low"), "_high"))
     return bracketed.groupBy(*keys).agg(F.median(clamped).alias("_median"))
 

@@ -46,9 +46,10 @@ def daily_load_by_circuit(consumption: DataFrame, *more: Column) -> DataFrame:
     return days.agg(F.count("*").alias("hours"), *load_statistics(), *circuits, *more)
 
 
-def monthly_from_daily(daily: DataFrame) -> DataFrame:
+def monthly_from_daily(daily: DataFrame, *more: Column) -> DataFrame:
     """Stack months on a daily rollup. In ``mean_kw`` a short day weighs as much as a full one."""
     return daily.groupBy("source_id", F.trunc("day", "month").alias("month")).agg(
+        *more,
         F.count("*").alias("days"),
         F.sum("total_kwh").alias("total_kwh"),
         F.avg("mean_kw").alias("mean_kw"),
@@ -70,7 +71,7 @@ def daily_generation(generation: DataFrame, rated_kw: float = RATED_KW) -> DataF
 
 def daily_load_calendar(consumption: DataFrame) -> DataFrame:
     """:func:`daily_load` for every day, with peak-to-average ratio and load factor."""
-    return fill_calendar(daily_load(consumption), consumption, Grain.DAY, ["total_kwh"]).withColumns(peak_ratios())
+    return fill_calendar(daily_load(consumption), Grain.DAY, ["total_kwh"]).withColumns(peak_ratios())
 
 
 def daily_consumption_calendar(consumption: DataFrame, weather: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def daily_consumption_calendar(consumption: DataFrame, weather: DataFrame) -> Da
     )
     load = ["total_kwh", "mean_kw", "peak_kw", "min_kw", "peak_hour", "par", "load_factor"]
     return (
-        fill_calendar(daily, consumption, Grain.DAY, ["total_kwh", "hdh", *circuits])
+        fill_calendar(daily, Grain.DAY, ["total_kwh", "hdh", *circuits])
         .withColumns(peak_ratios())
         .select("source_id", "day", *load, "temp_c", "hdh", *circuits, "mean_completeness")
     )
@@ -98,21 +99,26 @@ def daily_consumption_calendar(consumption: DataFrame, weather: DataFrame) -> Da
 def monthly_load_calendar(consumption: DataFrame) -> DataFrame:
     """Total, mean and peak load per meter for every month, each hour weighing the same."""
     monthly = consumption.groupBy("source_id", utc_month().alias("month")).agg(*load_statistics()).drop("min_kw")
-    return fill_calendar(monthly, consumption, Grain.MONTH, ["total_kwh"])
+    return fill_calendar(monthly, Grain.MONTH, ["total_kwh"])
 
 
 def daily_generation_calendar(generation: DataFrame, rated_kw: float = RATED_KW) -> DataFrame:
     """Output, capacity factor and wind per turbine for every day."""
-    return fill_calendar(daily_generation(generation, rated_kw).drop("hours"), generation, Grain.DAY, ["gen_kwh"])
+    return fill_calendar(daily_generation(generation, rated_kw).drop("hours"), Grain.DAY, ["gen_kwh"])
 
 
-def fill_calendar(rollup: DataFrame, hourly: DataFrame, grain: Grain, sums: Sequence[str]) -> DataFrame:
-    """Add the buckets that a rollup of ``hourly`` lacks between each series' first and last row."""
-    bucket = grain.value
-    spans = hourly.groupBy("source_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    every = F.sequence(grain.of(utc_date("first")), grain.of(utc_date("last")), F.expr(f"INTERVAL 1 {bucket}"))
-    calendar = spans.select("source_id", F.explode(every).alias(bucket))
-    return calendar.join(rollup, ["source_id", bucket], "left").fillna(0.0, list(sums))
+def fill_calendar(rollup: DataFrame, grain: Grain, sums: Sequence[str]) -> DataFrame:
+    """Add the buckets that a rollup lacks between each series' first and last. The calendar bounds the window."""
+    bucket, step = F.col(grain.value), F.expr(f"INTERVAL 1 {grain.value}")
+    until = F.coalesce(F.lead(bucket).over(Window.partitionBy("source_id").orderBy(bucket)) - step, bucket)
+    values = rollup.drop("source_id", grain.value).columns
+    return (
+        rollup.withColumn("_until", until)
+        .withColumn("_bucket", F.explode(F.sequence(bucket, "_until", step)))
+        .withColumns({name: F.when(F.col("_bucket") == bucket, F.col(name)) for name in values})
+        .select("source_id", F.col("_bucket").alias(grain.value), *values)
+        .fillna(0.0, list(sums))
+    )
 
 
 def trailing_mean(calendar: DataFrame, value: str, days: int = 30) -> DataFrame:

@@ -26,8 +26,8 @@ from meterflow.sources.files import materialize
 TASK_ROWS_SETTING = "spark.meterflow.rowsPerTask"
 DEFAULT_TASK_ROWS = 2_000_000
 
-# So many of the largest series are known by id. Any other holds under a thousandth of the rows.
-NAMED_SERIES = 1000
+# Oversized series are handled in parts of about this many, so that a row for each can be broadcast.
+BROADCAST_SERIES = 200_000
 
 # Slicing costs several extra jobs, which pays only for a series of at least an eighth of a task.
 _WORTH_SLICING = 8
@@ -62,6 +62,10 @@ class SeriesLayout(ABC):
         """Number the rows of each series from 0 in time order, as ``row_no``."""
         return self.with_counts_before(hourly, {"row_no": F.lit(True)})
 
+    @abstractmethod
+    def numbered_with(self, hourly: DataFrame, lookup: DataFrame) -> DataFrame:
+        """:meth:`numbered` rows, left-joined with a table that has at most one row per series and ``row_no``."""
+
     @abstractmethod
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each series together if it fits a task, so that all later steps share one shuffle."""
@@ -98,6 +102,19 @@ class WholeSeries(SeriesLayout):
 
     tasks: int
 
+    def numbered_with(self, hourly, lookup):
+        # A join on two keys would shuffle the rows again, so the lookup travels with them and is sorted in.
+        both = hourly.withColumn("_own", F.lit(True)).unionByName(lookup, allowMissingColumns=True)
+        both = self.with_counts_before(both, {"_number": F.col("_own")})
+        by_number = Window.partitionBy(*self.keys).orderBy(F.coalesce("row_no", "_number"), "_own")
+        follows_entry = F.lag("row_no").over(by_number) == F.col("_number")
+        values = lookup.drop(*self.keys, "row_no").columns
+        return (
+            both.withColumns({name: F.when(follows_entry, F.lag(name).over(by_number)) for name in values})
+            .where("_own")
+            .select(*hourly.columns, F.col("_number").alias("row_no"), *values)
+        )
+
     def gather(self, rows):
         return rows.repartition(self.tasks, self.keys[0])
 
@@ -129,28 +146,30 @@ class SlicedSeries(SeriesLayout):
 
     Attributes:
         slice_rows: the size of a slice.
-        named: a filter for the series' ids, if there are at most :data:`NAMED_SERIES` of them.
+        ids: the ids of the series, which are few enough to broadcast.
     """
 
     slice_rows: int
-    named: Column | None
+    ids: DataFrame
+
+    def numbered_with(self, hourly, lookup):
+        return self.numbered(hourly).join(lookup, [*self.keys, "row_no"], "left")
 
     def gather(self, rows):
         return rows
 
     def attach(self, rows, lookup, how="inner"):
-        if self.named is not None:
-            lookup = F.broadcast(lookup.where(self.named))
-        return rows.join(lookup, list(self.keys), how)
+        own = materialize(_match_ids(lookup, self.keys[0], self.ids, "left_semi"))
+        return rows.join(F.broadcast(own), list(self.keys), how)
 
     def with_totals(self, rows, totals):
         lookup = rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
-        return self.attach(rows, materialize(lookup))
+        return self.attach(rows, lookup)
 
     def with_median(self, rows, name, value):
         values = rows.select(*self.keys, value.alias("_value"))
         medians = exact_medians(values, self.keys, self.attach, largest_group=self.longest, task_rows=self.slice_rows)
-        return self.attach(rows, materialize(medians.withColumnRenamed("_median", name)))
+        return self.attach(rows, medians.withColumnRenamed("_median", name))
 
     def with_counts_before(self, hourly, conditions):
         return materialize(self._counted(hourly, conditions))
@@ -194,25 +213,30 @@ def split_by_size(rows: DataFrame, key: str = "source_id") -> list[tuple[DataFra
     # A series that fits a task is still oversized if it would keep one core busy long after the rest.
     limit = min(task_rows, max(total // cores, task_rows // _WORTH_SLICING))
 
-    def layout(total: int, longest: int, named: Column | None = None) -> SeriesLayout:
-        if longest > limit:
-            return SlicedSeries((key,), longest, max(limit // _SLICES_PER_TASK, 1), named)
+    def whole(total: int, longest: int) -> WholeSeries:
         full_waves = math.ceil(total / task_rows / cores) * cores
         # Spark does not treat a single partition as a hash partitioning, and would shuffle at every step.
         return WholeSeries((key,), longest, tasks=max(min(full_waves, total // _SMALLEST_TASK_ROWS), 2))
 
     if longest <= limit:
-        return [(rows, layout(total, longest))]
-
-    largest = sizes.orderBy(F.desc("count"), key).take(NAMED_SERIES + 1)
-    hot = {series_id: size for series_id, size in largest[:NAMED_SERIES] if size > limit}
-    next_longest = max((size for _, size in largest[len(hot) :]), default=0)
-    is_named = F.col(key).isin([series_id for series_id in hot if series_id is not None])
-    is_hot = (F.col(key).isNull() | is_named) if None in hot else (F.col(key).isNotNull() & is_named)
-    return [
-        (rows.where(~is_hot), layout(total - sum(hot.values()), next_longest)),
-        (rows.where(is_hot), layout(sum(hot.values()), longest, is_hot)),
-    ]
+        return [(rows, whole(total, longest))]
+
+    sizes = materialize(sizes)
+    fits = F.col("count") <= limit
+    fitting = F.when(fits, F.col("count")).otherwise(0)
+    oversized, *of_the_rest = sizes.agg(F.count_if(~fits), F.sum(fitting), F.max(fitting)).first()
+    parts = math.ceil(oversized / BROADCAST_SERIES)
+    ordinary, sliced = rows, []
+    for part in range(parts):
+        ids = sizes.where(~fits & (F.pmod(F.xxhash64(key), F.lit(parts)) == part)).select(key)
+        ordinary = _match_ids(ordinary, key, ids, "left_anti")
+        layout = SlicedSeries((key,), longest, max(limit // _SLICES_PER_TASK, 1), ids)
+        sliced.append((_match_ids(rows, key, ids, "left_semi"), layout))
+    return [(ordinary, whole(*of_the_rest)), *sliced]
+
+
+def _match_ids(rows: DataFrame, key: str, ids: DataFrame, how: str) -> DataFrame:
+    return rows.join(F.broadcast(ids.toDF("_id")), F.col(key).eqNullSafe(F.col("_id")), how)
 
 
 def _earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:

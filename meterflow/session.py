@@ -1,7 +1,7 @@
 """Creating a Spark session, and running several actions on one at the same time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 16
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Leave ``master`` out under ``spark-submit``."""
@@ -47,14 +49,29 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Yields a function that starts a Spark action beside the others.
 
     The tail of one action leaves executors idle, which the others then use. All actions end
-    before the first failure, if any, is raised.
+    before the block does, and before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    started: list[Future] = []
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+
+        def start(action: Callable[[], Any]) -> Future:
+            started.append(future := pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
+            return future
+
+        yield start
+    for action in started:
+        action.result()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with background(spark) as start:
+        running = [start(action) for action in actions]
     return [action.result() for action in running]
 
 

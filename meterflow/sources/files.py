@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _SCOPE.reset(before)
 
 
+def frees_scratch[Job: Callable[..., DataFrame]](job: Job) -> Job:
+    """Run a job in a :func:`scratch_scope`. For jobs whose result is read from what they have published."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """As :func:`materialize`, for rows that are not needed after the block; their space is then freed."""
