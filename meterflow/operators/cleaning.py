@@ -52,6 +52,10 @@ class FeedCleaner:
         # ones the partitioning that their medians and their interpolation share.
         self._parts = [self._score(*part) for part in split_by_size(self._raw, dataset.key)]
 
+    def store_scores(self) -> None:
+        """Drop repeats and take the medians now, once for all results that are asked for afterwards."""
+        self._parts = [materialize(union_all(self._parts))]
+
     def hourly(self) -> DataFrame:
         """The cleaned facts: one row per series and grid hour with an observed or filled main value."""
         main = self.dataset.main
@@ -70,7 +74,7 @@ class FeedCleaner:
 
     def spike_limits(self) -> DataFrame:
         """Per series with values, their exact median and MAD and the range outside which they are spikes."""
-        reach = self.rules.spike_z * MAD_TO_SIGMA * F.col("mad")
+        reach = self.rules.spike_z * MAD_TO_SIGMA * _usable_mad()
         norm = ["hour"] if self.rules.spikes_by_hour else []
         return (
             union_all(self._parts)
@@ -88,7 +92,7 @@ class FeedCleaner:
             "ts",
             F.col(self.dataset.main).alias("value"),
             "median_value",
-            "mad",
+            _usable_mad().alias("mad"),
             "z",
         )
 
@@ -124,6 +128,24 @@ class FeedCleaner:
             _mean_completeness().alias("mean_completeness"),
         )
 
+    def total_counters(self, hourly: DataFrame) -> DataFrame:
+        """One row of counters for the whole feed, given the stored result of :meth:`hourly`."""
+        scored = union_all(self._parts).select(self.dataset.key, self._is_spike.alias("is_spike"))
+        series, clean_rows = F.count_distinct(self.dataset.key), F.count("completeness")
+        return (
+            scored.unionByName(hourly.select("completeness"), allowMissingColumns=True)
+            .agg(
+                series.alias("series"),
+                F.count(self.dataset.key).alias("raw_rows"),
+                (series * self.period.hours).alias("grid_rows"),
+                F.count_if("is_spike").alias("spikes_removed"),
+                F.count_if(F.col("completeness") == FILLED).alias("gaps_imputed"),
+                (series * self.period.hours - clean_rows).alias("long_gaps_masked"),
+                clean_rows.alias("clean_rows"),
+            )
+            .withColumn("mean_completeness", _mean_completeness())
+        )
+
     @property
     def _on_grid(self) -> Column:
         return self.period.contains() & is_whole_hour()
@@ -141,22 +163,12 @@ class FeedCleaner:
             kept, series = kept.withColumn("hour", utc_hour()), series.within("hour")
         value = F.col(self.dataset.main)
         distance = F.abs(value - F.col("median_value"))
-        return (
-            series.with_median(series.with_median(kept, "median_value", value), "mad", distance)
-            .replace(0.0, _LEAST_MAD, "mad")
-            .withColumn("z", robust_z(distance, F.col("mad")))
-        )
+        spread = series.with_median(series.with_median(kept, "median_value", value), "mad", distance)
+        return spread.withColumn("z", robust_z(distance, _usable_mad()))
 
 
-def total_counters(series_counters: DataFrame) -> DataFrame:
-    """One row that sums the counters of :meth:`FeedCleaner.series_counters`."""
-    summed = ("spikes_removed", "gaps_imputed", "long_gaps_masked", "clean_rows")
-    return series_counters.agg(
-        F.count("*").alias("series"),
-        sum_or_zero("raw_rows").alias("raw_rows"),
-        sum_or_zero(F.col("clean_rows") + F.col("long_gaps_masked")).alias("grid_rows"),
-        *(sum_or_zero(name).alias(name) for name in summed),
-    ).withColumn("mean_completeness", _mean_completeness())
+def _usable_mad() -> Column:
+    return F.when(F.col("mad") == 0, _LEAST_MAD).otherwise(F.col("mad"))
 
 
 def _mean_completeness() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import hour_number, hour_start, is_whole_hour
 from meterflow.functions.stats import nan_to_null
+from meterflow.operators.frames import BROADCAST_ROWS
 from meterflow.operators.series import SeriesLayout, per_series
 from meterflow.sources.schemas import Dataset
 
@@ -63,10 +64,16 @@ def hourly_reports(raw: DataFrame, dataset: Dataset, lateness: timedelta | None
     return reports.where(F.unix_micros("received_at") - F.unix_micros("ts") <= lateness // timedelta(microseconds=1))
 
 
-def with_rejection_reason(raw: DataFrame, dataset: Dataset, register: DataFrame) -> DataFrame:
-    """Add the first ``reason`` why a row may not be loaded; null for a valid row."""
-    known = register.select(dataset.key, F.lit(True).alias("_registered"))
-    marked = per_series(raw, lambda rows, series: series.attach(rows, known, "left"), dataset.key)
+def with_rejection_reason(raw: DataFrame, dataset: Dataset, register: DataFrame, *carried: str) -> DataFrame:
+    """Add the first ``reason`` why a row may not be loaded, null for a valid row, and some of the register's columns.
+
+    The rows are not shuffled unless the register is too large to broadcast.
+    """
+    known = register.select(dataset.key, *carried, F.lit(True).alias("_registered"))
+    if known.count() <= BROADCAST_ROWS:
+        marked = raw.join(F.broadcast(known), dataset.key, "left")
+    else:
+        marked = per_series(raw, lambda rows, series: series.attach(rows, known, "left"), dataset.key)
     reason = (
         F.when(F.col(dataset.key).isNull(), "missing_id")
         .when(F.col("ts").isNull(), "missing_time")
@@ -74,7 +81,7 @@ def with_rejection_reason(raw: DataFrame, dataset: Dataset, register: DataFrame)
         .when(F.col("ts") > F.col("received_at"), "ahead_of_receipt")
         .when(F.col("_registered").isNull(), "unregistered")
     )
-    return marked.select(*raw.columns, reason.alias("reason"))
+    return marked.select(*raw.columns, *carried, reason.alias("reason"))
 
 
 def resample_to_hour(raw: DataFrame, dataset: Dataset) -> DataFrame:

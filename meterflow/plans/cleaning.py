@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.clock import Period
 from meterflow.operators import feeds
-from meterflow.operators.cleaning import CleaningRules, FeedCleaner, total_counters
+from meterflow.operators.cleaning import CleaningRules, FeedCleaner
 from meterflow.operators.frames import per_dataset, rounded
-from meterflow.session import concurrently
-from meterflow.sources.files import materialize
+from meterflow.sources.files import frees_scratch
 from meterflow.sources.schemas import CONSUMPTION, GENERATION, METERED, WEATHER, Dataset
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
@@ -21,22 +20,20 @@ DEFAULT_RULES = CleaningRules(Period(date(2025, 2, 1), date(2025, 5, 31)))
 
 def run_cleaning_stage(inputs: Tables, workspace: Workspace, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean all feeds into ``cleaned/`` and CSV, and write and return one row of counters per dataset."""
-    spark = workspace.spark
 
     def clean(dataset: Dataset) -> DataFrame:
-        cleaner, name = FeedCleaner(inputs.raw(dataset), dataset, rules), dataset.hourly_table
-        _, counters = concurrently(
-            spark,
-            lambda: workspace.export(name, workspace.cleaned.replace(name, cleaner.hourly())),
-            lambda: materialize(total_counters(cleaner.series_counters())),
-        )
-        return counters
-
-    report = per_dataset(spark, clean)
+        cleaner = FeedCleaner(inputs.raw(dataset), dataset, rules)
+        cleaner.store_scores()
+        hourly = workspace.cleaned.replace(dataset.hourly_table, cleaner.hourly())
+        workspace.export(dataset.hourly_table, hourly)
+        return cleaner.total_counters(hourly)
+
+    report = workspace.cleaned.replace("cleaning_report", per_dataset(workspace.spark, clean))
     workspace.write_report("cleaning_report", rounded(report, mean_completeness=4))
     return report
 
 
+@frees_scratch
 def cleaning_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -44,6 +41,7 @@ def cleaning_report(
     return run_cleaning_stage(Tables(spark, data_dir), Workspace(spark, out_dir), rules)
 
 
+@frees_scratch
 def clean_consumption(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -51,6 +49,14 @@ def clean_consumption(
     return _publish_cleaned(Tables(spark, data_dir), Workspace(spark, out_dir), CONSUMPTION, rules)
 
 
+def clean_consumption_by_hour(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the cleaned meter feed with spike limits for each hour of the day, which spare real evening peaks."""
+    return clean_consumption(spark, data_dir, out_dir, replace(rules, spikes_by_hour=True))
+
+
+@frees_scratch
 def clean_generation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -58,6 +64,7 @@ def clean_generation(
     return _publish_cleaned(Tables(spark, data_dir), Workspace(spark, out_dir), GENERATION, rules)
 
 
+@frees_scratch
 def clean_weather(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

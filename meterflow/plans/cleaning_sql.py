@@ -9,19 +9,20 @@ _FIRST_HOUR = "TIMESTAMPTZ '2025-02-01 00:00:00+00'"
 _LAST_HOUR = "TIMESTAMPTZ '2025-05-31 23:00:00+00'"
 
 
-def _scored(name: str) -> str:
-    key, main = KEYS[name], MEASURES[name][0]
+def _scored(name: str, by_hour: bool = False) -> str:
+    main = MEASURES[name][0]
+    norm = f"(PARTITION BY {KEYS[name]} {', hour(ts)' if by_hour else ''})"
     return f"""(
         WITH centred AS (
-            SELECT *, median({main}) OVER (PARTITION BY {key}) AS median_value FROM {first_deliveries(name)}
+            SELECT *, median({main}) OVER {norm} AS median_value FROM {first_deliveries(name)}
         ), spread AS (
-            SELECT *, coalesce(nullif(median(abs({main} - median_value)) OVER (PARTITION BY {key}), 0), 1e-9) AS mad
-            FROM centred
+            SELECT *, median(abs({main} - median_value)) OVER {norm} AS exact_mad FROM centred
         )
-        SELECT *, abs({main} - median_value) / (1.4826 * mad) AS z FROM spread)"""
+        SELECT *, if(exact_mad = 0, 1e-9, exact_mad) AS mad, abs({main} - median_value) / (1.4826 * mad) AS z
+        FROM spread)"""
 
 
-def filled_grid(name: str, strict: bool = False) -> str:
+def filled_grid(name: str, strict: bool = False, by_hour: bool = False) -> str:
     """Every grid hour of every series after interpolation, masked hours included."""
     key, measures = KEYS[name], MEASURES[name]
     main = measures[0]
@@ -43,7 +44,7 @@ def filled_grid(name: str, strict: bool = False) -> str:
                later AS (PARTITION BY {key} ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
     return f"""(
         WITH despiked AS (
-            SELECT * REPLACE (if(z > 6, NULL, {main}) AS {main}) FROM {_scored(name)}
+            SELECT * REPLACE (if(z > 6, NULL, {main}) AS {main}) FROM {_scored(name, by_hour)}
         ), grid AS (
             SELECT {key}, unnest(generate_series({_FIRST_HOUR}, {_LAST_HOUR}, INTERVAL 1 HOUR)) AS ts
             FROM (SELECT DISTINCT {key} FROM despiked)
@@ -59,14 +60,15 @@ def filled_grid(name: str, strict: bool = False) -> str:
         FROM filled)"""
 
 
-def cleaned(name: str, strict: bool = False) -> str:
-    return f"SELECT * FROM {filled_grid(name, strict)} WHERE completeness > 0"
+def cleaned(name: str, strict: bool = False, by_hour: bool = False) -> str:
+    return f"SELECT * FROM {filled_grid(name, strict, by_hour)} WHERE completeness > 0"
 
 
 CLEAN_CONSUMPTION = cleaned("consumption")
 CLEAN_GENERATION = cleaned("generation")
 CLEAN_WEATHER = cleaned("weather")
 CLEAN_CONSUMPTION_STRICT = cleaned("consumption", strict=True)
+CLEAN_CONSUMPTION_BY_HOUR = cleaned("consumption", by_hour=True)
 
 SERIES_QUALITY_REPORT = " UNION ALL ".join(
     f"""
@@ -106,9 +108,9 @@ REMOVED_SPIKES = " UNION ALL ".join(
 
 MEDIAN_MAD = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS dataset, {key} AS series_id, median_value, mad, count(z) AS readings,
-           median_value - 6 * 1.4826 * mad AS lower_limit, median_value + 6 * 1.4826 * mad AS upper_limit
-    FROM {_scored(name)} WHERE median_value IS NOT NULL GROUP BY ALL"""
+    SELECT '{name}' AS dataset, {key} AS series_id, median_value, exact_mad AS mad, count(z) AS readings,
+           median_value - 6 * 1.4826 * s.mad AS lower_limit, median_value + 6 * 1.4826 * s.mad AS upper_limit
+    FROM {_scored(name)} AS s WHERE median_value IS NOT NULL GROUP BY ALL"""
     for name, key in KEYS.items()
 )
 

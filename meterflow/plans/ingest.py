@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.stats import nan_to_null, sum_or_zero
+from meterflow.operators.feeds import first_deliveries, with_rejection_reason
 from meterflow.operators.frames import labelled, union_all
+from meterflow.plans.audit import Load, audited_loads
 from meterflow.session import concurrent_map, concurrently
 from meterflow.sources import meter_csv
-from meterflow.sources.files import read_csv, scratch_table, use_all_cores, write_csv, write_parquet
+from meterflow.sources.files import frees_scratch, materialize, read_csv, use_all_cores, write_csv, write_parquet
 from meterflow.sources.plain_csv import read_plain_feed
-from meterflow.sources.schemas import DATASETS, WEATHER, Dataset
+from meterflow.sources.schemas import CONSUMPTION, DATASETS, WEATHER, Dataset
 from meterflow.sources.tables import OutputTables, Tables
 from meterflow.sources.workspace import Workspace
 
@@ -70,19 +72,40 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
         inputs.replace(name, registers[name])
 
 
+@frees_scratch
 def ingest_meter_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the good lines of dropped meter files as typed readings and quarantine the bad ones."""
-    store = Workspace(spark, out_dir).store
+    """Add the good lines of dropped meter files to a table of typed readings, and quarantine the bad ones.
+
+    Both tables keep what earlier runs put there, and the first is returned. If the store has facts, the readings
+    of registered meters for whole hours are merged into them.
+    """
+    inputs, store = Tables(spark, data_dir), Workspace(spark, out_dir).store
     unparsed_text = F.when(F.col("status") != meter_csv.LOADED, F.col("line_text"))
-    with scratch_table(_classified_lines(Tables(spark, data_dir)).withColumn("line_text", unparsed_text)) as classified:
-        readings, _ = concurrently(
+    with audited_loads(store, "csv", [CONSUMPTION]) as (load,), load.attempt():
+        classified = materialize(_classified_lines(inputs).withColumn("line_text", unparsed_text))
+        good = meter_csv.good_readings(classified)
+        readings, (lines, rejected), _ = concurrently(
             spark,
-            lambda: store.replace("meter_csv_readings", meter_csv.good_readings(classified)),
-            lambda: store.replace("meter_csv_quarantine", meter_csv.bad_lines(classified)),
+            lambda: store.append_new("meter_csv_readings", good),
+            classified.agg(F.count("*"), F.count_if(F.col("status").isin(*meter_csv.DEFECTS))).first,
+            lambda: load.set_aside("meter_csv_quarantine", meter_csv.bad_lines(classified)),
         )
+        if load.facts.is_loaded():
+            rejected += _merge_readings(load, good, inputs.read(CONSUMPTION.register))
+        load.count_merged(lines, rejected)
     return readings
 
 
+def _merge_readings(load: Load, readings: DataFrame, register: DataFrame) -> int:
+    """Merge readings from files like a feed that arrived in the order of its lines; return how many were rejected."""
+    feed = readings.withColumns({"ingest_seq": F.col("line_id"), "received_at": F.col("ts")})
+    checked = with_rejection_reason(feed, CONSUMPTION, register)
+    rejected = checked.where("reason IS NOT NULL").select(*readings.columns, "reason")
+    load.set_aside("meter_csv_rejected", rejected)
+    load.merge(materialize(first_deliveries(checked.where("reason IS NULL").drop("reason"), CONSUMPTION)))
+    return rejected.count()
+
+
 def meter_csv_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish for each dropped file how many lines were loaded, skipped or rejected, and why."""
     classified = _classified_lines(Tables(spark, data_dir))

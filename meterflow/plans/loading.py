@@ -4,8 +4,7 @@ Given the same ``out_dir`` again, each job carries on from the tables that it fi
 one it starts from the input's tables, which it never changes.
 """
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -13,79 +12,53 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import instant
+from meterflow.functions.clock import Grain, instant
 from meterflow.operators import loading, rollups
 from meterflow.operators.cleaning import CleaningRules, FeedCleaner
-from meterflow.operators.feeds import with_rejection_reason
-from meterflow.operators.frames import per_dataset
+from meterflow.operators.frames import labelled, union_all
 from meterflow.operators.loading import DAILY_REFRESH, MONTHLY_REFRESH, RefreshPolicy
+from meterflow.plans.audit import Load, audit_rows, audited_loads
 from meterflow.plans.cleaning import DEFAULT_RULES
 from meterflow.plans.store import stored_facts
 from meterflow.session import concurrent_map, concurrently
-from meterflow.sources.files import literal_rows, scratch_table
-from meterflow.sources.schemas import (
-    BIGINT,
-    CONSUMPTION,
-    DATASETS,
-    GENERATION,
-    METERED,
-    STRING,
-    TIMESTAMP,
-    Dataset,
-    struct_of,
-)
-from meterflow.sources.tables import Tables
+from meterflow.sources.chunks import ChunkedTable
+from meterflow.sources.files import frees_scratch, literal_rows, materialize, scratch_scope
+from meterflow.sources.schemas import CONSUMPTION, DATASETS, GENERATION, METERED, Dataset
+from meterflow.sources.tables import OutputTables, Tables
 from meterflow.sources.workspace import Workspace
 
-MERGE_AUDIT = "merge_audit"
-MERGE_AUDIT_SCHEMA = struct_of(
-    dataset=STRING,
-    run_id=STRING,
-    rows_read=BIGINT,
-    rows_inserted=BIGINT,
-    rows_updated=BIGINT,
-    rows_rejected=BIGINT,
-    rows_after=BIGINT,
-    status=STRING,
-    started_at=TIMESTAMP,
-    ended_at=TIMESTAMP,
-)
-
 MARK_HISTORY = "ingest_watermark_history"
 
 
-def merge_feed(inputs: Tables, workspace: Workspace, dataset: Dataset, rules: CleaningRules) -> dict[str, int]:
-    """Clean a feed, merge it into the months that it touches, and return the row counts of the audit.
+def merge_feeds(inputs: Tables, workspace: Workspace, datasets: Sequence[Dataset], rules: CleaningRules) -> DataFrame:
+    """Clean feeds, merge them into the months that they touch, and return their rows of the audit.
 
-    Rows of unregistered series go to the table ``<dataset>_rejected`` instead.
+    Rows of unregistered series go to the table ``<dataset>_rejected`` instead. A feed that fails does not stop
+    the others. It is audited as ``failed``, then its error is raised.
     """
-    spark = workspace.spark
-    cleaned, table = concurrently(
-        spark,
-        lambda: FeedCleaner(inputs.raw(dataset), dataset, rules).hourly(),
-        lambda: stored_facts(inputs, workspace, dataset),
-    )
-    rows_before = table.read().count()
-    register = inputs.read(dataset.register).select(dataset.key, F.lit(True).alias("registered"))
-    registered = F.col("registered").isNotNull()
-    with scratch_table(cleaned.join(register, dataset.key, "left")) as offered:
-        totals = offered.agg(F.count("*"), F.count_if(registered), F.collect_set(F.when(registered, table.chunk)))
-        rows_read, rows_accepted, months = totals.first()
-        accepted, rejected = offered.where(registered).drop("registered"), offered.where(~registered).drop("registered")
-        merge = partial(loading.merge_rows, incoming=accepted, keys=[dataset.key, "ts"])
-        concurrently(
-            spark,
-            lambda: table.rewrite_chunks(months, merge),
-            lambda: workspace.store.replace(f"{dataset.name}_rejected", rejected),
-        )
-    rows_after = table.read().count()
-    return {
-        "rows_read": rows_read,
-        "rows_inserted": rows_after - rows_before,
-        "rows_updated": rows_accepted - (rows_after - rows_before),
-        "rows_rejected": rows_read - rows_accepted,
-        "rows_after": rows_after,
-    }
+    spark, registered = workspace.spark, F.col("registered").isNotNull()
+
+    def merge(load: Load) -> None:
+        dataset = load.dataset
+        with load.attempt(), scratch_scope(spark):
+            register = inputs.read(dataset.register).select(dataset.key, F.lit(True).alias("registered"))
+            cleaned = FeedCleaner(inputs.raw(dataset), dataset, rules).hourly()
+            offered, _ = concurrently(
+                spark,
+                lambda: materialize(cleaned.join(register, dataset.key, "left")),
+                lambda: stored_facts(inputs, workspace, dataset),
+            )
+            counts, *_ = concurrently(
+                spark,
+                offered.agg(F.count("*"), F.count_if(~registered)).first,
+                lambda: load.merge(offered.where(registered)),
+                lambda: load.set_aside(f"{dataset.name}_rejected", offered.where(~registered).drop("registered")),
+            )
+            load.count_merged(*counts)
+
+    with audited_loads(workspace.store, "upsert", datasets) as loads:
+        concurrent_map(spark, merge, loads)
+    return audit_rows(workspace.store, loads)
 
 
 def upsert_consumption(
@@ -93,98 +66,108 @@ def upsert_consumption(
 ) -> DataFrame:
     """Merge the cleaned meter feed into the stored facts; return them all, each with its outcome."""
     workspace = Workspace(spark, out_dir)
-    merge_feed(Tables(spark, data_dir), workspace, CONSUMPTION, rules)
-    return workspace.store.facts(CONSUMPTION).read().fillna({"outcome": loading.KEPT})
+    merge_feeds(Tables(spark, data_dir), workspace, [CONSUMPTION], rules)
+    return loading.with_outcome(workspace.store.facts(CONSUMPTION).read())
 
 
 def upsert_load_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge all three cleaned feeds into the store and append this run's audit, which is returned.
-
-    A feed that fails does not stop the others. It is audited as ``failed``, then its error is raised.
-    """
-    inputs, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
-    run_id = str(uuid.uuid4())
-    entries = {dataset: {"dataset": dataset.name, "run_id": run_id, "status": "failed"} for dataset in DATASETS}
-
-    def load(dataset: Dataset) -> None:
-        entry = entries[dataset]
-        entry["started_at"] = datetime.now(UTC)
-        try:
-            entry.update(merge_feed(inputs, workspace, dataset, rules), status="success")
-        finally:
-            entry["ended_at"] = datetime.now(UTC)
-
-    try:
-        concurrent_map(spark, load, DATASETS)
-    finally:
-        audit = literal_rows(spark, list(entries.values()), MERGE_AUDIT_SCHEMA)
-        workspace.store.append(MERGE_AUDIT, audit)
-    return audit
+    """Merge all three cleaned feeds into the store, and return what this run adds to the audit."""
+    return merge_feeds(Tables(spark, data_dir), Workspace(spark, out_dir), DATASETS, rules).drop("job", "rows_skipped")
 
 
+@frees_scratch
 def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the meter and turbine readings that are newer than their source's mark, then advance the marks.
 
-    Loads are numbered. Each writes its rows, and then its marks, as the partition with its number.
-    A load that stops in between is done again under the same number and replaces its own rows, so
-    nothing is lost or doubled. The store's ``ingest_watermark`` is a copy of the latest marks.
+    Loads are numbered. Each writes its rows, and last its marks, as the partition with its number, and in
+    between merges the rows into the store's facts if it has any. A load that stops is done again under the
+    same number and replaces its own rows, so nothing is lost or doubled. The store's ``ingest_watermark`` is a
+    copy of the latest marks.
     """
     inputs, store = Tables(spark, data_dir), Workspace(spark, out_dir).store
-    finished = max(map(int, store.parts(MARK_HISTORY, "load")), default=0)
-    marks = store.read_part(MARK_HISTORY, "load", finished) if finished else inputs.read("ingest_watermark")
-    publish = partial(store.replace_part, column="load", value=finished + 1)
-
-    def load(dataset: Dataset) -> DataFrame:
-        raw, register = inputs.raw(dataset), inputs.read(dataset.register)
-        hours = loading.hours_against_marks(raw, dataset, register, marks)
-
-        def set_invalid_aside() -> None:
-            invalid = with_rejection_reason(raw, dataset, register).where(F.col("reason").isNotNull())
-            store.replace(f"{dataset.name}_invalid", invalid)
 
-        summary, *_ = concurrently(
+    def run(load: Load, marks: DataFrame) -> DataFrame:
+        dataset, publish = load.dataset, partial(store.replace_part, column="load", value=load.number)
+        checked = loading.check_against_marks(inputs.raw(dataset), dataset, inputs.read(dataset.register), marks)
+        invalid = checked.where("reason IS NOT NULL").drop("old_mark", "is_new")
+        loaded, counts, _ = concurrently(
             spark,
-            lambda: publish(f"{dataset.name}_load_summary", loading.load_summary(hours, dataset)),
-            lambda: publish(f"{dataset.name}_loaded", hours.where("is_new").select(*raw.columns)),
-            set_invalid_aside,
+            lambda: publish(f"{dataset.name}_loaded", loading.new_readings(checked, dataset)),
+            checked.agg(F.count("*"), F.count("reason")).first,
+            lambda: load.set_aside(f"{dataset.name}_invalid", invalid),
         )
-        return summary
-
-    summary = per_dataset(spark, load, METERED)
-    advanced = publish(MARK_HISTORY, loading.advance_marks(marks, summary, datetime.now(UTC)))
-    store.replace("ingest_watermark", advanced)
+        if load.facts.is_loaded():
+            load.merge(loaded)
+        load.count_merged(*counts)
+        summary = publish(f"{dataset.name}_load_summary", loading.load_summary(checked, loaded, dataset))
+        return labelled(summary, dataset=dataset.name)
+
+    # The two feeds share their marks, and so succeed or fail together.
+    with audited_loads(store, "incremental", METERED) as (meters, turbines), meters.attempt(), turbines.attempt():
+        finished = meters.number - 1
+        marks = store.read_part(MARK_HISTORY, "load", finished) if finished else inputs.read("ingest_watermark")
+        summary = union_all(concurrent_map(spark, partial(run, marks=marks), (meters, turbines)))
+        advanced = loading.advance_marks(marks, summary, datetime.now(UTC))
+        store.replace("ingest_watermark", store.replace_part(MARK_HISTORY, advanced, "load", meters.number))
     return summary
 
 
 @dataclass(frozen=True)
 class StoredRollup:
-    """A rollup table of the store: how it follows from hourly facts, and when its buckets are due."""
+    """A rollup table of the store, in one-month chunks, and how it follows from hourly facts."""
 
     name: str
     dataset: Dataset
+    grain: Grain
     compute: Callable[[DataFrame], DataFrame]
-    policy: RefreshPolicy
 
-    def refresh(self, inputs: Tables, workspace: Workspace, now: datetime) -> DataFrame:
-        """Recompute the due buckets from the facts as of ``now``; return the table, those marked ``refreshed``."""
-        bucket = self.policy.grain.value
-        initial = self.compute(inputs.hourly(self.dataset))
-        table = workspace.store.chunked(self.name, initial.schema, time=bucket)
+    def table(self, store: OutputTables) -> ChunkedTable:
+        schema = self.compute(literal_rows(store.spark, [], self.dataset.hourly_schema)).schema
+        return store.chunked(self.name, schema, time=self.grain.value)
+
+    def refresh(self, inputs: Tables, store: OutputTables, policy: RefreshPolicy, now: datetime) -> DataFrame:
+        """Recompute the buckets that are due at ``now``; return the table, those marked ``refreshed``.
+
+        They are computed from the store's facts, which the loads keep current. A store that has none takes the
+        input's, corrected by the readings that have landed by ``now``.
+        """
+        table, stored = self.table(store), store.facts(self.dataset)
+        stored.recover()
+        source = store if stored.is_loaded() else inputs
         if not table.is_loaded():
-            table.replace_all(initial)
-        due = self.policy.due(now)
+            table.replace_all(materialize(self.compute(source.hourly(self.dataset))))
+        due = policy.due(now)
         if due is None:
             return table.read().withColumn("refreshed", F.lit(False))
 
-        landed = inputs.raw(self.dataset).where(due.contains() & (F.col("received_at") <= instant(now)))
-        fresh = self.compute(loading.corrected_facts(inputs.hourly(self.dataset, due), landed, self.dataset))
-        is_due = due.contains_day(bucket)
-        table.rewrite_chunks(table.grain.covering(due), lambda stored: stored.where(~is_due).unionByName(fresh))
+        facts = source.hourly(self.dataset, due)
+        if source is inputs:
+            landed = inputs.raw(self.dataset).where(due.contains() & (F.col("received_at") <= instant(now)))
+            facts = loading.corrected_facts(facts, landed, self.dataset)
+        is_due, fresh = due.contains_day(self.grain.value), self.compute(facts)
+        table.rewrite_chunks(table.grain.covering(due), lambda rows: rows.where(~is_due).unionByName(fresh))
         return table.read().withColumn("refreshed", is_due)
 
 
+def months_of(daily: DataFrame) -> DataFrame:
+    """The monthly rollup on top of a stored daily one."""
+    return rollups.monthly_from_daily(daily.withColumnRenamed("gen_kwh", "total_kwh"), F.sum("hours").alias("hours"))
+
+
+def _days_of(consumption: DataFrame) -> DataFrame:
+    return rollups.daily_load(consumption, F.count("*").alias("hours"))
+
+
+DAILY_CONSUMPTION = StoredRollup("consumption_daily_rollup", CONSUMPTION, Grain.DAY, _days_of)
+DAILY_GENERATION = StoredRollup("generation_daily_rollup", GENERATION, Grain.DAY, rollups.daily_generation)
+MONTHLY_CONSUMPTION = StoredRollup(
+    "consumption_monthly_rollup", CONSUMPTION, Grain.MONTH, lambda facts: months_of(_days_of(facts))
+)
+
+
+@frees_scratch
 def refresh_consumption_daily(
     spark: SparkSession,
     data_dir: str,
@@ -193,10 +176,11 @@ def refresh_consumption_daily(
     policy: RefreshPolicy = DAILY_REFRESH,
 ) -> DataFrame:
     """Bring only the recent days of the stored daily consumption rollup up to date."""
-    rollup = StoredRollup("consumption_daily_rollup", CONSUMPTION, rollups.daily_load, policy)
-    return rollup.refresh(Tables(spark, data_dir), Workspace(spark, out_dir), now)
+    store = Workspace(spark, out_dir).store
+    return DAILY_CONSUMPTION.refresh(Tables(spark, data_dir), store, policy, now).drop("hours")
 
 
+@frees_scratch
 def refresh_consumption_monthly(
     spark: SparkSession,
     data_dir: str,
@@ -205,14 +189,11 @@ def refresh_consumption_monthly(
     policy: RefreshPolicy = MONTHLY_REFRESH,
 ) -> DataFrame:
     """Bring only the latest complete month of the stored monthly rollup up to date, by way of its days."""
-
-    def monthly(facts: DataFrame) -> DataFrame:
-        return rollups.monthly_from_daily(rollups.daily_load(facts)).drop("days")
-
-    rollup = StoredRollup("consumption_monthly_rollup", CONSUMPTION, monthly, policy)
-    return rollup.refresh(Tables(spark, data_dir), Workspace(spark, out_dir), now)
+    store = Workspace(spark, out_dir).store
+    return MONTHLY_CONSUMPTION.refresh(Tables(spark, data_dir), store, policy, now).drop("hours", "days")
 
 
+@frees_scratch
 def refresh_generation_daily(
     spark: SparkSession,
     data_dir: str,
@@ -221,5 +202,4 @@ def refresh_generation_daily(
     policy: RefreshPolicy = DAILY_REFRESH,
 ) -> DataFrame:
     """Bring only the recent days of the stored daily generation rollup up to date."""
-    rollup = StoredRollup("generation_daily_rollup", GENERATION, rollups.daily_generation, policy)
-    return rollup.refresh(Tables(spark, data_dir), Workspace(spark, out_dir), now)
+    return DAILY_GENERATION.refresh(Tables(spark, data_dir), Workspace(spark, out_dir).store, policy, now)

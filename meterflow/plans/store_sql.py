@@ -23,7 +23,7 @@ _ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
     for name in "consumption_hourly generation_hourly weather_hourly data_source station ingest_watermark".split()
 )
-TABLE_INVENTORY = f"SELECT *, row_number() OVER (ORDER BY table_name)::INT AS place FROM ({_ROW_COUNTS})"
+STORE_INVENTORY = f"SELECT *, row_number() OVER (ORDER BY table_name)::INT AS place FROM ({_ROW_COUNTS})"
 
 MONTHLY_ENERGY_BY_PROVIDER = f"""
     SELECT coalesce(provider, 'unknown') AS provider, {MONTH} AS month, count(DISTINCT source_id) AS meters,

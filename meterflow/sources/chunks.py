@@ -1,6 +1,7 @@
 """Parquet tables partitioned by calendar bucket, so that reads and updates touch only some of them."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -13,13 +14,15 @@ from meterflow.sources import filesystem
 from meterflow.sources.files import literal_rows, write_parquet
 
 CHUNK = "chunk"
+_LANE = "_lane"
 _APPLIED = "_APPLIED"
 _COMPACTED = "_COMPACTED"
+_DERIVED_FROM = "_FROM"
 
 
 @dataclass(frozen=True)
 class ChunkedTable:
-    """A table with one partition per month or week, in which each series lies together.
+    """A table with one partition per month or day, in which each series lies together.
 
     One job writes to a table at a time.
     """
@@ -42,8 +45,12 @@ class ChunkedTable:
 
     def chunks(self) -> list[date]:
         """The chunks that exist, oldest first."""
-        entries = (name.partition("=") for name in filesystem.list_names(self.spark, self.path))
-        return [date.fromisoformat(value) for column, _, value in entries if column == CHUNK]
+        return self._chunks_in(self.path)
+
+    def writes(self, chunk: date) -> list[str]:
+        """The writes that the files of a chunk come from. Spark names a file ``part-<task>-<id of the write>``."""
+        names = filesystem.list_names(self.spark, self._folder(chunk))
+        return sorted({name.split("-")[2] for name in names if name.startswith("part-")})
 
     def read(self) -> DataFrame:
         return self._scan(self.path).drop(CHUNK)
@@ -63,41 +70,73 @@ class ChunkedTable:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def clustered(self, rows: DataFrame, chunks: Collection[date]) -> DataFrame:
+        """Shuffle rows of these chunks for writing, adding the columns that they are dealt by.
+
+        The fewer the chunks, the more lanes of series each is cut into, so one chunk still makes many tasks.
+        Rows that have kept these columns are not shuffled again.
+        """
+        if _LANE in rows.columns:
+            return rows
+        lanes = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / max(len(chunks), 1))
+        lane = F.pmod(F.xxhash64(self.key), F.lit(lanes))
+        return rows.withColumns({CHUNK: self.chunk, _LANE: lane}).repartition(CHUNK, _LANE)
+
     def replace_all(self, rows: DataFrame) -> None:
+        """Give each file one range of series, so that a lookup skips the others. ``rows`` should be stored."""
         for folder in self._unfinished_rewrites():
             filesystem.touch(self.spark, f"{folder}/{_APPLIED}")
-        self._write(self._by_series(rows), self.path, partitionOverwriteMode="static")
+        by_series = rows.withColumn(CHUNK, self.chunk).repartitionByRange(*self._order(archive=False))
+        self._write(by_series, self.path, partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(self._by_chunk(rows), self.path, mode="append")
+    def append(self, chunks: Collection[date], rows: DataFrame) -> None:
+        self._write(self.clustered(rows, chunks), self.path, mode="append")
 
-    def replace_chunks(self, chunks: Iterable[date], rows: DataFrame) -> None:
+    def replace_chunks(self, chunks: Collection[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of these chunks.
 
         For rows derived from other tables: after a stop, the same call puts everything right.
         """
         existing = [self._folder(chunk) for chunk in set(chunks) & set(self.chunks())]
         files_before = {folder: filesystem.list_names(self.spark, folder) for folder in existing}
-        self._write(self._by_chunk(rows), self.path, partitionOverwriteMode="dynamic")
-        # A dynamic overwrite passes over a chunk for which there is no row any more.
-        for folder, files in files_before.items():
-            if filesystem.list_names(self.spark, folder) == files:
-                write_parquet(literal_rows(self.spark, [], self.schema), folder)
+        self._write(self.clustered(rows, chunks), self.path, partitionOverwriteMode="dynamic")
+        self._empty(folder for folder in existing if filesystem.list_names(self.spark, folder) == files_before[folder])
         filesystem.mark_committed(self.spark, self.path)
 
+    def follow(self, source: "ChunkedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Make this table ``derive`` of another with the same chunks, computing only those that have changed there.
+
+        A marker in each chunk names the writes that it was derived from, so no change is missed after a stop.
+        """
+        self.recover()
+        markers = {
+            chunk: f"{self._folder(chunk)}/{'-'.join([_DERIVED_FROM, *source.writes(chunk)])}"
+            for chunk in {*source.chunks(), *self.chunks()}
+        }
+        stale = [chunk for chunk, marker in markers.items() if not filesystem.exists(self.spark, marker)]
+        if stale:
+            self.replace_chunks(stale, derive(source.read_chunks(stale)))
+        for chunk in stale:
+            filesystem.touch(self.spark, markers[chunk])
+
     def rewrite_chunks(
-        self, chunks: Iterable[date], change: Callable[[DataFrame], DataFrame], *, archive: bool = False
+        self, chunks: Collection[date], change: Callable[[DataFrame], DataFrame], *, archive: bool = False
     ) -> None:
-        """Replace these chunks by ``change`` of their own rows; it may alter and add rows.
+        """Replace these chunks by ``change`` of their own rows, which is computed once.
 
-        Swapping partitions is not atomic, and the old rows exist nowhere else. So the new rows are
-        committed to a staging folder first, from which the next rewrite finishes a stopped swap.
+        Swapping partitions is not atomic, and the old rows exist nowhere else. So if there are any, the new
+        rows are committed to a staging folder first, from which the next rewrite finishes a stopped swap.
         """
         self.recover()
-        changed = self._by_series(change(self.read_chunks(chunks)), archive)
+        existing = set(chunks) & set(self.chunks())
+        changed = change(self.read_chunks(existing))
+        if not existing:
+            self.replace_chunks(chunks, changed)
+            return
         with filesystem.staging_folder(self.spark, self._staging_area) as folder:
-            self._write(changed, folder, archive=archive)
+            self._write(self.clustered(changed, chunks), folder, archive=archive)
             self._swap_in(folder, archive)
+            self._empty(map(self._folder, existing - set(self._chunks_in(folder))))
 
     def recover(self) -> None:
         """Finish a rewrite that stopped after its rows were staged."""
@@ -151,16 +190,17 @@ class ChunkedTable:
     def _order(self, archive: bool) -> list[Column]:
         return [F.col(CHUNK), F.col(self.key), F.desc(self.time) if archive else F.col(self.time)]
 
-    def _by_series(self, rows: DataFrame, archive: bool = False) -> DataFrame:
-        """Even tasks that each hold one range of series, so a lookup skips all other files."""
-        return rows.withColumn(CHUNK, self.chunk).repartitionByRange(*self._order(archive))
+    def _chunks_in(self, folder: str) -> list[date]:
+        entries = (name.partition("=") for name in filesystem.list_names(self.spark, folder))
+        return [date.fromisoformat(value) for column, _, value in entries if column == CHUNK]
 
-    def _by_chunk(self, rows: DataFrame) -> DataFrame:
-        """Even tasks that each write to few chunks, without the sampling pass of a range shuffle."""
-        return rows.withColumn(CHUNK, self.chunk).hint("rebalance", CHUNK)
+    def _empty(self, folders: Iterable[str]) -> None:
+        """A dynamic overwrite passes over a chunk for which there is no row any more."""
+        for folder in folders:
+            write_parquet(literal_rows(self.spark, [], self.schema), folder)
 
     def _write(
         self, rows: DataFrame, folder: str, *, mode: str = "overwrite", archive: bool = False, **options: str
     ) -> None:
-        writer = rows.sortWithinPartitions(*self._order(archive)).write.mode(mode).partitionBy(CHUNK)
+        writer = rows.drop(_LANE).sortWithinPartitions(*self._order(archive)).write.mode(mode).partitionBy(CHUNK)
         writer.options(compression="zstd" if archive else "snappy", **options).parquet(folder)

@@ -1,6 +1,5 @@
 """A folder of Parquet tables, each a file or folder called ``<name>.parquet``."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +54,17 @@ class Tables:
         # The file source rejects the plain path of a single file, but takes a pattern that matches it.
         return reader.parquet(self.path(f"{{{dataset.raw_table}}}"))
 
-    def register_views(self, names: Iterable[str] | None = None) -> None:
-        """Make tables, all by default, available to SQL under their names."""
-        for name in self.names() if names is None else names:
-            self.read(name).createOrReplaceTempView(name)
+    def is_unfinished(self, name: str) -> bool:
+        """Whether a write has begun and not ended. Tools other than Spark leave no commit marker, only files."""
+        entries = filesystem.list_names(self.spark, self.path(name))
+        under_way = not entries or any(entry.startswith(("_temporary", ".spark-staging")) for entry in entries)
+        return under_way and not filesystem.is_committed(self.spark, self.path(name))
+
+    def register_view(self, name: str) -> None:
+        """Make a completely written table available to SQL under its name."""
+        if self.is_unfinished(name):
+            raise FileNotFoundError(f"{self.path(name)} is not published; its write did not finish")
+        self.read(name).createOrReplaceTempView(name)
 
     def _scan(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
@@ -78,12 +84,13 @@ class OutputTables(Tables):
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
-    def replace_partitioned(self, name: str, rows: DataFrame, column: str, *, keep_others: bool) -> DataFrame:
-        """Publish rows by ``column`` and return the table; ``keep_others`` spares values that they lack."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        writer.partitionBy(column).parquet(self.path(name))
-        filesystem.mark_committed(self.spark, self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+    def append_new(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append the rows that the table does not hold yet, which is safe to repeat, and return the table."""
+        if not self.has(name):
+            return self.replace(name, rows)
+        held = self.read(name).select(F.struct(*rows.columns).alias("_held"))
+        self.append(name, rows.join(held, F.struct(*rows.columns) == F.col("_held"), "left_anti"))
+        return self.read(name)
 
     def replace_part(self, name: str, rows: DataFrame, column: str, value: int | str) -> DataFrame:
         """Publish rows as the partition ``column=value``: an append that is safe to repeat."""
@@ -111,9 +118,11 @@ class OutputTables(Tables):
     def facts(self, dataset: Dataset) -> ChunkedTable:
         """The hourly fact table of a dataset, in one-month chunks.
 
-        Its ``outcome`` is written by merges, and is null in months that none has touched.
+        ``inserted_by`` and ``loaded_by`` name the loads that added a row and that last wrote it. They are
+        null for what came with the last full replacement.
         """
-        return self.chunked(dataset.hourly_table, dataset.hourly_schema.add("outcome", STRING), key=dataset.key)
+        schema = dataset.hourly_schema.add("inserted_by", STRING).add("loaded_by", STRING)
+        return self.chunked(dataset.hourly_table, schema, key=dataset.key)
 
     def _scan(self, name: str) -> DataFrame:
         if not self.has(name):

@@ -1,9 +1,15 @@
 """Where jobs put what they write."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterflow.session import background
 from meterflow.sources.files import read_json, write_csv, write_json
+from meterflow.session import background
 from meterflow.sources.filesystem import new_folder, shared_folder
 from meterflow.sources.tables import OutputTables
 
@@ -32,10 +38,22 @@ class Workspace:
         self.cleaned = OutputTables(spark, f"{self.root}/cleaned")
         self.store = OutputTables(spark, f"{self.root}/store")
         self.figures = OutputTables(spark, f"{self.root}/figures")
+        self._start_export: Callable[[Callable[[], None]], object] = lambda write: write()
 
     def export(self, name: str, rows: DataFrame) -> None:
+        """Copy rows of a published table to CSV."""
         if self.exports:
-            write_csv(rows, f"{self.root}/exports/{name}")
+            self._start_export(partial(write_csv, rows, f"{self.root}/exports/{name}"))
+
+    @contextmanager
+    def exporting_alongside(self) -> Iterator[None]:
+        """Let the steps of a block go on while their CSV copies are written. The block ends when all are."""
+        before = self._start_export
+        with background(self.spark) as self._start_export:
+            try:
+                yield
+            finally:
+                self._start_export = before
 
     def publish_and_export(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of the store, copy it to CSV and return it as stored."""

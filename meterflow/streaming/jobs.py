@@ -5,26 +5,32 @@ with the same ``out_dir`` it reads only new files. Unless a job says otherwise,
 neither on the order or size of batches nor on restarts; see :mod:`meterflow.streaming.reading_log`.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from meterflow.config import PRIMARY_STATION
-from meterflow.functions.clock import Grain, is_one_of, utc_date
+from meterflow.functions.clock import Grain, hour_number, hour_start, utc_date
 from meterflow.functions.energy import degree_hours
-from meterflow.functions.stats import nan_to_null
+from meterflow.functions.stats import sum_or_zero
 from meterflow.operators import anomalies, rollups
-from meterflow.operators.feeds import ALLOWED_LATENESS, hourly_reports, with_rejection_reason
+from meterflow.operators.feeds import ALLOWED_LATENESS, first_deliveries, hourly_reports, with_rejection_reason
+from meterflow.operators.frames import broadcast_if_small, labelled
 from meterflow.operators.weather import join_weather
+from meterflow.plans.audit import audited_loads
 from meterflow.session import concurrently
+from meterflow.sources.files import materialize, scratch_scope
 from meterflow.sources.schemas import CIRCUITS, CONSUMPTION, GENERATION, LOAD, WEATHER, Dataset
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
-from meterflow.streaming.reading_log import LIVE_GRAIN, ReadingLog
+from meterflow.streaming.reading_log import ReadingLog, Touched
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -40,11 +46,13 @@ class Pace:
     every: str | None = None
 
     def run(self, feed: DataFrame, workspace: Workspace, job: str, update: Callable[[DataFrame, int], None]) -> None:
-        """Call ``update`` with each new batch of a feed and its number."""
-        self.write(feed.writeStream.foreachBatch(update), workspace, job)
+        """Call ``update`` with each new batch of a feed and its number, resuming from the job's checkpoint."""
+
+        def update_and_tidy(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope(workspace.spark):
+                update(batch, batch_no)
 
-    def write(self, writer: DataStreamWriter, workspace: Workspace, job: str) -> None:
-        """Run a stream into its sink, resuming from the job's checkpoint."""
+        writer = feed.writeStream.foreachBatch(update_and_tidy)
         writer = writer.option("checkpointLocation", f"{workspace.root}/streams/{job}/checkpoint")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         writer.start().awaitTermination()
@@ -54,43 +62,76 @@ UNTIL_DRAINED = Pace()
 
 
 class LiveTable:
-    """A table of the store whose chunks are computed by ``derive``, and again when their days change."""
+    """A table of the store in which a batch changes only the days, or months, of the series that it touches."""
+
+    def __init__(
+        self, workspace: Workspace, name: str, schema: StructType, time: str = "ts", grain: Grain = Grain.DAY
+    ) -> None:
+        self.stored = workspace.store.chunked(name, schema, time=time, grain=grain)
+        self.stored.recover()
+
+    def update(self, touched: Touched, fresh: DataFrame) -> None:
+        """Put fresh rows in the place of all touched ones."""
+        if touched.days:
+            table = self.stored
+            table.rewrite_chunks(touched.days, lambda rows: touched.match(rows, table, "left_anti").unionByName(fresh))
+
+
+class LiveDays:
+    """A daily rollup of a feed, with the log that it is computed from."""
 
     def __init__(
         self,
         workspace: Workspace,
         name: str,
-        derive: Callable[[set[date]], DataFrame],
-        time: str = "ts",
-        grain: Grain = LIVE_GRAIN,
+        dataset: Dataset,
+        feed: DataFrame,
+        roll_up: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self._derive = derive
-        self.stored = workspace.store.chunked(name, derive(set()).schema, time=time, grain=grain)
+        self._log = ReadingLog(workspace, name, dataset, feed.schema)
+        self._roll_up = roll_up
+        self.table = LiveTable(workspace, name, roll_up(feed).schema, "day")
 
-    def update(self, days: Iterable[date]) -> None:
-        chunks = {self.stored.grain.floor(day) for day in days}
-        if chunks:
-            self.stored.replace_chunks(chunks, self._derive(chunks).where(is_one_of(self.stored.chunk, chunks)))
+    def update(self, batch: DataFrame, _batch_no: int) -> Touched:
+        touched = self._log.record(batch)
+        self.table.update(touched, self._roll_up(self._log.readings(touched)))
+        return touched
 
 
 def stream_ingest_consumption(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Keep one validated reading per meter and hour, however late; quarantine invalid rows with a reason."""
+    """Keep one validated reading per meter and hour, however late; quarantine invalid rows with a reason.
+
+    If the store has facts, the readings that win in a batch are also merged into them. A run is audited as one load.
+    """
     inputs, workspace, job = Tables(spark, data_dir), Workspace(spark, out_dir), "live_consumption"
-    log = ReadingLog(workspace, job, CONSUMPTION, CONSUMPTION.raw_schema)
-    hourly = LiveTable(workspace, job, log.readings)
+    store, feed = workspace.store, inputs.stream(CONSUMPTION, pace.files_per_batch)
+    hourly = LiveTable(workspace, job, first_deliveries(feed, CONSUMPTION).schema)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         checked = with_rejection_reason(batch, CONSUMPTION, inputs.read(CONSUMPTION.register))
-        is_valid = F.col("reason").isNull()
-        concurrently(
+        invalid = checked.where("reason IS NOT NULL").withColumn("job", F.lit("stream"))
+        counts = checked.agg(F.count("*").alias("rows_read"), F.count("reason").alias("rows_rejected"))
+        offered, *_ = concurrently(
             spark,
-            lambda: hourly.update(log.record(checked.where(is_valid))),
-            lambda: workspace.store.replace_part(f"{job}_quarantine", checked.where(~is_valid), "batch", batch_no),
+            lambda: materialize(first_deliveries(checked.where("reason IS NULL").drop("reason"), CONSUMPTION)),
+            lambda: store.replace_part(f"{job}_quarantine", invalid, "batch", batch_no),
+            lambda: store.replace_part(f"{job}_batches", labelled(counts, load=load.id), "batch", batch_no),
         )
-
-    pace.run(inputs.stream(CONSUMPTION, pace.files_per_batch), workspace, job, update)
+        touched = Touched.by(offered)
+        hourly.update(touched, first_deliveries(touched.read(hourly.stored).unionByName(offered), CONSUMPTION))
+        if load.facts.is_loaded():
+            winners = touched.read(hourly.stored)
+            load.merge(materialize(offered.join(winners, ["source_id", "ts", "ingest_seq"], "left_semi")))
+
+    with audited_loads(store, "stream", [CONSUMPTION]) as (load,), load.attempt():
+        pace.run(feed, workspace, job, update)
+        totals = (0, 0)
+        if store.has(f"{job}_batches"):
+            batches = store.read(f"{job}_batches").where(F.col("load") == load.id)
+            totals = batches.agg(sum_or_zero("rows_read"), sum_or_zero("rows_rejected")).first()
+        load.count_merged(*totals)
     return hourly.stored.read()
 
 
@@ -100,10 +141,9 @@ def stream_consumption_daily(
     """Keep each meter's daily load and circuit totals current, accepting readings up to three days late."""
     workspace, job = Workspace(spark, out_dir), "live_consumption_daily"
     feed = _timely(Tables(spark, data_dir), CONSUMPTION, [LOAD, *CIRCUITS.values()], pace)
-    log = ReadingLog(workspace, job, CONSUMPTION, feed.schema)
-    daily = LiveTable(workspace, job, lambda weeks: rollups.daily_load_by_circuit(log.readings(weeks)), "day")
-    pace.run(feed, workspace, job, lambda batch, _: daily.update(log.record(batch)))
-    return daily.stored.read()
+    daily = LiveDays(workspace, job, CONSUMPTION, feed, rollups.daily_load_by_circuit)
+    pace.run(feed, workspace, job, daily.update)
+    return daily.table.stored.read()
 
 
 def stream_consumption_monthly(
@@ -112,19 +152,15 @@ def stream_consumption_monthly(
     """Keep a daily table current, and on top of it the months whose days have changed."""
     workspace, job = Workspace(spark, out_dir), "live_consumption_monthly"
     feed = _timely(Tables(spark, data_dir), CONSUMPTION, [LOAD], pace)
-    log = ReadingLog(workspace, job, CONSUMPTION, feed.schema)
-    daily = LiveTable(workspace, f"{job}_days", lambda weeks: rollups.daily_load(log.readings(weeks)), "day")
-
-    def from_days(months: set[date]) -> DataFrame:
-        weeks = {week for month in months for week in LIVE_GRAIN.covering(Grain.MONTH.period(month))}
-        return rollups.monthly_from_daily(daily.stored.read_chunks(weeks))
+    daily = LiveDays(workspace, f"{job}_days", CONSUMPTION, feed, rollups.daily_load)
+    days = daily.table.stored
+    monthly = LiveTable(workspace, job, rollups.monthly_from_daily(days.read_chunks([])).schema, "month", Grain.MONTH)
 
-    monthly = LiveTable(workspace, job, from_days, "month", Grain.MONTH)
-
-    def update(batch: DataFrame, _: int) -> None:
-        days = log.record(batch)
-        daily.update(days)
-        monthly.update(days)
+    def update(batch: DataFrame, batch_no: int) -> None:
+        months = daily.update(batch, batch_no).months()
+        their_days = days.read_chunks(day for day in days.chunks() if Grain.MONTH.floor(day) in months.days)
+        their_days = months.match(their_days.withColumn("month", F.col("day")), monthly.stored)
+        monthly.update(months, rollups.monthly_from_daily(their_days.drop("month")))
 
     pace.run(feed, workspace, job, update)
     return monthly.stored.read()
@@ -136,10 +172,9 @@ def stream_generation_daily(
     """Keep each turbine's daily output and capacity factor current, accepting readings up to three days late."""
     workspace, job = Workspace(spark, out_dir), "live_generation_daily"
     feed = _timely(Tables(spark, data_dir), GENERATION, ["power_kw", "wind_speed_ms"], pace)
-    log = ReadingLog(workspace, job, GENERATION, feed.schema)
-    daily = LiveTable(workspace, job, lambda weeks: rollups.daily_generation(log.readings(weeks)), "day")
-    pace.run(feed, workspace, job, lambda batch, _: daily.update(log.record(batch)))
-    return daily.stored.read()
+    daily = LiveDays(workspace, job, GENERATION, feed, rollups.daily_generation)
+    pace.run(feed, workspace, job, daily.update)
+    return daily.table.stored.read()
 
 
 def stream_anomaly_alerts(
@@ -158,13 +193,20 @@ def stream_anomaly_alerts(
     feed = _timely(inputs, CONSUMPTION, [LOAD], pace)
     log = ReadingLog(workspace, job, CONSUMPTION, feed.schema)
 
-    def alerts_in(weeks: set[date]) -> DataFrame:
-        # The first and last hour of a week have their neighbours in other weeks.
-        readings = log.readings(weeks, margin=timedelta(hours=1))
+    def alerts_in(readings: DataFrame) -> DataFrame:
         return anomalies.alerts_against(anomalies.load_readings(readings), baseline)
 
-    alerts = LiveTable(workspace, job, alerts_in)
-    pace.run(feed, workspace, job, lambda batch, _: alerts.update(_with_adjacent(log.record(batch))))
+    alerts = LiveTable(workspace, job, alerts_in(log.whole_days([])).schema)
+
+    def update(batch: DataFrame, _: int) -> None:
+        log.record(batch)
+        # A reading bears on the alerts of the hours next to it, which may lie in other days.
+        nearby = F.explode(F.array(*(hour_start(hour_number() + shift) for shift in (-1, 0, 1))))
+        affected = Touched.by(batch.withColumn("ts", nearby))
+        found = alerts_in(log.readings(affected.with_adjacent_days()))
+        alerts.update(affected, affected.match(found, alerts.stored))
+
+    pace.run(feed, workspace, job, update)
     return alerts.stored.read()
 
 
@@ -178,19 +220,20 @@ def stream_consumption_weather(
     meter_log = ReadingLog(workspace, job, CONSUMPTION, meters.schema)
     weather_log = ReadingLog(workspace, job, WEATHER, station.schema)
 
-    def join(weeks: set[date]) -> DataFrame:
-        loads = meter_log.readings(weeks).select("source_id", "ts", LOAD)
-        return join_weather(loads, weather_log.readings(weeks), how="inner").withColumns(degree_hours(unknown=0.0))
+    def with_weather(readings: DataFrame, days: Collection[date]) -> DataFrame:
+        loads = readings.select("source_id", "ts", LOAD)
+        return join_weather(loads, weather_log.whole_days(days), how="inner").withColumns(degree_hours(unknown=0.0))
 
-    joined = LiveTable(workspace, job, join)
+    joined = LiveTable(workspace, job, with_weather(meter_log.whole_days([]), []).schema)
 
     def update(batch: DataFrame, _: int) -> None:
-        meter_days, weather_days = concurrently(
-            spark,
-            lambda: meter_log.record(batch.where(F.col("source_id").isNotNull())),
-            lambda: weather_log.record(batch.where(F.col("station_id").isNotNull())),
-        )
-        joined.update(meter_days | weather_days)
+        readings, reports = (batch.where(F.col(key).isNotNull()) for key in ("source_id", "station_id"))
+        _, reported = concurrently(spark, lambda: meter_log.record(readings), lambda: weather_log.record(reports))
+        # A weather report concerns every meter that already has a reading for its hour.
+        hours = broadcast_if_small(reports.select("ts").distinct())
+        waiting = meter_log.table.read_chunks(reported.days).join(hours, "ts", "left_semi")
+        touched = Touched.by(readings.select("source_id", "ts").union(waiting.select("source_id", "ts")))
+        joined.update(touched, with_weather(meter_log.readings(touched), touched.days))
 
     # Both feeds go through one query, so that the joined table has a single writer.
     pace.run(meters.unionByName(station, allowMissingColumns=True), workspace, job, update)
@@ -202,32 +245,36 @@ def stream_settled_days(
 ) -> DataFrame:
     """Append each meter's daily load once, when no late reading can change it any more.
 
-    For readers such as billing that cannot take corrections. Open hours and days live in Spark's
-    state store, which a watermark three days behind the newest reading empties. Unlike the other
-    jobs, this one needs the files in their order of arrival; then no timely reading is ever behind
-    the watermark. Spark starts every watermark at 1970, so days before that are never settled.
+    For readers such as billing that cannot take corrections. A day is settled when it lies wholly behind a
+    watermark three days before the newest reading. If files come in their order of arrival, no timely reading is
+    ever behind it. Any that is goes to the table ``settled_consumption_daily_late`` and is logged as a warning.
     """
     workspace, job = Workspace(spark, out_dir), "settled_consumption_daily"
-    hours = (
-        _timely(Tables(spark, data_dir), CONSUMPTION, [LOAD], pace)
-        .withWatermark("ts", f"{ALLOWED_LATENESS.total_seconds():.0f} seconds")
-        .groupBy("source_id", F.window("ts", "1 hour"))
-        .agg(nan_to_null(F.min_by(LOAD, "ingest_seq")).alias(LOAD))
-    )
-    days = (
-        hours.groupBy("source_id", F.window("window", "1 day").alias("day"))
-        .agg(F.count("*").alias("hours"), *rollups.load_statistics())
-        .withColumn("day", utc_date("day.start"))
-    )
-    pace.write(days.writeStream.format("parquet").option("path", workspace.store.path(job)), workspace, job)
-    return spark.read.schema(days.schema).parquet(workspace.store.path(job))
+    store, feed = workspace.store, _timely(Tables(spark, data_dir), CONSUMPTION, [LOAD], pace)
+    log = ReadingLog(workspace, job, CONSUMPTION, feed.schema)
+
+    def roll_up(days: Collection[date]) -> DataFrame:
+        per_day = log.whole_days(days).groupBy("source_id", utc_date().alias("day"))
+        return per_day.agg(F.count("*").alias("hours"), *rollups.load_statistics())
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        was_open = store.read_part(f"{job}_watermark", "batch", batch_no - 1).first()[0] if batch_no else date.min
+        boundary = F.lit(was_open.isoformat()).cast("date")
+        late = store.replace_part(f"{job}_late", batch.where(utc_date() < boundary), "batch", batch_no)
+        if count := late.count():
+            logger.warning("%d readings came after their day was settled; they are in %s_late", count, job)
+        log.record(batch.where(utc_date() >= boundary))
+
+        first_open_day = F.greatest(F.max(utc_date()) - ALLOWED_LATENESS.days, boundary).alias("first_open_day")
+        (now_open,) = store.replace_part(f"{job}_watermark", batch.agg(first_open_day), "batch", batch_no).first()
+        settled = [day for day in log.table.chunks() if was_open <= day < now_open]
+        store.replace_part(job, roll_up(settled), "batch", batch_no)
+
+    pace.run(feed, workspace, job, update)
+    return store.read(job).drop("batch") if store.has(job) else roll_up([])
 
 
 def _timely(inputs: Tables, dataset: Dataset, measures: Sequence[str], pace: Pace) -> DataFrame:
     """The stream of a feed's whole-hour readings that landed in time, with only the measures needed."""
     feed = hourly_reports(inputs.stream(dataset, pace.files_per_batch), dataset, ALLOWED_LATENESS)
     return feed.select(dataset.key, "ts", "ingest_seq", *measures)
-
-
-def _with_adjacent(days: set[date]) -> set[date]:
-    return {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}

@@ -1,29 +1,65 @@
-"""The memory of a streaming job: an append-only log of the readings that it has accepted.
+"""The memory of a streaming job: a log of the readings that it has accepted, in one chunk per day.
 
 Among repeated readings the smallest ``ingest_seq`` wins, in whatever order batches come. A watermark
-would drop rows depending on that order, and aggregation state without one would grow for ever. So
-each batch is appended to a log in weekly chunks, and the weeks that it touches are computed afresh
-from the log. The cost of a batch follows those weeks, not the history, so a large fleet is best
-served by a few large batches a day.
+would drop rows depending on that order, and aggregation state without one would grow for ever. So the
+winners of each batch are appended to the log, and only the days of the series that it has readings for
+are computed afresh. A day that has gathered several appends is compacted to its winners.
 
 A batch that is replayed after a stop is logged twice. That is harmless, because the log is only
 ever read through de-duplication, and it makes every update safe to repeat.
 """
 
-from datetime import date, timedelta
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.functions.clock import Grain, instant, utc_date
+from meterflow.functions.clock import Grain, utc_date
 from meterflow.operators.feeds import first_deliveries
-from meterflow.session import concurrently
+from meterflow.operators.frames import BROADCAST_ROWS
 from meterflow.sources.chunks import ChunkedTable
+from meterflow.sources.files import materialize
 from meterflow.sources.schemas import Dataset
 from meterflow.sources.workspace import Workspace
 
-LIVE_GRAIN = Grain.WEEK
+MAX_APPENDS = 6
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The series and days that a batch concerns.
+
+    Attributes:
+        pairs: stored rows of ``_series`` and ``_day``, marked for broadcast if they were counted to be few.
+    """
+
+    days: frozenset[date]
+    pairs: DataFrame
+
+    @classmethod
+    def by(cls, rows: DataFrame, key: str = "source_id", day: Column | None = None) -> "Touched":
+        """The series of the rows, each with the day of its ``ts`` or as given."""
+        pairs = rows.select(F.col(key).alias("_series"), (utc_date() if day is None else day).alias("_day"))
+        pairs = materialize(pairs.distinct())
+        days, count = pairs.agg(F.collect_set("_day"), F.count("*")).first()
+        return cls(frozenset(days), F.broadcast(pairs) if count <= BROADCAST_ROWS else pairs)
+
+    def months(self) -> "Touched":
+        """The same series, with the first days of the months."""
+        return Touched.by(self.pairs, "_series", F.trunc("_day", "month"))
+
+    def with_adjacent_days(self) -> "Touched":
+        return Touched.by(self.pairs, "_series", F.explode(F.sequence(F.col("_day") - 1, F.col("_day") + 1)))
+
+    def match(self, rows: DataFrame, table: ChunkedTable, how: str = "left_semi") -> DataFrame:
+        """Of rows of a table, those in a touched series and chunk; or with ``left_anti`` the others."""
+        return rows.join(self.pairs, (F.col(table.key) == F.col("_series")) & (table.chunk == F.col("_day")), how)
+
+    def read(self, table: ChunkedTable) -> DataFrame:
+        return self.match(table.read_chunks(self.days), table)
 
 
 class ReadingLog:
@@ -32,22 +68,26 @@ class ReadingLog:
     def __init__(self, workspace: Workspace, job: str, dataset: Dataset, schema: StructType) -> None:
         self._dataset = dataset
         folder = f"{workspace.root}/streams/{job}/{dataset.name}_log"
-        self._table = ChunkedTable(workspace.spark, folder, schema, dataset.key, grain=LIVE_GRAIN)
-
-    def record(self, batch: DataFrame) -> set[date]:
-        """Append a batch and return the days that it has rows for."""
-        (days,), _ = concurrently(
-            self._table.spark,
-            batch.agg(F.collect_set(utc_date())).first,
-            lambda: self._table.append(batch.select(*self._table.schema.names)),
-        )
-        return set(days)
-
-    def readings(self, weeks: set[date], margin: timedelta = timedelta(0)) -> DataFrame:
-        """The readings that count, one per series and hour, in these weeks and a short margin around them."""
-        spans = [(period.start - margin, period.end + margin) for period in map(LIVE_GRAIN.period, weeks)]
-        edges = {moment.date() for start, end in spans for moment in (start, end - timedelta.resolution)}
-        rows = self._table.read_chunks(weeks | set(map(LIVE_GRAIN.floor, edges)))
-        if spans:
-            rows = rows.where((F.col("ts") >= instant(min(spans)[0])) & (F.col("ts") < instant(max(spans)[1])))
+        self.table = ChunkedTable(workspace.spark, folder, schema, dataset.key, grain=Grain.DAY)
+        self.table.recover()
+
+    def record(self, batch: DataFrame) -> Touched:
+        """Append a batch, compact the days that need it, and return what it has rows for."""
+        batch = batch.select(*self.table.schema.names)
+        touched = Touched.by(batch, self._dataset.key)
+        known_days = touched.days & set(self.table.chunks())
+        self.table.append(touched.days, self._winners(batch))
+        if crowded := [day for day in known_days if len(self.table.writes(day)) > MAX_APPENDS]:
+            self.table.rewrite_chunks(crowded, self._winners)
+        return touched
+
+    def readings(self, touched: Touched) -> DataFrame:
+        """The readings that count, one per series and hour, in the touched days of the touched series."""
+        return self._winners(touched.read(self.table))
+
+    def whole_days(self, days: Collection[date]) -> DataFrame:
+        """The readings that count in these days, of all series."""
+        return self._winners(self.table.read_chunks(days))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return first_deliveries(rows, self._dataset)

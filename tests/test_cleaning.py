@@ -67,6 +67,11 @@ def test_any_departure_from_a_constant_series_is_a_spike(spark):
     assert (spike["ts"], spike["median_value"], spike["mad"]) == (at(2), 5, 1e-9)
 
 
+def test_the_mad_of_a_constant_series_is_reported_as_zero(spark):
+    (limits,) = records(cleaner(spark, hourly_rows([5.0, 5.0, 5.0])).spike_limits())
+    assert limits["mad"] == 0 and limits["lower_limit"] < 5 < limits["upper_limit"]
+
+
 @pytest.mark.parametrize("limit", [10**6, 100], ids=["whole", "sliced"])
 def test_spikes_by_hour_spare_a_regular_evening_peak(spark, task_rows, limit):
     task_rows(limit)

@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 from meterflow.functions.clock import Period
 from meterflow.operators import loading as loading_operators
 from meterflow.operators.loading import DAILY_REFRESH, MONTHLY_REFRESH
-from meterflow.plans import loading, loading_sql, store
+from meterflow.plans import ingest, loading, loading_sql, store
+from meterflow.plans.audit import LOAD_AUDIT
 from meterflow.sources.chunks import ChunkedTable
 from meterflow.sources.schemas import CONSUMPTION
 from meterflow.sources.tables import Tables
@@ -78,12 +79,48 @@ def test_the_audit_keeps_earlier_runs_and_records_failures(spark, inputs, worksp
     assert len({row["run_id"] for row in latest}) == 1
     assert all(row["started_at"] <= row["ended_at"] for row in latest)
 
-    audit = records(workspace.store.read(loading.MERGE_AUDIT), "dataset", "started_at")
+    audit = records(workspace.store.read(LOAD_AUDIT), "dataset", "started_at")
     assert [row["status"] for row in audit] == ["success"] * 4 + ["failed", "success"]
     counts = [(row["rows_inserted"], row["rows_updated"], row["rows_after"]) for row in audit[:2]]
     assert counts == [(2, 1, 4), (0, 3, 4)]
 
 
+def test_a_resumed_upsert_is_audited_once_with_its_full_counts(spark, inputs, workspace, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ChunkedTable, "_swap_in", stop)
+        loading.upsert_consumption(spark, inputs, workspace.root)
+    loading.upsert_consumption(spark, inputs, workspace.root)
+    audit = workspace.store.read(LOAD_AUDIT).orderBy("started_at")
+    counts = audit.select("status", "rows_inserted", "rows_updated", "rows_after").collect()
+    assert counts == [("failed", None, None, None), ("success", 2, 1, 4)]
+
+
+def test_rows_of_earlier_drops_and_those_set_aside_survive_later_runs(spark, inputs, workspace, tmp_path):
+    later = tmp_path / "later"
+    add_file(later, "data_source", [{"source_id": 1}])
+    add_file(later, "generation_raw", [])
+    add_file(later, "consumption_raw", delivered(hourly_rows([6.0], source_id=3)))
+    for number, folder in enumerate((inputs, later)):
+        texts = [f"2025-06-01 0{number}:00:00,1,1,,,,,,", f"made-up junk {number}"]
+        lines = [{"line_id": i, "file_name": folder.name, "line_text": text} for i, text in enumerate(texts)]
+        add_file(folder, "meter_csv_lines", lines)
+        for job in (loading.incremental_load, ingest.ingest_meter_csv, loading.upsert_consumption):
+            job(spark, folder, workspace.root)
+    for name in ("consumption_invalid", "consumption_rejected", "meter_csv_readings", "meter_csv_quarantine"):
+        assert workspace.store.read(name).count() == 2
+
+
+def test_a_refresh_sees_what_was_loaded_into_its_store(spark, inputs, workspace, empty_dir):
+    loading.upsert_consumption(spark, inputs, workspace.root)
+    rollup = loading.refresh_consumption_daily(spark, empty_dir, workspace.root, at(60))
+    assert column(rollup, "total_kwh", "day") == [7, 6]
+    add_file(inputs, "consumption_raw", delivered(hourly_rows({3: 4.0}), first_seq=10))
+    loading.incremental_load(spark, inputs, workspace.root)
+    loading.refresh_consumption_daily(spark, empty_dir, workspace.root, at(60))
+    report = store.adhoc_sql(spark, workspace.store.folder, "FROM consumption_daily_rollup")
+    assert column(report, "total_kwh", "day") == [7, 10]
+
+
 def test_the_audit_counts_equal_their_sql(spark, odd_dir):
     audit = loading.upsert_load_audit(spark, odd_dir).drop("run_id", "started_at", "ended_at")
     assert_same(audit, run_sql(odd_dir, loading_sql.MERGE_COUNTS))

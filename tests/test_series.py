@@ -12,8 +12,10 @@ from meterflow.operators.blocks import BLOCK, blockwise_window, overlapping_bloc
 from meterflow.operators.medians import exact_medians
 from meterflow.operators.rolling import with_rolling_moments
 from meterflow.operators.series import TASK_ROWS_SETTING, SlicedSeries, WholeSeries, per_series, split_by_size
+from meterflow.plans import cleaning
 from meterflow.sources.files import materialize
-from tests.support import assert_same, to_pandas
+from meterflow.sources.filesystem import shared_folder
+from tests.support import assert_same, data_files, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +46,26 @@ def test_only_oversized_series_are_sliced(skewed, task_rows):
     ]
 
 
-@pytest.mark.parametrize("named", [1000, 1], ids=["all oversized series named", "too many to name"])
-def test_sliced_series_give_the_same_as_whole_ones(skewed, task_rows, monkeypatch, named):
+def test_ordinary_series_stay_whole_however_many_are_oversized(spark, task_rows):
+    task_rows(2)
+    rows = spark.range(7003).selectExpr("if(id < 3003, id div 3, id) AS source_id")
+    parts = [(type(layout), part.count()) for part, layout in split_by_size(rows)]
+    assert parts == [(WholeSeries, 4000), (SlicedSeries, 3003)]
+
+
+def test_a_job_that_publishes_its_result_leaves_no_scratch_table(spark, odd_dir, task_rows):
+    task_rows(1000)
+    scratch = f"{shared_folder(spark).removeprefix('file:')}/scratch"
+    before = data_files(scratch)
+    assert cleaning.clean_consumption(spark, odd_dir).count() > 0
+    assert data_files(scratch) == before
+
+
+@pytest.mark.parametrize("at_once", [1000, 1], ids=["one part", "too many for one broadcast"])
+def test_sliced_series_give_the_same_as_whole_ones(skewed, task_rows, monkeypatch, at_once):
     expected = to_pandas(per_series(skewed, every_step))
     task_rows(320)
-    monkeypatch.setattr(series_module, "NAMED_SERIES", named)
+    monkeypatch.setattr(series_module, "BROADCAST_SERIES", at_once)
     assert_same(per_series(skewed, every_step), expected)
 
 
@@ -110,8 +127,8 @@ def test_narrowed_medians_are_exact(spark, task_rows):
     brackets = []
 
     def attach(rows, per_group):
-        brackets.append(per_group)
-        return rows.join(per_group, "key")
+        brackets.append(materialize(per_group))
+        return rows.join(brackets[-1], "key")
 
     medians = exact_medians(values.repartition(5), ["key"], attach, largest_group=60_000, task_rows=task_rows)
     assert dict(medians.collect()) == {-1: None} | {key: np.median(group) for key, group in enumerate(groups)}

@@ -3,6 +3,7 @@ from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import Period
@@ -74,7 +75,7 @@ def test_loading_again_leaves_exactly_the_new_tables(spark, small_dir, odd_dir,
     assert_same(store.load_store(spark, odd_dir, tmp_path), run_sql(odd_dir, store_sql.LOAD_STORE))
     for name in (*REGISTERS, *(dataset.hourly_table for dataset in DATASETS)):
         assert_same(Tables(spark, f"{tmp_path}/store").read(name), Tables(spark, odd_dir).read(name), tolerance=0)
-    inventory = store.table_inventory(spark, f"{tmp_path}/store", only=None)
+    inventory = store.table_inventory(spark, f"{tmp_path}/store")
     assert "load_audit" in column(inventory, "table_name", "place")
 
 
@@ -97,7 +98,7 @@ def test_compaction_rewrites_old_months_once_and_no_others(spark, odd_dir, tmp_p
         keys = parquet.read(["source_id", "ts"])
         assert keys == keys.sort_by([("source_id", "ascending"), ("ts", "descending")])
         assert parquet.metadata.row_group(0).column(0).compression == "ZSTD"
-    assert_same(facts.read().drop("outcome"), Tables(spark, odd_dir).hourly(CONSUMPTION), tolerance=0)
+    assert_same(facts.read().drop("inserted_by", "loaded_by"), Tables(spark, odd_dir).hourly(CONSUMPTION), tolerance=0)
 
 
 def test_the_inventory_skips_an_unreadable_table(spark, tmp_path):
@@ -111,6 +112,25 @@ def test_the_inventory_skips_an_unreadable_table(spark, tmp_path):
     ]
 
 
+def test_the_inventory_finds_whatever_the_store_holds(spark, odd_dir, tmp_path):
+    Workspace(spark, tmp_path).store.replace("anything_else", spark.range(7))
+    inventory = records(store.store_inventory(spark, odd_dir, tmp_path), "place")
+    assert len(inventory) == 7 and inventory[0] == {"table_name": "anything_else", "row_count": 7, "place": 1}
+
+
+def test_sql_answers_only_from_the_complete_tables_of_its_own_folder(spark, odd_dir, tmp_path):
+    assert store.adhoc_sql(spark, odd_dir, "FROM station").count() == 4
+    assert not spark.catalog.tableExists("station")
+    with pytest.raises(AnalysisException, match="station"):
+        store.adhoc_sql(spark, tmp_path, "FROM station")
+    add_file(tmp_path, "station", [{"station_id": 1}])
+    (tmp_path / "station.parquet" / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        store.adhoc_sql(spark, tmp_path, "FROM station")
+    zone = store.adhoc_sql(spark, tmp_path, "SELECT current_timezone()").first()[0]
+    assert zone == spark.conf.get("spark.sql.session.timeZone")
+
+
 def test_sql_reaches_input_tables_and_published_views(spark, odd_dir, tmp_path):
     assert store.adhoc_sql(spark, odd_dir, "SELECT count(*) FROM Station").first()[0] == 4
     rows = features.consumption_weather_view(spark, odd_dir, tmp_path).count()
