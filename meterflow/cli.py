@@ -28,8 +28,10 @@ from meterflow.plans import (
     forecasting,
     ingest,
     loading,
+    model_registry,
     quality,
     reports,
+    shared_store,
     store,
     wind,
 )
@@ -46,11 +48,13 @@ _JOB_MODULES = (
     cleaning,
     store,
     loading,
+    shared_store,
     quality,
     features,
     consumption,
     wind,
     forecasting,
+    model_registry,
     anomalies,
     reports,
     streaming,
@@ -90,7 +94,6 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     bool: _switch,
     datetime: datetime.fromisoformat,
     Sequence[str]: _names,
-    Sequence[str] | None: lambda text: None if text == "all" else _names(text),
     Period | None: lambda text: None if text == "all" else _period(text),
     CleaningRules: lambda text: CleaningRules(_period(text)),
     streaming.Pace: lambda text: streaming.Pace(every=text),
@@ -124,7 +127,7 @@ def _command_line() -> argparse.ArgumentParser:
     whole.add_argument("--period", type=_period, default=cleaning.DEFAULT_RULES.period, metavar="FIRST..LAST")
     for dataset in DATASETS:
         whole.add_argument(f"--{dataset.name}-period", type=_period, metavar="FIRST..LAST", help="default: --period")
-    whole.add_argument("--exports", action="store_true", help="also write a CSV copy of each table")
+    whole.add_argument("--no-exports", dest="exports", action="store_false", help="write no CSV copies of the tables")
 
     single = commands.add_parser("run", help="run one job and show the start of its result")
     single.add_argument("job", choices=JOBS, metavar="JOB")

@@ -1,8 +1,4 @@
-"""Moving vectors between Arrow columns and numpy inside tasks.
-
-A vector is an array of numbers, or ``binary`` holding 32-bit floats. The packed form is several
-times cheaper to store and shuffle, and suits vectors that Spark need not look into.
-"""
+"""Moving vectors between Arrow columns and numpy inside tasks."""
 
 from collections.abc import Callable, Sequence
 
@@ -26,18 +22,9 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column whose vectors all have ``width`` values."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    if vectors.type in (pa.binary(), pa.large_binary()):
-        return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), np.float32).reshape(-1, width)
     return np.asarray(vectors.flatten()).reshape(-1, width)
 
 
-def to_packed(matrix: np.ndarray) -> pa.Array:
-    """A binary column with one packed vector per row of the matrix."""
-    values = np.ascontiguousarray(matrix, np.float32)
-    kind = pa.binary(values.shape[1] * values.itemsize)
-    return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
-
-
 def to_lists(values: np.ndarray) -> pa.Array:
     """A column with one row per entry of the first axis; further axes become nested arrays."""
     column = pa.array(values.ravel())

@@ -16,6 +16,10 @@ from meterflow.sources.files import materialize
 NAIVE, RIDGE, NONLINEAR = "seasonal_naive", "ridge", "nonlinear"
 MODELS = (NAIVE, RIDGE, NONLINEAR)
 
+# The sequence model is the only one that sees nothing of its target's hour, so a tie goes to it.
+SEQUENCE = "sequence"
+ALL_MODELS = (SEQUENCE, *MODELS)
+
 # A typical error below this is floating-point noise of a perfect fit.
 _LEAST_ERROR = 1e-9
 
@@ -23,7 +27,7 @@ _LEAST_ERROR = 1e-9
 def forecast_all_models(supervised: DataFrame) -> DataFrame:
     """Fit all three models on the train rows and forecast the test rows of meters that have both.
 
-    Training starts at once and reads ``supervised`` repeatedly; store it first.
+    Training starts at once and reads ``supervised`` repeatedly. Mark the rows to hold back and store it first.
     """
     train = supervised.where(is_train())
     ridge_models, network = concurrently(

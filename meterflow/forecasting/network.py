@@ -1,60 +1,104 @@
 """A small neural regression network, trained on all executors by averaging weights.
 
 Spark ML has no neural regressor. Here the examples are dealt into shards of bounded size. In each
-pass every shard improves the current weights on its own rows, and Spark averages the results
-(McDonald et al. 2010; McMahan et al. 2017). Every example is used, and only the few thousand
-weights ever leave the executors.
+epoch every shard improves the current weights on all its own rows, and Spark averages the results
+(McDonald et al. 2010; McMahan et al. 2017). Only weights ever leave the executors.
+
+The schedule is the same for any number of examples and shards: an epoch is a fixed number of steps,
+and training ends when the error on held-back examples stops improving.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.config import SEED
 from meterflow.forecasting.arrays import to_matrix
 
-# A shard never exceeds the first size. Small inputs are still cut into a few shards of at least
-# the second, by a rule that ignores the cluster so that the model does not depend on it.
-_LARGEST_SHARD = 500_000
-_SMALLEST_SHARD = 12_000
-_FEW_SHARDS = 8
-
 # Decay rates of Adam's running gradient and squared gradient (Kingma and Ba 2015).
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
+_PACKING = {"values": np.float32, "starts": np.int64, "labels": np.float32, "scales": float, "is_validation": bool}
+_SHARD_SCHEMA = ", ".join(f"{name} binary" for name in _PACKING)
+
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the hidden layers and the length of training. The step size falls linearly to 0.
-
-    In a pass a shard goes through its rows once, or up to ``max_epochs`` times until it has seen
-    ``examples_per_pass``.
+    """The size of the hidden layers, the schedule and its end.
+
+    Attributes:
+        steps: per epoch. A shard's rows are spread over them, in batches of ``least_batch`` at least.
+        step_size: in the first epoch. It is multiplied by ``cooling`` for each further one.
+        penalty: on the squared weights, against the summed squared errors, as in a ridge regression.
+        validation_percent: of each meter's examples, the latest, are held back.
+        tolerance: an epoch improves if it undercuts all earlier ones by this share of the targets' variance.
+        patience: so many epochs in a row without improvement end the training, and so does ``max_epochs``.
+        shard_rows: bounds the memory of a task. It has no part in the schedule.
     """
 
     hidden: tuple[int, ...] = (64, 32)
-    passes: int = 3
-    examples_per_pass: int = 90_000
-    max_epochs: int = 6
-    batch_rows: int = 256
+    steps: int = 250
+    least_batch: int = 128
     step_size: float = 0.01
+    cooling: float = 0.45
+    penalty: float = 1.0
+    validation_percent: int = 10
+    tolerance: float = 0.002
+    patience: int = 2
+    max_epochs: int = 400
+    shard_rows: int = 32_768
     seed: int = SEED
 
 
 DEFAULT_TRAINING = Training()
 
 
+class Shard(NamedTuple):
+    """Examples whose inputs are stretches of one vector of ``values``, so that overlapping ones share it.
+
+    Attributes:
+        starts: where the input of each example begins.
+        scales: turn an error in the label into one in kWh.
+    """
+
+    values: np.ndarray
+    starts: np.ndarray
+    labels: np.ndarray
+    scales: np.ndarray
+    is_validation: np.ndarray
+
+    def as_row(self) -> pa.Table:
+        return pa.table({name: [np.asarray(getattr(self, name), kind).tobytes()] for name, kind in _PACKING.items()})
+
+    @classmethod
+    def from_row(cls, row: dict[str, bytes]) -> "Shard":
+        return cls(**{name: np.frombuffer(row[name], kind) for name, kind in _PACKING.items()})
+
+
+class Epoch(NamedTuple):
+    epoch: int
+    fit_rows: int
+    validation_rows: int
+    baseline_mse: float
+    validation_mse: float
+    improved: bool
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """Dense layers with ReLU between them and one linear output, all weights in one vector."""
 
     sizes: tuple[int, ...]
     weights: np.ndarray
+    history: tuple[Epoch, ...] = ()
 
     @classmethod
     def untrained(cls, width: int, training: Training) -> "Network":
@@ -72,80 +116,133 @@ class Network:
         parts = np.split(self.weights, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
+    def outputs(self, inputs: np.ndarray) -> np.ndarray:
+        return _activations(self.layers(), inputs)[-1][:, 0].astype(np.float64)
+
     def predict(self, inputs: Column | str) -> Column:
         """The network's output for a column of vectors."""
 
         @F.arrow_udf("double")
         def network_output(rows: pa.Array) -> pa.Array:
-            output = _activations(self.layers(), to_matrix(rows, self.sizes[0]))[-1]
-            return pa.array(output[:, 0].astype(np.float64))
+            return pa.array(self.outputs(to_matrix(rows, self.sizes[0])))
 
         return network_output(inputs)
 
 
-def fit_network(
-    rows: DataFrame, inputs: Column, label: Column, width: int, training: Training = DEFAULT_TRAINING
-) -> Network | None:
-    """Learn ``label`` from ``inputs``, a vector of ``width`` floats; ``None`` if there are no rows.
+class Census(NamedTuple):
+    """The number of examples, and the baseline's error and the targets' variance on those that are held back."""
 
-    ``rows`` is read twice and should be stored. Its ``source_id`` and ``ts`` fix the shard and the
-    place of each example, so a lost task, or another partitioning, gives the same model.
+    fit_rows: int
+    validation_rows: int
+    baseline_mse: float
+    variance: float
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> "Census":
+        """Of rows with ``target``, ``baseline`` and ``is_validation``."""
+        held_back = F.when(F.col("is_validation"), F.col("target"))
+        counts = F.count_if(~F.col("is_validation")), F.count(held_back)
+        return cls(*examples.agg(*counts, F.avg((held_back - F.col("baseline")) ** 2), F.var_pop(held_back)).first())
+
+    def shards(self, training: Training) -> int:
+        return math.ceil((self.fit_rows + self.validation_rows) / training.shard_rows)
+
+
+def fit_network(examples: DataFrame, width: int, training: Training = DEFAULT_TRAINING) -> Network | None:
+    """Learn ``label`` from ``inputs``, a vector of ``width`` floats; ``None`` if there are no examples.
+
+    They also need a ``scale`` and the columns of a :class:`Census`, are read twice and should be stored. Their
+    ``source_id`` and ``ts`` fix their shard and place, so a lost task, or another partitioning, gives the same model.
     """
-    count = rows.count()
-    if count == 0:
-        return None
-    shards = max(math.ceil(count / _LARGEST_SHARD), min(count // _SMALLEST_SHARD, _FEW_SHARDS))
-    place = F.xxhash64(F.lit(training.seed), "source_id", "ts")
-    examples = rows.select(place.alias("place"), inputs.alias("inputs"), label.cast("float").alias("label"))
-    sharded = examples.repartition(shards, "place").sortWithinPartitions("place").drop("place").persist()
-    try:
-        network = Network.untrained(width, training)
-        for pass_no in range(training.passes):
-            network = _averaged_pass(network, sharded, training, pass_no)
-        return network
-    finally:
-        sharded.unpersist()
 
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        rest = (rows[name] for name in ("label", "scale", "is_validation"))
+        return Shard(to_matrix(rows["inputs"], width), np.arange(len(rows)) * width, *rest).as_row()
 
-def _averaged_pass(network: Network, sharded: DataFrame, training: Training, pass_no: int) -> Network:
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if batches:
-            inputs = np.concatenate([to_matrix(batch["inputs"], network.sizes[0]) for batch in batches])
-            labels = np.concatenate([np.asarray(batch["label"]) for batch in batches])
-            weights = _descend(network, inputs, labels, training, pass_no).astype(np.float64)
-            rows = np.full(len(weights), len(labels))
-            yield pa.record_batch({"position": np.arange(len(weights)), "weight": weights, "rows": rows})
+    census, place = Census.of(examples), F.xxhash64(F.lit(training.seed), "source_id", "ts")
+    if not census.shards(training):
+        return None
+    placed = examples.select(place.alias("place"), "inputs", "label", "scale", "is_validation")
+    return train(deal_into_shards(placed, F.col("place"), census.shards(training), pack), census, width, training)
 
-    averaged = (
-        sharded.mapInArrow(train_shard, "position bigint, weight double, rows bigint")
-        .groupBy("position")
-        .agg((F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")).alias("weight"))
-    )
-    return replace(network, weights=np.array([weight for _, weight in sorted(averaged.collect())], np.float32))
 
+def deal_into_shards(rows: DataFrame, lot: Column, shards: int, pack: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Group rows by ``lot`` modulo the number of shards, spread the groups evenly over tasks, and pack each."""
+    tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = rows.withColumn("shard", F.pmod(lot, F.lit(shards)).cast("int"))
+    return numbered.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack, _SHARD_SCHEMA)
 
-def _descend(network: Network, inputs: np.ndarray, labels: np.ndarray, training: Training, pass_no: int) -> np.ndarray:
-    """The weights after one pass of mini-batch Adam on the squared error of one shard."""
+
+def train(shards: DataFrame, census: Census, width: int, training: Training) -> Network:
+    """The network of the epoch with the least validation error, with the ``history`` of all epochs."""
+    best = Network.untrained(width, training)
+    if not census.fit_rows:
+        return best
+    history: list[Epoch] = []
+    least, waited = math.inf, 0
+    shards = shards.persist()
+    try:
+        following, _ = _run_epoch(best, shards, census, training, 1)
+        while waited < training.patience and len(history) < training.max_epochs:
+            # One job rates the weights of an epoch and already trains the next.
+            network, epoch = following, len(history) + 1
+            following, error = _run_epoch(network, shards, census, training, epoch + 1)
+            waited = 0 if error < least - training.tolerance * census.variance else waited + 1
+            history.append(Epoch(epoch, *census[:3], error, improved=waited == 0))
+            if error < least:
+                best, least = network, error
+    finally:
+        shards.unpersist()
+    return replace(best, history=tuple(history))
+
+
+def _run_epoch(
+    network: Network, shards: DataFrame, census: Census, training: Training, epoch: int
+) -> tuple[Network, float]:
+    """The network after one more epoch, and its mean squared validation error before."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = np.zeros(len(network.weights) + 1)
+        for shard in (Shard.from_row(row) for batch in batches for row in batch.to_pylist()):
+            inputs = sliding_window_view(shard.values, network.sizes[0])
+            held_back, fitted = np.flatnonzero(shard.is_validation), np.flatnonzero(~shard.is_validation)
+            for part in np.array_split(held_back, len(held_back) // 1024 + 1):
+                errors = (network.outputs(inputs[shard.starts[part]]) - shard.labels[part]) * shard.scales[part]
+                shares[-1] += errors @ errors / census.validation_rows
+            if len(fitted):
+                steps = ((inputs[shard.starts[part]], shard.labels[part]) for part in _batches(fitted, training, epoch))
+                weights = _descend(network, steps, training, epoch, census.fit_rows)
+                shares[:-1] += weights * len(fitted) / census.fit_rows
+        yield pa.record_batch({"position": np.arange(len(shares)), "share": shares})
+
+    sums = shards.mapInArrow(work, "position bigint, share double").groupBy("position").sum("share").toArrow()
+    totals = sums.sort_by("position")[1].to_numpy()
+    return replace(network, weights=totals[:-1].astype(np.float32)), float(totals[-1])
+
+
+def _batches(examples: np.ndarray, training: Training, epoch: int) -> np.ndarray:
+    """One row of examples for each step. All are used, and they come round again if there are few."""
+    shuffled = np.random.default_rng([training.seed, epoch]).permutation(examples)
+    return np.resize(shuffled, (training.steps, max(math.ceil(len(examples) / training.steps), training.least_batch)))
+
+
+def _descend(
+    network: Network, batches: Iterator[tuple[np.ndarray, np.ndarray]], training: Training, epoch: int, fit_rows: int
+) -> np.ndarray:
+    """The weights after one step of Adam for each batch, on the penalised squared error."""
     weights = network.weights.copy()
     layers = replace(network, weights=weights).layers()
     velocity, energy = np.zeros_like(weights), np.zeros_like(weights)
-    random = np.random.default_rng([training.seed, pass_no])
-    batches = [
-        batch
-        for _ in range(min(math.ceil(training.examples_per_pass / len(labels)), training.max_epochs))
-        for batch in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / training.batch_rows))
-    ]
-    # Adam's steps do not shrink with the evidence, so less than a batch of examples would be learned by heart.
-    step_size = training.step_size * min(len(labels) / training.batch_rows, 1)
-    for step, batch in enumerate(batches, 1):
-        gradient = _gradient(layers, inputs[batch], labels[batch])
+    for step, (inputs, labels) in enumerate(batches, 1):
+        gradient = _gradient(layers, inputs, labels) + training.penalty / fit_rows * weights
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         energy += (1 - _SMOOTHING) * (gradient**2 - energy)
-        remaining = 1 - (pass_no + (step - 1) / len(batches)) / training.passes
+        # Steps shrink within each epoch, so that it ends on settled weights.
+        size = training.step_size * training.cooling ** (epoch - 1) * 2 * (1 - step / (training.steps + 1))
         unbiased = math.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step)
-        weights -= step_size * remaining * unbiased * velocity / (np.sqrt(energy) + 1e-8)
-    return weights
+        weights -= size * unbiased * velocity / (np.sqrt(energy) + 1e-5)
+    return weights.astype(np.float64)
 
 
 def _activations(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
@@ -164,5 +261,6 @@ def _gradient(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray)
     parts = []
     for layer, values in zip(reversed(layers), reversed(entering), strict=True):
         parts += [error.sum(axis=0), (values.T @ error).ravel()]
-        error = (error @ layer[:-1].T) * (values > 0)
+        if layer is not layers[0]:
+            error = (error @ layer[:-1].T) * (values > 0)
     return np.concatenate(parts[::-1])

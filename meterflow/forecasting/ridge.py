@@ -1,31 +1,26 @@
 """Ridge regression, per meter or pooled, from sums that Spark adds up.
 
 Spark ML fits one model per job, which cannot serve millions of meters. A least-squares fit needs
-only the sums of products of its columns, and those add across any division of the rows. So an
-ordinary aggregation reduces each meter to one small matrix, and numpy only solves those.
+only the sums of products of its columns, and those add across any division of the rows. So each
+task reduces its rows of a meter to one small matrix, Spark adds those up, and numpy solves them.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from meterflow.forecasting.arrays import map_groups, to_lists, to_matrix
+from meterflow.forecasting.arrays import to_lists, to_matrix
 from meterflow.forecasting.supervised import FEATURES, is_train
 from meterflow.operators.series import SeriesLayout
-from meterflow.sources.files import materialize
-from meterflow.sources.schemas import DOUBLE
 
 # The order of a model's ``weights``.
 TERMS = ("intercept", *FEATURES)
 
 # A model is solved from the summed products of each term's factor with every factor and the target.
-_FACTORS = ("1D", *FEATURES)
-_COLUMNS = (*_FACTORS, "target")
-
-# More than twenty years of hours, and about twenty megabytes of features.
-_IN_MEMORY_ROWS = 200_000
+_COLUMNS = (*TERMS, "target")
 
 
 def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
@@ -41,15 +36,18 @@ def fit_ridge(train: DataFrame, alpha: float = 1.0) -> DataFrame:
         return to_lists(_solve(matrices, alpha))
 
     # One group per line of the matrix; all sums in one group would be too many for generated code.
-    line = F.expr(f"array({', '.join(f'sum(factor * {column})' for column in _COLUMNS)})")
+    line = F.expr(f"array({', '.join(f'sum(line[{column}])' for column in range(len(_COLUMNS)))})")
     matrix = F.flatten(F.sort_array(F.collect_list(F.struct("term", "line")))["line"])
     return (
-        train.selectExpr("*", f"posexplode(array({', '.join(_FACTORS)})) AS (term, factor)")
+        train.select(F.col("source_id").cast("long"), *(F.col(name).cast("double") for name in _COLUMNS[1:]))
+        .sortWithinPartitions("source_id")
+        .mapInArrow(_partial_products, "source_id long, products array<array<double>>")
+        .select("source_id", F.posexplode("products").alias("term", "line"))
         .groupBy("source_id", "term")
-        .agg(F.count("*").alias("rows"), line.alias("line"))
+        .agg(line.alias("line"))
         .groupBy("source_id")
-        .agg(F.max("rows").alias("train_rows"), matrix.alias("products"))
-        .select("source_id", "train_rows", solve("products").alias("weights"))
+        .agg(matrix.alias("products"))
+        .select("source_id", F.col("products")[0].cast("long").alias("train_rows"), solve("products").alias("weights"))
     )
 
 
@@ -73,22 +71,18 @@ def ridge_prediction() -> Column:
 
 def fit_and_predict(supervised: DataFrame, series: SeriesLayout, wanted: Column, alpha: float = 1.0) -> DataFrame:
     """The ``wanted`` rows of meters that have train rows, with ``predicted`` in place of the features."""
-    rows, carried = supervised.where(~F.col("is_new")), supervised.drop(*FEATURES).schema
-    if not series.is_whole or series.longest > _IN_MEMORY_ROWS:
-        with_weights = series.attach(rows.where(wanted), materialize(fit_ridge(rows.where(is_train()), alpha)))
-        return with_weights.select(*carried.names, ridge_prediction().alias("predicted"))
-
-    # Meters known to be small are fitted and forecast in one go, so their features are computed only once.
-    def forecast(meter: pa.Table) -> pa.Table:
-        values, is_wanted = to_matrix(meter["values"], len(_COLUMNS)), np.asarray(meter["wanted"])
-        train = values[np.asarray(meter["train"])]
-        (weights,) = _solve((train[:, :-1].T @ train)[None], alpha)
-        predicted = pa.array(values[is_wanted, :-1] @ weights)
-        return meter.select(carried.names).filter(is_wanted).append_column("predicted", predicted)
-
-    values = F.expr(f"array({', '.join(_COLUMNS)})")
-    packed = rows.select(*carried.names, values.alias("values"), is_train().alias("train"), wanted.alias("wanted"))
-    return map_groups(packed, series.keys, forecast, StructType([*carried, StructField("predicted", DOUBLE)]))
+    rows = supervised.where(~F.col("is_new"))
+    with_weights = series.attach(rows.where(wanted), fit_ridge(rows.where(is_train()), alpha))
+    return with_weights.select(*supervised.drop(*FEATURES).columns, ridge_prediction().alias("predicted"))
+
+
+def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One matrix for each meter in each batch of rows that are sorted by meter."""
+    for batch in batches:
+        meters, starts = np.unique(batch["source_id"], return_index=True)
+        values = np.column_stack([np.ones(len(batch)), *batch.columns[1:]])
+        products = np.stack([rows[:, :-1].T @ rows for rows in np.split(values, starts[1:])])
+        yield pa.record_batch({"source_id": meters, "products": to_lists(products)})
 
 
 def _solve(matrices: np.ndarray, alpha: float) -> np.ndarray:

@@ -6,6 +6,7 @@ small matrix.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.config import ROLLING_SPAN
-from meterflow.forecasting.arrays import map_groups, to_lists, to_matrix, to_packed
-from meterflow.forecasting.network import DEFAULT_TRAINING, Network, Training, fit_network
+from meterflow.forecasting.arrays import map_groups, to_lists, to_matrix
+from meterflow.forecasting.network import Census, Network, Shard, Training, deal_into_shards, train
 from meterflow.forecasting.supervised import (
     BASELINE,
     FEATURES,
+    hold_back,
     is_test,
     is_train,
     scale_features,
@@ -31,16 +32,14 @@ from meterflow.operators.series import SeriesLayout
 
 LOOK_BACK = 168
 
-_STRIP_ROWS = 4096
-_DAY = 24
+# The first layer has a weight for every step and feature, and takes smaller steps for being so wide.
+SEQUENCE_TRAINING = Training(hidden=(16, 16), step_size=0.003, penalty=10.0, validation_percent=15)
 
-# Standardised values beyond this are clipped; a hold-out can lie far outside a short training period.
-_CLIP = 8.0
+_STRIP_ROWS = 2048
+_INPUTS = LOOK_BACK * len(FEATURES)
 
-_LAG_COLUMNS = [index for index, name in enumerate(FEATURES) if name.startswith("lag_")]
-_STATE_COLUMNS = [index for index, name in enumerate(FEATURES) if not name.startswith("doy_")]
-_MEAN_COLUMN = FEATURES.index(f"roll_{ROLLING_SPAN}h_mean")
-_WEEKEND_COLUMN = FEATURES.index("is_weekend")
+# The time of year is played down, because a hold-out often lies in a season that training has hardly seen.
+_GAINS = np.array([0.1 if name.startswith("doy_") else 1.0 for name in FEATURES], np.float32)
 
 
 def map_sequences(
@@ -60,28 +59,7 @@ def map_sequences(
         consume: maps an array (sequences, steps, features) to a column with one entry per sequence.
         result: the name and type of its output, such as ``"score double"``.
     """
-    (field,) = StructType.fromDDL(result)
-    carried = [name for name in scaled.columns if name not in FEATURES]
-    described = scaled.select(*carried, F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
-
-    def cut(strip: pa.Table) -> pa.Table:
-        strip = strip.sort_by("ts")
-        count = max(len(strip) - look_back, 0)
-        steps = to_matrix(strip["step"], len(FEATURES))
-        sequences = np.empty((0, look_back, len(FEATURES)))
-        if count:
-            sequences = sliding_window_view(steps[:-1], look_back, axis=0).swapaxes(1, 2)
-        return (
-            strip.select(carried)
-            .slice(look_back, count)
-            .append_column("first_ts", strip["ts"][:count])
-            .append_column("last_ts", strip["ts"][look_back - 1 :][:count])
-            .append_column(field.name, consume(sequences))
-        )
-
-    strips = overlapping_blocks(series.numbered(scaled), F.col("row_no"), _STRIP_ROWS, behind=look_back)
-    packed = strips.select(*carried, BLOCK, F.array(*FEATURES).alias("step"))
-    return map_groups(packed, ["source_id", "split", BLOCK], cut, StructType([*described.schema, field]))
+    return _map_strips(series.numbered(scaled), consume, result, look_back)
 
 
 def sequence_arrays(scaled: DataFrame, series: SeriesLayout, look_back: int = LOOK_BACK) -> DataFrame:
@@ -98,70 +76,97 @@ def sequence_checksums(scaled: DataFrame, series: SeriesLayout, look_back: int =
     return map_sequences(scaled, series, weighted_sum, "weighted_sum double", look_back)
 
 
-def encode_sequences(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
-    """The sequences of meters that have a train sequence, in the form needed by :func:`sequence_forecast`."""
-    scales = train_scale("target") | {"train_hours": F.count_if(is_train())}
-    rows = series.with_totals(supervised.withColumn("baseline", F.col(BASELINE)), scales)
-    scaled = scale_features(rows.where(F.col("train_hours") > LOOK_BACK).drop("train_hours"), series)
-    return map_sequences(scaled, series, _encode, "sequence struct<usual: double, inputs: binary>")
+def sequence_rows(supervised: DataFrame, series: SeriesLayout, training: Training = SEQUENCE_TRAINING) -> DataFrame:
+    """The scaled rows of the meters that have a train sequence, for the two functions below. Store them first."""
+    rows = series.with_totals(supervised.withColumn("baseline", F.col(BASELINE)), train_scale("target"))
+    rows = hold_back(rows, series, training.validation_percent, unused=LOOK_BACK)
+    return scale_features(rows.where(F.col("train_hours") > LOOK_BACK), series)
 
 
-def sequence_forecast(encoded: DataFrame, training: Training = DEFAULT_TRAINING) -> DataFrame:
-    """Forecast each stored test sequence's target with a time-delay network that all meters share.
+def fit_sequence_network(rows: DataFrame, training: Training = SEQUENCE_TRAINING) -> Network:
+    """Train one network for all meters on every step and feature of the train sequences.
 
     Targets are standardised per meter, like the features. The network learns a correction to the
     usual load at that hour, so that with little to learn from it stays close to a sound forecast.
     """
-    width = _time_delay_inputs(np.zeros((1, LOOK_BACK, len(FEATURES)))).shape[1]
-    usual, inputs = F.col("sequence.usual"), F.col("sequence.inputs")
-    label = F.least(F.greatest(standardised("target") - usual, F.lit(-_CLIP)), F.lit(_CLIP))
-    network = fit_network(encoded.where(is_train()), inputs, label, width, training)
-    output = (network or Network.untrained(width, training)).predict(inputs)
-    predicted = F.col("target_mean") + F.col("target_std") * (usual + output)
-    return encoded.where(is_test()).select(
-        "source_id", "ts", F.col("target").alias("actual"), "baseline", predicted.alias("predicted")
-    )
 
+    def pack(strips: pa.Table) -> pa.Table:
+        strips = strips.sort_by([(name, "ascending") for name in ("source_id", BLOCK, "row_no")])
+        steps, row_no = to_matrix(strips["step"], len(FEATURES)), strips["row_no"].to_numpy()
+        own = np.flatnonzero((row_no >= LOOK_BACK) & (row_no // _STRIP_ROWS == strips[BLOCK].to_numpy()))
+        target, scale, held_back = (strips[name].to_numpy()[own] for name in ("label", "target_std", "is_validation"))
+        labels = target - _usual_load(_sequences(steps, LOOK_BACK))[own - LOOK_BACK]
+        return Shard(_as_inputs(steps), (own - LOOK_BACK) * len(FEATURES), labels, scale, held_back).as_row()
 
-def _encode(sequences: np.ndarray) -> pa.Array:
-    inputs = _time_delay_inputs(sequences)
-    return pa.StructArray.from_arrays([inputs[:, 0], to_packed(inputs)], ["usual", "inputs"])
+    train_rows = rows.where(is_train())
+    census = Census.of(train_rows.where(F.col("row_no") >= LOOK_BACK))
+    if not census.fit_rows:
+        return Network.untrained(_INPUTS, training)
+    strips = _strips(train_rows.withColumn("label", standardised("target")), LOOK_BACK)
+    strips = strips.where(F.col(BLOCK) * _STRIP_ROWS < F.col("train_hours"))
+    strips = strips.select("source_id", BLOCK, "row_no", "step", "label", "target_std", "is_validation")
+    shards = deal_into_shards(strips, F.xxhash64("source_id", BLOCK), census.shards(training), pack)
+    return train(shards, census, _INPUTS, training)
 
 
-def _time_delay_inputs(sequences: np.ndarray) -> np.ndarray:
-    """The network's first, fixed layer: pooling over the week, and taps on the telling steps.
+def sequence_forecast(rows: DataFrame, network: Network) -> DataFrame:
+    """Forecast the target of each test sequence."""
+    outputs = _map_strips(rows.where(is_test()), partial(predict_sequences, network), "output double", LOOK_BACK)
+    predicted = F.col("target_mean") + F.col("target_std") * F.col("output")
+    return outputs.select("source_id", "ts", F.col("target").alias("actual"), "baseline", predicted.alias("predicted"))
 
-    The first input is the usual load at the target's hour.
-    """
-    taps = [sequences[:, step, _LAG_COLUMNS] for step in (0, 1, -_DAY, 1 - _DAY, -2)]
-    summary = [_newest_load(sequences), sequences[:, :, _MEAN_COLUMN].mean(axis=1), sequences[:, 0, _WEEKEND_COLUMN]]
-    inputs = np.column_stack([*_earlier_days(sequences), sequences[:, -1, _STATE_COLUMNS], *taps, *summary])
-    return np.clip(inputs, -_CLIP, _CLIP)
 
+def predict_sequences(network: Network, sequences: np.ndarray) -> pa.Array:
+    """The standardised forecast that follows each sequence."""
+    return pa.array(_usual_load(sequences) + network.outputs(_as_inputs(sequences).reshape(-1, _INPUTS)))
 
-def _earlier_days(sequences: np.ndarray) -> list[np.ndarray]:
-    """How the lags went on, on average, from earlier steps at the newest step's hour of day.
+
+def _as_inputs(steps: np.ndarray) -> np.ndarray:
+    """A hold-out can lie far outside a short training period. Large values are compressed, but not capped."""
+    return np.arcsinh(steps, dtype=np.float32) * _GAINS
+
+
+def _usual_load(sequences: np.ndarray) -> np.ndarray:
+    """How the load went on, on average, from earlier steps at the newest step's hour of day.
 
     Steps are matched by their hour, because a gap shifts their positions. The target's hour comes
     one step after a match, and its load shows as the first lag two steps after.
     """
-    offsets = (2, 1, 3, 0)
-    reach = LOOK_BACK - max(offsets)
-    sines, cosines = (sequences[:, :, FEATURES.index(name)] for name in ("hour_sin", "hour_cos"))
-    same_hour = (sines[:, :reach] == sines[:, -1:]) & (cosines[:, :reach] == cosines[:, -1:])
-    weights = same_hour / np.maximum(same_hour.sum(axis=1, keepdims=True), 1)
-    return [(weights[:, None] @ sequences[:, offset : offset + reach])[:, 0, _LAG_COLUMNS] for offset in offsets]
+    sines, cosines, loads = (sequences[:, :, FEATURES.index(name)] for name in ("hour_sin", "hour_cos", "lag_1h"))
+    same_hour = (sines[:, :-2] == sines[:, -1:]) & (cosines[:, :-2] == cosines[:, -1:])
+    return loads[:, 2:].sum(axis=1, where=same_hour) / np.maximum(same_hour.sum(axis=1), 1)
 
 
-def _newest_load(sequences: np.ndarray) -> np.ndarray:
-    """The load of the newest step, which no step holds as a lag.
+def _sequences(steps: np.ndarray, look_back: int) -> np.ndarray:
+    """A view (sequences, steps, features) of the steps before each row that has enough of them."""
+    if len(steps) <= look_back:
+        return np.empty((0, look_back, len(FEATURES)))
+    return sliding_window_view(steps[:-1], look_back, axis=0).swapaxes(1, 2)
 
-    The rolling mean moves by the load that enters its span less the one that leaves it. Scaling
-    hides the factor between the two, but the earlier steps, whose loads are known, give it away.
-    """
-    last_day = sequences[:, -_DAY:]
-    moves = np.diff(last_day[:, :, _MEAN_COLUMN], axis=1)
-    entering = last_day[:, 2:, FEATURES.index("lag_1h")]
-    leaving = last_day[:, 1:, FEATURES.index(f"lag_{ROLLING_SPAN}h")]
-    factor = np.abs(entering - leaving[:, :-1]).sum(axis=1) / (np.abs(moves[:, :-1]).sum(axis=1) + 1e-9)
-    return leaving[:, -1] + factor * moves[:, -1]
+
+def _strips(numbered: DataFrame, look_back: int) -> DataFrame:
+    strips = overlapping_blocks(numbered, F.col("row_no"), _STRIP_ROWS, behind=look_back)
+    return strips.withColumn("step", F.array(*FEATURES)).drop(*FEATURES)
+
+
+def _map_strips(
+    numbered: DataFrame, consume: Callable[[np.ndarray], pa.Array], result: str, look_back: int
+) -> DataFrame:
+    (field,) = StructType.fromDDL(result)
+    carried = numbered.drop("row_no", *FEATURES).columns
+    described = numbered.select(*carried, F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
+
+    def cut(strip: pa.Table) -> pa.Table:
+        strip = strip.sort_by("ts")
+        count = max(len(strip) - look_back, 0)
+        sequences = _sequences(to_matrix(strip["step"], len(FEATURES)), look_back)
+        return (
+            strip.select(carried)
+            .slice(look_back, count)
+            .append_column("first_ts", strip["ts"][:count])
+            .append_column("last_ts", strip["ts"][look_back - 1 :][:count])
+            .append_column(field.name, consume(sequences))
+        )
+
+    keys = ["source_id", "split", BLOCK]
+    return map_groups(_strips(numbered, look_back), keys, cut, StructType([*described.schema, field]))

@@ -68,8 +68,26 @@ def supervised_rows(
     # A later join would infer this filter for one side only, and the sides could not share their shuffle.
     loads = consumption.where(F.col("source_id").isNotNull()).select("source_id", "ts", LOAD)
     history = add_history(loads, series, past_only=past_only)
-    complete = join_weather(history, weather).dropna()
-    dated = series.with_totals(complete, {"first_ts": F.min("ts"), "last_ts": F.max("ts")})
+    return _split(join_weather(history, weather), series, test_days)
+
+
+def supervised_from_features(features: DataFrame, series: SeriesLayout, test_days: int = TEST_DAYS) -> DataFrame:
+    """The :func:`supervised_rows` from a published hourly feature table, whose history is not computed again."""
+    return _split(features.select("source_id", "ts", LOAD, *LOAD_FEATURES, "tavg_c"), series, test_days)
+
+
+def hold_back(supervised: DataFrame, series: SeriesLayout, percent: int, unused: int = 0) -> DataFrame:
+    """Mark the latest ``percent`` of each meter's train examples, rounded up, as ``is_validation``.
+
+    The first ``unused`` train rows of a meter are no examples. Also adds its ``train_hours`` and each ``row_no``.
+    """
+    numbered = series.numbered(series.with_totals(supervised, {"train_hours": F.count_if(is_train())}))
+    first_held_back = F.expr(f"train_hours - ({percent} * (train_hours - {unused}) + 99) div 100")
+    return numbered.withColumn("is_validation", is_train() & (F.col("row_no") >= first_held_back))
+
+
+def _split(history: DataFrame, series: SeriesLayout, test_days: int) -> DataFrame:
+    dated = series.with_totals(history.dropna(), {"first_ts": F.min("ts"), "last_ts": F.max("ts")})
     last_train_hour = hour_number("last_ts") - 24 * test_days
     return dated.withColumns(context_features()).select(
         "source_id",

@@ -1,19 +1,31 @@
 """Training demand models on stored consumption, and publishing and comparing their forecasts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow.config import TEST_DAYS
 from meterflow.forecasting import evaluation, holdout, sequences
 from meterflow.forecasting.day_ahead import roll_forward
-from meterflow.forecasting.holdout import MODELS, NAIVE, NONLINEAR, RIDGE
+from meterflow.forecasting.holdout import ALL_MODELS, MODELS, NAIVE, NONLINEAR, RIDGE, SEQUENCE
+from meterflow.forecasting.network import DEFAULT_TRAINING, Training
+from meterflow.forecasting.nonlinear import fit_fleet_network
 from meterflow.forecasting.ridge import fit_pooled_ridge, fit_ridge, weights_by_term
-from meterflow.forecasting.supervised import is_train, scale_features, supervised_rows
+from meterflow.forecasting.supervised import (
+    hold_back,
+    is_train,
+    scale_features,
+    supervised_from_features,
+    supervised_rows,
+)
 from meterflow.operators.frames import rounded
 from meterflow.operators.series import SeriesJob, SeriesLayout, per_series
 from meterflow.session import concurrently
-from meterflow.sources.files import materialize, scratch_table
+from meterflow.sources.files import frees_scratch, literal_rows, materialize, scratch_scope
 from meterflow.sources.schemas import CONSUMPTION, WEATHER
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
@@ -25,17 +37,46 @@ MODEL_STATS = "model_stats"
 # The models that comparisons show unless others are chosen; both are exact and need no training run.
 EXACT_MODELS = (NAIVE, RIDGE)
 
+# The same schedules with a late end, for studying how the validation error levels off.
+PATIENT_TRAINING = replace(DEFAULT_TRAINING, tolerance=0.0001, patience=10, max_epochs=400)
+PATIENT_SEQUENCE_TRAINING = replace(sequences.SEQUENCE_TRAINING, tolerance=0.0, patience=5, max_epochs=30)
 
-def run_forecast_stage(facts: Tables, workspace: Workspace, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Fit all models; publish and return their hold-out forecasts and the statistics per meter."""
-    with scratch_table(_supervised(facts, test_days)) as supervised:
-        forecasts = workspace.store.replace(FORECASTS, holdout.forecast_all_models(supervised))
+_EPOCHS = """model string, epoch int, fit_rows bigint, validation_rows bigint,
+             baseline_mse double, validation_mse double, improved boolean"""
+
+# Gives the supervised rows, continued by a job that shares their shuffle.
+SupervisedSource = Callable[[SeriesJob], DataFrame]
+
+
+def from_facts(facts: Tables, test_days: int = TEST_DAYS, past_only: bool = False) -> SupervisedSource:
+    return partial(_supervised, facts, test_days, past_only)
+
+
+def from_features(features: DataFrame, test_days: int = TEST_DAYS) -> SupervisedSource:
+    def source(then: SeriesJob) -> DataFrame:
+        def job(rows: DataFrame, series: SeriesLayout) -> DataFrame:
+            return then(supervised_from_features(rows, series, test_days), series)
+
+        return per_series(features, job)
+
+    return source
+
+
+def run_forecast_stage(
+    source: SupervisedSource, workspace: Workspace, test_days: int = TEST_DAYS, *, with_sequence: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Fit the models; publish and return their hold-out forecasts and the statistics per meter."""
+    spark, models = workspace.spark, ALL_MODELS if with_sequence else MODELS
+    with scratch_scope(spark):
+        supervised = _training_table(source)
+        forecasts = holdout.forecast_all_models(supervised)
+        forecasts = workspace.store.replace(FORECASTS, _add_sequence(forecasts, source) if with_sequence else forecasts)
         per_meter = evaluation.model_statistics(supervised, forecasts, test_days)
         statistics, *_ = concurrently(
-            workspace.spark,
+            spark,
             lambda: workspace.publish_and_report(MODEL_STATS, per_meter),
             lambda: workspace.export(FORECASTS, forecasts),
-            lambda: _publish_scores(workspace, evaluation.model_scores(forecasts, MODELS), keep_other_models=False),
+            lambda: _publish_scores(workspace, forecasts, models),
         )
     return forecasts, statistics
 
@@ -43,15 +84,21 @@ def run_forecast_stage(facts: Tables, workspace: Workspace, test_days: int = TES
 def holdout_forecasts(
     facts: Tables, models: Sequence[str], test_days: int = TEST_DAYS, past_only: bool = False
 ) -> DataFrame:
-    """The chosen models' forecasts for every meter's hold-out, one column per model."""
-    if not models or set(models) - set(MODELS):
-        raise ValueError(f"choose one or more of {MODELS}, not {models!r}")
+    """The chosen models' forecasts for every meter's hold-out, one column per model.
+
+    The sequence model has none for the first 168 hours of a hold-out.
+    """
+    if not models or set(models) - set(ALL_MODELS):
+        raise ValueError(f"choose one or more of {ALL_MODELS}, not {models!r}")
+    source = from_facts(facts, test_days, past_only)
     if NONLINEAR in models:
-        forecasts = holdout.forecast_all_models(materialize(_supervised(facts, test_days, past_only)))
+        forecasts = holdout.forecast_all_models(_training_table(source))
     elif RIDGE in models:
-        forecasts = _supervised(facts, test_days, past_only, then=holdout.forecast_per_meter)
+        forecasts = source(holdout.forecast_per_meter)
     else:
-        forecasts = holdout.forecast_baseline(_supervised(facts, test_days, past_only))
+        forecasts = source(lambda supervised, _: holdout.forecast_baseline(supervised))
+    if SEQUENCE in models:
+        forecasts = _add_sequence(forecasts, source)
     return forecasts.select("source_id", "ts", "actual", *models)
 
 
@@ -67,10 +114,27 @@ def _supervised(
     return per_series(facts.hourly(CONSUMPTION), job)
 
 
-def _publish_scores(workspace: Workspace, scores: DataFrame, *, keep_other_models: bool) -> None:
-    """Put some models' scores into the evaluation summary, in place of their earlier ones."""
-    summary = workspace.store.replace_partitioned(EVALUATION_SUMMARY, scores, "model", keep_others=keep_other_models)
-    workspace.export(EVALUATION_SUMMARY, _as_reported(summary))
+def _training_table(source: SupervisedSource, training: Training = DEFAULT_TRAINING) -> DataFrame:
+    return materialize(source(partial(hold_back, percent=training.validation_percent)).drop("train_hours", "row_no"))
+
+
+def _sequence_forecasts(source: SupervisedSource) -> DataFrame:
+    rows = materialize(source(sequences.sequence_rows))
+    return sequences.sequence_forecast(rows, sequences.fit_sequence_network(rows))
+
+
+def _add_sequence(forecasts: DataFrame, source: SupervisedSource) -> DataFrame:
+    predicted = _sequence_forecasts(source).select("source_id", "ts", F.col("predicted").alias(SEQUENCE))
+    return forecasts.join(predicted, ["source_id", "ts"], "left")
+
+
+def _publish_scores(workspace: Workspace, forecasts: DataFrame, models: Sequence[str]) -> None:
+    """Put these models' scores into the evaluation summary in place of their earlier ones, and keep the others."""
+    scores = evaluation.model_scores(forecasts, models)
+    if workspace.store.has(EVALUATION_SUMMARY):
+        others = workspace.store.read(EVALUATION_SUMMARY).where(~F.col("model").isin(*models))
+        scores = scores.unionByName(materialize(others))
+    workspace.export(EVALUATION_SUMMARY, _as_reported(workspace.store.replace(EVALUATION_SUMMARY, scores)))
 
 
 def _as_reported(scores: DataFrame) -> DataFrame:
@@ -81,7 +145,8 @@ def forecast_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_days: int = TEST_DAYS
 ) -> DataFrame:
     """Run the forecasting stage and return the baseline, ridge and non-linear hold-out forecasts."""
-    forecasts, _ = run_forecast_stage(Tables(spark, data_dir), Workspace(spark, out_dir), test_days)
+    source = from_facts(Tables(spark, data_dir), test_days)
+    forecasts, _ = run_forecast_stage(source, Workspace(spark, out_dir), test_days)
     return forecasts
 
 
@@ -89,8 +154,40 @@ def forecast_model_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_days: int = TEST_DAYS
 ) -> DataFrame:
     """Run the forecasting stage and return each meter's errors, best model and gain over the baseline."""
-    _, statistics = run_forecast_stage(Tables(spark, data_dir), Workspace(spark, out_dir), test_days)
-    return statistics
+    source = from_facts(Tables(spark, data_dir), test_days)
+    _, statistics = run_forecast_stage(source, Workspace(spark, out_dir), test_days)
+    split = ("source_id", "train_hours", "test_hours", "split_date")
+    return statistics.select(*split, *evaluation.RMSE_COLUMNS.values(), "best_model", "improvement_pct")
+
+
+def forecast_model_selection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_days: int = TEST_DAYS
+) -> DataFrame:
+    """Run the forecasting stage with the sequence model too, and publish each meter's ranking of all four."""
+    source, workspace = from_facts(Tables(spark, data_dir), test_days), Workspace(spark, out_dir)
+    forecasts, _ = run_forecast_stage(source, workspace, test_days, with_sequence=True)
+    return workspace.store.replace("model_ranking", evaluation.leaderboard(forecasts, ALL_MODELS, with_baseline=True))
+
+
+@frees_scratch
+def forecast_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    test_days: int = TEST_DAYS,
+    nonlinear: Training = PATIENT_TRAINING,
+    sequence: Training = PATIENT_SEQUENCE_TRAINING,
+) -> DataFrame:
+    """Train both networks until their error on held-back train examples stops improving, and give it by epoch."""
+    source = from_facts(Tables(spark, data_dir), test_days)
+    sequence_rows = partial(sequences.sequence_rows, training=sequence)
+    networks = concurrently(
+        spark,
+        lambda: fit_fleet_network(_training_table(source, nonlinear).where(is_train()), nonlinear),
+        lambda: sequences.fit_sequence_network(materialize(source(sequence_rows)), sequence),
+    )
+    trained = [(model, network) for model, network in zip((NONLINEAR, SEQUENCE), networks, strict=True) if network]
+    epochs = [{"model": model, **epoch._asdict()} for model, network in trained for epoch in network.history]
+    return literal_rows(spark, epochs, StructType.fromDDL(_EPOCHS))
 
 
 def supervised_set(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
@@ -128,6 +225,7 @@ def forecast_ridge_past_only(spark: SparkSession, data_dir: str, test_days: int
     return forecasts.withColumnRenamed(RIDGE, "predicted")
 
 
+@frees_scratch
 def forecast_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Sequence[str] = EXACT_MODELS
 ) -> DataFrame:
@@ -146,6 +244,7 @@ def forecast_error_histogram(
     return evaluation.error_histogram(materialize(holdout_forecasts(Tables(spark, data_dir), models)), models, bins)
 
 
+@frees_scratch
 def forecast_final_week(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Sequence[str] = EXACT_MODELS
 ) -> DataFrame:
@@ -185,16 +284,17 @@ def meter_ridge_coefficients(spark: SparkSession, data_dir: str, test_days: int
 
 def fleet_nonlinear_forecast(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """The shared neural model's forecast for all meters, also those too new for a model of their own."""
-    return holdout.forecast_whole_fleet(materialize(_supervised(Tables(spark, data_dir), test_days)))
+    with scratch_scope(spark) as keep:
+        return keep(holdout.forecast_whole_fleet(_training_table(from_facts(Tables(spark, data_dir), test_days))))
 
 
+@frees_scratch
 def forecast_sequence_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_days: int = TEST_DAYS
 ) -> DataFrame:
     """Publish the forecasts of a model that looks back 168 steps, and add it to the evaluation summary."""
     workspace = Workspace(spark, out_dir)
-    with scratch_table(_supervised(Tables(spark, data_dir), test_days, then=sequences.encode_sequences)) as encoded:
-        forecasts = workspace.store.replace("sequence_forecasts", sequences.sequence_forecast(encoded))
-    scores = evaluation.model_scores(forecasts.withColumnRenamed("predicted", "sequence"), ["sequence"])
-    _publish_scores(workspace, scores, keep_other_models=True)
+    forecasts = _sequence_forecasts(from_facts(Tables(spark, data_dir), test_days))
+    forecasts = workspace.store.replace("sequence_forecasts", forecasts)
+    _publish_scores(workspace, forecasts.withColumnRenamed("predicted", SEQUENCE), [SEQUENCE])
     return forecasts

@@ -7,6 +7,7 @@ from meterflow.operators import constraints, register
 from meterflow.operators.frames import per_dataset, union_all
 from meterflow.operators.gaps import list_gaps
 from meterflow.operators.series import per_series
+from meterflow.sources.files import frees_scratch
 from meterflow.sources.schemas import METERED, Dataset
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
@@ -19,6 +20,7 @@ def check_not_null(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Workspace(spark, out_dir).store.replace("null_key_violations", found)
 
 
+@frees_scratch
 def check_primary_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the series and times that a feed delivers more than once."""
     inputs = Tables(spark, data_dir)

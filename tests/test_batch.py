@@ -1,15 +1,19 @@
 """The whole batch, its reports and the command line."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from meterflow import cli
+from meterflow.forecasting import supervised
 from meterflow.plans import anomalies_sql, batch, cleaning_sql, consumption_sql, features_sql, reports, wind_sql
 from meterflow.sources.schemas import DATASETS
+from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import add_file, assert_same, data_files, records, run_sql, stop, to_pandas
+from tests.support import add_file, assert_same, data_files, read_export, records, run_sql, stop, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -45,16 +49,34 @@ def test_the_summary_agrees_with_each_stage_computed_on_its_own(finished, cleane
     assert summary.test_rows.any() and (np.isfinite(summary.nonlinear_rmse) == (summary.test_rows > 0)).all()
 
 
+def test_every_published_result_has_its_csv_copy(finished):
+    workspace, _ = finished
+    rollups = ("consumption_features_hourly", "consumption_daily", "consumption_monthly", "generation_daily")
+    results = ("forecasts", "evaluation_summary", "anomaly_trial_flags")
+    for name in (*(dataset.hourly_table for dataset in DATASETS), *rollups, *results):
+        assert len(read_export(Path(workspace.root), name)) == workspace.store.read(name).count() > 0
+
+
+def test_later_stages_and_reports_read_what_is_published(spark, finished, odd_dir, monkeypatch):
+    workspace, summary = finished
+    monkeypatch.setattr(supervised, "add_history", stop)
+    batch.run_stages(Tables(spark, odd_dir), workspace, ["forecasts"])
+    assert_same(batch.batch_summary(workspace), summary, 1e-5)
+    assert None not in reports.overview_kpis(spark, workspace.store.folder, workspace.root).first()
+
+
 def test_a_stopped_rerun_is_completed_by_its_remaining_stages(spark, finished, odd_dir, monkeypatch):
     workspace, summary = finished
     arguments = ["batch", "--data", odd_dir, "--out", workspace.root]
-    sizes = records(cli.JOBS["table_inventory"](spark, workspace.store.folder, only=None))
+    sizes = records(cli.JOBS["table_inventory"](spark, workspace.store.folder))
+    # Only the audit grows: it also records the second load of each dataset.
+    sizes = [size | {"row_count": size["row_count"] + 3 * (size["table_name"] == "load_audit")} for size in sizes]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(batch, "run_forecast_stage", stop)
         cli.main(arguments)
     cli.main([*arguments, "--stages", "reports", "forecasts"])
     assert_same(batch.batch_summary(workspace), summary, 1e-5)
-    assert records(cli.JOBS["table_inventory"](spark, workspace.store.folder, only=None)) == sizes
+    assert records(cli.JOBS["table_inventory"](spark, workspace.store.folder)) == sizes
     assert None not in reports.read_overview(workspace).first()
 
 

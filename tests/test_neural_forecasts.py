@@ -1,6 +1,8 @@
 """The learned models: their accuracy on the hold-out, and what they may and may not depend on."""
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.forecasting import network, sequences
-from meterflow.forecasting.holdout import MODELS, forecast_whole_fleet
+from meterflow.forecasting.holdout import ALL_MODELS, MODELS, forecast_whole_fleet
 from meterflow.forecasting.network import Network, Training, fit_network
-from meterflow.forecasting.supervised import FEATURES
+from meterflow.forecasting.nonlinear import fit_fleet_network
+from meterflow.forecasting.supervised import FEATURES, hold_back
 from meterflow.operators.series import per_series
 from meterflow.plans import forecasting
 from meterflow.plans.forecasting_sql import SEQUENCE_WINDOWS
@@ -33,6 +36,10 @@ def _as_supervised(spark, rows):
     return materialize(spark.createDataFrame(pa.Table.from_pandas(rows.assign(is_new=is_new), preserve_index=False)))
 
 
+def _held_back(spark, rows):
+    return materialize(per_series(_as_supervised(spark, rows), partial(hold_back, percent=10)))
+
+
 def test_each_model_beats_the_simpler_one(stage, data_dir):
     _, forecasts = stage
     assert_same(forecasts.drop(columns="nonlinear"), brute_force.holdout(data_dir), 1e-7)
@@ -59,6 +66,9 @@ def test_the_stage_writes_forecasts_summary_and_statistics(stage, data_dir):
         assert meter.split_date == str(rows.ts.max().date() - timedelta(days=60))
         assert [meter.naive_rmse, meter.ridge_rmse, meter.nonlinear_rmse] == pytest.approx(errors)
         assert meter.best_model == MODELS[compared.index(min(compared))]
+        own = scores[scores.source_id == meter.source_id].set_index("model")
+        others = [own.mae_kw.ridge, own.mape_pct.seasonal_naive, own.mape_pct[meter.best_model]]
+        assert [meter.ridge_mae, meter.naive_mape, meter.best_mape] == pytest.approx(others)
         assert meter.improvement_pct == round(100 * (1 - min(compared) / compared[0]))
 
 
@@ -82,7 +92,7 @@ def test_the_fleet_model_also_serves_new_meters(spark, odd_dir):
 def test_the_fleet_model_depends_neither_on_test_targets_nor_on_row_order(spark, small_dir):
     rows = brute_force.supervised(small_dir)
     altered = rows.assign(target=rows.target.where(rows.split == "train", 99.0)).sample(frac=1, random_state=0)
-    before, after = (forecast_whole_fleet(_as_supervised(spark, table)).drop("actual") for table in (rows, altered))
+    before, after = (forecast_whole_fleet(_held_back(spark, table)).drop("actual") for table in (rows, altered))
     assert_same(before, after, 1e-5)
 
 
@@ -104,8 +114,8 @@ def test_a_sequence_forecast_never_sees_its_own_row(spark, small_dir):
     altered.loc[rows.groupby("source_id").ts.idxmax(), ["target", *FEATURES]] = 99
 
     def forecast(table):
-        encoded = materialize(per_series(_as_supervised(spark, table), sequences.encode_sequences))
-        return sequences.sequence_forecast(encoded).select("source_id", "ts", "predicted")
+        scaled = materialize(per_series(_as_supervised(spark, table), sequences.sequence_rows))
+        return sequences.sequence_forecast(scaled, sequences.fit_sequence_network(scaled)).drop("actual", "baseline")
 
     assert_same(forecast(rows), forecast(altered), 1e-5)
 
@@ -141,10 +151,68 @@ def test_a_handful_of_examples_is_enough_to_beat_the_baseline(spark, data_dir, t
 def test_averaged_shards_learn_a_function_that_no_line_fits(spark):
     rows = spark.range(50_000).selectExpr("id % 7 AS source_id", "id AS ts", "sin(id) AS x", "cos(id * 1.7) AS y")
     inputs, label = F.array("x", "y").cast("array<float>"), F.col("x") * F.col("y")
-    learned = fit_network(rows, inputs, label, width=2)
+    known = {"inputs": inputs, "label": label, "target": label, "scale": F.lit(1.0), "baseline": F.lit(0.0)}
+    learned = fit_network(rows.withColumns(known | {"is_validation": F.col("ts") % 10 == 0}), width=2)
     assert rows.agg(F.avg(F.abs(learned.predict(inputs) - label))).first()[0] < 0.02
 
 
+def test_one_shard_and_sixty_four_reach_like_accuracy(spark, data_dir):
+    train = _held_back(spark, brute_force.supervised(data_dir)).where("split = 'train'")
+    count = train.count()
+    one, many = (fit_fleet_network(train, Training(shard_rows=count // shards + 1)).history for shards in (1, 64))
+    least, least_of_many = (min(epoch.validation_mse for epoch in history) ** 0.5 for history in (one, many))
+    assert least_of_many == pytest.approx(least, rel=0.05)
+
+
+def test_every_step_and_feature_of_a_sequence_can_affect_its_forecast():
+    random = np.random.default_rng(0)
+    shape = Network.untrained(sequences.LOOK_BACK * len(FEATURES), sequences.SEQUENCE_TRAINING)
+    learned = replace(shape, weights=random.normal(size=len(shape.weights)))
+    sequence = random.normal(size=(1, sequences.LOOK_BACK, len(FEATURES))) + 20
+    nudged = sequence + np.eye(sequence.size).reshape(-1, *sequence.shape[1:])
+    before, after = (sequences.predict_sequences(learned, values).to_numpy() for values in (sequence, nudged))
+    assert (np.abs(after - before) > 1e-9).all()
+
+
+def test_training_ends_exactly_when_patience_runs_out(spark, small_dir):
+    epochs = to_pandas(forecasting.forecast_early_stopping(spark, small_dir))
+    train = brute_force.supervised(small_dir).query("split == 'train'")
+    rules = {"nonlinear": (0, 10, 0.0001, 10, 400), "sequence": (168, 15, 0, 5, 30)}
+    for model, (unused, percent, tolerance, patience, limit) in rules.items():
+        examples = train[train.groupby("source_id").cumcount() >= unused]
+        meters = examples.groupby("source_id")
+        held_back = examples[100 * meters.cumcount(ascending=False) < percent * meters.ts.transform("size")]
+        found = epochs[epochs.model == model].sort_values("epoch")
+        assert list(found.epoch) == list(range(1, len(found) + 1))
+        assert set(found.fit_rows) == {len(examples) - len(held_back)}
+        assert set(found.validation_rows) == {len(held_back)}
+        assert found.baseline_mse.max() == pytest.approx(root_mean_square(held_back.target - held_back.lag_168h) ** 2)
+
+        to_beat = found.validation_mse.cummin().shift(fill_value=np.inf) - tolerance * held_back.target.var(ddof=0)
+        assert list(found.improved) == list(found.validation_mse < to_beat)
+        waited = found.epoch - found.epoch.where(found.improved).ffill()
+        assert (waited.iloc[:-1] < patience).all() and (waited.iloc[-1] == patience or len(found) == limit)
+        assert found.validation_mse.min() < found.baseline_mse.max()
+
+
+def test_all_four_models_are_ranked_by_their_published_forecasts(spark, small_dir, tmp_path):
+    ranking = to_pandas(forecasting.forecast_model_selection(spark, small_dir, tmp_path))
+    forecasts = read_export(tmp_path, "forecasts")
+    for row in ranking.itertuples():
+        own = forecasts[(forecasts.source_id == row.source_id) & forecasts[row.model].notna()]
+        errors = [root_mean_square(own[model] - own.actual) for model in (row.model, "seasonal_naive")]
+        assert [row.hours, row.rmse_kw, row.baseline_rmse_kw] == pytest.approx([len(own), *errors])
+    by_precedence = ranking.sort_values("model", key=lambda models: models.map(ALL_MODELS.index))
+    places = by_precedence.rmse_kw.round(3).groupby(by_precedence.source_id).rank(method="first")
+    assert set(ranking.model) == set(ALL_MODELS) and list(by_precedence.place) == list(places)
+
+    best = ranking.query("place == 1")[["source_id", "model", "rmse_kw", "mape_pct"]]
+    reported = read_report(tmp_path, "model_stats")[["source_id", "best_model", "best_rmse", "best_mape"]]
+    assert_same(reported.set_axis(best.columns, axis=1), best)
+    forecasting.forecast_run(spark, small_dir, tmp_path)
+    assert set(read_export(tmp_path, "evaluation_summary").model) == set(ALL_MODELS)
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     shape = Network.untrained(3, Training(hidden=(5, 4)))

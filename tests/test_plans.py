@@ -1,17 +1,40 @@
 """The shape of the physical plans, which decides whether they hold up on a large cluster."""
 
 import re
+from functools import partial
 
 import pytest
 
+from meterflow.operators import loading, rollups
 from meterflow.plans import anomalies, cleaning, consumption, features, forecasting
+from meterflow.session import session_settings
+from meterflow.sources.schemas import CONSUMPTION, WEATHER
+from meterflow.sources.tables import Tables
+from meterflow.sources.workspace import Workspace
 from tests.support import physical_plan
 
 
+@pytest.fixture(autouse=True)
+def as_on_large_tables(spark):
+    """Only what the library has counted and marked is broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def inputs(spark, small_dir) -> Tables:
+    return Tables(spark, small_dir)
+
+
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan: str) -> list[list[str]]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -20,7 +43,6 @@ def steps(plan: str, name: str) -> int:
         forecasting.supervised_set,
         forecasting.sequence_windows,
         forecasting.forecast_seasonal_naive,
-        forecasting.forecast_ridge,
         anomalies.anomaly_by_hour,
         anomalies.anomaly_zoom,
         anomalies.anomaly_episodes,
@@ -33,6 +55,40 @@ def test_all_steps_of_a_job_share_one_shuffle(spark, small_dir, job):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
+def test_a_ridge_forecast_shuffles_the_readings_once_and_otherwise_only_sums(spark, small_dir):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(forecasting.forecast_ridge(spark, small_dir))
+    assert len([columns for columns in shuffled_columns(plan) if "ts" in columns]) == 1
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
+
+
+def test_rating_the_detector_shuffles_the_readings_once(inputs):
+    plan = physical_plan(anomalies.detect_faults(inputs, inputs.read("fault_scenarios")))
+    assert len([columns for columns in shuffled_columns(plan) if "ts" in columns]) == 1
+
+
+def test_the_daily_rollup_scans_the_readings_once_and_does_not_shuffle_them(inputs):
+    plan = physical_plan(rollups.daily_consumption_calendar(inputs.hourly(CONSUMPTION), inputs.hourly(WEATHER)))
+    assert len(re.findall("ReadSchema: .*active_power_kwh", plan)) == 1
+    assert not any("ts" in columns for columns in shuffled_columns(plan))
+
+
+def test_a_merge_is_one_shuffle(spark, inputs):
+    facts = Workspace(spark).store.facts(CONSUMPTION)
+    gather = partial(facts.clustered, chunks=[])
+    stored = inputs.hourly(CONSUMPTION).selectExpr("*", "'' AS inserted_by", "'' AS loaded_by")
+    merged = loading.merge_rows(stored, inputs.hourly(CONSUMPTION), CONSUMPTION, "load", gather)
+    assert steps(physical_plan(gather(merged)), "Exchange") == 1
+
+
+def test_an_incremental_load_applies_the_marks_before_it_shuffles(inputs):
+    marks = inputs.read("data_source"), inputs.read("ingest_watermark")
+    checked = loading.check_against_marks(inputs.raw(CONSUMPTION), CONSUMPTION, *marks)
+    plan = physical_plan(loading.new_readings(checked, CONSUMPTION))
+    assert len([columns for columns in shuffled_columns(plan) if "ts" in columns]) == 1
+    assert re.search(r"Condition : .*old_mark.*Arguments: hashpartitioning\(source_id#\w+, ts#", plan, re.DOTALL)
+
+
 def test_cleaning_sorts_once(spark, small_dir):
     assert steps(physical_plan(cleaning.clean_consumption_strict(spark, small_dir)), "Sort") == 1
 

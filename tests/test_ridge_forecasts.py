@@ -7,9 +7,9 @@ import pytest
 from meterflow.forecasting import evaluation
 from meterflow.forecasting.ridge import TERMS, fit_ridge
 from meterflow.forecasting.supervised import FEATURES
-from meterflow.plans import forecasting
+from meterflow.plans import forecasting, model_registry
 from tests import brute_force
-from tests.support import assert_same, at, column, read_export, records, to_pandas
+from tests.support import assert_same, at, column, read_export, records, run_sql, stop, to_pandas
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -96,6 +96,25 @@ def test_calibration(spark, odd_dir):
         assert list(actual.loc[key]) == pytest.approx(expected, abs=1e-7, nan_ok=True)
 
 
+def test_saved_models_forecast_new_hours_without_training_again(spark, small_dir, tmp_path, monkeypatch):
+    forecasts = to_pandas(model_registry.forecast_from_saved_models(spark, small_dir, tmp_path))
+    merged = brute_force.supervised(str(tmp_path / "store"), past_only=True)
+    known_until = run_sql(small_dir, "FROM consumption_hourly").to_pandas().groupby("source_id").ts.max()
+    expected = []
+    for rows in brute_force.trained_meters(small_dir, past_only=True):
+        meter = rows.source_id.iloc[0]
+        new = merged[(merged.source_id == meter) & (merged.ts > known_until[meter])]
+        predicted = brute_force.design(new) @ brute_force.ridge_weights(rows)
+        model = {"trained_until": rows.ts[rows.split == "train"].max(), "model_version": "v1"}
+        expected.append(new[["source_id", "ts"]].assign(actual=new.target, predicted=predicted, **model))
+    assert len(forecasts) > 0
+    assert_same(forecasts, pd.concat(expected), 1e-7)
+
+    monkeypatch.setattr(model_registry, "fit_ridge", stop)
+    assert_same(model_registry.forecast_from_saved_models(spark, small_dir, tmp_path, version="v1"), forecasts)
+    assert spark.read.parquet(f"{tmp_path}/store/new_hour_forecasts.parquet").count() == len(forecasts)
+
+
 def test_models_can_be_chosen(spark, small_dir):
     week = forecasting.forecast_final_week(spark, small_dir, models=["seasonal_naive"])
     assert week.columns == ["source_id", "ts", "row_no", "actual", "seasonal_naive"]
