@@ -111,14 +111,13 @@ def keep_languages(
 
 
 def _sample(labelled: DataFrame, sample_docs: int, sample_chars: int, seed: int) -> pa.Table:
-    """Lots are drawn without the texts, so that only the chosen texts are moved."""
+    """One lot is drawn from each of a fixed number of urns per language, and only the chosen texts are moved."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("lot"))
     drawn = (
-        usable.select("lang", "lot")
-        .distinct()
+        usable.groupBy("lang", F.pmod("lot", F.lit(2 * sample_docs)).alias("urn"))
+        .agg(F.min("lot").alias("lot"))
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-        .where(F.col("turn") <= sample_docs)
         .orderBy("turn", "lang")
         .limit(sample_docs)
     )
