@@ -1,72 +1,85 @@
 """The lattice of all ways to spell words with the pieces of a vocabulary, and its sums in log space."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterflow.llm.arrays import flat_bytes
+from meterflow.llm.arrays import flat_bytes, offsets_of, ranges
+
+# No byte has this value, so no piece reaches across it.
+_WORD_END = 256
 
 
 class PieceTrie:
-    """Finds the pieces, given as bytes, in many words at once. The empty piece is never found."""
+    """Finds pieces, given as bytes, at all positions at once. The empty piece is never found."""
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
         prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         # A state's place in this index is found from its parent and its last byte. The root is 0.
-        self._moves = pd.Index([-1, *(states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:])])
+        self._moves = pd.Index([-1, *(states[prefix[:-1]] << 9 | prefix[-1] for prefix in prefixes[1:])])
         self._pieces = np.full(len(states), -1)
         self._pieces[[states[piece] for piece in pieces]] = np.arange(len(pieces))
 
-    def edges(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """For the first, second, ... byte of the words, the pieces that end there: from-node, to-node and piece.
-
-        A word has a node before each byte and one at its end, so word ``i`` begins at node ``offsets[i] + i``.
-        """
-        lengths = np.diff(offsets)
-        unfinished = np.arange(len(lengths))
-        word = state = source = np.zeros(0, np.int64)
-        for step in range(lengths.max(initial=0)):
-            unfinished = unfinished[lengths[unfinished] > step]
-            word = np.concatenate([word, unfinished])
-            source = np.concatenate([source, offsets[unfinished] + unfinished + step])
-            position = offsets[word] + step
-            state = self._moves.get_indexer(np.concatenate([state * 256, np.zeros_like(unfinished)]) + data[position])
-            piece = self._pieces[state]
-            ends = np.flatnonzero((state > 0) & (piece >= 0))
-            yield np.array([source[ends], position[ends] + word[ends] + 1, piece[ends]], np.int32)
-            going_on = np.flatnonzero((state > 0) & (lengths[word] > step + 1))
-            word, state, source = word[going_on], state[going_on], source[going_on]
+    def find(self, symbols: np.ndarray) -> np.ndarray:
+        """Start, end and number of every piece in bytes of words, each of which is followed by ``_WORD_END``."""
+        starts, found = np.arange(len(symbols)), [np.zeros((3, 0), np.int32)]
+        states = np.zeros_like(starts)
+        while len(starts):
+            length = len(found)
+            states = self._moves.get_indexer(states << 9 | symbols[starts + length - 1])
+            alive = np.flatnonzero(states > 0)
+            starts, states = starts[alive], states[alive]
+            pieces = self._pieces[states]
+            whole = np.flatnonzero(pieces >= 0)
+            found.append(np.array([starts[whole], starts[whole] + length, pieces[whole]], np.int32))
+        return np.concatenate(found, axis=1)
 
 
 class Lattice:
-    """The segmentations of some words, each with a space in front. Every single byte must be a piece."""
+    """The segmentations of some words, each with a space in front. Every single byte must be a piece.
+
+    A word has a node before each byte and one at its end, and a piece is an edge. Edges are ordered by how far into
+    their word they end, so that one step of a recursion serves all words.
+    """
 
     def __init__(self, words: pa.Array, trie: PieceTrie) -> None:
-        self._trie = trie
-        self._data, self._offsets = flat_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
-        borders = self._offsets + np.arange(len(self._offsets))
-        self._nodes, self._firsts, self._lasts = borders[-1], borders[:-1], borders[1:] - 1
+        data, offsets = flat_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
+        nodes = np.diff(offsets) + 1
+        self._firsts, self._lasts = offsets_of(nodes)[:-1], offsets_of(nodes)[1:] - 1
+        edges = trie.find(np.insert(data.astype(np.int16), offsets[1:], _WORD_END))
+        depths = ranges(np.zeros_like(nodes), nodes).astype(np.min_scalar_type(nodes.max(initial=0)))[edges[1]]
+        self._edges = edges.take(np.argsort(depths, kind="stable"), axis=1)
+        self._steps = offsets_of(np.bincount(depths))
+        self._nodes = nodes
 
     def log_marginals(self, log_weights: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each word's weight summed over its segmentations, by the forward recursion."""
-        return self._accumulate(self._firsts, self._trie.edges(self._data, self._offsets), log_weights)[self._lasts]
+        """The natural logarithm of each word's weight, summed over its segmentations."""
+        return self._forward(log_weights)[self._lasts]
 
     def expected_uses(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if each word occurs ``counts`` times."""
-        steps = list(self._trie.edges(self._data, self._offsets))
-        forward = self._accumulate(self._firsts, steps, log_weights)
-        backward = self._accumulate(self._lasts, (edges[[1, 0, 2]] for edges in reversed(steps)), log_weights)
-        forward += np.repeat(np.log(counts) - forward[self._lasts], self._lasts - self._firsts + 1)
-        source, target, piece = np.concatenate(steps, axis=1)
+        forward, backward = self._forward(log_weights), self._backward(log_weights)
+        forward += np.repeat(np.log(counts) - forward[self._lasts], self._nodes)
+        source, target, piece = self._edges
         return np.bincount(piece, np.exp(forward[source] + log_weights[piece] + backward[target]), len(log_weights))
 
-    def _accumulate(self, origins: np.ndarray, steps: Iterator[np.ndarray], log_weights: np.ndarray) -> np.ndarray:
-        totals = np.full(self._nodes, -np.inf)
-        totals[origins] = 0
-        for source, target, piece in steps:
-            np.logaddexp.at(totals, target, totals[source] + log_weights[piece])
+    def _forward(self, log_weights: np.ndarray) -> np.ndarray:
+        totals = np.full(self._nodes.sum(), -np.inf)
+        totals[self._firsts] = 0
+        for start, end in pairwise(self._steps):
+            source, target, piece = self._edges[:, start:end]
+            np.logaddexp.at(totals, target, totals.take(source) + log_weights.take(piece))
+        return totals
+
+    def _backward(self, log_weights: np.ndarray) -> np.ndarray:
+        totals = np.full(self._nodes.sum(), -np.inf)
+        totals[self._lasts] = 0
+        for end, start in pairwise(self._steps[::-1]):
+            source, target, piece = self._edges[:, start:end]
+            np.logaddexp.at(totals, source, totals.take(target) + log_weights.take(piece))
         return totals

@@ -48,7 +48,7 @@ def shuffled_key() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, *, key: Column | None = None, tolerance: float = 0.002, task_bytes: int = 128 << 20
+    docs: DataFrame, shards: int, *, key: Column | None = None, tolerance: float = 0.002, task_bytes: int = 512 << 20
 ) -> DataFrame:
     """Sort the documents by an integer ``key`` and cut them into shards of nearly equal bytes.
 

@@ -110,8 +110,11 @@ def hamming_neighbours(prints: DataFrame, *, radius: int = 3, key_blocks: int =
 
 
 def count_near(prints: DataFrame, *, radius: int = 3, key_blocks: int = 3, page_size: int = 512) -> DataFrame:
-    """Per row ``doc_id``, ``fingerprint``, the number of other rows within the radius as ``n_near``, and the smallest
-    id among them and itself as ``first_near_id``. A null fingerprint is near nothing. See :func:`hamming_neighbours`.
+    """Sum up the :func:`hamming_neighbours` for each row of ``doc_id`` and ``fingerprint``.
+
+    ``n_near`` is the number of other rows within the radius, and ``first_near_id`` the smallest id among them and
+    the row itself. A null fingerprint is near nothing, repeated rows are near each other, and an empty table gives
+    an empty result.
     """
     with working_space(prints.sparkSession) as keep:
         prints = materialize(prints.select("doc_id", "fingerprint"))

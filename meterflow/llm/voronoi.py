@@ -12,13 +12,14 @@ that share a mark meet somewhere else and are not compared, so every pair is cou
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import flat_values, offsets_of, owners
+from meterflow.llm.arrays import flat_values, owners, run_heads
 from meterflow.llm.components import local_roots
 from meterflow.llm.expressions import let, positions
 from meterflow.operators.frames import broadcast_if_small, union_all
@@ -144,13 +145,14 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 def _overlaps(values: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The intersection sizes of different sets, as a product of incidence matrices over the values that repeat."""
-    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
-    numbering, repeats = offsets_of(counts > 1), counts[codes] > 1
-    rows, columns = owners(offsets)[repeats], numbering[codes[repeats]]
+    order = np.argsort(values)
+    heads = run_heads(values[order])
+    repeats = ~(heads & np.append(heads[1:], True))
+    rows, columns = owners(offsets)[order[repeats]], np.cumsum(heads[repeats]) - 1
     overlaps = np.zeros((left.sum(), right.sum()), np.int64)
-    for first in range(0, numbering[-1], _COLUMNS_AT_ONCE):
-        incidence = np.zeros((len(left), min(_COLUMNS_AT_ONCE, numbering[-1] - first)), np.float32)
-        here = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        incidence[rows[here], columns[here] - first] = 1
+    for start, end in pairwise([*np.flatnonzero(run_heads(columns // _COLUMNS_AT_ONCE)), len(columns)]):
+        here = columns[start:end] % _COLUMNS_AT_ONCE
+        incidence = np.zeros((len(left), here[-1] + 1), np.float32)
+        incidence[rows[start:end], here] = 1
         overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)
     return overlaps
