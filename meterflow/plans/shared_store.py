@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.frames import labelled, union_all
 from meterflow.plans import ingest, loading
-from meterflow.plans.audit import LOAD_AUDIT, SUCCESS
+from meterflow.plans.audit import AUDIT_SCHEMA, LOAD_AUDIT, SUCCESS
 from meterflow.plans.loading import DAILY_CONSUMPTION, DAILY_GENERATION, MONTHLY_CONSUMPTION, StoredRollup, months_of
 from meterflow.plans.store import open_store
 from meterflow.session import concurrent_map
@@ -75,12 +75,12 @@ def load_audit_trail(spark: SparkSession, data_dir: str, out_dir: str | None = N
     run_load_cycle(Tables(spark, data_dir), workspace)
     age = F.row_number().over(Window.partitionBy("job", "dataset").orderBy(F.desc("started_at")))
     audit = workspace.store.read(LOAD_AUDIT).where(F.col("job").isin(*LOADS))
-    return audit.withColumn("age", age).where("age = 1").drop("age")
+    return audit.withColumn("age", age).where("age = 1").select(*AUDIT_SCHEMA.names)
 
 
 def _successes(store: OutputTables, job: str) -> int:
     """How many runs of a job have succeeded for all their datasets."""
-    if not store.has(LOAD_AUDIT):
+    if job not in store.parts(LOAD_AUDIT, "job"):
         return 0
-    runs = store.read(LOAD_AUDIT).where(F.col("job") == job).groupBy("run_id")
+    runs = store.read_part(LOAD_AUDIT, "job", job).groupBy("run_id")
     return runs.agg(F.every(F.col("status") == SUCCESS).alias("whole")).where("whole").count()

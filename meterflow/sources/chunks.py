@@ -78,9 +78,11 @@ class ChunkedTable:
         """
         if _LANE in rows.columns:
             return rows
-        lanes = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / max(len(chunks), 1))
-        lane = F.pmod(F.xxhash64(self.key), F.lit(lanes))
-        return rows.withColumns({CHUNK: self.chunk, _LANE: lane}).repartition(CHUNK, _LANE)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        lanes = math.ceil(tasks / max(len(chunks), 1))
+        dealt = rows.withColumns({CHUNK: self.chunk, _LANE: F.pmod(F.xxhash64(self.key), F.lit(lanes))})
+        # Spark may merge small lanes, which saves files. Merging whole chunks would only save tasks.
+        return dealt.repartition(CHUNK, _LANE) if lanes > 1 else dealt.repartition(tasks, CHUNK, _LANE)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Give each file one range of series, so that a lookup skips the others. ``rows`` should be stored."""

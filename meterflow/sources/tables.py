@@ -81,15 +81,13 @@ class OutputTables(Tables):
         """Publish rows as the whole table and return them as stored."""
         return write_parquet(rows, self.path(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
-
     def append_new(self, name: str, rows: DataFrame) -> DataFrame:
         """Append the rows that the table does not hold yet, which is safe to repeat, and return the table."""
         if not self.has(name):
             return self.replace(name, rows)
         held = self.read(name).select(F.struct(*rows.columns).alias("_held"))
-        self.append(name, rows.join(held, F.struct(*rows.columns) == F.col("_held"), "left_anti"))
+        new = rows.join(held, F.struct(*rows.columns) == F.col("_held"), "left_anti")
+        new.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
     def replace_part(self, name: str, rows: DataFrame, column: str, value: int | str) -> DataFrame:
@@ -98,6 +96,9 @@ class OutputTables(Tables):
         filesystem.mark_committed(self.spark, self.path(name))
         return stored
 
+    def append_part(self, name: str, rows: DataFrame, column: str, value: int | str) -> None:
+        rows.write.mode("append").parquet(f"{self.path(name)}/{column}={value}")
+
     def read_part(self, name: str, column: str, value: int | str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(name)}/{column}={value}")
 

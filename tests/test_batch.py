@@ -69,8 +69,6 @@ def test_a_stopped_rerun_is_completed_by_its_remaining_stages(spark, finished, o
     workspace, summary = finished
     arguments = ["batch", "--data", odd_dir, "--out", workspace.root]
     sizes = records(cli.JOBS["table_inventory"](spark, workspace.store.folder))
-    # Only the audit grows: it also records the second load of each dataset.
-    sizes = [size | {"row_count": size["row_count"] + 3 * (size["table_name"] == "load_audit")} for size in sizes]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(batch, "run_forecast_stage", stop)
         cli.main(arguments)
