@@ -7,9 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Text per call of a kernel: enough to vectorise, and little enough that its arrays take some tens of megabytes.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -42,9 +43,12 @@ def chunk_bounds(strings: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's batches, cut by the bytes of one column."""
     for batch in batches:
         for start, end in chunk_bounds(batch[column], chunk_bytes):
             yield batch[start:end]
+    # The worker stays alive for later tasks, and would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +104,11 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,)).copy()
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    objects = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, objects), np.uint64, len(objects))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit integers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

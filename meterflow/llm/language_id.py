@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 _PASSAGES_PER_STEP = 120
 _PASSAGES_PER_SEQUENCE = 3
 _PASSAGE_WORDS = 30
-_CHUNK_BYTES = 1 << 20
 
 
 class LanguageModel(NamedTuple):
@@ -66,7 +65,7 @@ def detect_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def detect(texts: pa.Array) -> pa.Array:
         shares = np.zeros((len(texts), len(names)))
-        for start, end in chunk_bounds(texts, _CHUNK_BYTES):
+        for start, end in chunk_bounds(texts):
             words, marginals = _label(texts[start:end], model)
             rows, counts = owners(words.offsets), np.maximum(np.diff(words.offsets), 1)
             for language, column in enumerate(marginals.T, 1):
@@ -89,7 +88,7 @@ def label_words(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("array<struct<word string, lang string, score double>>")
     def label(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([label_chunk(texts[start:end]) for start, end in chunk_bounds(texts, _CHUNK_BYTES)])
+        return pa.concat_arrays([label_chunk(texts[start:end]) for start, end in chunk_bounds(texts)])
 
     return label(text)
 

@@ -37,6 +37,8 @@ _SMOOTHING = 0.5
 # The vocabulary's own scores count as much as this many observed pieces.
 _PRIOR_USES = 1000
 _COMMON_WORD_BYTES = 32
+# The work is per distinct word, and a larger chunk has relatively fewer.
+_CHUNK_BYTES = 4 << 20
 
 
 class SubwordModel(NamedTuple):
@@ -109,7 +111,7 @@ def score_documents(docs: DataFrame, model: SubwordModel, *, common_words: int =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_counts = np.append(common.value["count"].to_numpy(), 0)
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
             tokens = _tokens(chunk["text"])
             marginals = Lattice(tokens.distinct[:-1], trie.value).log_marginals(log_weights)
             scores = np.append(marginals, log_weights[_END_PIECE]) / math.log(10)
@@ -147,7 +149,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text", 8 << 20):
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
         tokens = _tokens(chunk["text"])
         yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.codes)})
 

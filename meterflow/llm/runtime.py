@@ -14,7 +14,7 @@ _WORKING_SETTINGS = {
     # Every step ends in a stored table, so its shuffle files are of no use to the next.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Texts vary in length by orders of magnitude, so a row count does not bound a batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     "spark.sql.orc.columnarReaderBatchSize": "256",
 }
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from meterflow.llm.arrays import chunks, offsets_of, ranges, run_heads, scramble, split_words, to_lists
+from meterflow.llm.arrays import chunks, hash_strings, offsets_of, ranges, run_heads, scramble, split_words, to_lists
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -32,8 +32,7 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
-    distinct = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.codes]
+    hashes = hash_strings(words.distinct)[words.codes]
 
     lengths = np.diff(words.offsets)
     counts = np.maximum(lengths - width + 1, lengths > 0)

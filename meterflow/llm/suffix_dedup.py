@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import chunks, flat_bytes, offsets_of, ranges, to_binary
+from meterflow.llm.arrays import CHUNK_BYTES, chunks, flat_bytes, offsets_of, ranges, to_binary
 from meterflow.llm.documents import identified, identified_texts
 from meterflow.llm.expressions import let, positions
 from meterflow.llm.runtime import working_space
@@ -108,7 +108,7 @@ def _anchor(segments: DataFrame, window: int, gram: int, *, with_bytes: bool) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # In the worst case every window is a run of its own.
-        for chunk in chunks(batches, "bytes", (1 << 22) // window if with_bytes else 1 << 20):
+        for chunk in chunks(batches, "bytes", 4 * CHUNK_BYTES // window if with_bytes else CHUNK_BYTES):
             data, offsets = flat_bytes(chunk["bytes"])
             starts, windows, anchors = anchor_runs(data, offsets, window, gram)
             runs = _locate(chunk, offsets, starts, windows).append_column("anchor", pa.array(anchors))

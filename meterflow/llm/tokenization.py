@@ -2,24 +2,26 @@
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from meterflow.llm.arrays import flat_bytes, offsets_of, ranges, to_binary
+from meterflow.llm.arrays import flat_bytes, hash_strings, offsets_of, to_binary
 from meterflow.llm.runtime import share
 
 BYTE_BPE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB for each Python worker.
-_REMEMBERED_WORDS = 700_000
+# About 30 MB for each Python worker.
+_REMEMBERED_WORDS = 600_000
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -34,6 +36,32 @@ def tokenizer_file(path: str | None, default_name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
+class _Glossary:
+    """Words with their packed ids. Flat arrays take a quarter of the memory of a dictionary."""
+
+    def __init__(self) -> None:
+        self.words = self.packed = pa.nulls(1, pa.binary())
+        # Sorted, with the row of each. The entry without a word ends every search.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct words. Those that are new are encoded and entered."""
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        rows = self._rows[places]
+        is_new = pc.not_equal(self.words.take(rows), words).fill_null(True).to_numpy(zero_copy_only=False)
+
+        new = order[is_new[order]]
+        rows[new] = len(self.words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        self.words = pa.concat_arrays([self.words, words.take(new)], pa.system_memory_pool())
+        self.packed = pa.concat_arrays([self.packed, encode(words.take(new))], pa.system_memory_pool())
+        return self.packed.take(rows)
+
+
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition without added special tokens, and ``end_id`` after each text.
 
@@ -45,7 +73,7 @@ class Encoder:
         self._definition = definition
         self._end_id = end_id
         self._by_words = _splits_before_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _Glossary()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which the texts start and end. Null is empty."""
@@ -65,14 +93,12 @@ class Encoder:
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """The bytes of text that each id stands for; a byte-level vocabulary spells a byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        return sizes
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.fromiter(map(len, tokens), np.int64)
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(_lengths(lists))
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(np.fromiter(map(len, lists), np.int64))
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
@@ -82,36 +108,22 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
 
-        packed = self._look_up(words.dictionary)
-        counts, codes = _lengths(packed) // ID_TYPE.itemsize, words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)[ranges(offsets_of(counts)[codes], counts[codes])]
-        return ids, offsets_of(counts[codes])[np.searchsorted(cuts, text_offsets)]
+        if len(self._known.words) > _REMEMBERED_WORDS:
+            self._known = _Glossary()
+        packed, offsets = flat_bytes(self._known.look_up(words.dictionary, self._encode_words).take(words.indices))
+        return packed.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The packed ids of distinct words."""
-        keys = words.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, keys), object, len(keys))
-        new = np.flatnonzero(np.equal(packed, None))
-        packed[new] = self._encode_words(words.take(new))
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known = dict(zip(keys, packed, strict=True))
-        else:
-            self._known.update(zip(keys[new], packed[new], strict=True))
-        return packed
-
-    def _encode_words(self, words: pa.Array) -> np.ndarray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that would be cut apart again share a call of the tokenizer; the others get one each."""
         data, offsets = flat_bytes(words)
         keys = words.to_numpy(zero_copy_only=False)
         chains = _is_break(data[offsets[:-1]]) & _ends_word(data, offsets[1:])
-        packed = np.empty(len(keys), object)
-        alone = self._encode_whole([word.decode() for word in keys[~chains]])
-        packed[~chains] = to_binary(*alone).to_numpy(zero_copy_only=False)
+        alone = to_binary(*self._encode_whole([word.decode() for word in keys[~chains]]))
 
         ids, _ = self._encode_whole([b"".join(group).decode() for group in batched(keys[chains], 200)])
         borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.diff(offsets)[chains]))
-        packed[chains] = to_binary(ids, borders).to_numpy(zero_copy_only=False)
-        return packed
+        rows = np.where(chains, len(alone) + np.cumsum(chains), np.cumsum(~chains)) - 1
+        return pa.concat_arrays([alone, to_binary(ids, borders)]).take(rows)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> Broadcast[Encoder]:
@@ -143,7 +155,3 @@ def _ends_word(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether the character before each of these offsets is surely no white space."""
     last, before = data.take(ends - 1, mode="clip"), data.take(ends - 2, mode="clip")
     return (last > ord(" ")) & ((last < 0x80) | ~np.isin(before, _WIDE_SPACE_BYTES))
-
-
-def _lengths(items: list | np.ndarray) -> np.ndarray:
-    return np.fromiter(map(len, items), np.int64, len(items))
