@@ -52,7 +52,7 @@ def forecast_baseline(supervised: DataFrame) -> DataFrame:
 
 
 def forecast_per_meter(supervised: DataFrame, series: SeriesLayout) -> DataFrame:
-    """The seasonal-naive and ridge columns of :func:`forecast_all_models`, in one pass over each meter."""
+    """The seasonal-naive and ridge columns of :func:`forecast_all_models`, which need no training run."""
     rows = fit_and_predict(supervised.withColumn(NAIVE, F.col(BASELINE)), series, wanted=is_test())
     return rows.select("source_id", "ts", F.col("target").alias("actual"), NAIVE, F.col("predicted").alias(RIDGE))
 
