@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.arrays import chunks, ranges, to_binary
 from meterflow.llm.expressions import long_array
 from meterflow.llm.runtime import working_space
-from meterflow.llm.tokenization import shared_encoder
+from meterflow.llm.tokenization import ENCODING_BYTES, shared_encoder
 from meterflow.operators.frames import union_all
 from meterflow.sources.files import materialize, scratch_scope
 
@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, capacity: int, *, tokenizer_path: str | None = N
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", ENCODING_BYTES):
             ids, offsets = encoder.value.encode(chunk["text"])
             counts = -(-np.diff(offsets) // capacity)
             row, piece = np.repeat(np.arange(len(chunk)), counts), ranges(np.zeros_like(counts), counts)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.arrays import chunks, to_lists
 from meterflow.llm.documents import identified_texts
 from meterflow.llm.runtime import working_space
-from meterflow.llm.tokenization import shared_encoder
+from meterflow.llm.tokenization import ENCODING_BYTES, shared_encoder
 from meterflow.operators.frames import broadcast_if_small
 
 _TOKENS = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
@@ -46,7 +46,7 @@ def write_token_store(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", ENCODING_BYTES):
             ids, offsets = encoder.value.encode(chunk["text"])
             yield pa.record_batch(
                 {

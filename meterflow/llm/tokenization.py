@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
@@ -20,8 +21,11 @@ from meterflow.llm.runtime import share
 BYTE_BPE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# About 30 MB for each Python worker.
-_REMEMBERED_WORDS = 600_000
+# Text per call of the encoder. The work is per distinct word, and a larger chunk has relatively fewer.
+ENCODING_BYTES = 4 << 20
+
+# About 45 MB for each Python worker.
+_REMEMBERED_WORDS = 900_000
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -43,6 +47,19 @@ class _Glossary:
         self.words = self.packed = pa.nulls(1, pa.binary())
         # Sorted, with the row of each. The entry without a word ends every search.
         self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._last_seen = np.zeros(1, np.int32)
+        self._calls = 0
+
+    def forget(self, keep: int) -> None:
+        """Keep so many of the words that have come again, the most recently seen first."""
+        stays = np.zeros(len(self.words), bool)
+        stays[np.argsort(-self._last_seen)[:keep]] = True
+        stays &= self._last_seen > 0
+        stays[0] = True
+        self.words, self.packed = self.words.filter(stays), self.packed.filter(stays)
+        listed = stays[self._rows]
+        self._hashes, self._rows = self._hashes[listed], offsets_of(stays).astype(np.int32)[self._rows[listed]]
+        self._last_seen = self._last_seen[stays]
 
     def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The packed ids of distinct words. Those that are new are encoded and entered."""
@@ -52,8 +69,11 @@ class _Glossary:
         places[order] = np.searchsorted(self._hashes, hashes[order])
         rows = self._rows[places]
         is_new = pc.not_equal(self.words.take(rows), words).fill_null(True).to_numpy(zero_copy_only=False)
+        self._calls += 1
+        self._last_seen[rows[~is_new]] = self._calls
 
         new = order[is_new[order]]
+        self._last_seen = np.pad(self._last_seen, (0, len(new)))
         rows[new] = len(self.words) + np.arange(len(new))
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._rows = np.insert(self._rows, places[new], rows[new])
@@ -65,8 +85,8 @@ class _Glossary:
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition without added special tokens, and ``end_id`` after each text.
 
-    A byte-level BPE never merges a word with the white space after it. Texts are then cut there, and a word
-    goes through the tokenizer only when it is not remembered. Other tokenizers get the whole texts.
+    A byte-level BPE never merges a word with the white space, comma or full stop after it. Texts are then cut there,
+    and a word goes through the tokenizer only when it is not remembered. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -105,11 +125,13 @@ class Encoder:
         spaces = np.flatnonzero(_is_break(data))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces[_ends_word(data, spaces)]] = is_cut[text_offsets] = True
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[marks[_is_ascii_letter(data[marks - 1])]] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
 
         if len(self._known.words) > _REMEMBERED_WORDS:
-            self._known = _Glossary()
+            self._known.forget(keep=_REMEMBERED_WORDS // 2)
         packed, offsets = flat_bytes(self._known.look_up(words.dictionary, self._encode_words).take(words.indices))
         return packed.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
@@ -141,7 +163,7 @@ def _splits_before_spaces(definition: dict) -> bool:
         and definition["model"].get("type") == "BPE"
         and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            all("!" <= character <= "~" for character in token["content"]) and not token["lstrip"] + token["rstrip"]
+            re.fullmatch(r"[\w<|>\[\]/]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
     )
@@ -151,6 +173,10 @@ def _is_break(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | (data == ord("\n"))
 
 
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+
+
 def _ends_word(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether the character before each of these offsets is surely no white space."""
     last, before = data.take(ends - 1, mode="clip"), data.take(ends - 2, mode="clip")

@@ -18,7 +18,7 @@ from tests.support import data_files, physical_plan
 
 # Made-up text from the pieces at which splitting into words could go wrong.
 PIECES = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", " ", " ", "　", "\0", "\x7f"]
-PIECES += ["a", "word", "'s", "'", "12", ".", "é", "ß", "…", "漢", "🌧", "<|endoftext|>"]
+PIECES += ["a", "word", "'s", "'", "12", ".", ",", "Z", "@", "[", "é", "ß", "…", "漢", "🌧", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
