@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.frames import broadcast_if_small
+from meterflow.llm.lookups import look_up
 from meterflow.sources.files import materialize
 
 
@@ -38,14 +38,15 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its smallest."""
-    smallest = broadcast_if_small(_smallest_neighbours(edges).withColumnRenamed("node", "root"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    joined = look_up(edges, smallest, "root", "left", spread=["node"])
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(broadcast_if_small(_smallest_neighbours(edges)), "node")
+    joined = look_up(edges, _smallest_neighbours(edges), "node", spread=["root"])
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

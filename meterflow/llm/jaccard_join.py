@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.documents import identified, identified_texts
+from meterflow.llm.lookups import look_up
 from meterflow.llm.runtime import working_space
 from meterflow.llm.shingles import shingle_sets
 from meterflow.llm.voronoi import join_regions
@@ -56,7 +57,7 @@ def jaccard_classes(
         roots = connected_components(links.where("root < node")).withColumnRenamed("node", "id")
         degrees = links.groupBy(F.col("node").alias("id")).agg(F.sum("n_links").alias("degree"))
         classes = materialize(classes.join(roots, "id", "left").join(degrees, "id", "left"))
-        linked = sets.join(broadcast_if_small(classes), "digest", "left").select(
+        linked = look_up(sets.drop("shingles"), classes, "digest", "left", spread=["doc_id"]).select(
             "doc_id",
             "n_shingles",
             F.coalesce("root", "id", "doc_id").alias("component_id"),
@@ -110,7 +111,7 @@ def _first_regions(points: DataFrame, similarity: Fraction) -> DataFrame:
     shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
     cells = materialize(
-        postings.join(broadcast_if_small(shared), "shingle")
+        look_up(postings, shared, "shingle", spread=["id"])
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") >= _least_overlap(F.col("size"), similarity))
         .select("id", "shingle")
@@ -118,7 +119,7 @@ def _first_regions(points: DataFrame, similarity: Fraction) -> DataFrame:
 
     members = cells.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
     regions = materialize(members.where("members > 1").select("shingle", F.xxhash64("leader").alias("region")))
-    visited = cells.join(broadcast_if_small(regions), "shingle").groupBy("id")
+    visited = look_up(cells, regions, "shingle", spread=["id"]).groupBy("id")
     visited = visited.agg(F.sort_array(F.collect_set("region")).alias("regions"))
     return (
         materialize(points.join(visited, "id"))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.documents import text_or_empty, words
+from meterflow.llm.lookups import look_up
 from meterflow.llm.runtime import working_space
-from meterflow.operators.frames import broadcast_if_small
 from meterflow.sources.files import materialize
 
 # One aggregation rates every exponent that four halvings can reach; five of them narrow it to a millionth.
@@ -64,8 +64,7 @@ def mix_sources(
         plan = keep(_draw_plan(lots, weights, seed))
 
     epochs = (
-        drawn.drop("tokens")
-        .join(broadcast_if_small(plan), "origin")
+        look_up(drawn.drop("tokens"), plan, "origin", spread=["lot"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
         .withColumn("place", _place(F.col("epoch"), seed))
         .where((F.col("epoch") < F.col("last_epoch")) | (F.struct("place", "lot") < F.col("stop")))
@@ -142,7 +141,7 @@ def _draw_plan(lots: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
         F.expr("quota div tokens").cast("int").alias("last_epoch"),
         (F.col("quota") % F.col("tokens")).alias("left"),
     )
-    placed = lots.join(broadcast_if_small(quotas), "origin").withColumn("place", _place(F.col("last_epoch"), seed))
+    placed = look_up(lots, quotas, "origin", spread=["lot"]).withColumn("place", _place(F.col("last_epoch"), seed))
 
     def spend(rows: DataFrame, *order: str) -> DataFrame:
         """The tokens of each block or lot, and how many of the quota are ``left`` before it."""
@@ -151,7 +150,7 @@ def _draw_plan(lots: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
         return totals.withColumn("left", F.col("left") - before)
 
     last_blocks = materialize(spend(placed, "place").where("left >= 0 AND left < tokens").drop("tokens"))
-    last_lots = spend(placed.drop("left").join(broadcast_if_small(last_blocks), ["origin", "place"]), "place", "lot")
+    last_lots = spend(look_up(placed.drop("left"), last_blocks, ["origin", "place"], spread=["lot"]), "place", "lot")
     first_left_out = F.min(F.when(F.col("left") * 2 < F.col("tokens"), F.struct("place", "lot")))
     next_block = F.struct((F.max("place") + 1).alias("place"), F.lit(-(2**63)).alias("lot"))
     stops = last_lots.groupBy("origin").agg(F.coalesce(first_left_out, next_block).alias("stop"))

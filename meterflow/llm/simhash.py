@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.documents import identified_texts, words
 from meterflow.llm.expressions import let, long_array
+from meterflow.llm.lookups import look_up
 from meterflow.llm.runtime import working_space
-from meterflow.operators.frames import broadcast_if_small
 from meterflow.sources.files import materialize
 
 BITS = 64
@@ -90,7 +90,7 @@ def hamming_neighbours(prints: DataFrame, *, radius: int = 3, key_blocks: int =
     shared = entries.groupBy(*bucket).count().where("count > 1")
     shared = materialize(shared.select(*bucket, F.ceil(F.col("count") / page_size).alias("pages")))
     pages = materialize(
-        entries.join(broadcast_if_small(shared), bucket)
+        look_up(entries, shared, bucket, spread=["entry"])
         .groupBy(*bucket, "pages", F.pmod(F.xxhash64("entry.fingerprint"), "pages").alias("page"))
         .agg(F.collect_list("entry").alias("entries"))
     ).withColumn("other_page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
@@ -126,7 +126,7 @@ def count_near(prints: DataFrame, *, radius: int = 3, key_blocks: int = 3, page_
         around = found.unionByName(_classes(prints)).groupBy("fingerprint")
         around = materialize(around.agg(F.sum("copies").alias("copies"), F.min("doc_id").alias("first")))
         return keep(
-            prints.join(broadcast_if_small(around), "fingerprint", "left").select(
+            look_up(prints, around, "fingerprint", "left", spread=["doc_id"]).select(
                 "doc_id",
                 "fingerprint",
                 F.coalesce(F.col("copies") - 1, F.lit(0)).alias("n_near"),

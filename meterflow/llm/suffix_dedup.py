@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.arrays import CHUNK_BYTES, chunks, flat_bytes, offsets_of, ranges, to_binary
 from meterflow.llm.documents import identified, identified_texts
 from meterflow.llm.expressions import let, positions
+from meterflow.llm.lookups import look_up
 from meterflow.llm.runtime import working_space
 from meterflow.llm.suffix_arrays import anchor_runs, first_windows, merge_sorted, window_strings
 from meterflow.operators.frames import broadcast_if_small, union_all
@@ -25,6 +26,7 @@ from meterflow.sources.files import materialize, scratch_scope
 
 _FIRST_GRAM = 32
 _RUN = "doc_id long, start int, windows int"
+_PLACE = ("doc_id", "start")
 
 
 def repeated_spans(
@@ -134,7 +136,7 @@ def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
         whole = texts.withColumn("start", F.lit(0))
         runs = materialize(_anchor(whole, window, min(_FIRST_GRAM, window), with_bytes=False))
         repeated = materialize(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
-        return keep(_gather(runs.join(broadcast_if_small(repeated), "anchor", "left_semi"), "runs"))
+        return keep(_gather(look_up(runs, repeated, "anchor", "left_semi", spread=_PLACE), "runs"))
 
 
 def _cut_segments(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
@@ -160,9 +162,9 @@ def _balanced(segments: DataFrame, window: int, anchor_segments: int) -> Iterato
         if gram == window or crowded.isEmpty():
             yield segments
             return
-        crowded, gram = broadcast_if_small(crowded), min(2 * gram, window)
-        yield segments.join(crowded, "anchor", "left_anti")
-        segments = _anchor(segments.join(crowded, "anchor", "left_semi"), window, gram, with_bytes=True)
+        yield look_up(segments, crowded, "anchor", "left_anti", spread=_PLACE)
+        to_split, gram = look_up(segments, crowded, "anchor", "left_semi", spread=_PLACE), min(2 * gram, window)
+        segments = _anchor(to_split, window, gram, with_bytes=True)
 
 
 def _first_runs(batches: Iterable[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from meterflow.llm.arrays import flat_values, owners, run_heads
 from meterflow.llm.components import local_roots
 from meterflow.llm.expressions import let, positions
-from meterflow.operators.frames import broadcast_if_small, union_all
+from meterflow.llm.lookups import look_up, salted_join
+from meterflow.operators.frames import union_all
 from meterflow.sources.files import materialize
 
 _PIVOTS = 8
@@ -51,7 +52,7 @@ def _leaves(points: DataFrame, radius: float, leaf_points: int) -> Iterator[Data
     while True:
         load = F.sum(F.size("shingles")).alias("load")
         sizes = materialize(points.groupBy("region").agg(F.count("*").alias("n"), load))
-        points = points.join(broadcast_if_small(sizes), "region")
+        points = look_up(points, sizes, "region", spread=["id"])
         if sizes.where(F.col("n") > leaf_points).isEmpty():
             yield points
             return
@@ -65,11 +66,11 @@ def _leaves(points: DataFrame, radius: float, leaf_points: int) -> Iterator[Data
             yield points
             return
 
-        divided = broadcast_if_small(divided)
-        yield points.join(divided, "region", "left_anti")
+        yield look_up(points, divided, "region", "left_anti", spread=["id"])
         subregion = F.xxhash64("region", "cell")
         marks = F.when(F.col("cell") == F.col("cells")[0], F.col("marks")).otherwise(F.array_append("marks", subregion))
-        points = cells.join(divided, "region").select(subregion.alias("region"), *_POINT, marks.alias("marks"))
+        cells = look_up(cells, divided, "region", spread=["id"])
+        points = cells.select(subregion.alias("region"), *_POINT, marks.alias("marks"))
 
 
 def _distance(one: Column, other: Column) -> Column:
@@ -98,7 +99,9 @@ def _assign_cells(points: DataFrame, radius: float) -> DataFrame:
     """Add ``cells``: the number of the nearest pivot, then those of the later ones whose window holds the point."""
     pivots = materialize(_pivots(points, radius))
     if pivots.agg(F.sum(F.size(F.flatten("pivots")))).first()[0] <= _BROADCAST_SHINGLES:
-        pivots = F.broadcast(pivots)
+        points = points.join(F.broadcast(pivots), "region")
+    else:
+        points = salted_join(points, pivots, ["region"], spread=["id"])
 
     def cells(distances: Column) -> Column:
         # Ties go to the last pivot, so a point that shares nothing with any is not replicated.
@@ -108,7 +111,7 @@ def _assign_cells(points: DataFrame, radius: float) -> DataFrame:
         return F.filter(positions(F.size(distances)), lambda cell: (cell >= home) & (distances[cell] <= window))
 
     distances = F.transform("pivots", lambda pivot: _distance(F.col("shingles"), pivot))
-    return points.join(pivots, "region").withColumn("cells", let(distances, cells)).drop("pivots")
+    return points.withColumn("cells", let(distances, cells)).drop("pivots")
 
 
 def _tiles(leaves: DataFrame, block_points: int) -> DataFrame:
