@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from meterflow.llm.arrays import Words, chunks, split_words, to_lists
 from meterflow.llm.documents import identified_texts
 from meterflow.llm.lattice import Lattice, PieceTrie
+from meterflow.llm.lookups import salted_join
 from meterflow.llm.runtime import share, working_space
 from meterflow.llm.tokenization import tokenizer_file
 from meterflow.sources.files import materialize
@@ -100,7 +101,7 @@ def score_documents(docs: DataFrame, model: SubwordModel, *, common_words: int =
     ``score`` is the log10 probability of the text under the subword model. ``base_score`` is that under the word
     counts with a half added to each and to one class of unknown words; ``n_known`` counts the tokens that have a
     count. At most ``common_words`` short words are looked up inside the tasks. All others are joined with their
-    counts, so the result is exact and that join meets no frequent short word.
+    counts, so the result is exact. That join is salted, because a long word can be frequent too.
 
     A null or empty text is the end token alone. Any bytes can be spelt, so every score is finite. Ids follow
     :func:`~meterflow.llm.documents.identified`; other columns are ignored. An empty table gives an empty result.
@@ -121,7 +122,8 @@ def score_documents(docs: DataFrame, model: SubwordModel, *, common_words: int =
     with working_space(spark) as keep:
         schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
         partial = materialize(identified_texts(docs).mapInArrow(score, schema))
-        rare = partial.select("doc_id", F.explode("rare").alias("word")).join(model.counts, "word")
+        rare = partial.select("doc_id", F.explode("rare").alias("word"))
+        rare = salted_join(rare, model.counts, ["word"], spread=["doc_id"])
         # Rare words were taken for unknown, which those that have a count now put right.
         corrections = rare.selectExpr("doc_id", "0", "1", f"log10(1 + count / {_SMOOTHING}D)", "0D")
         norm = math.log10((model.tokens + _SMOOTHING * (model.distinct_tokens + 1)) / _SMOOTHING)

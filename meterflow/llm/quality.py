@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.documents import WORD, text_or_empty, words
 from meterflow.llm.expressions import let, positions
+from meterflow.llm.lookups import look_up
 from meterflow.llm.robust import chi_square_quantile, fit_mcd, with_distance
 from meterflow.llm.runtime import working_space
-from meterflow.operators.frames import broadcast_if_small
 from meterflow.sources.files import materialize
 
 MIN_WORDS = 20
@@ -68,14 +68,14 @@ def judge_quality(
         measured = materialize(measured.select("doc_id", "groups", "of.*")).withColumn("base_failed", failed)
         passed = measured.where(~F.col("base_failed")).withColumn("x", F.array(*features))
 
-        memberships = passed.select(F.explode("groups").alias("group"), "x")
+        memberships = passed.select("doc_id", F.explode("groups").alias("group"), "x")
         large = materialize(memberships.groupBy("group").count().where(F.col("count") >= min_group).select("group"))
-        large = broadcast_if_small(large)
-        estimates = fit_mcd(memberships.join(large, "group", "left_semi"), floors, support=support)
+        points = look_up(memberships, large, "group", "left_semi", spread=["doc_id"])
+        estimates = fit_mcd(points, floors, support=support)
 
         judged = measured.withColumn("group", F.col("groups")[0])
         for wider in range(1, len(groups)):
-            judged = judged.join(large.withColumn("fitted", F.col("group")), "group", "left")
+            judged = look_up(judged, large.withColumn("fitted", F.col("group")), "group", "left", spread=["doc_id"])
             judged = judged.withColumn("group", F.coalesce("fitted", F.col("groups")[wider])).drop("fitted")
         judged = judged.withColumn("x", F.when(~F.col("base_failed"), F.array(*features)))
         scored = with_distance(judged, estimates, len(floors))

@@ -15,7 +15,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.operators.frames import broadcast_if_small
+from meterflow.llm.lookups import look_up
 from meterflow.sources.files import materialize
 
 # Squared distances within one shell differ by 3 % at most.
@@ -57,7 +57,7 @@ def with_distance(points: DataFrame, estimates: DataFrame, width: int) -> DataFr
     away = [F.col("x")[i] - F.col("center")[i] for i in range(width)]
     terms = (away[i] * away[j] * F.col("precision")[i * width + j] * (1 + (i != j)) for i, j in _pairs(width))
     return (
-        points.join(broadcast_if_small(estimates, _BROADCAST_GROUPS), "group", "left")
+        look_up(points, estimates, "group", "left", spread=points.columns, max_rows=_BROADCAST_GROUPS)
         .withColumn("squared_distance", F.abs(sum(terms)))
         .select(*points.columns, "start", "log_det", "squared_distance")
     )

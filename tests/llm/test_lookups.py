@@ -8,6 +8,7 @@ from meterflow.llm import lookups, voronoi
 from meterflow.llm.jaccard_join import jaccard_classes
 from meterflow.llm.lookups import look_up, salted_join
 from meterflow.llm.mixing import mix_sources
+from meterflow.llm.robust import with_distance
 from meterflow.llm.simhash import count_near
 from meterflow.llm.suffix_dedup import repeated_spans
 from meterflow.session import session_settings
@@ -76,6 +77,16 @@ def test_odd_documents_give_the_same_without_broadcasts(odd_docs, outgrow_broadc
     assert expected and bag(operator(odd_docs)) == expected
 
 
+def test_distances_from_estimates_without_broadcasts(spark, skewed, outgrow_broadcasts):
+    points = skewed.selectExpr("id", "key AS group", "array(CAST(id AS double)) AS x")
+    estimates = spark.range(1).selectExpr(
+        "id AS group", "0 AS start", "0D AS log_det", "array(3D) AS center", "array(2D) AS precision"
+    )
+    outgrow_broadcasts()
+    found = with_distance(points, estimates, 1).select("id", "squared_distance").collect()
+    assert sorted(map(tuple, found)) == [(i, None if i % 3 else 2 * (i - 3) ** 2) for i in range(3000)]
+
+
 def test_hamming_neighbours_without_broadcasts(spark, outgrow_broadcasts):
     prints = dict(enumerate([7] * 20 + list(range(40))))
     outgrow_broadcasts()
