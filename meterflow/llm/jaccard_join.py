@@ -20,9 +20,14 @@ from meterflow.llm.lookups import look_up
 from meterflow.llm.runtime import working_space
 from meterflow.llm.shingles import shingle_sets
 from meterflow.llm.voronoi import join_regions
-from meterflow.operators.frames import broadcast_if_small
+from meterflow.operators.frames import broadcast_if_small, union_all
 from meterflow.sources.files import materialize
 
+# A shingle is frequent if it turns up so often among one in so many points.
+_FREQUENT_HITS, _ONE_IN = 4, 64
+# Shingles are counted in this many parts of the hash range, so that only one part's shuffle is on disk at a time.
+_COUNTING_PASSES = 2
+
 
 def jaccard_classes(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, leaf_points: int = 32, block_points: int = 768
@@ -100,18 +105,34 @@ def _isolated(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
+def _shared_postings(points: DataFrame) -> DataFrame:
+    """``id`` and ``size`` of a point for each ``shingle`` that another has too, with the ``count`` of its holders.
+
+    The postings are shuffled once and counted where they meet. Those of a frequent shingle would crowd one task, so
+    they stay apart and all get the same estimate. Counts only put the shingles in one order, and any order finds
+    every link.
+    """
+    postings = points.select("id", F.size("shingles").alias("size"), "shingles")
+    postings = postings.select("id", "size", F.explode("shingles").alias("shingle"))
+    hits = postings.where(F.pmod(F.xxhash64("id"), F.lit(_ONE_IN)) == 0).groupBy("shingle").count()
+    frequent = materialize(hits.where(F.col("count") >= _FREQUENT_HITS))
+    marked = look_up(postings, frequent, "shingle", "left", spread=["id"])
+
+    together = Window.partitionBy("shingle", F.when(F.col("count").isNotNull(), F.col("id")))
+    holders = F.coalesce(F.col("count") * _ONE_IN, F.count("*").over(together))
+    parts = (marked.where(F.pmod("shingle", F.lit(_COUNTING_PASSES)) == part) for part in range(_COUNTING_PASSES))
+    return union_all(materialize(part.withColumn("count", holders).where("count > 1")) for part in parts)
+
+
 def _first_regions(points: DataFrame, similarity: Fraction) -> DataFrame:
     """Replicate the points to the one-shingle cells within their radius.
 
     Near copies share most of their cells. So cells with the same smallest member form one region, and a point's set
     is sent to a few regions instead of to all its cells. A pair counts in the first region that it shares.
     """
-    postings = points.select("id", F.size("shingles").alias("size"), "shingles")
-    postings = postings.select("id", "size", F.explode("shingles").alias("shingle"))
-    shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
     cells = materialize(
-        look_up(postings, shared, "shingle", spread=["id"])
+        _shared_postings(points)
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") >= _least_overlap(F.col("size"), similarity))
         .select("id", "shingle")

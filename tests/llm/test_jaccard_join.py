@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterflow.llm import queries, queries_sql, voronoi
+from meterflow.llm import jaccard_join, queries, queries_sql, voronoi
 from meterflow.llm.components import connected_components, local_roots
 from meterflow.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from meterflow.llm.shingles import shingle_sets
@@ -67,6 +67,25 @@ def test_pivots_divide_one_region_level_by_level_and_keep_every_link(spark, monk
     assert len(levels) >= 3 and all(level.where("n > 100").isEmpty() for level in levels)
 
 
+def test_only_frequent_shingles_are_joined_back_to_all_postings(spark, monkeypatch):
+    # Made-up texts: pairs of near copies, which all begin with the same three words.
+    texts = {
+        doc_id: " ".join(["all", "have", "these", *(f"p{doc_id // 2}w{word}" for word in range(20 + doc_id % 2))])
+        for doc_id in range(1000)
+    }
+    looked_up, look_up = [], jaccard_join.look_up
+
+    def watched(rows, lookup, *arguments, **options):
+        if "size" in rows.columns:
+            looked_up.append(lookup.count())
+        return look_up(rows, lookup, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "look_up", watched)
+    found = by_id(jaccard_classes(of_texts(spark, texts), shingle_words=1, threshold=0.9))
+    assert found == {doc_id: (23 + doc_id % 2, doc_id - doc_id % 2, 1) for doc_id in texts}
+    assert looked_up == [3]
+
+
 def test_the_threshold_itself_links_and_one_document_of_a_class_stays(spark):
     words = [f"w{number}" for number in range(10)]
     texts = {doc_id: " ".join(words[:length]) for doc_id, length in {1: 10, 2: 9, 3: 8}.items()}
