@@ -44,11 +44,22 @@ def chunk_bounds(strings: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """A task's batches, cut by the bytes of one column."""
+    use_one_heap()
     for batch in batches:
         for start, end in chunk_bounds(batch[column], chunk_bytes):
             yield batch[start:end]
-    # The worker stays alive for later tasks, and would keep what it has freed.
+        release_freed_memory()
+
+
+def use_one_heap() -> None:
+    """Let this worker's Arrow kernels allocate where numpy does, so that each can reuse what the other has freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def release_freed_memory() -> None:
+    """A worker stays alive for later tasks, and would keep what it has freed, in Arrow's heap and in numpy's."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

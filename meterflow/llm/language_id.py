@@ -14,7 +14,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import Words, chunk_bounds, offsets_of, owners, ranges, split_words, to_lists
+from meterflow.llm.arrays import (
+    Words,
+    chunk_bounds,
+    offsets_of,
+    owners,
+    ranges,
+    release_freed_memory,
+    split_words,
+    to_lists,
+)
 from meterflow.llm.crf import Crf, train_crf
 from meterflow.llm.runtime import share
 from meterflow.sources.files import scratch_table
@@ -70,6 +79,7 @@ def detect_language(text: Column, model: LanguageModel) -> Column:
             rows, counts = owners(words.offsets), np.maximum(np.diff(words.offsets), 1)
             for language, column in enumerate(marginals.T, 1):
                 shares[start:end, language] = np.bincount(rows, column, end - start) / counts
+        release_freed_memory()
         best = [names.take(shares.argmax(axis=1)), shares.max(axis=1).round(5)]
         return pa.StructArray.from_arrays(best, ["lang_pred", "score"])
 

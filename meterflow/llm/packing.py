@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow.llm.arrays import chunks, ranges, to_binary
 from meterflow.llm.expressions import long_array
 from meterflow.llm.runtime import working_space
-from meterflow.llm.tokenization import ENCODING_BYTES, shared_encoder
+from meterflow.llm.tokenization import shared_encoder
 from meterflow.operators.frames import union_all
-from meterflow.sources.files import materialize, scratch_scope
+from meterflow.sources.files import literal_rows, materialize, scratch_scope
 
 _OPENS, _CLOSES = 1, -1
 
@@ -36,7 +37,7 @@ def cut_pieces(docs: DataFrame, capacity: int, *, tokenizer_path: str | None = N
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", ENCODING_BYTES):
+        for chunk in chunks(batches, "text"):
             ids, offsets = encoder.value.encode(chunk["text"])
             counts = -(-np.diff(offsets) // capacity)
             row, piece = np.repeat(np.arange(len(chunk)), counts), ranges(np.zeros_like(counts), counts)
@@ -69,7 +70,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     with working_space(spark) as keep:
         numbered = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
         waiting = numbered.select(F.lit(_CLOSES).alias("bracket"), "id", F.col("row.length").cast("long").alias("size"))
-        steps = [spark.createDataFrame([], "id long, sequence_id long, offset long")]
+        steps = [literal_rows(spark, [], StructType.fromDDL("id long, sequence_id long, offset long"))]
         sequences = 0
         while (counts := _size_counts(waiting, capacity))[_CLOSES].any():
             lengths, gaps = counts[_CLOSES], counts[_OPENS]
