@@ -1,6 +1,7 @@
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -8,7 +9,7 @@ from meterflow.functions.clock import Period
 from meterflow.operators import loading as loading_operators
 from meterflow.operators.loading import DAILY_REFRESH, MONTHLY_REFRESH
 from meterflow.plans import ingest, loading, loading_sql, store
-from meterflow.plans.audit import LOAD_AUDIT
+from meterflow.plans.audit import LOAD_AUDIT, Load
 from meterflow.sources.chunks import ChunkedTable
 from meterflow.sources.schemas import CONSUMPTION
 from meterflow.sources.tables import Tables
@@ -25,6 +26,7 @@ from tests.support import (
     records,
     run_sql,
     stop,
+    table,
 )
 
 LOAD = "active_power_kwh"
@@ -71,6 +73,15 @@ def test_an_upsert_that_stopped_while_swapping_ends_like_an_undisturbed_one(spar
     assert_same(loading.upsert_consumption(spark, inputs, workspace.root), loading.upsert_consumption(spark, inputs))
 
 
+def test_a_large_merge_gets_more_tasks_instead_of_larger_ones(spark, workspace, task_rows):
+    task_rows(100)
+    rows = [row for source_id in range(600) for row in hourly_rows([1.0, 2.0], source_id)]
+    load = Load(workspace.store, "upsert", CONSUMPTION, 1, "run")
+    load.merge(table(spark, "consumption_hourly", rows))
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(load.facts.path)]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 8
+
+
 def test_the_audit_keeps_earlier_runs_and_records_failures(spark, inputs, workspace):
     with pytest.raises(AnalysisException, match="weather_raw"):
         loading.upsert_load_audit(spark, inputs, workspace.root)
