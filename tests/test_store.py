@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import Period
 from meterflow.plans import consumption, features, store, store_sql
+from meterflow.session import session_settings
 from meterflow.sources.chunks import ChunkedTable
 from meterflow.sources.files import write_parquet
 from meterflow.sources.schemas import CONSUMPTION, DATASETS, REGISTERS
@@ -53,6 +54,15 @@ def test_a_full_load_discards_a_stopped_rewrite(spark, facts, monkeypatch):
     assert column(facts.read(), LOAD) == [9]
 
 
+def test_staged_files_are_not_heaped_into_one_sort_when_they_are_swapped_in(spark, facts, task_rows):
+    task_rows(400)
+    rows = table(spark, "consumption_hourly", [row for meter in range(800) for row in hourly_rows([1.0], meter)])
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.adaptive.enabled": "false"}):
+        facts.rewrite_chunks([FEBRUARY], lambda _: rows)
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(f"{facts.path}/chunk={FEBRUARY}")]
+    assert sum(sizes) == 800 and max(sizes) <= 400
+
+
 def test_a_replaced_chunk_can_become_empty(spark, facts):
     facts.replace_chunks([JANUARY, FEBRUARY], table(spark, "consumption_hourly", hourly_rows([9.0])))
     assert column(facts.read(), LOAD) == [9]
