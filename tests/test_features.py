@@ -14,6 +14,7 @@ from tests.support import (
     assert_same,
     at,
     column,
+    data_files,
     hourly_rows,
     physical_plan,
     read_export,
@@ -69,3 +70,9 @@ def test_the_stage_publishes_and_exports_its_tables_and_reports(spark, odd_dir,
     for name in ("consumption_features_hourly", "consumption_daily", "consumption_monthly", "generation_daily"):
         published, exported = Workspace(spark, tmp_path).store.read(name), read_export(tmp_path, name)
         assert (published.count(), published.columns) == (len(exported), list(exported.columns))
+
+
+def test_the_hourly_features_are_exported_in_full_as_compressed_csv(spark, odd_dir, tmp_path):
+    published = features.features_hourly(spark, odd_dir, tmp_path)
+    assert {path.suffix for path in data_files(tmp_path / "exports")} == {".gz"}
+    assert read_export(tmp_path, features.HOURLY_FEATURES).shape == (published.count(), len(published.columns))
