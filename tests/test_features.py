@@ -76,3 +76,9 @@ def test_the_hourly_features_are_exported_in_full_as_compressed_csv(spark, odd_d
     published = features.features_hourly(spark, odd_dir, tmp_path)
     assert {path.suffix for path in data_files(tmp_path / "exports")} == {".gz"}
     assert read_export(tmp_path, features.HOURLY_FEATURES).shape == (published.count(), len(published.columns))
+
+
+def test_the_stage_leaves_only_its_monthly_export_uncompressed(spark, odd_dir, tmp_path):
+    features.feature_stats(spark, odd_dir, tmp_path)
+    plain = {path.parent.name for path in data_files(tmp_path / "exports") if path.suffix != ".gz"}
+    assert plain == {features.CONSUMPTION_MONTHLY}
