@@ -49,6 +49,12 @@ def test_the_summary_agrees_with_each_stage_computed_on_its_own(finished, cleane
     assert summary.test_rows.any() and (np.isfinite(summary.nonlinear_rmse) == (summary.test_rows > 0)).all()
 
 
+def test_only_monthly_and_summary_copies_are_left_uncompressed(finished):
+    workspace, _ = finished
+    plain = {path.parent.name for path in data_files(f"{workspace.root}/exports") if path.suffix != ".gz"}
+    assert plain == {"consumption_monthly", "evaluation_summary"}
+
+
 def test_every_published_result_has_its_csv_copy(finished):
     workspace, _ = finished
     rollups = ("consumption_features_hourly", "consumption_daily", "consumption_monthly", "generation_daily")
