@@ -89,6 +89,13 @@ def test_an_incremental_load_applies_the_marks_before_it_shuffles(inputs):
     assert re.search(r"Condition : .*old_mark.*Arguments: hashpartitioning\(source_id#\w+, ts#", plan, re.DOTALL)
 
 
+def test_an_incremental_load_shuffles_readings_no_wider_than_they_are(inputs):
+    marks = inputs.read("data_source"), inputs.read("ingest_watermark")
+    checked = loading.check_against_marks(inputs.raw(CONSUMPTION), CONSUMPTION, *marks)
+    plan = physical_plan(loading.new_readings(checked, CONSUMPTION))
+    assert [columns for columns in shuffled_columns(plan) if "ts" in columns] == [CONSUMPTION.raw_schema.names]
+
+
 def test_cleaning_sorts_once(spark, small_dir):
     assert steps(physical_plan(cleaning.clean_consumption_strict(spark, small_dir)), "Sort") == 1
 
