@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.config import PRIMARY_STATION
-from meterflow.functions.clock import Grain, hour_number, hour_start, utc_date
+from meterflow.functions.clock import Grain, hour_number, hour_start, is_one_of, utc_date
 from meterflow.functions.energy import degree_hours
 from meterflow.functions.stats import sum_or_zero
 from meterflow.operators import anomalies, rollups
-from meterflow.operators.feeds import ALLOWED_LATENESS, first_deliveries, hourly_reports, with_rejection_reason
+from meterflow.operators.feeds import (
+    ALLOWED_LATENESS,
+    first_deliveries,
+    first_of_gathered,
+    hourly_reports,
+    with_rejection_reason,
+)
 from meterflow.operators.frames import broadcast_if_small, labelled
+from meterflow.operators.series import per_series
 from meterflow.operators.weather import join_weather
 from meterflow.plans.audit import audited_loads
 from meterflow.session import concurrently
@@ -76,6 +83,23 @@ class LiveTable:
             table = self.stored
             table.rewrite_chunks(touched.days, lambda rows: touched.match(rows, table, "left_anti").unionByName(fresh))
 
+    def add_readings(self, readings: DataFrame, dataset: Dataset) -> set[date]:
+        """Keep the first delivery among these and the stored readings, in one shuffle. Returns the days concerned."""
+        table = self.stored
+        days, size = readings.agg(F.collect_set(table.chunk), F.count("*")).first()
+
+        def firsts(stored: DataFrame) -> DataFrame:
+            # The repeats of an oversized series could crowd a task, so they collapse beforehand.
+            offered = per_series(
+                readings, lambda rows, series: rows if series.is_whole else first_deliveries(rows, dataset), dataset.key
+            )
+            gathered = table.clustered(stored.unionByName(offered), days, stored.count() + size)
+            return first_of_gathered(gathered, dataset, gathered.drop(*stored.columns).columns)
+
+        if days:
+            table.rewrite_chunks(days, firsts)
+        return set(days)
+
 
 class LiveDays:
     """A daily rollup of a feed, with the log that it is computed from."""
@@ -113,17 +137,21 @@ def stream_ingest_consumption(
         checked = with_rejection_reason(batch, CONSUMPTION, inputs.read(CONSUMPTION.register))
         invalid = checked.where("reason IS NOT NULL").withColumn("job", F.lit("stream"))
         counts = checked.agg(F.count("*").alias("rows_read"), F.count("reason").alias("rows_rejected"))
-        offered, *_ = concurrently(
+        valid, earlier_days = checked.where("reason IS NULL").drop("reason"), set(hourly.stored.chunks())
+        days, *_ = concurrently(
             spark,
-            lambda: materialize(first_deliveries(checked.where("reason IS NULL").drop("reason"), CONSUMPTION)),
+            lambda: hourly.add_readings(valid, CONSUMPTION),
             lambda: store.replace_part(f"{job}_quarantine", invalid, "batch", batch_no),
             lambda: store.replace_part(f"{job}_batches", labelled(counts, load=load.id), "batch", batch_no),
         )
-        touched = Touched.by(offered)
-        hourly.update(touched, first_deliveries(touched.read(hourly.stored).unionByName(offered), CONSUMPTION))
         if load.facts.is_loaded():
-            winners = touched.read(hourly.stored)
-            load.merge(materialize(offered.join(winners, ["source_id", "ts", "ingest_seq"], "left_semi")))
+            # A day that this batch has opened holds nothing but its winners.
+            winners = hourly.stored.read_chunks(days - earlier_days)
+            if contested := sorted(days & earlier_days):
+                offered, kept = valid.where(is_one_of(utc_date(), contested)), hourly.stored.read_chunks(contested)
+                won = kept.join(offered, ["source_id", "ts", "ingest_seq"], "left_semi")
+                winners = winners.unionByName(materialize(won))
+            load.merge(winners)
 
     with audited_loads(store, "stream", [CONSUMPTION]) as (load,), load.attempt():
         pace.run(feed, workspace, job, update)

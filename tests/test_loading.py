@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -14,6 +15,7 @@ from meterflow.sources.chunks import ChunkedTable
 from meterflow.sources.schemas import CONSUMPTION
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import Workspace
+from meterflow.streaming import jobs as streaming
 from tests.support import (
     START,
     add_file,
@@ -23,6 +25,7 @@ from tests.support import (
     data_files,
     delivered,
     hourly_rows,
+    physical_plan,
     records,
     run_sql,
     stop,
@@ -82,6 +85,26 @@ def test_a_large_merge_gets_more_tasks_instead_of_larger_ones(spark, workspace,
     assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 8
 
 
+def test_a_stream_batch_is_shuffled_once_and_merges_only_its_winners(spark, inputs, workspace, monkeypatch):
+    facts = store.stored_facts(Tables(spark, inputs), workspace, CONSUMPTION)
+    shuffles, write = [], ChunkedTable._write
+
+    def watched(self, rows, *arguments, **options) -> None:
+        if self.path == workspace.store.path("live_consumption"):
+            shuffles.append(len(re.findall(r"^\(\d+\) Exchange", physical_plan(rows), re.MULTILINE)))
+        write(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(ChunkedTable, "_write", watched)
+    streaming.stream_ingest_consumption(spark, inputs, workspace.root)
+    assert shuffles == [1]
+
+    earlier, later = delivered(hourly_rows({0: 4.0}), first_seq=0), delivered(hourly_rows({1: 5.0, 30: 6.0}), 10)
+    add_file(inputs, "consumption_raw", earlier + later)
+    assert column(streaming.stream_ingest_consumption(spark, inputs, workspace.root), LOAD) == [4, 2, 3, 6]
+    assert column(facts.read(), LOAD) == [7, 4, 2, 3, 6]
+    assert column(facts.read(), "loaded_by") == [None, "stream-2", "stream-1", "stream-1", "stream-2"]
+
+
 def test_the_audit_keeps_earlier_runs_and_records_failures(spark, inputs, workspace):
     with pytest.raises(AnalysisException, match="weather_raw"):
         loading.upsert_load_audit(spark, inputs, workspace.root)
