@@ -62,7 +62,7 @@ def map_sequences(
         consume: maps an array (sequences, steps, features) to a column with one entry per sequence.
         result: the name and type of its output, such as ``"score double"``.
     """
-    return _map_strips(series.numbered(scaled), consume, result, look_back)
+    return _map_strips(series.numbered(scaled), lambda steps: consume(_sequences(steps, look_back)), result, look_back)
 
 
 def sequence_arrays(scaled: DataFrame, series: SeriesLayout, look_back: int = LOOK_BACK) -> DataFrame:
@@ -132,7 +132,7 @@ def fit_sequence_network(rows: DataFrame, training: Training = SEQUENCE_TRAINING
 
 def sequence_forecast(rows: DataFrame, network: Network) -> DataFrame:
     """Forecast the target of each test sequence."""
-    outputs = _map_strips(rows.where(is_test()), partial(predict_sequences, network), "output double", LOOK_BACK)
+    outputs = _map_strips(rows.where(is_test()), partial(predict_strip, network), "output double", LOOK_BACK)
     predicted = F.col("target_mean") + F.col("target_std") * F.col("output")
     return outputs.select("source_id", "ts", F.col("target").alias("actual"), "baseline", predicted.alias("predicted"))
 
@@ -142,6 +142,12 @@ def predict_sequences(network: Network, sequences: np.ndarray) -> pa.Array:
     return pa.array(_usual_load(sequences) + network.outputs(_as_inputs(sequences).reshape(-1, _INPUTS)))
 
 
+def predict_strip(network: Network, steps: np.ndarray) -> pa.Array:
+    """:func:`predict_sequences` for all sequences of a strip. A step is made an input once, not once in each."""
+    inputs = _sequences(_as_inputs(steps), LOOK_BACK).reshape(-1, _INPUTS)
+    return pa.array(_usual_load(_sequences(steps, LOOK_BACK)) + network.outputs(np.ascontiguousarray(inputs)))
+
+
 def _as_inputs(steps: np.ndarray) -> np.ndarray:
     """A hold-out can lie far outside a short training period. Large values are compressed, but not capped."""
     return np.arcsinh(steps, dtype=np.float32) * _GAINS
@@ -180,13 +186,12 @@ def _map_strips(
     def cut(strip: pa.Table) -> pa.Table:
         strip = strip.sort_by("ts")
         count = max(len(strip) - look_back, 0)
-        sequences = _sequences(to_matrix(strip["step"], len(FEATURES)), look_back)
         return (
             strip.select(carried)
             .slice(look_back, count)
             .append_column("first_ts", strip["ts"][:count])
             .append_column("last_ts", strip["ts"][look_back - 1 :][:count])
-            .append_column(field.name, consume(sequences))
+            .append_column(field.name, consume(to_matrix(strip["step"], len(FEATURES))))
         )
 
     keys = ["source_id", "split", BLOCK]

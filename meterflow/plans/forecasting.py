@@ -70,7 +70,9 @@ def run_forecast_stage(
     with scratch_scope(spark):
         supervised = _training_table(source)
         forecasts = holdout.forecast_all_models(supervised)
-        forecasts = workspace.store.replace(FORECASTS, _add_sequence(forecasts, source) if with_sequence else forecasts)
+        if with_sequence:
+            forecasts = _add_sequence(forecasts, sequences.stored_sequence_rows(supervised))
+        forecasts = workspace.store.replace(FORECASTS, forecasts)
         per_meter = evaluation.model_statistics(supervised, forecasts, test_days)
         statistics, *_ = concurrently(
             spark,
@@ -98,7 +100,7 @@ def holdout_forecasts(
     else:
         forecasts = source(lambda supervised, _: holdout.forecast_baseline(supervised))
     if SEQUENCE in models:
-        forecasts = _add_sequence(forecasts, source)
+        forecasts = _add_sequence(forecasts, _sequence_table(source))
     return forecasts.select("source_id", "ts", "actual", *models)
 
 
@@ -125,13 +127,16 @@ def _training_table(
     return materialize(source(marked))
 
 
-def _sequence_forecasts(source: SupervisedSource) -> DataFrame:
-    rows = materialize(source(sequences.sequence_rows))
+def _sequence_table(source: SupervisedSource) -> DataFrame:
+    return materialize(source(sequences.sequence_rows))
+
+
+def _sequence_forecasts(rows: DataFrame) -> DataFrame:
     return sequences.sequence_forecast(rows, sequences.fit_sequence_network(rows))
 
 
-def _add_sequence(forecasts: DataFrame, source: SupervisedSource) -> DataFrame:
-    predicted = _sequence_forecasts(source).select("source_id", "ts", F.col("predicted").alias(SEQUENCE))
+def _add_sequence(forecasts: DataFrame, rows: DataFrame) -> DataFrame:
+    predicted = _sequence_forecasts(rows).select("source_id", "ts", F.col("predicted").alias(SEQUENCE))
     return forecasts.join(predicted, ["source_id", "ts"], "left")
 
 
@@ -300,7 +305,7 @@ def forecast_sequence_model(
 ) -> DataFrame:
     """Publish the forecasts of a model that looks back 168 steps, and add it to the evaluation summary."""
     workspace = Workspace(spark, out_dir)
-    forecasts = _sequence_forecasts(from_facts(Tables(spark, data_dir), test_days))
+    forecasts = _sequence_forecasts(_sequence_table(from_facts(Tables(spark, data_dir), test_days)))
     forecasts = workspace.store.replace("sequence_forecasts", forecasts)
     _publish_scores(workspace, forecasts.withColumnRenamed("predicted", SEQUENCE), [SEQUENCE])
     return forecasts

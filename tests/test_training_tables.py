@@ -3,10 +3,12 @@
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pytest
 
 from meterflow.forecasting import sequences
-from meterflow.forecasting.supervised import hold_back
+from meterflow.forecasting.network import Network
+from meterflow.forecasting.supervised import FEATURES, hold_back
 from meterflow.plans import forecasting
 from meterflow.sources.files import materialize
 from meterflow.sources.tables import Tables
@@ -49,3 +51,18 @@ def test_early_stopping_prepares_the_examples_of_both_networks_once(spark, input
     counts = sorted(epochs.select("model", "fit_rows", "validation_rows").collect())
     assert counts == [("nonlinear", 524, 60), ("sequence", 210, 38)]
     assert len(preparations) == 1
+
+
+def test_model_selection_prepares_the_examples_of_all_models_once(spark, inputs, preparations):
+    assert forecasting.forecast_model_selection(spark, inputs, test_days=TEST_DAYS).count() == 8
+    assert len(preparations) == 1
+
+
+def test_a_strip_is_forecast_like_its_sequences_one_by_one():
+    random, back = np.random.default_rng(1), sequences.LOOK_BACK
+    network = Network.untrained(back * len(FEATURES), sequences.SEQUENCE_TRAINING)
+    network.layers()[-1][:] = 0.5
+    steps = random.normal(size=(back + 20, len(FEATURES)))
+    written_out = np.stack([steps[start : start + back] for start in range(20)])
+    assert sequences.predict_strip(network, steps) == sequences.predict_sequences(network, written_out)
+    assert len(sequences.predict_strip(network, steps[:back])) == 0
