@@ -77,27 +77,26 @@ class LiveTable:
         self.stored = workspace.store.chunked(name, schema, time=time, grain=grain)
         self.stored.recover()
 
-    def update(self, touched: Touched, fresh: DataFrame) -> None:
-        """Put fresh rows in the place of all touched ones."""
-        if touched.days:
-            table = self.stored
+    def update(self, touched: Touched | Collection[date], fresh: DataFrame) -> None:
+        """Put fresh rows in the place of all touched ones, or of some whole days."""
+        table = self.stored
+        if not isinstance(touched, Touched):
+            table.rewrite_chunks(touched, lambda _: fresh)
+        elif touched.days:
             table.rewrite_chunks(touched.days, lambda rows: touched.match(rows, table, "left_anti").unionByName(fresh))
 
     def add_readings(self, readings: DataFrame, dataset: Dataset) -> set[date]:
         """Keep the first delivery among these and the stored readings, in one shuffle. Returns the days concerned."""
         table = self.stored
         days, size = readings.agg(F.collect_set(table.chunk), F.count("*")).first()
-
-        def firsts(stored: DataFrame) -> DataFrame:
+        if days:
             # The repeats of an oversized series could crowd a task, so they collapse beforehand.
             offered = per_series(
                 readings, lambda rows, series: rows if series.is_whole else first_deliveries(rows, dataset), dataset.key
             )
+            stored = table.read_chunks(days)
             gathered = table.clustered(stored.unionByName(offered), days, stored.count() + size)
-            return first_of_gathered(gathered, dataset, gathered.drop(*stored.columns).columns)
-
-        if days:
-            table.rewrite_chunks(days, firsts)
+            self.update(days, first_of_gathered(gathered, dataset, gathered.drop(*stored.columns).columns))
         return set(days)
 
 
